@@ -1,0 +1,2 @@
+SELECT campaign_id, campaign_name, channel, target_segment, start_date, end_date, budget, conversion_target, roas_target
+FROM dated_campaigns
