@@ -64,7 +64,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 def send_list(spark: SparkSession, args: Namespace) -> None:
     """Draw every campaign's audience and write the send list as JSON Lines."""
     data = Dataset(spark, args.data)
-    write_jsonl(build_send_list(data.valid_customers, data.valid_campaigns, args.cap, args.seed), f"{args.out}/send_list")
+    drawn = build_send_list(data.valid_customers, data.valid_campaigns, args.cap, args.seed)
+    write_jsonl(drawn, f"{args.out}/send_list")
 
 
 def settle(spark: SparkSession, args: Namespace) -> None:

@@ -13,8 +13,7 @@ from funnelyard.functions import ColumnOrName, as_column
 
 def format_id(prefix: str, number: ColumnOrName, width: int) -> Column:
     """A prefixed, zero-padded id that grows beyond `width` digits instead of being cut."""
-    digits = as_column(number).cast("string")
-    return F.concat(F.lit(prefix), F.repeat(F.lit("0"), width - F.length(digits)), digits)
+    return F.when(as_column(number).isNotNull(), F.format_string(f"%s%0{width}d", F.lit(prefix), number))
 
 
 def map_lookup(key: ColumnOrName, mapping: Mapping[str, Any], strict: bool = False) -> Column:

@@ -4,7 +4,8 @@
 numbers into strings. These expressions tell such records apart so that a load can refuse them.
 """
 
-from collections.abc import Sequence
+import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +22,10 @@ _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|")++'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "end_of_line"
+_SPACE = r"[ \t]*+"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# For each column type that JSON records may have: the variant's kind, and how a plain value is written.
+_JSON_TYPES = {T.StringType(): ("STRING", _PLAIN_STRING), T.BooleanType(): ("BOOLEAN", "true|false")}
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -59,29 +63,56 @@ def field_at(fields: ColumnOrName, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
-def json_fields(line: ColumnOrName, names: Sequence[str] | None = None) -> Column:
-    """The top-level fields of a line as variants; null unless it is exactly one standard JSON object.
+def is_json_object(line: ColumnOrName) -> Column:
+    """True if a line is exactly one standard JSON object.
 
-    With `names` the result is a struct of those fields, in which the last of a repeated field counts.
-    Without, it is a map of all fields as written.
-
-    The line is parsed as the first element of an array whose second element holds the line's own
-    hash. Trailing text displaces that seal, and a line cannot forge it.
+    The line is parsed as the first element of an array that ends in a seal. Trailing text displaces the
+    seal, and as its name is random, no line can forge it.
     """
-    if names is None:
-        element = T.MapType(T.StringType(), T.VariantType())
-    else:
-        element = T.StructType([T.StructField(name, T.VariantType()) for name in (*names, _SEAL)])
-    seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-
-    def is_intact(parsed: Column) -> Column:
-        return (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL].try_cast("long") == seal)
-
-    intact = F.filter(F.array(F.from_json(sealed, T.ArrayType(element), _STANDARD_JSON)), is_intact)
-    return F.get(F.get(intact, 0), 0)
+    seal = f"seal_{uuid.uuid4().hex}"
+    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{seal}":true}}]'))
+    intact = F.array(*(F.struct(F.lit(value).cast("boolean").alias(seal)) for value in (None, True)))
+    return F.from_json(sealed, f"array<struct<{seal}: boolean>>", _STANDARD_JSON).eqNullSafe(intact)
 
 
 def json_kind(value: Column) -> Column:
     """STRING, BOOLEAN, BIGINT and so on for a variant; null for a JSON null or an absent field."""
     return F.when(~F.is_variant_null(value), F.schema_of_variant(value))
+
+
+def json_record(line: ColumnOrName, schema: T.StructType) -> Column:
+    """A line's `values` by a schema of texts and flags, and the names of the `mistyped` ones; null if malformed.
+
+    Nearly every line has only the expected fields with plain values of the right type. A pattern
+    recognizes those; only the rest are read as variants, which cost several times as much. Of a repeated
+    field the last counts.
+    """
+    members = "|".join(
+        f'"{re.escape(field.name)}"{_SPACE}:{_SPACE}(?:{_JSON_TYPES[field.dataType][1]}|null)' for field in schema
+    )
+    member = f"{_SPACE}(?:{members}){_SPACE}"
+    is_plain = as_column(line).rlike(rf"\A\{{{member}(?:,{member})*+\}}\z")
+    plain = F.struct(F.from_json(line, schema).alias("values"), F.array().cast("array<string>").alias("mistyped"))
+
+    def examine(fields: Column, texts: Column) -> Column:
+        def is_mistyped(name: str, kind: str) -> Column:
+            # A value that no variant can hold, such as an object that repeats a key, shows only as text.
+            as_expected = F.when(json_kind(fields[name]) == kind, fields[name].cast("string"))
+            return ~texts[name].eqNullSafe(as_expected)
+
+        values = [texts[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+        odd = [F.when(is_mistyped(field.name, _JSON_TYPES[field.dataType][0]), field.name) for field in schema]
+        return F.struct(F.struct(*values).alias("values"), F.array_compact(F.array(*odd)).alias("mistyped"))
+
+    def parsed_as(kind: str) -> Column:
+        return F.array(F.from_json(line, ", ".join(f"`{name}` {kind}" for name in schema.names)))
+
+    # Passing the parsed line through one-element arrays keeps it from being parsed again for each field.
+    examined = F.zip_with(parsed_as("variant"), parsed_as("string"), examine)[0]
+    return F.when(is_plain, plain).when(is_json_object(line), examined)
+
+
+def json_shape(line: ColumnOrName) -> Column:
+    """A JSON line with its plain string values emptied. Its fields, their kinds and its validity stay the same."""
+    up_to_value = r'(?:[^"]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+'
+    return F.regexp_replace(line, rf"\G({up_to_value}){_PLAIN_STRING}", '$1""')

@@ -18,13 +18,15 @@ from funnelyard.operators.keys import latest_per_key, unambiguous_rows
 from funnelyard.plans.measures import contacts
 from funnelyard.plans.quality.quarantine import triage_keys
 from funnelyard.schemas import CONTACT_KEY, DELETE, STAGES
-from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_batches
+from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.sources.files import write_parquet
 from funnelyard.sources.merge_table import Fold, MergeTable
 from funnelyard.workspace import concurrently
 
 
-def upsert_customers(customers: DataFrame, updates: DataFrame, folder: str, batches: int = ARRIVAL_BATCHES) -> DataFrame:
+def upsert_customers(
+    customers: DataFrame, updates: DataFrame, folder: str, batches: int = ARRIVAL_BATCHES
+) -> DataFrame:
     """Merge updates into the customer master stored in `folder`, which starts as `customers`, and return it.
 
     The latest change wins. A deleted customer stays behind as a marker, so that an older upsert which
@@ -75,7 +77,8 @@ def merge_touches(events: DataFrame, touches: DataFrame, folder: str, batches: i
 
     stored = _merge(opening, known.select(*CONTACT_KEY, *named(raised), "received_at"), highest, folder, batches)
     outcomes = {"inserted": F.col("opening_stages").isNull(), "updated": stages_reached > F.col("opening_stages")}
-    return stored.select("customer_id", "campaign_id", *STAGES, first_that_applies(outcomes, "unchanged").alias("outcome"))
+    outcome = first_that_applies(outcomes, otherwise="unchanged")
+    return stored.select("customer_id", "campaign_id", *STAGES, outcome.alias("outcome"))
 
 
 def _is_live() -> Column:
@@ -87,7 +90,7 @@ def _merge(opening: DataFrame, changes: DataFrame, fold: Fold, folder: str, batc
     shape = changes.drop("received_at").limit(0)
     table = MergeTable(opening.sparkSession, folder, shape.schema, fold)
     table.create(union_all([shape, opening]))
-    for batch in arrival_batches(changes, batches):
-        table.merge(batch.drop("received_at"))
+    for period in arrival_periods(changes, batches):
+        table.merge(changes.where(period).drop("received_at"))
     table.compact()
     return table.read()

@@ -53,7 +53,8 @@ class Preparation:
         else:
             self.publish()
         checks = [(name, count, count == 0, published) for name, count in violations.items()]
-        return inline_table(self.spark, checks, "check_name string, violations bigint, passed boolean, published boolean")
+        schema = "check_name string, violations bigint, passed boolean, published boolean"
+        return inline_table(self.spark, checks, schema)
 
     def run_with_quarantine(self, tables: Tables) -> DataFrame:
         """Publish from dirty sources, leaving out the rows that would fail the key checks.

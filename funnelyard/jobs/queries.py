@@ -22,7 +22,7 @@ def prepare_campaign_performance(spark: SparkSession, data_dir: str) -> DataFram
 def prepare_from_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived raw files and run the main job from that folder, as the command line does."""
     raw_dir = scratch_folder(spark, "landing")
-    restore_files(Dataset(spark, data_dir).table("raw_files"), raw_dir)
+    restore_files(Dataset(spark, data_dir).archive, raw_dir)
     return prepare_folder(spark, raw_dir, scratch_folder(spark, "prepared"), unique_name("marketing"))
 
 

@@ -25,7 +25,9 @@ from funnelyard.sources.merge_table import MergeTable
 # The opening state is filed under a month before every real one.
 OPENING = datetime.date(1600, 1, 1)
 
-_VERSION = "changed_at timestamp_ntz, correction_id bigint, campaign_id string, customer_id string, live int, cents bigint"
+_VERSION = (
+    "changed_at timestamp_ntz, correction_id bigint, campaign_id string, customer_id string, live int, cents bigint"
+)
 _JOURNAL = f"transaction_id string, month date, sign int, version struct<{_VERSION}>"
 _SUMMARY = "month date, campaign_id string, run int, transactions bigint, purchasing_customers bigint, cents bigint"
 _SUMMARY_KEY = ["month", "campaign_id"]
@@ -47,7 +49,9 @@ class RevenueRefresh:
         """Record the starting state, one row per transaction, unless that was done before."""
         if self._summaries.last_batch() < 0:
             version = _version(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("long"), F.lit(True))
-            entries = transactions.select("transaction_id", F.lit(OPENING).alias("month"), F.lit(1).alias("sign"), version)
+            entries = transactions.select(
+                "transaction_id", F.lit(OPENING).alias("month"), F.lit(1).alias("sign"), version
+            )
             self._post(entries, run=0, since=OPENING, months=[OPENING])
 
     def refresh(self, corrections: DataFrame) -> None:

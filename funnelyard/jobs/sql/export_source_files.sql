@@ -10,7 +10,8 @@ WITH shaped AS (
         [gross_amount, discount_amount, net_amount]
     FROM campaign_transactions
 )
-SELECT table_name, count(texts) AS row_count, count(DISTINCT (texts, numbers)) FILTER (texts IS NOT NULL) AS distinct_rows,
+SELECT table_name, count(texts) AS row_count,
+    count(DISTINCT (texts, numbers)) FILTER (texts IS NOT NULL) AS distinct_rows,
     coalesce(sum(len(texts) - list_count(texts) + len(numbers) - list_count(numbers)), 0)::BIGINT AS null_cells,
     coalesce(sum(length(array_to_string(texts, ''))), 0)::BIGINT AS text_length
 FROM (VALUES ('customers'), ('campaigns'), ('campaign_events'), ('campaign_transactions')) v(table_name)

@@ -5,6 +5,7 @@ FROM (
         coalesce(sum(customers_sent), 0)::BIGINT AS sends
     FROM valid_performance
 ), (
-    VALUES ('kpi_summary', 0, 1, true, true), ('revenue_ranking', 1, 0, true, false), ('roas_vs_target', 1, 0, true, false),
+    VALUES ('kpi_summary', 0, 1, true, true), ('revenue_ranking', 1, 0, true, false),
+        ('roas_vs_target', 1, 0, true, false),
         ('funnel_progression', 4, 4, false, true), ('target_performance', 1, 0, false, false)
 ) v(dataset, per_campaign, overall, has_revenue, has_sends)

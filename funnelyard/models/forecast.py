@@ -6,15 +6,17 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.functions.numbers import round_half_even, sum_money, zero_fill
+from funnelyard.functions.numbers import clamp, round_half_even, safe_ratio, sum_money, zero_fill
 from funnelyard.models.base import TARGETING_FEATURES, SavedModel, fit_and_save, predict, with_targeting_features
 from funnelyard.operators.joins import spread_join
 from funnelyard.plans.performance.funnel import funnel_by_customer_segment
 from funnelyard.schemas import CUSTOMER_TRAITS
 from funnelyard.workspace import materialize
 
-# Revenue per contact is modelled on a log scale, so a group that earned nothing counts as earning this.
-LEAST_YIELD = 0.01
+# A group's revenue per contact is drawn towards the overall figure as if by this many further contacts,
+# and kept within these multiples of it, so that empty groups and freak orders cannot upset the fit.
+PRIOR_CONTACTS = 3
+YIELD_RANGE = (0.05, 20.0)
 
 _GROUP = ["campaign_id", *CUSTOMER_TRAITS]
 
@@ -39,9 +41,11 @@ class RevenueForecast(SavedModel):
             .groupBy(F.struct(*_GROUP).alias("group"))
             .agg(sum_money("net_amount").alias("spent"))
         )
-        label = F.greatest(zero_fill("spent") / F.col("customers_sent"), F.lit(LEAST_YIELD))
         examples = with_targeting_features(groups).join(spent, F.struct(*_GROUP) == F.col("group"), "left")
-        examples = materialize(examples.select(*TARGETING_FEATURES, "customers_sent", label.alias("label")), "examples")
+        examples = materialize(examples.select(*TARGETING_FEATURES, "customers_sent", "spent"), "examples")
+        overall = max(examples.agg(safe_ratio(sum_money("spent"), F.sum("customers_sent"))).first()[0] or 0, 1e-6)
+        smoothed = (zero_fill("spent") + PRIOR_CONTACTS * overall) / (F.col("customers_sent") + PRIOR_CONTACTS)
+        examples = examples.withColumn("label", clamp(smoothed, *(bound * overall for bound in YIELD_RANGE)))
         regression = GeneralizedLinearRegression(family="poisson", weightCol="customers_sent", regParam=0.01, tol=1e-3)
         return cls(fit_and_save(examples, TARGETING_FEATURES, regression, folder))
 

@@ -16,7 +16,6 @@ from funnelyard.models.base import (
 )
 from funnelyard.operators.joins import spread_join
 from funnelyard.plans.measures import contacts, response_counts
-from funnelyard.schemas import CUSTOMER_TRAITS
 from funnelyard.sources.files import write_parquet
 
 _HISTORY = ("contacts", "clicked", "converted")
@@ -39,7 +38,7 @@ class ConversionModel(SavedModel):
         """Learn from `described_contacts`. A contact's own response is left out of the history that it sees."""
         counts = {f"past_{name}": count for name, count in response_counts().items() if name in _HISTORY}
         history = write_parquet(past.groupBy("customer_id").agg(*named(counts)), f"{folder}/customers")
-        own = {"contacts": F.lit(1), "clicked": F.col("clicked").cast("int"), "converted": F.col("converted").cast("int")}
+        own = {"contacts": F.lit(1)} | {stage: F.col(stage).cast("int") for stage in ("clicked", "converted")}
         others = {f"past_{name}": F.col(f"past_{name}") - own[name] for name in _HISTORY}
         examples = _with_features(past.join(history, "customer_id").withColumns(others))
         return cls(fit_classifier(examples, _FEATURES, "converted", folder), history)

@@ -58,7 +58,8 @@ class RefundModel(SavedModel):
 
     def score(self, purchases: DataFrame) -> DataFrame:
         """Add `probability`. Status and net amount, which give the answer away, are not read."""
-        return predict_probability(self.fitted, self._with_features(purchases)).select(*purchases.columns, "probability")
+        scored = predict_probability(self.fitted, self._with_features(purchases))
+        return scored.select(*purchases.columns, "probability")
 
     @staticmethod
     def _with_features(purchases: DataFrame) -> DataFrame:

@@ -67,10 +67,10 @@ def lookup_join(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequen
     return spread_join(fact, dimension.select(key, *columns), [key])
 
 
-def flag_unknown(child: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_unknown(child: DataFrame, parent: DataFrame, key: str, flag: str, like: DataFrame | None = None) -> DataFrame:
     """Add `flag`: the row's key is null or absent from `parent`, which may repeat keys."""
     known = parent.select(key).distinct().withColumn(flag, F.lit(False))
-    return spread_join(child, known, [key]).withColumn(flag, F.col(flag).isNull())
+    return spread_join(child, known, [key], like=like).withColumn(flag, F.col(flag).isNull())
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Uniqueness of keys. Everything here is an aggregate, so repeats collapse before they are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.errors import RepeatedKey
-from funnelyard.functions.numbers import zero_fill
+from funnelyard.operators.frames import union_all
 
 
 def unambiguous_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -55,14 +55,13 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataF
     )
 
 
-def surplus_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: `violations`, the number of rows minus the number of different keys."""
-    return repeated_keys(rows, keys).agg(zero_fill(F.sum(F.col("row_count") - 1)).alias("violations"))
-
-
-def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The different keys of `child` that `parent` lacks, as a set difference in which null equals null."""
-    return child.select(key).distinct().subtract(parent.select(key).distinct())
+def missing_keys(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:
+    """For each named `child`, its different keys that `parent` lacks: a set difference in which null equals null."""
+    uses = [child.select(key, F.lit(True).alias(name)) for name, child in children.items()]
+    seen = union_all([parent.select(key, F.lit(True).alias("_parent")), *uses])
+    lacking = seen.groupBy(key).agg(*(F.bool_or(name).alias(name) for name in ("_parent", *children)))
+    by_child = lacking.where(F.col("_parent").isNull()).unpivot(key, list(children), "child", "uses_it")
+    return by_child.where("uses_it").select("child", key)
 
 
 def check_many_to_one(dimension: DataFrame, key: str) -> None:

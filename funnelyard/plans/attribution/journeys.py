@@ -69,7 +69,8 @@ def markov_attribution(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
     Spark counts the moves between channels. The chain that they define has one state per channel, and
     is solved locally.
     """
-    moves = _journey_steps(touches, campaigns).groupBy("previous", "channel").count().dropna("all", subset=["previous", "channel"])
+    ends = ["previous", "channel"]
+    moves = _journey_steps(touches, campaigns).dropna("all", subset=ends).groupBy(*ends).count()
     counted = fetch_summary(moves, (MAX_CHANNELS + 1) ** 2, "kinds of move").to_pylist()
     channels = sorted({move["channel"] for move in counted} - {None})
     if len(channels) > MAX_CHANNELS:

@@ -51,7 +51,7 @@ def build_send_list(
         .join(segment_sizes(customers), "customer_segment")
         .select("campaign_id", "customer_segment", F.posexplode(positions).alias("draw", "position"))
     )
-    pool = number_members(customers.select("customer_id", "customer_segment"), "position", "customer_segment", "customer_id")
+    pool = number_members(customers, "position", by="customer_segment", key="customer_id")
     return pool.join(draws, ["customer_segment", "position"]).select(
         "campaign_id", (F.col("draw") + 1).alias("draw_no"), "customer_id", F.lit(True).alias("sent")
     )
@@ -62,8 +62,9 @@ def audience_coverage(
 ) -> DataFrame:
     """The size of each campaign's eligible and capped audience, and how much of it was contacted."""
     contacted = events.select(*CONTACT_KEY).distinct()
+    segments = customers.select("customer_id", "customer_segment")
     reached = (
-        spread_join(contacted, customers.select("customer_id", "customer_segment"), ["customer_id"], "inner", like=events)
+        spread_join(contacted, segments, ["customer_id"], "inner", like=events)
         .groupBy("campaign_id", "customer_segment")
         .agg(F.count("*").alias("reached"))
     )

@@ -1,4 +1,5 @@
-SELECT contact_number, count(*) AS contacts, count(*) FILTER (n.opened) AS opened, count(*) FILTER (n.clicked) AS clicked,
+SELECT contact_number, count(*) AS contacts,
+    count(*) FILTER (n.opened) AS opened, count(*) FILTER (n.clicked) AS clicked,
     count(*) FILTER (n.converted) AS converted, avg(n.converted::INT) AS conversion_rate
 FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date, campaign_id)::INTEGER AS contact_number

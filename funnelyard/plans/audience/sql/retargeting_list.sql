@@ -1,4 +1,5 @@
-SELECT campaign_id, customer_id, if(clicked, 'clicked', 'opened') AS last_stage, channel, customer_segment, loyalty_member
+SELECT campaign_id, customer_id, if(clicked, 'clicked', 'opened') AS last_stage,
+    channel, customer_segment, loyalty_member
 FROM contact_flags
 JOIN valid_campaigns USING (campaign_id)
 JOIN valid_customers USING (customer_id)

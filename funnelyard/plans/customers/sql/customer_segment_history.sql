@@ -2,7 +2,8 @@ WITH states AS (
     SELECT customer_id, NULL::TIMESTAMP AS since, {segment: customer_segment, member: loyalty_member} AS state
     FROM valid_customers
     UNION ALL
-    SELECT customer_id, changed_at, if(change_type = 'delete', NULL, {segment: customer_segment, member: loyalty_member})
+    SELECT customer_id, changed_at,
+        if(change_type = 'delete', NULL, {segment: customer_segment, member: loyalty_member})
     FROM customer_updates QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1
 ),
 changes AS (

@@ -4,7 +4,8 @@ SELECT customer_segment, loyalty_member, count(DISTINCT customer_id) AS repeat_b
     list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_days
 FROM (
     SELECT customer_id,
-        (transaction_date - lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date))::INTEGER AS gap
+        (transaction_date - lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date))::INTEGER
+            AS gap
     FROM sales
 )
 JOIN valid_customers USING (customer_id)

@@ -50,10 +50,11 @@ def roas_interval(
         .agg(F.sort_array(F.collect_list(F.struct("cents", "count"))).alias("amounts"), F.sum("count").alias("size"))
     )
     layouts = shards.groupBy("campaign_id").agg(F.sort_array(F.collect_list(F.struct("shard", "size"))).alias("all"))
-    tail = (1 - confidence) / 2
+    tail = int(resamples * (1 - confidence) / 2)
     bounds = (
         shards.join(layouts, "campaign_id")
-        .repartition(shuffle_partitions(transactions.sparkSession), "campaign_id", "shard")
+        # The shards are few bytes but much work, so adaptive execution must not merge their partitions.
+        .repartition(shuffle_partitions(transactions.sparkSession), F.xxhash64("campaign_id", "shard"))
         .select(
             "campaign_id",
             F.shiftrightunsigned(random_bits(seed, "resample", "campaign_id"), 1).alias("seed"),
@@ -68,10 +69,11 @@ def roas_interval(
         .agg(F.sum("cents").alias("cents"))
         .groupBy("campaign_id")
         .agg(F.sort_array(F.collect_list("cents")).alias("sums"))
-        .withColumns({"roas_low": F.get("sums", int(tail * resamples)), "roas_high": F.get("sums", resamples - 1 - int(tail * resamples))})
+        .withColumns({"roas_low": F.get("sums", tail), "roas_high": F.get("sums", resamples - 1 - tail)})
     )
     ratios = [(from_cents(name) / F.col("budget")).alias(name) for name in ("roas", "roas_low", "roas_high")]
-    return totals.join(bounds, "campaign_id").join(budgets, "campaign_id").select("campaign_id", "amount_count", *ratios)
+    in_cents = totals.join(bounds, "campaign_id").join(budgets, "campaign_id")
+    return in_cents.select("campaign_id", "amount_count", *ratios)
 
 
 def _resample_shards(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,8 @@ def funnel_progression(performance: DataFrame, by: str = "campaign_id") -> DataF
         for order, (stage, count, before) in enumerate(zip(STAGES, counts, counts_before, strict=True), start=1)
     ]
     sums = _sums(*FUNNEL_COUNTS)
-    return union_all([performance.groupBy(by).agg(*sums), performance.agg(*sums)]).select(by, F.inline(F.array(*stages)))
+    funnels = union_all([performance.groupBy(by).agg(*sums), performance.agg(*sums)])
+    return funnels.select(by, F.inline(F.array(*stages)))
 
 
 def slice_performance(

@@ -57,7 +57,10 @@ def daily_revenue_and_payback(transactions: DataFrame, campaigns: DataFrame) ->
         }
     )
     covered_on = F.when(F.col("revenue_to_date") >= F.col("budget"), F.col("transaction_date"))
-    payback = {"roas_to_date": safe_ratio("revenue_to_date", "budget"), "payback_date": F.min(covered_on).over(campaign)}
+    payback = {
+        "roas_to_date": safe_ratio("revenue_to_date", "budget"),
+        "payback_date": F.min(covered_on).over(campaign),
+    }
     return running.withColumns(payback).drop("cents", "budget")
 
 
@@ -79,10 +82,15 @@ def transaction_detail(
     totals = transactions.groupBy("campaign_id").agg(sum_money("net_amount").alias("campaign_revenue"))
     totals = materialize(totals, "campaign_revenue")
 
-    detail = spread_join(transactions, stages, CONTACT_KEY)
-    detail = spread_join(detail, customers.select("customer_id", *CUSTOMER_TRAITS), ["customer_id"], like=transactions)
-    detail = spread_join(detail, campaigns.select("campaign_id", "campaign_name", "channel"), ["campaign_id"], like=transactions)
-    detail = spread_join(detail, totals, ["campaign_id"], like=transactions)
+    lookups = [
+        (stages, CONTACT_KEY),
+        (customers.select("customer_id", *CUSTOMER_TRAITS), ["customer_id"]),
+        (campaigns.select("campaign_id", "campaign_name", "channel"), ["campaign_id"]),
+        (totals, ["campaign_id"]),
+    ]
+    detail = transactions
+    for lookup, keys in lookups:
+        detail = spread_join(detail, lookup, keys, like=transactions)
     context = ["campaign_name", "channel", *CUSTOMER_TRAITS, "furthest_stage", "campaign_revenue"]
     return detail.select(*transactions.columns, *context)
 

@@ -1,6 +1,7 @@
 WITH members AS (
-    SELECT {all_channels: c, channel: if(c, NULL, channel), all_segments: s, target_segment: if(s, NULL, target_segment)}
-        AS choice, p.*
+    SELECT p.*, {
+        all_channels: c, channel: if(c, NULL, channel), all_segments: s, target_segment: if(s, NULL, target_segment)
+    } AS choice
     FROM valid_performance p, (VALUES (true, true), (true, false), (false, true), (false, false)) v(c, s)
 ),
 totals AS (

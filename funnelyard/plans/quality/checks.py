@@ -5,13 +5,14 @@ These functions take the sources as delivered: any table may repeat or lack keys
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.errors import KeyChecksFailed
-from funnelyard.functions.numbers import sum_where, zero_fill
+from funnelyard.functions import named
+from funnelyard.functions.numbers import sum_where
 from funnelyard.operators import keys
-from funnelyard.operators.frames import union_labelled
+from funnelyard.operators.frames import add_up, union_all, union_labelled
 from funnelyard.operators.joins import flag_unknown
 from funnelyard.schemas import CONTACT_KEY
 
@@ -22,32 +23,41 @@ GRAIN = {
     "campaign_events": CONTACT_KEY,
     "transactions": ["transaction_id"],
 }
+_TABLE_NUMBERS = {name: number for number, name in enumerate(GRAIN)}
 
 
 def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of the four tables of `GRAIN`: its `violations` and whether it `passed`.
 
-    Dates, amounts, stage order and what transactions refer to are deliberately not checked.
+    A null id is a key like any other for uniqueness, but never a known one. Dates, amounts, stage order
+    and what transactions refer to are deliberately not checked. All checks share one shuffle, which
+    counts for every key the rows that have it and the events that refer to it.
     """
     events = tables["campaign_events"]
 
-    def repeats(name: str) -> DataFrame:
-        return keys.surplus_rows(tables[name], GRAIN[name])
+    def keys_of(table: DataFrame, subject: str, role: str) -> DataFrame:
+        ids = [F.col(name).alias(f"id_{position}") for position, name in enumerate(GRAIN[subject])]
+        return table.select(F.lit(_TABLE_NUMBERS[subject]).alias("subject"), *ids, F.lit(1).alias(role))
 
-    def events_outside(name: str) -> DataFrame:
-        key = GRAIN[name]
-        unknown = events.groupBy(*key).count().join(tables[name].select(*key).distinct(), key, "left_anti")
-        return unknown.agg(zero_fill(F.sum("count")).alias("violations"))
+    def repeats(subject: str) -> Column:
+        return sum_where(F.col("subject") == _TABLE_NUMBERS[subject], F.col("owners") - 1)
 
+    def unknown(subject: str) -> Column:
+        is_unknown = F.col("owners").isNull() | F.col("id_0").isNull()
+        return sum_where((F.col("subject") == _TABLE_NUMBERS[subject]) & is_unknown, "referrers")
+
+    uses = [keys_of(tables[name], name, "owners") for name in GRAIN]
+    uses += [keys_of(events, name, "referrers") for name in ("customers", "campaigns")]
     checks = {
         "customer_id_unique": repeats("customers"),
         "campaign_id_unique": repeats("campaigns"),
         "transaction_id_unique": repeats("transactions"),
         "event_pair_unique": repeats("campaign_events"),
-        "event_customer_known": events_outside("customers"),
-        "event_campaign_known": events_outside("campaigns"),
+        "event_customer_known": unknown("customers"),
+        "event_campaign_known": unknown("campaigns"),
     }
-    return union_labelled(checks, "check_name").withColumn("passed", F.col("violations") == 0)
+    totals = add_up(union_all(uses), ["subject", "id_0", "id_1"]).agg(*named(checks))
+    return totals.unpivot([], None, "check_name", "violations").withColumn("passed", F.col("violations") == 0)
 
 
 def require_valid_keys(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -72,10 +82,13 @@ def duplicate_contacts(events: DataFrame) -> DataFrame:
     return keys.duplicate_keys(events, CONTACT_KEY, sum_where(F.col("converted"), "copies").alias("converted_rows"))
 
 
-def flag_orphans(events: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Add `unknown_customer` and `unknown_campaign` to every event. A null id is unknown."""
-    flagged = flag_unknown(events, customers, "customer_id", "unknown_customer")
-    return flag_unknown(flagged, campaigns, "campaign_id", "unknown_campaign")
+def flag_orphans(
+    events: DataFrame, customers: DataFrame, campaigns: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Add `unknown_customer` and `unknown_campaign` to every event. `like` is as in `spread_join`."""
+    like = events if like is None else like
+    flagged = flag_unknown(events, customers, "customer_id", "unknown_customer", like)
+    return flag_unknown(flagged, campaigns, "campaign_id", "unknown_campaign", like)
 
 
 def orphan_events(events: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -85,9 +98,8 @@ def orphan_events(events: DataFrame, customers: DataFrame, campaigns: DataFrame)
 
 def missing_ids(facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The different ids that facts use and dimensions lack; `dimensions` are named by their id column."""
-
-    def missing_from_dimensions(fact: DataFrame) -> DataFrame:
-        found = {key: keys.missing_keys(fact, table, key).toDF("key_value") for key, table in dimensions.items()}
-        return union_labelled(found, "key_column")
-
-    return union_labelled({name: missing_from_dimensions(fact) for name, fact in facts.items()}, "fact_table")
+    found = {
+        key: keys.missing_keys(facts, dimension, key).toDF("fact_table", "key_value")
+        for key, dimension in dimensions.items()
+    }
+    return union_labelled(found, "key_column").select("fact_table", "key_column", "key_value")

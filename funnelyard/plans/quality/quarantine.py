@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import any_of, first_that_applies
@@ -26,11 +26,12 @@ def triage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return materialize(triage_keys(tables[name], GRAIN[name]), name)
 
     standalone = ["customers", "campaigns", "transactions"]
-    spark = tables["customers"].sparkSession
-    triaged = dict(zip(standalone, concurrently(spark, (partial(by_own_key, name) for name in standalone)), strict=True))
+    stored = concurrently(tables["customers"].sparkSession, (partial(by_own_key, name) for name in standalone))
+    triaged = dict(zip(standalone, stored, strict=True))
 
     events = triage_keys(tables["campaign_events"], GRAIN["campaign_events"])
-    flagged = flag_orphans(events, kept_rows(triaged["customers"]), kept_rows(triaged["campaigns"]))
+    customers, campaigns = kept_rows(triaged["customers"]), kept_rows(triaged["campaigns"])
+    flagged = flag_orphans(events, customers, campaigns, like=tables["campaign_events"])
     orphaned = first_that_applies({flag: F.col(flag) for flag in ("unknown_customer", "unknown_campaign")})
     events = flagged.withColumn("reason", F.coalesce("reason", orphaned)).select(*events.columns)
     return triaged | {"campaign_events": materialize(events, "campaign_events")}
@@ -39,11 +40,12 @@ def triage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def triage_keys(table: DataFrame, key: list[str]) -> DataFrame:
     """One table's different rows with their `copies`, and a `reason` where the key is null or in conflict."""
     different = count_copies(table)
-    faults = {
-        "null_key": any_of(F.col(name).isNull() for name in key),
-        "conflicting_key": F.col("row_count").isNotNull(),
-    }
-    marked = spread_join(different, repeated_keys(different, key), key, like=table)
+    if all(kind == "boolean" for name, kind in table.dtypes if name not in key):
+        # Flags have only so many combinations, so a key's different rows are few enough for a window.
+        marked = different.withColumn("row_count", F.count("*").over(Window.partitionBy(*key)))
+    else:
+        marked = spread_join(different, repeated_keys(different, key), key, like=table)
+    faults = {"null_key": any_of(F.col(name).isNull() for name in key), "conflicting_key": F.col("row_count") > 1}
     return marked.select(*different.columns, first_that_applies(faults).alias("reason"))
 
 

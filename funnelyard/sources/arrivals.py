@@ -2,23 +2,23 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARRIVAL_BATCHES = 3
 
 
-def arrival_batches(log: DataFrame, count: int = ARRIVAL_BATCHES) -> list[DataFrame]:
-    """Up to `count` batches of about equal size, earliest `received_at` first; none for an empty log.
+def arrival_periods(log: DataFrame, count: int = ARRIVAL_BATCHES) -> list[Column]:
+    """Conditions on `received_at` that cut a log into up to `count` batches of about equal size, earliest first.
 
-    Each is a range filter that reaches the scan, so a log stored in time order is read only once.
+    Each is a range that reaches the scan as a filter. An empty log has none.
     """
     if count < 1:
         raise ValueError("there must be at least one batch")
     shares = [step / count for step in range(1, count + 1)]
     # As text, the bounds cross into Python and back without meeting a time zone.
-    bounds = log.agg(F.percentile_approx("received_at", shares).cast("array<string>")).first()[0]
+    bounds = log.agg(F.percentile_approx("received_at", shares, 100 * count).cast("array<string>")).first()[0]
     if bounds is None:
         return []
     cuts = [F.col("received_at") <= F.lit(bound).cast("timestamp_ntz") for bound in list(dict.fromkeys(bounds))[:-1]]
-    return [log.where(~earlier & through) for earlier, through in pairwise([F.lit(False), *cuts, F.lit(True)])]
+    return [~earlier & through for earlier, through in pairwise([F.lit(False), *cuts, F.lit(True)])]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelyard import schemas
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import any_of, first_that_applies, is_true
-from funnelyard.functions.records import csv_fields, field_at, json_fields, json_kind
+from funnelyard.functions.records import csv_fields, field_at, json_record
 from funnelyard.operators.frames import union_all, with_costly_column
 from funnelyard.sources.files import write_parquet
 from funnelyard.workspace import cached, concurrently
@@ -19,13 +19,11 @@ _PLAIN_AMOUNT = r"\A-?\d+(?:\.\d+)?\z"
 
 def judge_event_lines(lines: DataFrame) -> DataFrame:
     """Give each JSON line a verdict, and the event's columns where that is `ok`."""
-    rows = with_costly_column(lines, "fields", json_fields("raw_line", schemas.EVENTS.names))
-    fields = F.col("fields")
-    json_kinds = {schemas.TEXT: "STRING", schemas.FLAG: "BOOLEAN"}
-    values = {field.name: fields[field.name].try_cast(field.dataType) for field in schemas.EVENTS}
+    rows = with_costly_column(lines, "record", json_record("raw_line", schemas.EVENTS))
+    values = {name: F.col(f"record.values.{name}") for name in schemas.EVENTS.names}
     faults = {
-        "malformed": fields.isNull(),
-        "wrong_type": any_of(json_kind(fields[field.name]) != json_kinds[field.dataType] for field in schemas.EVENTS),
+        "malformed": F.col("record").isNull(),
+        "wrong_type": F.size("record.mistyped") > 0,
         "missing_key": any_of(~is_true(values[key] != "") for key in schemas.CONTACT_KEY),
     }
     return _judge(rows, faults, values)
@@ -43,7 +41,8 @@ def judge_transaction_lines(lines: DataFrame) -> DataFrame:
         "bad_amount": any_of(~amount.rlike(_PLAIN_AMOUNT) for amount in amounts),
         "missing_key": texts["transaction_id"].isNull(),
     }
-    return with_dates(_judge(rows, faults, {field.name: texts[field.name].try_cast(field.dataType) for field in schema}))
+    values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
+    return with_dates(_judge(rows, faults, values))
 
 
 def _judge(rows: DataFrame, faults: Mapping[str, Column], values: Mapping[str, Column]) -> DataFrame:

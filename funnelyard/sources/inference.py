@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import zero_fill
-from funnelyard.functions.records import NUMBER_TEXT, json_fields, json_kind
-from funnelyard.operators.frames import stop_unless, union_labelled, with_costly_column
+from funnelyard.functions.records import NUMBER_TEXT, is_json_object, json_kind, json_shape
+from funnelyard.operators.frames import add_up, stop_unless, union_labelled, with_costly_column
 from funnelyard.sources.landing import Landing, split_csv_files
 
 _RECORD = "record"
@@ -22,7 +22,7 @@ def infer_schemas(landing: Landing, csv_datasets: Sequence[str], json_datasets:
     """
     cells = {name: _csv_cells(landing.files(name)) for name in csv_datasets}
     cells |= {name: _json_cells(landing.lines(name)) for name in json_datasets}
-    kinds = union_labelled(cells, "dataset").groupBy("dataset", "column_name", "kind").count()
+    kinds = add_up(union_labelled(cells, "dataset"), ["dataset", "column_name", "kind"])
 
     def all_of(*allowed: str) -> Column:
         return F.bool_and(F.col("kind").isin(*allowed))
@@ -57,10 +57,13 @@ def _csv_cells(files: DataFrame) -> DataFrame:
         return _cell(name, first_that_applies(kinds))
 
     cells = F.zip_with("header", F.coalesce("fields", F.array()), classify)
-    return split_csv_files(files).select(_with_record_marker(cells, F.col("fields").isNotNull()))
+    records = split_csv_files(files)
+    return records.select(_with_record_marker(cells, F.col("fields").isNotNull()), F.lit(1).alias("count"))
 
 
 def _json_cells(lines: DataFrame) -> DataFrame:
+    """Lines that differ only in their texts are counted first and parsed once."""
+
     def classify(entry: Column) -> Column:
         kind = json_kind(entry["value"])
         kinds = {
@@ -71,11 +74,13 @@ def _json_cells(lines: DataFrame) -> DataFrame:
         }
         return _cell(entry["key"], first_that_applies(kinds))
 
-    rows = with_costly_column(lines, "entries", F.map_entries(json_fields("line")))
+    shapes = lines.groupBy("file_path", json_shape("line").alias("line")).count()
+    parsed = F.when(is_json_object("line"), F.from_json("line", "map<string, variant>"))
+    rows = with_costly_column(shapes, "entries", F.map_entries(parsed))
     entries = F.col("entries")
     message = F.format_string("malformed line in %s: %.200s", "file_path", "line")
     names = F.reverse(entries["key"])
     last_of_each = F.filter(F.reverse(entries), lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
     fields = F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), entries).otherwise(last_of_each)
     cells = _with_record_marker(F.transform(fields, classify), F.lit(True))
-    return stop_unless(rows, entries.isNotNull(), message).select(cells)
+    return stop_unless(rows, entries.isNotNull(), message).select(cells, "count")

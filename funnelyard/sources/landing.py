@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from funnelyard import schemas
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
-from funnelyard.functions.labels import any_of, is_true
+from funnelyard.functions.labels import any_of
 from funnelyard.functions.records import (
     NUMBER_TEXT,
     csv_fields,
@@ -26,12 +26,13 @@ from funnelyard.functions.records import (
     field_at,
     file_text,
     is_blank,
-    json_fields,
-    json_kind,
+    json_record,
 )
 from funnelyard.operators.frames import stop_unless, with_costly_column
 from funnelyard.sources.workbooks import read_workbooks
 
+DATASETS = ("customers", "campaigns", "campaign_events", "transactions")
+
 
 class Landing(ABC):
     """Where files are delivered. Every table it gives starts with the `file_path` of each row."""
@@ -58,13 +59,10 @@ class Landing(ABC):
         return read_workbooks(self.files("campaigns"), schemas.CAMPAIGNS)
 
     def events(self) -> DataFrame:
-        lines = self.lines("campaign_events")
-        rows = with_costly_column(lines, "fields", json_fields("line", schemas.EVENTS.names))
-        fields = F.col("fields")
-        odd_flag = is_true(any_of(json_kind(fields[stage]) != "BOOLEAN" for stage in schemas.STAGES))
+        rows = with_costly_column(self.lines("campaign_events"), "record", json_record("line", schemas.EVENTS))
+        flags_fit = ~F.arrays_overlap("record.mistyped", F.lit(list(schemas.STAGES)))
         message = F.format_string("malformed line in %s: %.200s", "file_path", "line")
-        typed = {field.name: fields[field.name].cast(field.dataType) for field in schemas.EVENTS}
-        return stop_unless(rows, fields.isNotNull() & ~odd_flag, message).select("file_path", *named(typed))
+        return stop_unless(rows, flags_fit, message).select("file_path", "record.values.*")
 
     def tables(self) -> dict[str, DataFrame]:
         """The four datasets with their own columns only."""
@@ -138,10 +136,10 @@ class FileArchive(Landing):
     into records where they are read, without a shuffle.
     """
 
-    archive: DataFrame
+    table: DataFrame
 
     def files(self, dataset: str) -> DataFrame:
-        return self.archive.where(F.col("dataset") == dataset).select("file_path", "file_bytes")
+        return self.table.where(F.col("dataset") == dataset).select("file_path", "file_bytes")
 
     def lines(self, dataset: str) -> DataFrame:
         lines = F.split(F.replace(file_text("file_bytes"), F.lit("\r"), F.lit("\n")), "\n")
@@ -149,14 +147,14 @@ class FileArchive(Landing):
 
     def csv_rows(self, dataset: str, header: Sequence[str]) -> DataFrame:
         fields = {name: field_at("fields", position) for position, name in enumerate(header)}
-        records = split_csv_files(self.files(dataset), header).where(F.col("fields").isNotNull())
+        records = split_csv_files(self.files(dataset), header).where(F.col("record").isNotNull())
         return records.select("file_path", *named(fields))
 
 
 def split_csv_files(files: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:
-    """One row per record of whole CSV files: `file_path`, the file's `header` and the record's `fields`.
+    """One row per record of whole CSV files: `file_path`, the file's `header`, the `record` and its `fields`.
 
-    A file that holds only a header gives one row with null `fields`. A header other than `expected`,
+    A file that holds only a header gives one row with a null `record`. A header other than `expected`,
     bad quoting, or a record that does not match its header's length stops the job.
     """
     records = F.col("records")
@@ -169,4 +167,4 @@ def split_csv_files(files: DataFrame, expected: Sequence[str] | None = None) ->
     rows = with_costly_column(files.select("file_path", "header", body.alias("record")), "fields", csv_fields("record"))
     record_fits = F.col("record").isNull() | (F.size("fields") == F.size("header"))
     message = F.format_string("malformed record in %s: %.200s", "file_path", "record")
-    return stop_unless(rows, record_fits, message).drop("record")
+    return stop_unless(rows, record_fits, message)

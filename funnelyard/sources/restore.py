@@ -1,41 +1,42 @@
 """Unpacking a file archive into a landing folder, to reprocess deliveries or hand them to another tool."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelyard.sources.landing import DATASETS, FileArchive, LandingFolder
+from funnelyard.workspace import make_folder
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PLAIN_NAME = r"[A-Za-z0-9][\w-]{0,199}"
-
 
-def restore_files(archive: DataFrame, folder: str) -> None:
+def restore_files(archive: FileArchive, folder: str, datasets: Sequence[str] = DATASETS) -> LandingFolder:
     """Write every archived file to `<folder>/<dataset>/`. A repeated or retried run writes the same files.
 
     A file keeps its name if its path is just `<dataset>/<plain name>`. Any other is named after the
     hash of its path, so that no path in the data can reach outside the folder or hide from Spark.
     """
-    dataset = F.when(F.col("dataset").rlike(rf"\A{_PLAIN_NAME}\z"), F.col("dataset")).otherwise("other")
-    name = F.regexp_extract("file_path", rf"/({_PLAIN_NAME}\.(?:csv|jsonl?|xlsx))\z", 1)
-    is_plain = (name != "") & (F.col("file_path") == F.concat_ws("/", dataset, name))
-    files = archive.select(dataset, F.when(is_plain, name).otherwise(F.sha2("file_path", 256)), "file_bytes")
-    written = files.toDF("dataset", "name", "file_bytes").mapInArrow(partial(_write, folder=folder), "name string")
-    written.write.format("noop").save(mode="append")
+    files = archive.table.where(F.col("dataset").isin(*datasets))
+    for dataset in datasets:
+        make_folder(files.sparkSession, f"{folder}/{dataset}")
+    name = F.regexp_extract("file_path", r"/([A-Za-z0-9][\w-]{0,199}\.(?:csv|jsonl?|xlsx))\z", 1)
+    is_plain = (name != "") & (F.col("file_path") == F.concat_ws("/", "dataset", name))
+    target = F.concat_ws("/", "dataset", F.when(is_plain, name).otherwise(F.sha2("file_path", 256)))
+    placed = files.select(target.alias("target"), "file_bytes")
+    placed.mapInArrow(partial(_write, folder=folder), "target string").write.format("noop").save(mode="append")
+    return LandingFolder(files.sparkSession, folder)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     file_system, root = pyarrow.fs.FileSystem.from_uri(folder)
     for batch in batches:
-        for dataset in batch["dataset"].unique().to_pylist():
-            file_system.create_dir(f"{root}/{dataset}")
-        for dataset, name, content in zip(*batch.columns, strict=True):
-            with file_system.open_output_stream(f"{root}/{dataset}/{name}", compression=None) as target:
-                target.write(content.as_buffer())
-        yield batch.select(["name"])
+        for target, content in zip(*batch.columns, strict=True):
+            with file_system.open_output_stream(f"{root}/{target}", compression=None) as file:
+                file.write(content.as_buffer())
+        yield batch.select(["target"])

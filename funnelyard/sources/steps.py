@@ -1,7 +1,6 @@
 """Single reading, writing and catalog steps, each runnable on a data folder to try out a format or a cluster."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelyard.operators.frames import table_row_counts
 from funnelyard.sources.catalog import Warehouse, create_view, register_tables, run_sql
@@ -13,9 +12,7 @@ from funnelyard.workspace import scratch_folder, unique_name
 
 
 def _restored(spark: SparkSession, data_dir: str, dataset: str) -> LandingFolder:
-    folder = scratch_folder(spark, "landing")
-    restore_files(Dataset(spark, data_dir).table("raw_files").where(F.col("dataset") == dataset), folder)
-    return LandingFolder(spark, folder)
+    return restore_files(Dataset(spark, data_dir).archive, scratch_folder(spark, "landing"), [dataset])
 
 
 def restored_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

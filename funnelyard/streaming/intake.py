@@ -9,12 +9,13 @@ from funnelyard import schemas
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import sum_money
 from funnelyard.operators.frames import union_all, union_labelled
+from funnelyard.operators.joins import spread_join
 from funnelyard.plans.quality.checks import flag_orphans
 from funnelyard.schemas import CONTACT_KEY
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.landing import Landing
 from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule
-from funnelyard.workspace import cached, concurrently
+from funnelyard.workspace import cached, concurrently, materialize
 
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "repeated", "unknown_customer", "unknown_campaign")
@@ -87,7 +88,8 @@ class EventValidation:
     def totals(self) -> DataFrame:
         """The number of rows with each verdict, per campaign id."""
         judged = union_all([self.quarantine.read(), self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))])
-        return judged.groupBy("campaign_id").agg(*(F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS))
+        counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
+        return judged.groupBy("campaign_id").agg(*counts)
 
     def _store(self, events: DataFrame, batch: int) -> None:
         judged = self._judge(events, self.accepted.read(before=batch))
@@ -100,20 +102,20 @@ class EventValidation:
             concurrently(events.sparkSession, writes)
 
     def _judge(self, events: DataFrame, accepted_before: DataFrame) -> DataFrame:
-        """Each contact's first row is found by an aggregate and marked by row number, so repeats never gather."""
+        """An aggregate finds the few contacts with several rows and their first; only those are joined back."""
         numbered = events.withColumn("row_no", F.monotonically_increasing_id())
-        first_rows = (
-            numbered.groupBy(*CONTACT_KEY)
-            .agg(F.min("row_no").alias("first_row_no"))
-            .join(accepted_before, CONTACT_KEY, "left_anti")
-            .select("first_row_no")
-        )
-        marked = flag_orphans(numbered, self._customers, self._campaigns).join(
-            first_rows, F.col("row_no") == F.col("first_row_no"), "left"
+        earlier = accepted_before.withColumn("row_no", F.lit(-1))
+        repeats = (
+            union_all([numbered, earlier])
+            .groupBy(*CONTACT_KEY)
+            .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("rows"))
+            .where(F.col("rows") > 1)
         )
+        marked = spread_join(numbered, materialize(repeats, "repeats"), CONTACT_KEY)
+        marked = flag_orphans(marked, self._customers, self._campaigns, like=events)
         faults = {
             "unknown_campaign": F.col("unknown_campaign"),
             "unknown_customer": F.col("unknown_customer"),
-            "repeated": F.col("first_row_no").isNull(),
+            "repeated": F.col("row_no") > F.col("first_row_no"),
         }
         return marked.select(*events.columns, first_that_applies(faults, otherwise=ACCEPTED).alias("verdict"))

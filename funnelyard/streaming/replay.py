@@ -5,18 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_batches
+from funnelyard.functions.labels import first_that_applies
+from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.streaming.runner import Schedule
-from funnelyard.workspace import estimated_bytes, scratch_folder
+from funnelyard.workspace import estimated_bytes, matching_paths, move_folder, scratch_folder
 
-INPUT_BYTES_PER_STATE_PARTITION = 64 * 2**20
-MAX_BYTES_PER_DELIVERY = 256 * 2**30
+# All in bytes of stored input.
+SMALL_HISTORY = 64 * 2**20
+STATE_PARTITION_SIZE = 256 * 2**20
+DELIVERY_SIZE = 256 * 2**30
 
 
-def backfill_schedule(history: DataFrame) -> Schedule:
-    """Run until caught up, with state spread to suit the history. Adaptive execution cannot resize state later."""
+def backfill_schedule(history: DataFrame, share_in_state: float = 1.0) -> Schedule:
+    """Run until caught up, with state laid out to suit the history. Adaptive execution cannot resize it later."""
+    size = int(estimated_bytes(history) * share_in_state)
     cores = history.sparkSession.sparkContext.defaultParallelism
-    return Schedule(state_partitions=max(cores, estimated_bytes(history) // INPUT_BYTES_PER_STATE_PARTITION))
+    return Schedule(state_partitions=max(cores, size // STATE_PARTITION_SIZE), small_state=size <= SMALL_HISTORY)
 
 
 def replay_in_arrival_order(
@@ -25,10 +29,18 @@ def replay_in_arrival_order(
     """Feed a log to a new job in `received_at` order, in at least `deliveries` parts.
 
     A stored table's files are in no particular order, so a job that relies on arrival order cannot read
-    them directly. After each delivery the job is started, resumes from its checkpoint and catches up.
+    them directly. One pass sorts the rows into deliveries. As each is moved into the feed, the job is
+    started, resumes from its checkpoint and catches up.
     """
     spark = log.sparkSession
-    feed, schedule = scratch_folder(spark, "feed"), backfill_schedule(log)
-    for delivery in arrival_batches(log, max(deliveries, estimated_bytes(log) // MAX_BYTES_PER_DELIVERY)):
-        delivery.write.parquet(feed, mode="append")
-        start(spark.readStream.schema(log.schema).parquet(feed), schedule).awaitTermination()
+    periods = arrival_periods(log, max(deliveries, estimated_bytes(log) // DELIVERY_SIZE))
+    if not periods:
+        return
+    staging, feed = scratch_folder(spark, "deliveries"), scratch_folder(spark, "feed")
+    delivery = first_that_applies({f"{number:06d}": period for number, period in enumerate(periods)})
+    log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging, mode="append")
+
+    schedule = backfill_schedule(log, share_in_state=min(1, 2 / len(periods)))
+    for number, folder in enumerate(matching_paths(spark, f"{staging}/delivery=*")):
+        move_folder(spark, folder, f"{feed}/{number}")
+        start(spark.readStream.schema(log.schema).parquet(f"{feed}/*"), schedule).awaitTermination()

@@ -1,59 +1,52 @@
 """Starting streaming queries, and the one piece of state that they share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from funnelyard.workspace import cached
+from funnelyard.workspace import cached, configured
 
-# Used unless the session says otherwise. RocksDB keeps large state off the heap, and uploads only changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+_STORE = "spark.sql.streaming.stateStore"
+# RocksDB keeps large state off the heap. It is told to upload only changes, and not to read a key just to count it.
+OFF_HEAP_STATE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Schedule:
     """How a job runs.
 
     With `every`, such as "1 minute", it keeps running; otherwise it takes in what has arrived and stops.
-    `state_partitions` is fixed by the first run, and is the session's shuffle partitions if not given.
+    The first run fixes how state is kept: in `state_partitions` parts, by default the session's shuffle
+    partitions, and in RocksDB unless it is known to be `small_state` or the session names another store.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    small_state: bool = False
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a writer, resuming from its checkpoint if there is one."""
-        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if not self.small_state:
+            settings |= {name: spark.conf.get(name, value) for name, value in OFF_HEAP_STATE.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _configured(spark, settings):
+        with configured(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-        """Start a query that gives each non-empty batch and its number to `handle`, which must bear a replay.
-
-        The batch is computed once and in full beforehand: state is only committed by a complete pass,
-        and `handle` may read the batch several times or not at all.
-        """
-
-        def handle_computed(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                if batch.count():
-                    handle(batch, number)
-
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_computed)
-        return self.start(stream.sparkSession, writer, checkpoint)
+    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, checkpoint: str) -> StreamingQuery:
+        """Start a query that gives each batch and its number to `handle`, which must bear a replay."""
+        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 UNTIL_CAUGHT_UP = Schedule()
@@ -69,20 +62,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the start of a query, which takes its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """Wrap the handler of a stateful stream so that each batch is computed once, in full, beforehand.
+
+    State is committed only by a complete pass, and a handler may read its batch twice or not at all.
+    """
+
+    def handle_computed(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            if batch.count():
+                handle(batch, number)
+
+    return handle_computed
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from funnelyard.plans.measures import FUNNEL_COUNTS, is_refund, with_ratios
 from funnelyard.schemas import RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, first_arrivals, sightings
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, first_arrivals, sightings
 
 
 class LivePerformance:
@@ -42,7 +42,10 @@ class LivePerformance:
 
         The state has one entry per campaign with its running sums, and one per id to be counted once.
         """
-        ids = [F.struct(F.lit(name).alias("counted_as"), F.col(key).alias("id")) for name, key in self._DISTINCT_IDS.items()]
+        ids = [
+            F.struct(F.lit(name).alias("counted_as"), F.col(key).alias("id"))
+            for name, key in self._DISTINCT_IDS.items()
+        ]
         facts = union_all(
             [
                 events.select("campaign_id", F.lit(True).alias("sent"), *RESPONSES),
@@ -53,9 +56,10 @@ class LivePerformance:
         running = {f"customers_{stage}": F.count_if(stage) for stage in STAGES}
         running |= {"cents": sum_cents("net_amount"), "rows_seen": F.count_if(F.col("counted_as").isNull())}
         updates = sightings(facts.dropna(subset="campaign_id"), ["campaign_id", "counted_as", "id"], *named(running))
-        new_ids = {name: (F.col("is_new") & F.col("counted_as").eqNullSafe(name)).cast("long") for name in self._DISTINCT_IDS}
+        new_as = F.when(F.col("is_new"), F.col("counted_as"))
+        new_ids = {name: new_as.eqNullSafe(name).cast("long") for name in self._DISTINCT_IDS}
         changes = updates.select("campaign_id", *running, *named(new_ids))
-        return schedule.for_each_batch(changes, self._store, f"{self._folder}/checkpoint")
+        return schedule.for_each_batch(changes, computed_once(self._store), f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
         """The table as of the last batch; all zeros before the first."""
@@ -84,7 +88,8 @@ class DailyRevenue:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         schema = "campaign_id string, transaction_date date, transaction_rows bigint, refund_rows bigint, cents bigint"
-        self._days = MergeTable(spark, f"{folder}/days", schema, partial(add_up, keys=["campaign_id", "transaction_date"]))
+        per_day = partial(add_up, keys=["campaign_id", "transaction_date"])
+        self._days = MergeTable(spark, f"{folder}/days", schema, per_day)
 
     def start(self, transactions: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of transactions. Rows are compared as they were sent, before their dates are read."""
@@ -95,7 +100,7 @@ class DailyRevenue:
             is_true(is_refund()).cast("int").alias("refund_rows"),
             zero_fill(to_cents("net_amount")).alias("cents"),
         )
-        return schedule.for_each_batch(additions, self._days.merge, f"{self._folder}/checkpoint")
+        return schedule.for_each_batch(additions, computed_once(self._days.merge), f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
         """The daily table as of the last batch."""

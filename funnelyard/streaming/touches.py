@@ -1,9 +1,11 @@
 """Jobs on the stream of timed funnel messages."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 from operator import and_
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from funnelyard.plans.attribution.delays import stage_times
 from funnelyard.schemas import CONTACT_KEY, RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, first_arrivals
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, first_arrivals
 from funnelyard.workspace import cached, concurrently
 
 # A touch counts if its device's clock is within this of the collector's.
@@ -60,22 +62,30 @@ class ContactProgress:
         return contacts.groupBy(*CONTACT_KEY).agg(*(F.min(name).alias(name) for name in self._TIMES))
 
 
+def _is_timely() -> Column:
+    return is_true(F.abs(F.col("received_at") - F.col("occurred_at")) <= interval(CLOCK_TOLERANCE))
+
+
 class TimelyTouchJob(ABC):
     """A job on touches in `received_at` order that counts each once and only if its time is credible.
 
     A redelivery repeats `received_at`, so a touch is remembered only until the feed has moved past it.
-    Touches without a time, or too far from their arrival, go to `<folder>/set_aside`.
+    Touches without a time, or too far from their arrival, go to `<folder>/set_aside`. Of the others, the
+    job sees those of its `stages`.
     """
 
+    stages: ClassVar[Sequence[str]]
+
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", schemas.TOUCHES)
 
     def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of touches."""
-        clocked = touches.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-        different = first_arrivals(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds"))
-        return schedule.for_each_batch(different.drop("arrival"), self._divide, f"{self._folder}/checkpoint")
+        needed = touches.where(F.col("stage").isin(*self.stages) | ~_is_timely())
+        clocked = needed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        different = first_arrivals(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds")).drop("arrival")
+        return schedule.for_each_batch(different, computed_once(self._divide), f"{self._folder}/checkpoint")
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -86,10 +96,9 @@ class TimelyTouchJob(ABC):
         """Take in a batch of timely touches."""
 
     def _divide(self, touches: DataFrame, batch: int) -> None:
-        timely = is_true(F.abs(F.col("received_at") - F.col("occurred_at")) <= interval(CLOCK_TOLERANCE))
         steps = [
-            lambda: self.set_aside.write(touches.where(~timely), batch),
-            lambda: self._count(touches.where(timely), batch),
+            lambda: self.set_aside.write(touches.where(~_is_timely()), batch),
+            lambda: self._count(touches.where(_is_timely()), batch),
         ]
         concurrently(touches.sparkSession, steps)
 
@@ -97,6 +106,8 @@ class TimelyTouchJob(ABC):
 class HourlyEngagement(TimelyTouchJob):
     """Keeps the number of messages per hour, channel and stage in `<folder>/hours`."""
 
+    stages = STAGES
+
     def __init__(self, campaigns: DataFrame, folder: str):
         super().__init__(campaigns.sparkSession, folder)
         self._channels = campaigns.select("campaign_id", "channel")
@@ -108,10 +119,8 @@ class HourlyEngagement(TimelyTouchJob):
         return self._hours.read()
 
     def _count(self, touches: DataFrame, batch: int) -> None:
-        counts = (
-            touches.where(F.col("stage").isin(*STAGES))
-            .groupBy(hour_start("occurred_at").alias("hour_start"), "campaign_id")
-            .agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES))
+        counts = touches.groupBy(hour_start("occurred_at").alias("hour_start"), "campaign_id").agg(
+            *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES)
         )
         self._hours.merge(counts.join(self._channels, "campaign_id", "left").drop("campaign_id"), batch)
 
@@ -181,14 +190,15 @@ class SettlingJob(TimelyTouchJob):
 class ClickOutcomes(SettlingJob):
     """Matches each click with the contact's first conversion within a day, or marks it abandoned."""
 
+    stages = ("clicked", "converted")
+
     def __init__(self, spark: SparkSession, folder: str):
         ids = "touch_id bigint, campaign_id string, customer_id string"
         outcome = f"{ids}, clicked_at timestamp_ntz, converted_at timestamp_ntz, abandoned boolean"
         super().__init__(spark, folder, outcome, f"{ids}, stage string, occurred_at timestamp_ntz")
 
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
-        relevant = touches.where(F.col("stage").isin("clicked", "converted")).dropna(subset=CONTACT_KEY)
-        return union_all([pending, relevant.select(*pending.columns)])
+        return union_all([pending, touches.dropna(subset=CONTACT_KEY).select(*pending.columns)])
 
     def _open_until(self) -> Column:
         return F.col("occurred_at") + interval(CONVERSION_WINDOW)
@@ -215,6 +225,8 @@ class ClickOutcomes(SettlingJob):
 class EngagementSessions(SettlingJob):
     """Groups each customer's opens, clicks and conversions into sessions with no gap over half an hour."""
 
+    stages = RESPONSES
+
     def __init__(self, spark: SparkSession, folder: str):
         span = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, touches bigint"
         session = f"{span}, campaign_count bigint, converted boolean"
@@ -223,7 +235,7 @@ class EngagementSessions(SettlingJob):
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
         """Touches in one fixed half hour always share a session, so they are summed up before any sorting."""
         pieces = (
-            touches.where(F.col("stage").isin(*RESPONSES) & F.col("customer_id").isNotNull())
+            touches.dropna(subset="customer_id")
             .groupBy("customer_id", F.floor(epoch_micros("occurred_at") / SESSION_GAP))
             .agg(
                 F.min("occurred_at").alias("session_start"),
@@ -254,5 +266,5 @@ class EngagementSessions(SettlingJob):
         return F.col("session_end") + interval(SESSION_GAP)
 
     def _results(self, pending: DataFrame, is_due: Column) -> DataFrame:
-        campaign_count = F.size("campaigns").cast("long").alias("campaign_count")
-        return pending.where(is_due).select("customer_id", "session_start", "session_end", "touches", campaign_count, "converted")
+        sessions = pending.where(is_due).withColumn("campaigns", F.size("campaigns").cast("long"))
+        return sessions.withColumnRenamed("campaigns", "campaign_count")

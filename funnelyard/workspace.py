@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -38,16 +38,34 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder. It lasts until the Spark application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{unique_name(label)}"
+    make_folder(spark, folder)
     file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless it exists."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in order."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that Spark wrote to the end; a write that was cut short is not listed."""
-    file_system, markers = _locate(spark, f"{folder}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{folder}/*/_SUCCESS")]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name on the same file system."""
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise FunnelyardError(f"could not move {source} to {target}")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -95,6 +113,22 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all of them, and return their results."""
     with ThreadPoolExecutor(max_workers=8) as pool:
