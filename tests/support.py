@@ -1,22 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
-import json
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from funnelyard import schemas
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
@@ -26,26 +24,34 @@ def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 
 
+def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """A frame's rows as sorted tuples, nulls first."""
+    """A frame's rows, or some of their columns, `in_order`."""
     table = (frame.select(*columns) if columns else frame).toArrow()
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def in_order(rows) -> list[tuple]:
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+def stored_rows(data_dir: str, name: str) -> list[tuple]:
+    """A source table's rows, read without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
-def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
+def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Write literal rows of a source table as one Parquet file."""
     schema = schemas.TABLES[name]
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
-def write_dataset(folder: Path, **tables: Sequence[tuple]) -> str:
+def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Make a data folder from literal rows. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name in schemas.TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -60,9 +66,8 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by summation noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [
-        (field.name, field.type) for field in expected.schema
-    ], f"{actual.schema} differs from {expected.schema}"
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == "double")]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -78,14 +83,10 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     assert_same_table(actual, run_duckdb(sql, data_dir))
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a test."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time at which it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
