@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from funnelyard.errors import FunnelyardError
 from funnelyard.functions.draws import DEFAULT_SEED
-from funnelyard.jobs import exports, merges
+from funnelyard.jobs import exports
+from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
 from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation, prepare_folder
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.plans.audience.selection import AUDIENCE_CAP, build_send_list
@@ -21,6 +22,7 @@ from funnelyard.sources.catalog import run_sql
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_csv, write_jsonl, write_parquet
 from funnelyard.sources.landing import LandingFolder
+from funnelyard.sources.restore import restore_files
 from funnelyard.streaming.intake import FileDeliveries
 from funnelyard.streaming.runner import Schedule, await_all
 
@@ -80,18 +82,30 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge pending changes into a stored table, or refresh the monthly revenue summaries."""
-    data, folder = Dataset(spark, args.data), f"{args.out}/{args.table}"
-    if args.table == "customers":
-        merges.upsert_customers(data.valid_customers, data.customer_updates, folder)
-    elif args.table == "transactions":
-        merges.merge_corrections(data.table("campaign_transactions"), data.corrections, folder)
-    elif args.table == "contacts":
-        merges.merge_touches(data.events, data.touches, folder)
-    else:
-        revenue = RevenueRefresh(spark, folder)
-        revenue.open(data.valid_transactions)
-        revenue.refresh(data.corrections)
+    """Merge pending changes into the stored customers, transactions or contacts."""
+    data = Dataset(spark, args.data)
+    kind, starting_rows, changes = {
+        "customers": (CustomerMaster, data.valid_customers, data.customer_updates),
+        "transactions": (CorrectedTransactions, data.table("campaign_transactions"), data.corrections),
+        "contacts": (Contacts, data.events, data.touches),
+    }[args.table]
+    table = kind(spark, f"{args.out}/{args.table}")
+    table.open(starting_rows)
+    table.merge(changes)
+    if args.compact:
+        table.compact()
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add a summary of revenue per campaign for each new month of corrections."""
+    data, revenue = Dataset(spark, args.data), RevenueRefresh(spark, args.out)
+    revenue.open(data.valid_transactions)
+    revenue.refresh(data.corrections)
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Unpack the archived deliveries into a folder of raw files."""
+    restore_files(Dataset(spark, args.data).archive, args.raw)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +163,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(export, "data", "out")
 
     options = command(merge, "data", "out")
-    options.add_argument("table", choices=["customers", "transactions", "contacts", "revenue"])
+    options.add_argument("table", choices=["customers", "transactions", "contacts"])
+    options.add_argument("--compact", action="store_true", help="afterwards rewrite the table as one Parquet folder")
+
+    command(refresh, "data", "out")
+
+    command(restore, "data", "raw")
 
     options = command(watch, "raw", "out")
     options.add_argument("--every", help='keep running and look this often, such as "1 minute"')

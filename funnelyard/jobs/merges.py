@@ -1,96 +1,132 @@
-"""Keeping stored tables current from changes that arrive late, twice or out of order.
+"""Stored tables that are kept current from changes that arrive late, twice or out of order.
 
-Each table's merge rule gives the same result whatever the order, grouping or repetition of the changes.
-So a job that stopped is simply run again.
+Each table's merge rule gives the same result whatever the order, grouping or repetition of the changes,
+so a job that stopped is simply run again. A batch costs its own size, not the table's.
 """
 
-from functools import partial
+from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from funnelyard import schemas
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import first_that_applies
-from funnelyard.operators.frames import union_all
 from funnelyard.operators.keys import latest_per_key, unambiguous_rows
 from funnelyard.plans.measures import contacts
 from funnelyard.plans.quality.quarantine import triage_keys
 from funnelyard.schemas import CONTACT_KEY, DELETE, STAGES
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.sources.files import write_parquet
-from funnelyard.sources.merge_table import Fold, MergeTable
-from funnelyard.workspace import concurrently
+from funnelyard.sources.merge_table import MergeTable
 
 
-def upsert_customers(
-    customers: DataFrame, updates: DataFrame, folder: str, batches: int = ARRIVAL_BATCHES
-) -> DataFrame:
-    """Merge updates into the customer master stored in `folder`, which starts as `customers`, and return it.
+class MaintainedTable(ABC):
+    """A table in `folder` that is opened once with its starting rows and then fed changes."""
 
-    The latest change wins. A deleted customer stays behind as a marker, so that an older upsert which
-    arrives later cannot bring them back.
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._schema = schema
+        self._table = MergeTable(spark, folder, schema, self._fold)
+
+    @abstractmethod
+    def open(self, rows: DataFrame) -> None:
+        """Store the starting state, which is older than every change, unless that was done before."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the last merged batch."""
+
+    @abstractmethod
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """The merge rule: stored rows and changes reduced to one row per key."""
+
+    def merge(self, changes: DataFrame, batches: int = ARRIVAL_BATCHES) -> None:
+        """Merge changes in up to `batches` steps, in order of `received_at`. Readers see each step whole."""
+        for period in arrival_periods(changes, batches):
+            self._table.merge(self._as_rows(changes.where(period)).to(self._schema))
+
+    def compact(self) -> None:
+        """Rewrite the table as a single plain Parquet folder, which makes reading it cheaper."""
+        self._table.compact()
+
+    def _as_rows(self, changes: DataFrame) -> DataFrame:
+        """Changes with the table's own columns."""
+        return with_dates(changes)
+
+
+class CustomerMaster(MaintainedTable):
+    """One row per customer, in which the latest update wins.
+
+    A deleted customer stays behind as a marker, so an older upsert that arrives later cannot bring them back.
     """
-    columns, version = schemas.CUSTOMERS.names, ["changed_at", "update_id"]
-    changes = updates.select(*columns, *version, "change_type", "received_at")
-    stored = _merge(customers, changes, partial(latest_per_key, keys=["customer_id"], version=version), folder, batches)
-    return stored.where(_is_live()).select(*columns, "changed_at")
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, schemas.as_stored(schemas.CUSTOMER_UPDATES, without=["received_at"]))
+
+    def open(self, rows: DataFrame) -> None:
+        self._table.create(rows.to(self._schema))
+
+    def read(self) -> DataFrame:
+        return self._table.read().where(_is_live()).select(*schemas.CUSTOMERS.names, "changed_at")
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["customer_id"], ["changed_at", "update_id"])
 
-def merge_corrections(
-    transactions: DataFrame, corrections: DataFrame, folder: str, batches: int = ARRIVAL_BATCHES
-) -> DataFrame:
-    """Merge refunds, new prices, missed purchases and voids into `<folder>/transactions`, and return it.
 
-    The table starts as the unvetted `transactions`, less those with a null or conflicting id, which go
-    to `<folder>/quarantine`. Corrections replace whole rows by the rule of `upsert_customers`.
+class CorrectedTransactions(MaintainedTable):
+    """One row per transaction in `<folder>/transactions`, which its latest correction replaces or voids.
+
+    It is opened with unvetted rows. Those with a null or conflicting id go to `<folder>/quarantine`.
     """
-    columns, key, version = schemas.TRANSACTIONS.names, "transaction_id", ["changed_at", "correction_id"]
-    opening = with_dates(unambiguous_rows(transactions, key))
-    set_aside = triage_keys(transactions, [key]).where(F.col("reason").isNotNull())
-    changes = with_dates(corrections).select(*columns, *version, "change_type", "received_at")
-    latest = partial(latest_per_key, keys=[key], version=version)
-    stored, _ = concurrently(
-        transactions.sparkSession,
-        [
-            lambda: _merge(opening, changes, latest, f"{folder}/transactions", batches),
-            lambda: write_parquet(set_aside, f"{folder}/quarantine"),
-        ],
-    )
-    return stored.where(_is_live()).select(*columns, "correction_id")
-
-
-def merge_touches(events: DataFrame, touches: DataFrame, folder: str, batches: int = ARRIVAL_BATCHES) -> DataFrame:
-    """Merge touches into the contacts stored in `folder`, which start as `events`, and return them.
-
-    A touch can add a contact or raise a flag, but never lower one. `outcome` says which it was, against
-    the number of stages that the contact had in the events.
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = schemas.as_stored(schemas.CORRECTIONS, without=["clerk_note", "received_at"])
+        super().__init__(spark, f"{folder}/transactions", schema)
+        self._quarantine = f"{folder}/quarantine"
+
+    def open(self, rows: DataFrame) -> None:
+        if not self._table.next_batch():
+            write_parquet(triage_keys(rows, ["transaction_id"]).where(F.col("reason").isNotNull()), self._quarantine)
+            self._table.create(with_dates(unambiguous_rows(rows, "transaction_id")).to(self._schema))
+
+    def read(self) -> DataFrame:
+        return self._table.read().where(_is_live()).select(*schemas.TRANSACTIONS.names, "correction_id")
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["transaction_id"], ["changed_at", "correction_id"])
+
+
+class Contacts(MaintainedTable):
+    """One row per campaign and customer, opened with events. A touch adds a contact or raises a flag.
+
+    Flags are never lowered, so the number of stages that a contact started with tells its `outcome`.
     """
-    stages_reached = sum(F.col(stage).cast("int") for stage in STAGES)
-    opening = contacts(events, STAGES).withColumn("opening_stages", stages_reached)
-    raised = {stage: F.col("stage") == stage for stage in STAGES} | {"opening_stages": F.lit(None).cast("int")}
-    known = touches.where(F.col("stage").isin(*STAGES)).dropna(subset=CONTACT_KEY)
 
-    def highest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CONTACT_KEY).agg(*(F.max(name).alias(name) for name in raised))
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, StructType([*schemas.EVENTS, StructField("opening_stages", IntegerType())]))
+
+    def open(self, rows: DataFrame) -> None:
+        self._table.create(contacts(rows, STAGES).withColumn("opening_stages", _stages_reached()))
+
+    def read(self) -> DataFrame:
+        opening = F.col("opening_stages")
+        changes = {"inserted": opening.isNull(), "updated": _stages_reached() > opening}
+        outcome = first_that_applies(changes, otherwise="unchanged")
+        return self._table.read().select(*schemas.EVENTS.names, outcome.alias("outcome"))
+
+    def _as_rows(self, changes: DataFrame) -> DataFrame:
+        touches = changes.where(F.col("stage").isin(*STAGES)).dropna(subset=CONTACT_KEY)
+        return touches.select(*CONTACT_KEY, *named({stage: F.col("stage") == stage for stage in STAGES}))
 
-    stored = _merge(opening, known.select(*CONTACT_KEY, *named(raised), "received_at"), highest, folder, batches)
-    outcomes = {"inserted": F.col("opening_stages").isNull(), "updated": stages_reached > F.col("opening_stages")}
-    outcome = first_that_applies(outcomes, otherwise="unchanged")
-    return stored.select("customer_id", "campaign_id", *STAGES, outcome.alias("outcome"))
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*CONTACT_KEY).agg(*(F.max(name).alias(name) for name in (*STAGES, "opening_stages")))
 
 
 def _is_live() -> Column:
     return ~F.col("change_type").eqNullSafe(DELETE)
 
 
-def _merge(opening: DataFrame, changes: DataFrame, fold: Fold, folder: str, batches: int) -> DataFrame:
-    """Store `opening` unless the table exists, merge `changes` in order of arrival, and read the result."""
-    shape = changes.drop("received_at").limit(0)
-    table = MergeTable(opening.sparkSession, folder, shape.schema, fold)
-    table.create(union_all([shape, opening]))
-    for period in arrival_periods(changes, batches):
-        table.merge(changes.where(period).drop("received_at"))
-    table.compact()
-    return table.read()
+def _stages_reached() -> Column:
+    return sum(F.col(stage).cast("int") for stage in STAGES)

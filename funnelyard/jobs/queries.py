@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelyard.jobs import exports, merges
+from funnelyard.jobs import exports
+from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
 from funnelyard.jobs.prepare import Preparation, prepare_folder
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.sources.dataset import Dataset
@@ -63,20 +64,26 @@ def store_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master after merging all updates, batch by batch in order of arrival."""
-    data = Dataset(spark, data_dir)
-    return merges.upsert_customers(data.valid_customers, data.customer_updates, scratch_folder(spark, "customers"))
+    data, master = Dataset(spark, data_dir), CustomerMaster(spark, scratch_folder(spark, "customers"))
+    master.open(data.valid_customers)
+    master.merge(data.customer_updates)
+    return master.read()
 
 
 def merge_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after merging all corrections, batch by batch in order of arrival."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "corrected")
-    return merges.merge_corrections(data.table("campaign_transactions"), data.corrections, folder)
+    data, ledger = Dataset(spark, data_dir), CorrectedTransactions(spark, scratch_folder(spark, "corrected"))
+    ledger.open(data.table("campaign_transactions"))
+    ledger.merge(data.corrections)
+    return ledger.read()
 
 
 def merge_touches_into_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per contact after merging all touches, with what they changed."""
-    data = Dataset(spark, data_dir)
-    return merges.merge_touches(data.events, data.touches, scratch_folder(spark, "contacts"))
+    data, contacts = Dataset(spark, data_dir), Contacts(spark, scratch_folder(spark, "contacts"))
+    contacts.open(data.events)
+    contacts.merge(data.touches)
+    return contacts.read()
 
 
 def refresh_revenue_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ class RevenueRefresh:
 
     def open(self, transactions: DataFrame) -> None:
         """Record the starting state, one row per transaction, unless that was done before."""
-        if self._summaries.last_batch() < 0:
+        if not self._summaries.next_batch():
             version = _version(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("long"), F.lit(True))
             entries = transactions.select(
                 "transaction_id", F.lit(OPENING).alias("month"), F.lit(1).alias("sign"), version
@@ -60,7 +60,7 @@ class RevenueRefresh:
         The last stored month is looked at again, as more may have arrived in it. Earlier ones stay as
         they are, and their corrections are not read.
         """
-        run = self._summaries.last_batch() + 1
+        run = self._summaries.next_batch()
         since = self._summaries.read().agg(F.max("month")).first()[0] or OPENING
         pending = corrections.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz")).select(
             "transaction_id",

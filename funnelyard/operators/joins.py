@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.operators.keys import check_many_to_one
-from funnelyard.workspace import fits_broadcast, shuffle_partitions
+from funnelyard.workspace import fits_broadcast
 
 KEY_SAMPLE_FRACTION = 0.01
 
@@ -53,7 +53,7 @@ def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than partitions. The sample only steers the layout, never the result.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1))
     total = counts.pop(None, 0)

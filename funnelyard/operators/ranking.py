@@ -16,21 +16,18 @@ NUMBERING_SHELVES = 4096
 
 
 def running_total(
-    rows: DataFrame,
-    name: str,
-    weight: Column,
-    order: Column,
-    by: Sequence[str] = (),
-    block_bits: Sequence[int] = BLOCK_BITS,
+    rows: DataFrame, weight: Column, order: Column, by: Sequence[str] = (), block_bits: Sequence[int] = BLOCK_BITS
 ) -> DataFrame:
-    """Add `name`: the sum of `weight` up to and including each row, in `order`, within its `by` group.
+    """Add the sum of `weight` in each row's `by` group, as `running_total` up to the row and as `group_total`.
 
     `order` is a non-null integer that is unique in its group. Values that differ only in their lowest
     `block_bits[0]` bits form a block that one task sums. The blocks' own totals are accumulated in
     the same way, with the remaining `block_bits`, and added back as offsets.
     """
-    rows = rows.withColumns({"_group": F.struct(F.lit(0).alias("_all"), *by), "_at": order, "_weight": weight})
-    return _accumulate(rows, block_bits).withColumnRenamed("_total", name).drop("_group", "_at", "_weight")
+    # As a struct, the group can be joined on even where one of its columns is null.
+    group = F.struct(F.lit(0).alias("_all"), *by)
+    rows = rows.withColumns({"_group": group, "_at": order.cast("long"), "_weight": weight})
+    return _accumulate(rows, block_bits).drop("_group", "_at", "_weight")
 
 
 def _accumulate(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
@@ -39,24 +36,26 @@ def _accumulate(rows: DataFrame, block_bits: Sequence[int]) -> DataFrame:
         return F.sum("_weight").over(window)
 
     if not block_bits:
-        return rows.withColumn("_total", so_far("_group"))
+        whole = F.sum("_weight").over(Window.partitionBy("_group"))
+        return rows.withColumns({"running_total": so_far("_group"), "group_total": whole})
     rows = rows.withColumn("_block", F.shiftright("_at", block_bits[0]))
     blocks = rows.groupBy("_group", F.col("_block").alias("_at")).agg(F.sum("_weight").alias("_weight"))
+    offset = F.col("running_total") - F.col("_weight")
     offsets = _accumulate(blocks, block_bits[1:]).select(
-        "_group", F.col("_at").alias("_block"), (F.col("_total") - F.col("_weight")).alias("_offset")
+        "_group", F.col("_at").alias("_block"), offset.alias("_offset"), "group_total"
     )
     return (
-        rows.withColumn("_total", so_far("_group", "_block"))
+        rows.withColumn("running_total", so_far("_group", "_block"))
         .join(offsets, ["_group", "_block"])
-        .withColumn("_total", F.col("_total") + F.col("_offset"))
+        .withColumn("running_total", F.col("running_total") + F.col("_offset"))
         .drop("_block", "_offset")
     )
 
 
 def sequence_ids(rows: DataFrame, name: str, order_by: str, prefix: str, width: int) -> DataFrame:
     """Add `name`: gapless ids from 1, such as TRX-000001, in the order of a unique integer column."""
-    numbered = running_total(rows, name, F.lit(1), F.col(order_by).cast("long"))
-    return numbered.withColumn(name, format_id(prefix, name, width))
+    numbered = running_total(rows, F.lit(1), F.col(order_by))
+    return numbered.select(*rows.columns, format_id(prefix, "running_total", width).alias(name))
 
 
 def number_members(rows: DataFrame, name: str, by: str, key: str) -> DataFrame:
@@ -107,10 +106,9 @@ def exact_quantiles(
     `histogram` has one row per group and integer `value`, with its `count`. `also` are further
     aggregates over those rows.
     """
-    sizes = histogram.groupBy(F.struct(*by).alias("_of")).agg(F.sum("count").alias("_size"))
-    ranked = running_total(histogram, "_rank", F.col("count"), F.col(value).cast("long"), by, block_bits)
-    picks = [
-        F.min(F.when(F.col("_rank") * q.denominator >= F.col("_size") * q.numerator, F.col(value))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    return ranked.join(sizes, F.struct(*by) == F.col("_of")).groupBy(*by).agg(*also, *picks)
+
+    def reaches(share: Fraction) -> Column:
+        return F.col("running_total") * share.denominator >= F.col("group_total") * share.numerator
+
+    picks = [F.min(F.when(reaches(share), F.col(value))).alias(name) for name, share in quantiles.items()]
+    return running_total(histogram, F.col("count"), F.col(value), by, block_bits).groupBy(*by).agg(*also, *picks)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelyard.functions.draws import DEFAULT_SEED, random_bits
 from funnelyard.functions.numbers import from_cents, to_cents
 from funnelyard.operators.joins import spread_join
-from funnelyard.workspace import materialize, shuffle_partitions
+from funnelyard.workspace import materialize, total_cores
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,7 +54,7 @@ def roas_interval(
     bounds = (
         shards.join(layouts, "campaign_id")
         # The shards are few bytes but much work, so adaptive execution must not merge their partitions.
-        .repartition(shuffle_partitions(transactions.sparkSession), F.xxhash64("campaign_id", "shard"))
+        .repartition(total_cores(transactions.sparkSession), F.xxhash64("campaign_id", "shard"))
         .select(
             "campaign_id",
             F.shiftrightunsigned(random_bits(seed, "resample", "campaign_id"), 1).alias("seed"),

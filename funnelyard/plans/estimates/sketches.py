@@ -12,7 +12,7 @@ from funnelyard.functions.dates import month_start
 from funnelyard.functions.numbers import zero_fill
 from funnelyard.plans.measures import by_filter_choice, dated_purchases
 from funnelyard.schemas import CONTACT_KEY
-from funnelyard.workspace import shuffle_partitions
+from funnelyard.workspace import materialize, total_cores
 
 # Sketch sizes as powers of two. The standard error is 0.8% of a count, and at most 0.006 of an overlap.
 COUNT_SKETCH_BITS = 14
@@ -20,7 +20,7 @@ OVERLAP_SKETCH_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 ORDER_VALUE_QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
-CAMPAIGNS_PER_TILE = 32
+CAMPAIGNS_PER_BAND = 32
 
 
 def _customer_hash(condition: Column | None = None) -> Column:
@@ -88,37 +88,41 @@ def order_value_quantiles(transactions: DataFrame) -> DataFrame:
 def audience_overlap(events: DataFrame) -> DataFrame:
     """The estimated Jaccard overlap of every pair of campaigns; exact while audiences fit their sketches.
 
-    The result has a row for each pair, so the pairs are laid out as a triangle of tiles and the sketches
-    are joined on the tile. A sketch travels once per tile, not once per pair, and none is broadcast.
+    The result has a row for each pair. Campaigns are hashed into bands, every two bands make a tile of
+    pairs, and the sketches are joined on the tile. So a sketch travels once per tile rather than once per
+    pair, and none is broadcast.
     """
-    position = F.row_number().over(Window.orderBy("campaign_id")) - 1
     sketches = (
         events.dropna(subset=CONTACT_KEY)
         .groupBy("campaign_id")
         .agg(F.theta_sketch_agg(_customer_hash(), OVERLAP_SKETCH_BITS).alias("sketch"))
-        .withColumn("band", F.floor(position / CAMPAIGNS_PER_TILE))
-        .withColumn("last_band", F.max("band").over(Window.partitionBy()))
     )
+    sketches = materialize(sketches, "audiences")
+    bands = sketches.count() // CAMPAIGNS_PER_BAND + 1
+    band = F.pmod(F.hash("campaign_id"), F.lit(bands))
 
     def side(own: str, other: str, other_bands: Column) -> DataFrame:
         placed = sketches.select(
-            F.col("campaign_id").alias(f"campaign_{own}"),
-            F.col("sketch").alias(f"sketch_{own}"),
-            F.theta_sketch_estimate("sketch").alias(f"size_{own}"),
-            F.col("band").alias(f"band_{own}"),
-            F.explode(other_bands).alias(f"band_{other}"),
+            F.col("campaign_id").alias(own),
+            F.col("sketch").alias(f"{own}_sketch"),
+            F.theta_sketch_estimate("sketch").alias(f"{own}_size"),
+            band.alias(f"{own}_band"),
+            F.explode(other_bands).alias(f"{other}_band"),
         )
-        return placed.repartition(shuffle_partitions(events.sparkSession), "band_a", "band_b")
+        return placed.repartition(total_cores(events.sparkSession), "row_band", "column_band")
 
-    rows = side("a", "b", F.sequence("band", "last_band"))
-    columns = side("b", "a", F.sequence(F.lit(0), "band"))
-    shared = F.col("shared")
+    rows = side("row", "column", F.sequence(band, F.lit(bands - 1)))
+    columns = side("column", "row", F.sequence(F.lit(0), band))
+    either = F.col("row_size") + F.col("column_size") - F.col("shared")
     return (
-        rows.join(columns.hint("shuffle_hash"), ["band_a", "band_b"])
-        .where(F.col("campaign_a") < F.col("campaign_b"))
-        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")))
-        .withColumn("jaccard", F.least(shared / (F.col("size_a") + F.col("size_b") - shared), F.lit(1.0)))
-        .select("campaign_a", "campaign_b", "jaccard")
+        rows.join(columns.hint("shuffle_hash"), ["row_band", "column_band"])
+        .where((F.col("row_band") < F.col("column_band")) | (F.col("row") < F.col("column")))
+        .withColumn("shared", F.theta_sketch_estimate(F.theta_intersection("row_sketch", "column_sketch")))
+        .select(
+            F.least("row", "column").alias("campaign_a"),
+            F.greatest("row", "column").alias("campaign_b"),
+            F.least(F.col("shared") / either, F.lit(1.0)).alias("jaccard"),
+        )
     )
 
 

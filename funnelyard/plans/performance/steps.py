@@ -29,9 +29,10 @@ def _ratio_with_terms(spark: SparkSession, data_dir: str, ratio: str) -> DataFra
     return _performance(spark, data_dir).select("campaign_id", *RATIOS[ratio], ratio)
 
 
-def campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan's columns in report order, with typed dates."""
-    return Dataset(spark, data_dir).campaigns.select(*campaigns.PLAN_COLUMNS)
+def revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with only the columns that campaign revenue is made from."""
+    sales = Dataset(spark, data_dir).transactions
+    return sales.select("campaign_id", "transaction_id", "customer_id", F.col("net_amount").alias("revenue"))
 
 
 def campaign_planning_rates(spark: SparkSession, data_dir: str) -> DataFrame:

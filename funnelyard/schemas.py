@@ -4,6 +4,8 @@ Declaring them saves an inference pass and turns a changed column into an error.
 as people typed them; `functions.dates.with_dates` gives them their type.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -26,6 +28,12 @@ def _table(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def as_stored(schema: T.StructType, without: Collection[str] = ()) -> T.StructType:
+    """A schema with its dates typed and some columns left out."""
+    kept = (field for field in schema if field.name not in without)
+    return _table(**{field.name: T.DateType() if field.name in DATE_COLUMNS else field.dataType for field in kept})
+
+
 CUSTOMERS = _table(customer_id=TEXT, customer_segment=TEXT, loyalty_member=FLAG)
 
 CAMPAIGNS = _table(

@@ -1,6 +1,6 @@
 """A Parquet table that takes in batches of changes without being rewritten for each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +9,19 @@ from pyspark.sql.types import StructType
 from funnelyard.sources.files import read_parquet_folders
 from funnelyard.workspace import finished_subfolders
 
-MAX_PENDING_BATCHES = 16
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MAX_PARTS = 16
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A snapshot folder and one small folder for each batch since; reading folds them together.
+    """A few parts, each a folder named after the range of batches it holds; reading folds them together.
 
-    `fold` reduces rows of `schema` to one per key, for instance by keeping the latest or by adding
-    up, and must give the same result however its input is grouped. A folder counts only once Spark
-    has finished it, so readers never see half a batch. Folders that a later snapshot covers are no
-    longer read, and are left to the owner's retention policy.
+    `fold` reduces rows of `schema` to one per key, for instance by keeping the latest or by adding up,
+    and must give the same result however its input is grouped. A part counts only once Spark has
+    finished it, so readers never see half a batch. Parts that a wider one covers are no longer read,
+    and are left to the owner's retention policy.
     """
 
     spark: SparkSession
@@ -30,39 +29,53 @@ class MergeTable:
     schema: StructType | str
     fold: Fold
 
-    def last_batch(self) -> int:
-        """The number of the last batch that was merged, or -1."""
-        return max((int(name.partition(".")[0]) for name in self._current_folders()), default=-1)
+    def next_batch(self) -> int:
+        """The number after that of the last merged batch; 0 for a table that does not exist yet."""
+        return max((part.stop for part in self._parts()), default=0)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, as batch 0, unless the table already exists."""
-        if self.last_batch() < 0:
-            self._write(rows, 0, _SNAPSHOT)
+        if not self._parts():
+            self._write(rows, range(1))
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Merge a batch. A `batch` number that was merged before is skipped, so a replay adds nothing."""
-        last = self.last_batch()
-        if batch is None or batch > last:
-            self._write(self.fold(changes), last + 1 if batch is None else batch, _CHANGES)
-        if len(self._current_folders()) > MAX_PENDING_BATCHES:
-            self.compact()
+        start = self.next_batch()
+        if new := range(start, (start if batch is None else batch) + 1):
+            self._write(self.fold(changes), new)
+        parts = self._parts()
+        if len(parts) > MAX_PARTS:
+            # A part is rewritten only with as many newer batches as it holds, so old rows are rarely touched.
+            outgrown = [at for at, part in enumerate(parts) if len(part) <= parts[-1].stop - part.stop]
+            self._combine(parts[min(outgrown, default=-2) :])
 
     def compact(self) -> None:
-        """Fold the pending batches into a new snapshot, which reads as a plain Parquet table."""
-        if len(self._current_folders()) > 1:
-            self._write(self.read(), self.last_batch(), _SNAPSHOT)
+        """Fold all parts into one, which any tool can read as a plain Parquet table."""
+        self._combine(self._parts())
 
     def read(self) -> DataFrame:
         """The table as of its last batch."""
-        paths = [f"{self.folder}/{name}" for name in self._current_folders()]
-        rows = read_parquet_folders(self.spark, paths, self.schema)
-        return self.fold(rows).select(*rows.columns) if len(paths) > 1 else rows
-
-    def _current_folders(self) -> list[str]:
-        """The latest snapshot and the batches after it."""
-        names = finished_subfolders(self.spark, self.folder)
-        snapshots = [position for position, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        rows.write.parquet(f"{self.folder}/{batch:010d}.{kind}", mode="overwrite")
+        return self._read(self._parts())
+
+    def _parts(self) -> list[range]:
+        """The widest finished parts that together hold every batch once, oldest first."""
+        names = (name.split("-") for name in finished_subfolders(self.spark, self.folder))
+        widest = {int(first): range(int(first), int(last) + 1) for first, last in sorted(names)}
+        parts: list[range] = []
+        while part := widest.get(parts[-1].stop if parts else 0):
+            parts.append(part)
+        return parts
+
+    def _combine(self, parts: Sequence[range]) -> None:
+        if len(parts) > 1:
+            self._write(self._read(parts), range(parts[0].start, parts[-1].stop))
+
+    def _read(self, parts: Sequence[range]) -> DataFrame:
+        rows = read_parquet_folders(self.spark, [self._path(part) for part in parts], self.schema)
+        return self.fold(rows).select(*rows.columns) if len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame, part: range) -> None:
+        rows.write.parquet(self._path(part), mode="overwrite")
+
+    def _path(self, part: range) -> str:
+        return f"{self.folder}/{part[0]:010d}-{part[-1]:010d}"

@@ -23,18 +23,20 @@ def restore_files(archive: FileArchive, folder: str, datasets: Sequence[str] = D
     hash of its path, so that no path in the data can reach outside the folder or hide from Spark.
     """
     files = archive.table.where(F.col("dataset").isin(*datasets))
+    # Arrow knows Hadoop's S3 scheme by another name.
+    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
     for dataset in datasets:
         make_folder(files.sparkSession, f"{folder}/{dataset}")
     name = F.regexp_extract("file_path", r"/([A-Za-z0-9][\w-]{0,199}\.(?:csv|jsonl?|xlsx))\z", 1)
     is_plain = (name != "") & (F.col("file_path") == F.concat_ws("/", "dataset", name))
     target = F.concat_ws("/", "dataset", F.when(is_plain, name).otherwise(F.sha2("file_path", 256)))
     placed = files.select(target.alias("target"), "file_bytes")
-    placed.mapInArrow(partial(_write, folder=folder), "target string").write.format("noop").save(mode="append")
+    placed.mapInArrow(partial(_write, uri=uri), "target string").write.format("noop").save(mode="append")
     return LandingFolder(files.sparkSession, folder)
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(folder)
+def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
     for batch in batches:
         for target, content in zip(*batch.columns, strict=True):
             with file_system.open_output_stream(f"{root}/{target}", compression=None) as file:

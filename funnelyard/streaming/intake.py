@@ -1,5 +1,7 @@
 """Continuous loading: newly delivered files, and events that are checked as they arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +16,8 @@ from funnelyard.plans.quality.checks import flag_orphans
 from funnelyard.schemas import CONTACT_KEY
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.landing import Landing
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule
-from funnelyard.workspace import cached, concurrently, materialize
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, sightings
+from funnelyard.workspace import cached, computed, concurrently
 
 ACCEPTED = "accepted"
 VERDICTS = (ACCEPTED, "repeated", "unknown_customer", "unknown_campaign")
@@ -70,8 +72,8 @@ class FileDeliveries:
 class EventValidation:
     """Passes one event per known contact to `<folder>/accepted`, and all others to `<folder>/quarantine`.
 
-    The accepted table is itself the memory of which contacts were seen, so there is no second copy of it
-    in a state store. `customers` and `campaigns` may repeat ids.
+    The state counts each contact's rows, so a batch never looks at the stored tables. `customers` and
+    `campaigns` stand still, and may repeat ids.
     """
 
     def __init__(self, customers: DataFrame, campaigns: DataFrame, folder: str):
@@ -82,8 +84,10 @@ class EventValidation:
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", with_verdict)
 
     def start(self, events: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Follow a stream of events."""
-        return schedule.for_each_batch(events, self._store, f"{self._folder}/checkpoint")
+        """Follow a stream of events. Each batch comes with a notice for those of its contacts that repeat."""
+        notices = sightings(events, CONTACT_KEY, F.count("*").alias("rows")).where(F.col("rows") > 1).drop("rows")
+        both = union_all([events, notices])
+        return schedule.for_each_batch(both, computed_once(self._store), f"{self._folder}/checkpoint")
 
     def totals(self) -> DataFrame:
         """The number of rows with each verdict, per campaign id."""
@@ -91,31 +95,28 @@ class EventValidation:
         counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
         return judged.groupBy("campaign_id").agg(*counts)
 
-    def _store(self, events: DataFrame, batch: int) -> None:
-        judged = self._judge(events, self.accepted.read(before=batch))
-        passes = F.col("verdict") == ACCEPTED
-        writes = [
-            lambda: self.accepted.write(judged.where(passes).drop("verdict"), batch),
-            lambda: self.quarantine.write(judged.where(~passes), batch),
-        ]
-        with cached(judged):
-            concurrently(events.sparkSession, writes)
-
-    def _judge(self, events: DataFrame, accepted_before: DataFrame) -> DataFrame:
-        """An aggregate finds the few contacts with several rows and their first; only those are joined back."""
-        numbered = events.withColumn("row_no", F.monotonically_increasing_id())
-        earlier = accepted_before.withColumn("row_no", F.lit(-1))
-        repeats = (
-            union_all([numbered, earlier])
-            .groupBy(*CONTACT_KEY)
-            .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("rows"))
-            .where(F.col("rows") > 1)
-        )
-        marked = spread_join(numbered, materialize(repeats, "repeats"), CONTACT_KEY)
-        marked = flag_orphans(marked, self._customers, self._campaigns, like=events)
+    def _store(self, both: DataFrame, batch: int) -> None:
+        """A repeated contact's first row is found by an aggregate, so its rows never gather in one task."""
+        is_notice = F.col("is_new").isNotNull()
+        events = both.where(~is_notice).drop("is_new").withColumn("row_no", F.monotonically_increasing_id())
+        first_row_no = F.min(F.when(F.col("is_new"), F.col("row_no")).otherwise(-1)).alias("first_row_no")
+        with ExitStack() as held:
+            notices = held.enter_context(computed(both.where(is_notice).select(*CONTACT_KEY, "is_new")))
+            firsts = spread_join(events, notices, CONTACT_KEY, "inner").groupBy(*CONTACT_KEY).agg(first_row_no)
+            judged = self._judge(events, held.enter_context(computed(firsts)))
+            held.enter_context(cached(judged))
+            passes = F.col("verdict") == ACCEPTED
+            writes = [
+                lambda: self.accepted.write(judged.where(passes).drop("verdict"), batch),
+                lambda: self.quarantine.write(judged.where(~passes), batch),
+            ]
+            concurrently(both.sparkSession, writes)
+
+    def _judge(self, events: DataFrame, firsts: DataFrame) -> DataFrame:
+        marked = flag_orphans(spread_join(events, firsts, CONTACT_KEY), self._customers, self._campaigns, like=events)
         faults = {
             "unknown_campaign": F.col("unknown_campaign"),
             "unknown_customer": F.col("unknown_customer"),
             "repeated": F.col("row_no") > F.col("first_row_no"),
         }
-        return marked.select(*events.columns, first_that_applies(faults, otherwise=ACCEPTED).alias("verdict"))
+        return marked.select(*schemas.EVENTS.names, first_that_applies(faults, otherwise=ACCEPTED).alias("verdict"))

@@ -40,7 +40,7 @@ def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass one streamed event per known contact, divert orphans and repeats, and count the verdicts."""
     data = Dataset(spark, data_dir)
     job = EventValidation(data.customers, data.campaigns, scratch_folder(spark, "validated"))
-    job.start(data.stream("campaign_events")).awaitTermination()
+    job.start(data.stream("campaign_events"), backfill_schedule(data.events)).awaitTermination()
     return job.totals()
 
 

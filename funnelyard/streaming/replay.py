@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.streaming.runner import Schedule
-from funnelyard.workspace import estimated_bytes, matching_paths, move_folder, scratch_folder
+from funnelyard.workspace import estimated_bytes, matching_paths, move_folder, scratch_folder, total_cores
 
 # All in bytes of stored input.
 SMALL_HISTORY = 64 * 2**20
@@ -19,7 +19,7 @@ DELIVERY_SIZE = 256 * 2**30
 def backfill_schedule(history: DataFrame, share_in_state: float = 1.0) -> Schedule:
     """Run until caught up, with state laid out to suit the history. Adaptive execution cannot resize it later."""
     size = int(estimated_bytes(history) * share_in_state)
-    cores = history.sparkSession.sparkContext.defaultParallelism
+    cores = total_cores(history.sparkSession)
     return Schedule(state_partitions=max(cores, size // STATE_PARTITION_SIZE), small_state=size <= SMALL_HISTORY)
 
 

@@ -44,10 +44,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder and its parents, unless it exists."""
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder and its parents, unless it exists, and return its full URI."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -74,9 +75,9 @@ def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, before adaptive execution merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def total_cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -113,6 +114,14 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but computed at once, which shows the planner the true size."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings, and put them back afterwards."""

@@ -17,7 +17,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         (["run", "kpi_summary", "--format", "csv"], "kpi_summary"),
         (["dashboard", "--channel", "Email", "--channel", "SMS", "--segment", "New"], "target_performance.csv"),
         (["export"], "campaign_events"),
-        (["merge", "customers"], "customers/0000000003.snapshot"),
+        (["merge", "customers", "--compact"], "customers/0000000000-0000000003"),
     ],
 )
 def test_commands_write_their_outputs(spark, small_dir, tmp_path, command, output):

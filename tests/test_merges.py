@@ -5,55 +5,52 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from funnelyard import schemas
 from funnelyard.crosscheck import crosscheck_sql
-from funnelyard.jobs import merges, queries
+from funnelyard.jobs import queries
+from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.merge_table import MergeTable
 from tests.support import assert_matches_sql, at, files_under, rows_of, stored_rows
 
-MERGES = {
-    "customer_updates": (
-        queries.upsert_customers,
-        lambda data, changes, *rest: merges.upsert_customers(data.valid_customers, changes, *rest),
-    ),
-    "transaction_corrections": (
-        queries.merge_transaction_corrections,
-        lambda data, changes, *rest: merges.merge_corrections(data.table("campaign_transactions"), changes, *rest),
-    ),
-    "touch_log": (
-        queries.merge_touches_into_contacts,
-        lambda data, changes, *rest: merges.merge_touches(data.events, changes, *rest),
-    ),
-}
-
-
-@pytest.mark.parametrize("name", MERGES)
-def test_overlapping_runs_in_any_order_give_the_same_table(spark, dataset, awkward_dir, tmp_path, name):
-    query, merge = MERGES[name]
-    changes = stored_rows(awkward_dir, name)
+MERGES = [
+    (CustomerMaster, "customers", "customer_updates", queries.upsert_customers),
+    (CorrectedTransactions, "campaign_transactions", "transaction_corrections", queries.merge_transaction_corrections),
+    (Contacts, "campaign_events", "touch_log", queries.merge_touches_into_contacts),
+]
+
+
+@pytest.mark.parametrize("kind, source, log, query", MERGES)
+def test_overlapping_runs_in_any_order_give_one_result(spark, dataset, awkward_dir, tmp_path, kind, source, log, query):
+    data, changes = Dataset(spark, awkward_dir), stored_rows(awkward_dir, log)
     random.Random(0).shuffle(changes)
     third = len(changes) // 3
     for part, batches in ((changes[third:], 2), (changes[:-third], 1)):
-        merged = merge(Dataset(spark, awkward_dir), dataset(**{name: part}).table(name), f"{tmp_path}/table", batches)
-    assert_matches_sql(merged.toArrow(), crosscheck_sql(query), awkward_dir)
+        table = kind(spark, f"{tmp_path}/table")
+        table.open(data.valid_customers if kind is CustomerMaster else data.table(source))
+        table.compact()
+        table.merge(dataset(**{log: part}).table(log), batches)
+    assert_matches_sql(table.read().toArrow(), crosscheck_sql(query), awkward_dir)
 
 
-def test_a_late_older_upsert_does_not_revive_a_deleted_customer(dataset, tmp_path):
+def test_a_late_older_upsert_does_not_revive_a_deleted_customer(spark, table, tmp_path):
+    master = CustomerMaster(spark, str(tmp_path))
+    master.open(table([("U1", "New", False), ("U2", "New", None)], schemas.CUSTOMERS))
     deletion = (2, "U1", "delete", None, None, at("2026-01-02"), at("2026-01-02"))
     late_upsert = (1, "U1", "upsert", "Active", True, at("2026-01-01"), at("2026-02-01"))
     for update in (deletion, late_upsert):
-        data = dataset(customers=[("U1", "New", False), ("U2", "New", None)], customer_updates=[update])
-        master = merges.upsert_customers(data.valid_customers, data.customer_updates, f"{tmp_path}/master")
-        assert rows_of(master) == [("U2", "New", None, None)]
+        master.merge(table([update], schemas.CUSTOMER_UPDATES))
+        master.compact()
+        assert rows_of(master.read()) == [("U2", "New", None, None)]
 
 
-def test_starting_rows_with_a_null_or_conflicting_id_are_quarantined(spark, dataset, tmp_path):
+def test_starting_rows_with_a_null_or_conflicting_id_are_quarantined(spark, table, tmp_path):
     ids_and_dates = [("T1", "2026-3-1"), ("T1", "2026-3-1"), ("T2", "2026-3-1"), ("T2", "2026-03-01"), (None, "tbd")]
-    data = dataset(campaign_transactions=[(key, "U1", "K1", date, 1.0, 0.0, None, 1.0) for key, date in ids_and_dates])
-    merged = merges.merge_corrections(data.table("campaign_transactions"), data.corrections, f"{tmp_path}/out")
-    assert rows_of(merged, "transaction_id") == [("T1",)]
-    set_aside = rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "transaction_id", "reason")
+    ledger = CorrectedTransactions(spark, str(tmp_path))
+    ledger.open(table([(key, "U1", "K1", date, *[None] * 4) for key, date in ids_and_dates], schemas.TRANSACTIONS))
+    assert rows_of(ledger.read(), "transaction_id") == [("T1",)]
+    set_aside = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "transaction_id", "reason")
     assert set_aside == [(None, "null_key"), ("T2", "conflicting_key"), ("T2", "conflicting_key")]
 
 

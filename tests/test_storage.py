@@ -59,19 +59,20 @@ def test_months_that_are_gone_leave_no_folder(spark, dataset, tmp_path):
 
 
 def test_a_merge_table_skips_replays_ignores_half_batches_and_compacts(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge_table, "MAX_PENDING_BATCHES", 2)
+    monkeypatch.setattr(merge_table, "MAX_PARTS", 2)
     schema = "key string, total bigint"
     sums = MergeTable(spark, str(tmp_path), schema, partial(add_up, keys=["key"]))
     assert rows_of(sums.read()) == []
-    for batch in (0, 1, 1, 2, 0, 3):
+    for batch in (0, 1, 1, 3, 0, 4, 5):
         sums.merge(table([(None, 1), (None, 10), (f"k{batch}", 5)], schema), batch)
-    whole = [(None, 44), ("k0", 5), ("k1", 5), ("k2", 5), ("k3", 5)]
+    whole = [(None, 55), ("k0", 5), ("k1", 5), ("k3", 5), ("k4", 5), ("k5", 5)]
     assert rows_of(sums.read()) == whole
-    assert {path.split("/")[-2] for path in sums.read().inputFiles()} == {"0000000002.snapshot", "0000000003.changes"}
+    parts = {path.split("/")[-2] for path in sums.read().inputFiles()}
+    assert parts == {"0000000000-0000000003", "0000000004-0000000005"}
 
     with pytest.raises(Exception, match="stopped"):
-        sums.merge(spark.range(9).selectExpr("string(id) AS key", "if(id < 8, id, raise_error('stopped')) AS total"), 4)
-    assert (sums.last_batch(), rows_of(sums.read())) == (3, whole)
+        sums.merge(spark.range(9).selectExpr("string(id) AS key", "if(id < 8, id, raise_error('stopped')) AS total"), 6)
+    assert (sums.next_batch(), rows_of(sums.read())) == (6, whole)
 
 
 def test_a_batch_log_stores_a_replayed_batch_once(spark, table, tmp_path):
