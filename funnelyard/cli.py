@@ -1,6 +1,8 @@
 """The command line: one subcommand for each job that keeps its output, and `run` for any query."""
 
 import argparse
+import inspect
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -115,10 +117,12 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Run any query; write its result to <out>/<query>, or show the first rows."""
-    result = all_queries()[args.query](spark, args.data)
+    """Run any query. With --out, keep its result there, beside whatever it stores; else show the first rows."""
+    query = all_queries()[args.query]
+    stores_something = "out_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data, f"{args.out}/stored") if args.out and stores_something else query(spark, args.data)
     if args.out:
-        WRITERS[args.format](result, f"{args.out}/{args.query}")
+        WRITERS[args.format](result, f"{args.out}/result")
     else:
         result.show()
 
@@ -188,6 +192,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:34}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.job(build_session(args.master), args)
     except FunnelyardError as refusal:

@@ -4,6 +4,7 @@ Under the output folder it keeps `tables/<name>` for the four sources, and the r
 `curated/campaign_performance.csv` and `curated/campaign_performance.parquet`.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from funnelyard.sources.files import write_csv, write_csv_and_parquet, write_par
 from funnelyard.sources.landing import Landing, LandingFolder
 from funnelyard.workspace import cached, concurrently, inline_table, materialize
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATABASE = "marketing"
 
 Tables = Mapping[str, DataFrame]
@@ -49,6 +52,7 @@ class Preparation:
         try:
             violations, published = self.store(tables), True
         except KeyChecksFailed as failure:
+            logger.warning("nothing is published: %s", failure)
             violations, published = failure.violations, False
         else:
             self.publish()
@@ -84,11 +88,13 @@ class Preparation:
     def store(self, tables: Tables) -> dict[str, int]:
         """Run the six key checks, then replace the stored tables. `KeyChecksFailed` leaves all as it was."""
         violations = require_valid_keys(tables)
+        logger.info("all key checks passed; replacing the tables in %s", self.warehouse.folder)
         self.warehouse.replace_tables({name: with_dates(tables[name]) for name in GRAIN})
         return violations
 
     def publish(self) -> DataFrame:
         """Replace the unrounded view over the stored tables, and export its curated form."""
+        logger.info("exporting the curated report to %s/curated", self.out_dir)
         performance = materialize(self.publish_view(), VIEW_NAME)
         return write_csv_and_parquet({VIEW_NAME: curate(performance)}, f"{self.out_dir}/curated")[VIEW_NAME]
 

@@ -1,4 +1,4 @@
-"""The batch jobs run on a data folder. Outputs go to scratch space; the command line can keep them."""
+"""The batch jobs run on a data folder. Their outputs go to `out_dir`, or else to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,84 +11,89 @@ from funnelyard.sources.restore import restore_files
 from funnelyard.workspace import scratch_folder, unique_name
 
 
-def _preparation(spark: SparkSession) -> Preparation:
-    return Preparation(spark, scratch_folder(spark, "prepared"), unique_name("marketing"))
+def _preparation(spark: SparkSession, out_dir: str | None) -> Preparation:
+    return Preparation(spark, out_dir or scratch_folder(spark, "prepared"), unique_name("marketing"))
 
 
-def prepare_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job: load the archived raw files, check their keys, store them and export the curated report."""
-    return _preparation(spark).run(Dataset(spark, data_dir).archive)
+    return _preparation(spark, out_dir).run(Dataset(spark, data_dir).archive)
 
 
-def prepare_from_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_from_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archived raw files and run the main job from that folder, as the command line does."""
     raw_dir = scratch_folder(spark, "landing")
     restore_files(Dataset(spark, data_dir).archive, raw_dir)
-    return prepare_folder(spark, raw_dir, scratch_folder(spark, "prepared"), unique_name("marketing"))
+    return prepare_folder(spark, raw_dir, out_dir or scratch_folder(spark, "prepared"), unique_name("marketing"))
 
 
-def prepare_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_validation_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the six key checks on the unvetted sources, and publish only if all pass."""
-    return _preparation(spark).run_gated(Dataset(spark, data_dir).preparation_inputs())
+    return _preparation(spark, out_dir).run_gated(Dataset(spark, data_dir).preparation_inputs())
 
 
-def prepare_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the curated report from dirty sources, setting aside the rows that would fail the key checks."""
-    return _preparation(spark).run_with_quarantine(Dataset(spark, data_dir).preparation_inputs())
+    return _preparation(spark, out_dir).run_with_quarantine(Dataset(spark, data_dir).preparation_inputs())
 
 
-def reload_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the four stored tables, whatever a stopped run left of them, and report what they hold."""
-    preparation = _preparation(spark)
+    preparation = _preparation(spark, out_dir)
     preparation.load(Dataset(spark, data_dir).archive)
     return preparation.control_totals()
 
 
-def export_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four sources as lossless CSV and JSON Lines, and report totals of the files as read back."""
     sources = Dataset(spark, data_dir).source_tables()
-    return exports.handover_totals(exports.export_sources(sources, scratch_folder(spark, "handover")))
+    return exports.handover_totals(exports.export_sources(sources, out_dir or scratch_folder(spark, "handover")))
 
 
-def publish_dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dashboard_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the dashboard's five datasets from one state of the sources, and report control totals."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "dashboard")
+    data = Dataset(spark, data_dir)
+    folder = out_dir or scratch_folder(spark, "dashboard")
     return exports.publish_dashboard(data.valid_campaigns, data.events, data.transactions, folder)
 
 
-def store_transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_transactions_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the transactions in one folder per month, and report what each holds."""
-    stored = exports.store_by_month(Dataset(spark, data_dir).transactions, scratch_folder(spark, "months"))
+    stored = exports.store_by_month(Dataset(spark, data_dir).transactions, out_dir or scratch_folder(spark, "months"))
     return exports.monthly_totals(stored)
 
 
-def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The customer master after merging all updates, batch by batch in order of arrival."""
-    data, master = Dataset(spark, data_dir), CustomerMaster(spark, scratch_folder(spark, "customers"))
+    data = Dataset(spark, data_dir)
+    master = CustomerMaster(spark, out_dir or scratch_folder(spark, "customers"))
     master.open(data.valid_customers)
     master.merge(data.customer_updates)
     return master.read()
 
 
-def merge_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_transaction_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The transaction table after merging all corrections, batch by batch in order of arrival."""
-    data, ledger = Dataset(spark, data_dir), CorrectedTransactions(spark, scratch_folder(spark, "corrected"))
+    data = Dataset(spark, data_dir)
+    ledger = CorrectedTransactions(spark, out_dir or scratch_folder(spark, "corrected"))
     ledger.open(data.table("campaign_transactions"))
     ledger.merge(data.corrections)
     return ledger.read()
 
 
-def merge_touches_into_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_touches_into_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per contact after merging all touches, with what they changed."""
-    data, contacts = Dataset(spark, data_dir), Contacts(spark, scratch_folder(spark, "contacts"))
+    data = Dataset(spark, data_dir)
+    contacts = Contacts(spark, out_dir or scratch_folder(spark, "contacts"))
     contacts.open(data.events)
     contacts.merge(data.touches)
     return contacts.read()
 
 
-def refresh_revenue_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_revenue_incrementally(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Revenue per campaign as each monthly refresh of corrections restated it."""
-    data, revenue = Dataset(spark, data_dir), RevenueRefresh(spark, scratch_folder(spark, "refreshes"))
+    data = Dataset(spark, data_dir)
+    revenue = RevenueRefresh(spark, out_dir or scratch_folder(spark, "refreshes"))
     revenue.open(data.valid_transactions)
     revenue.refresh(data.corrections)
     return revenue.summaries()

@@ -1,4 +1,4 @@
-"""The models trained and applied on a data folder, with what they save in scratch space.
+"""The models trained and applied on a data folder. They are saved in `out_dir`, or else in scratch space.
 
 The supervised ones learn from what happened before `cutoff` and score what came from then on, beside the
 true outcome, so that their results show how well they predict.
@@ -31,46 +31,58 @@ def _before_and_from(rows: DataFrame, date: str, cutoff: datetime.date) -> tuple
     return rows.where(F.col(date) < cutoff), rows.where(F.col(date) >= cutoff)
 
 
-def conversion_propensity(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def conversion_propensity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """How likely each contact of a later campaign is to convert, learned from earlier campaigns."""
     data = Dataset(spark, data_dir)
     contacts = described_contacts(data.events, data.valid_campaigns, data.valid_customers)
     past, later = _before_and_from(contacts, "start_date", cutoff)
-    model = ConversionModel.train(past, scratch_folder(spark, "conversion_model"))
+    model = ConversionModel.train(past, out_dir or scratch_folder(spark, "conversion_model"))
     return model.score(later).select(*CONTACT_KEY, "converted", "probability")
 
 
-def order_value_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def order_value_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """The basket size to expect of each later purchase, learned from earlier ones."""
     data = Dataset(spark, data_dir)
     priced = data.valid_transactions.where(F.col("gross_amount") > 0)
     described = with_context(priced, data.valid_campaigns, data.valid_customers)
     past, later = _before_and_from(described, "transaction_date", cutoff)
-    model = OrderValueModel.train(past, scratch_folder(spark, "order_value_model"))
+    model = OrderValueModel.train(past, out_dir or scratch_folder(spark, "order_value_model"))
     return model.score(later).select("transaction_id", "gross_amount", "predicted_gross")
 
 
-def refund_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def refund_risk_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """How likely each later purchase is to be refunded, learned from earlier ones."""
     data = Dataset(spark, data_dir)
     closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED))
     described = with_context(closed.withColumn("refunded", is_refund()), data.valid_campaigns, data.valid_customers)
     past, later = _before_and_from(described, "transaction_date", cutoff)
-    model = RefundModel.train(past, scratch_folder(spark, "refund_model"))
+    model = RefundModel.train(past, out_dir or scratch_folder(spark, "refund_model"))
     return model.score(later).select("transaction_id", "refunded", "probability")
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """How likely each past buyer is to buy again within 90 days."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "repeat_model")
+    data = Dataset(spark, data_dir)
+    folder = out_dir or scratch_folder(spark, "repeat_model")
     model = RepeatPurchaseModel.train(data.transactions, data.valid_customers, cutoff, folder)
     buyers = buyers_as_of(data.transactions, data.valid_customers, cutoff)
     return model.score(buyers).select("customer_id", "purchase_days", "bought_again", "probability")
 
 
-def campaign_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def campaign_revenue_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
     """Each later campaign's net revenue, forecast from its plan and its audience."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "revenue_model")
+    data = Dataset(spark, data_dir)
+    folder = out_dir or scratch_folder(spark, "revenue_model")
     groups = audience_groups(data.events, data.valid_campaigns, data.valid_customers)
     past, later = _before_and_from(groups, "start_date", cutoff)
     model = RevenueForecast.train(past, data.transactions, data.valid_customers, folder)
@@ -78,18 +90,18 @@ def campaign_revenue_forecast(spark: SparkSession, data_dir: str, cutoff: dateti
     return compared.select("campaign_id", "customers_sent", "net_revenue", "predicted_revenue")
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every contacted customer in one of four segments learned from response and revenue."""
     data = Dataset(spark, data_dir)
     behaviour = clusters.customer_behaviour(data.events, data.transactions)
-    return clusters.cluster_customers(behaviour, scratch_folder(spark, "clusters"))
+    return clusters.cluster_customers(behaviour, out_dir or scratch_folder(spark, "clusters"))
 
 
-def campaign_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three campaigns to offer each customer next, going by the clicks of similar customers."""
     data = Dataset(spark, data_dir)
     sources = data.events, data.valid_campaigns, data.valid_customers
-    rankings = recommendations.learn_peer_rankings(*sources, scratch_folder(spark, "peer_rankings"))
+    rankings = recommendations.learn_peer_rankings(*sources, out_dir or scratch_folder(spark, "peer_rankings"))
     return recommendations.recommend(rankings, *sources)
 
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelyard.workspace import estimated_bytes, total_cores
+
+SMALLEST_SCAN_PART = 16 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping duplicates. A column that a frame lacks is null there."""
@@ -28,6 +32,17 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out before costly work if their files are too small to give each core a part to read.
+
+    Larger inputs are already spread by their scan, and are not shuffled.
+    """
+    cores = total_cores(rows.sparkSession)
+    if rows.isStreaming or estimated_bytes(rows) >= cores * SMALLEST_SCAN_PART:
+        return rows
+    return rows.repartition(cores)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later filters read it.
 

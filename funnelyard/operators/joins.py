@@ -1,5 +1,6 @@
 """Joins of large facts to their dimensions that neither multiply rows nor pile a hot key on one task."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -10,7 +11,11 @@ from funnelyard.functions import named
 from funnelyard.operators.keys import check_many_to_one
 from funnelyard.workspace import fits_broadcast
 
+logger = logging.getLogger(__name__)
+
 KEY_SAMPLE_FRACTION = 0.01
+# A hot key is cut finer than needed, so that it does no harm when two slices hash to one partition.
+SLICES_PER_PARTITION = 8
 
 
 def spread_join(
@@ -28,7 +33,8 @@ def spread_join(
     execution cannot do this for us: it splits no join whose other side is an aggregate.
 
     `how` is inner, left, left_semi or left_anti, and `also` is a further join condition. Frequent keys
-    are found in a sample of `rows`, or of `like`, a frame with the same keys that is cheaper to read.
+    are looked for at once, in a sample of `rows` or of `like`, a frame with the same keys that is cheaper
+    to read.
     """
     partners = {key: f"_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(partners)
@@ -39,7 +45,8 @@ def spread_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif hot := _frequent_keys(rows if like is None else like, keys):
-        slices = max(hot.values())
+        slices = SLICES_PER_PARTITION * max(hot.values())
+        logger.info("salting %d frequent values of %s over %d slices", len(hot), ", ".join(keys), slices)
         own_slice = F.spark_partition_id() % slices
         last_slice = F.when(F.xxhash64(*partners.values()).isin(*hot), slices - 1).otherwise(0)
         rows = rows.withColumn("_salt", F.when(F.xxhash64(*keys).isin(*hot), own_slice).otherwise(0))

@@ -15,11 +15,11 @@ def eligible_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.eligible_audience(data.valid_customers, data.valid_campaigns)
 
 
-def build_send_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_send_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw and write a repeatable random audience of at most 120 customers per campaign."""
     data = Dataset(spark, data_dir)
     send_list = selection.build_send_list(data.valid_customers, data.valid_campaigns)
-    return write_jsonl(send_list, scratch_folder(spark, "send_list"))
+    return write_jsonl(send_list, out_dir or scratch_folder(spark, "send_list"))
 
 
 def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,11 @@ def union_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.union_audiences(data.events, data.touches)
 
 
-def retargeting_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def retargeting_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the follow-up list of customers who engaged with a campaign but bought nothing from it."""
     data = Dataset(spark, data_dir)
     lapsed = selection.retargeting_list(data.events, data.transactions, data.valid_campaigns, data.valid_customers)
-    return write_jsonl(lapsed, scratch_folder(spark, "retargeting"))
+    return write_jsonl(lapsed, out_dir or scratch_folder(spark, "retargeting"))
 
 
 def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,11 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_purchase_gaps(data.transactions, data.valid_customers)
 
 
-def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return each customer's segment and membership as periods of validity."""
     data = Dataset(spark, data_dir)
     periods = history.segment_history(data.valid_customers, data.customer_updates)
-    return write_parquet(periods, scratch_folder(spark, "segment_history"))
+    return write_parquet(periods, out_dir or scratch_folder(spark, "segment_history"))
 
 
 def revenue_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

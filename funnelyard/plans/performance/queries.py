@@ -100,8 +100,8 @@ def top_customers_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_customers_per_campaign(Dataset(spark, data_dir).transactions)
 
 
-def transaction_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_drill_through(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every transaction with its campaign, customer and funnel context."""
     data = Dataset(spark, data_dir)
     detail = revenue.transaction_detail(data.transactions, data.valid_campaigns, data.valid_customers, data.events)
-    return revenue.write_transaction_detail(detail, scratch_folder(spark, "detail"))
+    return revenue.write_transaction_detail(detail, out_dir or scratch_folder(spark, "detail"))

@@ -1,6 +1,6 @@
 """Declared schemas of the source tables, and the vocabulary they share.
 
-Declaring them saves an inference pass and turns a changed column into an error. Dates are text here,
+Declaring them saves an inference pass and turns a changed type into an error. Dates are text here,
 as people typed them; `functions.dates.with_dates` gives them their type.
 """
 

@@ -9,7 +9,7 @@ from funnelyard import schemas
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import any_of, first_that_applies, is_true
 from funnelyard.functions.records import csv_fields, field_at, json_record
-from funnelyard.operators.frames import union_all, with_costly_column
+from funnelyard.operators.frames import over_all_cores, union_all, with_costly_column
 from funnelyard.sources.files import write_parquet
 from funnelyard.workspace import cached, concurrently
 
@@ -19,7 +19,7 @@ _PLAIN_AMOUNT = r"\A-?\d+(?:\.\d+)?\z"
 
 def judge_event_lines(lines: DataFrame) -> DataFrame:
     """Give each JSON line a verdict, and the event's columns where that is `ok`."""
-    rows = with_costly_column(lines, "record", json_record("raw_line", schemas.EVENTS))
+    rows = with_costly_column(over_all_cores(lines), "record", json_record("raw_line", schemas.EVENTS))
     values = {name: F.col(f"record.values.{name}") for name in schemas.EVENTS.names}
     faults = {
         "malformed": F.col("record").isNull(),
@@ -32,7 +32,7 @@ def judge_event_lines(lines: DataFrame) -> DataFrame:
 def judge_transaction_lines(lines: DataFrame) -> DataFrame:
     """Give each CSV line a verdict, and the transaction's columns where that is `ok`."""
     schema = schemas.TRANSACTIONS
-    rows = with_costly_column(lines, "fields", csv_fields("raw_line"))
+    rows = with_costly_column(over_all_cores(lines), "fields", csv_fields("raw_line"))
     texts = {name: field_at("fields", position) for position, name in enumerate(schema.names)}
     amounts = [texts[field.name] for field in schema if field.dataType == schemas.NUMBER]
     faults = {

@@ -28,11 +28,20 @@ from funnelyard.functions.records import (
     is_blank,
     json_record,
 )
-from funnelyard.operators.frames import stop_unless, with_costly_column
+from funnelyard.operators.frames import over_all_cores, stop_unless, with_costly_column
 from funnelyard.sources.workbooks import read_workbooks
 
 DATASETS = ("customers", "campaigns", "campaign_events", "transactions")
 
+_STRICT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnPruning": False,
+}
+
 
 class Landing(ABC):
     """Where files are delivered. Every table it gives starts with the `file_path` of each row."""
@@ -96,8 +105,8 @@ def _from_text(text: Column, kind: DataType) -> Column:
 class LandingFolder(Landing):
     """A folder that holds each dataset as one file, `customers.csv`, or as a subfolder, `customers/`.
 
-    Text files are read by Spark's own readers and may be of any size; a CSV file keeps to one kind of
-    line ending. With `files_per_batch`, the tables are streams that take in files as they arrive.
+    Text files are read by Spark's own readers and may be of any size. With `files_per_batch`, the
+    tables are streams that take in files as they arrive.
     """
 
     spark: SparkSession
@@ -113,8 +122,13 @@ class LandingFolder(Landing):
 
     def csv_rows(self, dataset: str, header: Sequence[str]) -> DataFrame:
         schema = StructType([StructField(name, schemas.TEXT) for name in header])
-        strictly = {"enforceSchema": False, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-        return self._read(dataset, "csv", schema, header=True, multiLine=True, escape='"', **strictly)
+        return self._read(dataset, "csv", schema, multiLine=self._may_quote_line_breaks(dataset), **_STRICT_CSV)
+
+    def _may_quote_line_breaks(self, dataset: str) -> bool:
+        """Unless some line ends inside quotes, files can be split over tasks. A stream cannot look ahead."""
+        if self.files_per_batch:
+            return True
+        return not self.lines(dataset).where(F.regexp_count("line", F.lit('"')) % 2 == 1).isEmpty()
 
     def _read(self, dataset: str, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
         if self.files_per_batch:
@@ -133,7 +147,7 @@ class FileArchive(Landing):
     """A table or stream with one row per delivered file: `file_path`, `dataset` and `file_bytes`.
 
     Packing many small files like this spares the cluster from listing and opening each. They are cut
-    into records where they are read, without a shuffle.
+    into records where they are read.
     """
 
     table: DataFrame
@@ -143,7 +157,8 @@ class FileArchive(Landing):
 
     def lines(self, dataset: str) -> DataFrame:
         lines = F.split(F.replace(file_text("file_bytes"), F.lit("\r"), F.lit("\n")), "\n")
-        return self.files(dataset).select("file_path", F.explode(lines).alias("line")).where(~is_blank("line"))
+        rows = self.files(dataset).select("file_path", F.explode(lines).alias("line"))
+        return over_all_cores(rows.where(~is_blank("line")))
 
     def csv_rows(self, dataset: str, header: Sequence[str]) -> DataFrame:
         fields = {name: field_at("fields", position) for position, name in enumerate(header)}

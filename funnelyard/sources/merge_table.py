@@ -1,5 +1,6 @@
 """A Parquet table that takes in batches of changes without being rewritten for each."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from funnelyard.sources.files import read_parquet_folders
 from funnelyard.workspace import finished_subfolders
 
+logger = logging.getLogger(__name__)
+
 MAX_PARTS = 16
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -76,6 +79,7 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, part: range) -> None:
         rows.write.parquet(self._path(part), mode="overwrite")
+        logger.info("stored %s", self._path(part))
 
     def _path(self, part: range) -> str:
         return f"{self.folder}/{part[0]:010d}-{part[-1]:010d}"

@@ -34,13 +34,15 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(Dataset(spark, data_dir).archive, ["customers", "transactions"], ["campaign_events"])
 
 
-def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the good pushed funnel lines, quarantine the rest, and list every line's verdict."""
     lines = Dataset(spark, data_dir).table("feed_lines").where(F.col("feed") == "campaign_events")
-    return feeds.load_judged_lines(feeds.judge_event_lines(lines), scratch_folder(spark, "event_lines"))
+    folder = out_dir or scratch_folder(spark, "event_lines")
+    return feeds.load_judged_lines(feeds.judge_event_lines(lines), folder)
 
 
-def ingest_transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transaction_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the good pushed transaction lines, quarantine the rest, and list every line's verdict."""
     lines = Dataset(spark, data_dir).table("feed_lines").where(F.col("feed") == "transactions")
-    return feeds.load_judged_lines(feeds.judge_transaction_lines(lines), scratch_folder(spark, "transaction_lines"))
+    folder = out_dir or scratch_folder(spark, "transaction_lines")
+    return feeds.load_judged_lines(feeds.judge_transaction_lines(lines), folder)

@@ -1,75 +1,77 @@
-"""The streaming jobs run over a data folder's tables until they have caught up, with outputs in scratch space."""
+"""The streaming jobs run over a data folder's tables until they have caught up.
+
+Their tables and checkpoints go to `out_dir`, where a later run resumes, or else to scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.landing import FileArchive
 from funnelyard.streaming.intake import EventValidation, FileDeliveries
-from funnelyard.streaming.replay import backfill_schedule, replay_in_arrival_order
+from funnelyard.streaming.replay import backfill_schedule
 from funnelyard.streaming.runner import await_all
 from funnelyard.streaming.totals import DailyRevenue, LivePerformance
 from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
 from funnelyard.workspace import scratch_folder
 
 
-def stream_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The performance table that is kept live while events and transactions stream in."""
     data = Dataset(spark, data_dir)
-    job = LivePerformance(data.valid_campaigns, scratch_folder(spark, "live_performance"))
+    job = LivePerformance(data.valid_campaigns, out_dir or scratch_folder(spark, "live_performance"))
     streams = data.stream("campaign_events"), data.stream("campaign_transactions")
     job.start(*streams, backfill_schedule(data.transactions)).awaitTermination()
     return job.read()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily revenue per campaign from a transaction stream with resent and late rows."""
-    data, job = Dataset(spark, data_dir), DailyRevenue(spark, scratch_folder(spark, "daily_revenue"))
+    data = Dataset(spark, data_dir)
+    job = DailyRevenue(spark, out_dir or scratch_folder(spark, "daily_revenue"))
     job.start(data.stream("campaign_transactions"), backfill_schedule(data.transactions)).awaitTermination()
     return job.read()
 
 
-def stream_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each arriving event and transaction file exactly once, and report what is stored per campaign."""
     arriving = FileArchive(Dataset(spark, data_dir).stream("raw_files"))
-    job = FileDeliveries(spark, arriving, scratch_folder(spark, "deliveries"))
+    job = FileDeliveries(spark, arriving, out_dir or scratch_folder(spark, "deliveries"))
     await_all(job.start())
     return job.totals()
 
 
-def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass one streamed event per known contact, divert orphans and repeats, and count the verdicts."""
     data = Dataset(spark, data_dir)
-    job = EventValidation(data.customers, data.campaigns, scratch_folder(spark, "validated"))
+    job = EventValidation(data.customers, data.campaigns, out_dir or scratch_folder(spark, "validated"))
     job.start(data.stream("campaign_events"), backfill_schedule(data.events)).awaitTermination()
     return job.totals()
 
 
-def stream_contact_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_contact_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each contact's progress through the funnel, tracked from messages in any order."""
-    job = ContactProgress(spark, scratch_folder(spark, "progress"))
+    job = ContactProgress(spark, out_dir or scratch_folder(spark, "progress"))
     job.start(Dataset(spark, data_dir).stream("touch_log")).awaitTermination()
     return job.read()
 
 
-def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_engagement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sends, opens, clicks and conversions per channel and hour, counted as the messages arrive."""
     data = Dataset(spark, data_dir)
-    job = HourlyEngagement(data.valid_campaigns, scratch_folder(spark, "hourly"))
-    replay_in_arrival_order(data.touches, job.start)
+    job = HourlyEngagement(data.valid_campaigns, out_dir or scratch_folder(spark, "hourly"))
+    job.backfill(data.touches)
     return job.read()
 
 
-def stream_click_to_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_to_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each streamed click with the conversion that followed within a day, if one did."""
-    job = ClickOutcomes(spark, scratch_folder(spark, "clicks"))
-    replay_in_arrival_order(Dataset(spark, data_dir).touches, job.start)
-    job.close()
+    job = ClickOutcomes(spark, out_dir or scratch_folder(spark, "clicks"))
+    job.backfill(Dataset(spark, data_dir).touches)
     return job.read()
 
 
-def stream_engagement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_engagement_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each customer's streamed opens, clicks and conversions, grouped into sessions of activity."""
-    job = EngagementSessions(spark, scratch_folder(spark, "sessions"))
-    replay_in_arrival_order(Dataset(spark, data_dir).touches, job.start)
-    job.close()
+    job = EngagementSessions(spark, out_dir or scratch_folder(spark, "sessions"))
+    job.backfill(Dataset(spark, data_dir).touches)
     return job.read()

@@ -8,7 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.streaming.runner import Schedule
-from funnelyard.workspace import estimated_bytes, matching_paths, move_folder, scratch_folder, total_cores
+from funnelyard.workspace import (
+    estimated_bytes,
+    finished_subfolders,
+    make_folder,
+    matching_paths,
+    move_folder,
+    total_cores,
+)
 
 # All in bytes of stored input.
 SMALL_HISTORY = 64 * 2**20
@@ -24,23 +31,29 @@ def backfill_schedule(history: DataFrame, share_in_state: float = 1.0) -> Schedu
 
 
 def replay_in_arrival_order(
-    log: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], deliveries: int = ARRIVAL_BATCHES
+    log: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], folder: str
 ) -> None:
-    """Feed a log to a new job in `received_at` order, in at least `deliveries` parts.
+    """Feed a log to a job in `received_at` order. Run again after a stop, it goes on where it was.
 
     A stored table's files are in no particular order, so a job that relies on arrival order cannot read
-    them directly. One pass sorts the rows into deliveries. As each is moved into the feed, the job is
-    started, resumes from its checkpoint and catches up.
+    them directly. One pass sorts the rows into deliveries in `<folder>/waiting`. As each is moved to
+    `<folder>/delivered`, the job is started, resumes from its checkpoint and catches up.
     """
     spark = log.sparkSession
-    periods = arrival_periods(log, max(deliveries, estimated_bytes(log) // DELIVERY_SIZE))
-    if not periods:
-        return
-    staging, feed = scratch_folder(spark, "deliveries"), scratch_folder(spark, "feed")
-    delivery = first_that_applies({f"{number:06d}": period for number, period in enumerate(periods)})
-    log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging, mode="append")
-
-    schedule = backfill_schedule(log, share_in_state=min(1, 2 / len(periods)))
-    for number, folder in enumerate(matching_paths(spark, f"{staging}/delivery=*")):
-        move_folder(spark, folder, f"{feed}/{number}")
-        start(spark.readStream.schema(log.schema).parquet(f"{feed}/*"), schedule).awaitTermination()
+    waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
+    deliveries = max(ARRIVAL_BATCHES, estimated_bytes(log) // DELIVERY_SIZE)
+    if "waiting" not in finished_subfolders(spark, folder) and (periods := arrival_periods(log, deliveries)):
+        number = first_that_applies({f"{position:06d}": period for position, period in enumerate(periods)})
+        log.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting, mode="overwrite")
+
+    def catch_up() -> None:
+        feed = spark.readStream.schema(log.schema).parquet(f"{delivered}/*")
+        # The watermark trails by a batch, so the state holds two deliveries.
+        start(feed, backfill_schedule(log, share_in_state=2 / deliveries)).awaitTermination()
+
+    make_folder(spark, delivered)
+    if matching_paths(spark, f"{delivered}/*"):
+        catch_up()
+    for delivery in matching_paths(spark, f"{waiting}/delivery=*"):
+        move_folder(spark, delivery, f"{delivered}/{delivery.rpartition('=')[2]}")
+        catch_up()

@@ -1,5 +1,6 @@
 """Starting streaming queries, and the one piece of state that they share."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ OFF_HEAP_STATE = {
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so starts take turns.
+_STARTING = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -41,7 +45,7 @@ class Schedule:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with configured(spark, settings):
+        with _STARTING, configured(spark, settings):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, checkpoint: str) -> StreamingQuery:

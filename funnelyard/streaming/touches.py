@@ -21,6 +21,7 @@ from funnelyard.plans.attribution.delays import stage_times
 from funnelyard.schemas import CONTACT_KEY, RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
+from funnelyard.streaming.replay import replay_in_arrival_order
 from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, first_arrivals
 from funnelyard.workspace import cached, concurrently
 
@@ -87,6 +88,10 @@ class TimelyTouchJob(ABC):
         different = first_arrivals(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds")).drop("arrival")
         return schedule.for_each_batch(different, computed_once(self._divide), f"{self._folder}/checkpoint")
 
+    def backfill(self, log: DataFrame) -> None:
+        """Run the job over a stored log of touches."""
+        replay_in_arrival_order(log, self.start, f"{self._folder}/replay")
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of the last batch."""
@@ -145,6 +150,12 @@ class SettlingJob(TimelyTouchJob):
             raise FunnelyardError(f"the feed of {self._folder} was closed")
         return super().start(touches, schedule)
 
+    def backfill(self, log: DataFrame) -> None:
+        """Run the job over a stored log of touches and close it, unless that was done before."""
+        if not self._is_closed():
+            super().backfill(log)
+            self.close()
+
     def close(self) -> None:
         """Declare the feed ended, and settle everything that is still open."""
         self.settled.write(self._results(self.pending.read_last(), F.lit(True)), self._CLOSING_BATCH)

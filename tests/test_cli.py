@@ -14,7 +14,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 @pytest.mark.parametrize(
     "command, output",
     [
-        (["run", "kpi_summary", "--format", "csv"], "kpi_summary"),
+        (["run", "kpi_summary", "--format", "csv"], "result"),
+        (["run", "ingest_event_lines"], "stored/quarantine"),
         (["dashboard", "--channel", "Email", "--channel", "SMS", "--segment", "New"], "target_performance.csv"),
         (["export"], "campaign_events"),
         (["merge", "customers", "--compact"], "customers/0000000000-0000000003"),

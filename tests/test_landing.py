@@ -7,12 +7,14 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from funnelyard import schemas
 from funnelyard.sources import queries, steps
 from funnelyard.sources.inference import infer_schemas
 from funnelyard.sources.landing import FileArchive, LandingFolder
 from funnelyard.sources.restore import restore_files
+from funnelyard.workspace import configured
 from tests.support import at, day, in_order, rows_of, stored_rows
 from tests.workbooks import Cell, workbook
 
@@ -75,6 +77,14 @@ def test_an_archived_file_may_mix_line_endings(archive):
     assert rows_of(landing.customers().drop("file_path")) == [("C1", "a\r\nb", True), ("C2", "New", False)]
 
 
+def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark, folder):
+    records = "".join(f'C{number},"a,""b""",True' + ("\n", "\r\n")[number % 2] for number in range(2_000))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        customers = folder({"customers.csv": f"\ufeff{CUSTOMERS}\n{records}"}).customers()
+        assert len(set(rows_of(customers.select(F.spark_partition_id())))) > 4
+        assert rows_of(customers.drop("file_path")) == sorted((f"C{n}", 'a,"b"', True) for n in range(2_000))
+
+
 def test_a_dataset_may_be_a_single_file(folder):
     landing = folder({"customers.csv": f"{CUSTOMERS}\nC1,New,True\n"})
     assert rows_of(landing.customers()) == [("customers.csv", "C1", "New", True)]

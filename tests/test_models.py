@@ -134,6 +134,17 @@ def test_models_with_no_or_one_training_row(spark, dataset, past_sales):
     assert rows_of(queries.repeat_purchase_model(spark, data.folder)) == [("U1", 1, True, 0.5)] * past_sales
 
 
+@pytest.mark.parametrize("earned, forecast", [(None, None), (-5.0, 0.0), (30.0, 60.0)])
+def test_a_forecast_from_no_or_one_past_campaign(spark, dataset, earned, forecast):
+    starts = {"later": "2026-02-01"} | ({"past": "2026-01-31"} if earned else {})
+    data = dataset(
+        campaigns=[(key, None, None, start, *[None] * 5) for key, start in starts.items()],
+        campaign_events=[(None, key, *[None] * 4) for key in ("past", "later", "later")],
+        campaign_transactions=[(None, None, "past", *[None] * 4, earned)],
+    )
+    assert rows_of(queries.campaign_revenue_forecast(spark, data.folder)) == [("later", 2, 0, forecast)]
+
+
 @pytest.mark.parametrize("kind", [OrderValueModel, RefundModel])
 def test_a_saved_model_scores_as_the_trained_one(spark, small_dir, tmp_path, kind):
     data = Dataset(spark, small_dir)

@@ -11,6 +11,7 @@ from funnelyard.cli import main
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.errors import FunnelyardError
 from funnelyard.sources.dataset import Dataset
+from funnelyard.sources.merge_table import MergeTable
 from funnelyard.streaming import queries
 from funnelyard.streaming.intake import EventValidation
 from funnelyard.streaming.runner import Schedule
@@ -105,6 +106,20 @@ def test_results_settle_as_time_passes_and_at_the_close(spark, feed, check, data
         job.start(data.stream("touch_log"))
 
 
+def test_a_backfill_that_stopped_goes_on_where_it_was(spark, check, awkward_dir, tmp_path, monkeypatch):
+    merge = MergeTable.merge
+
+    def merge_or_stop(table, changes, batch):
+        if batch == 1:
+            raise InterruptedError
+        merge(table, changes, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(MergeTable, "merge", merge_or_stop)
+        queries.stream_hourly_engagement(spark, awkward_dir, str(tmp_path))
+    check(queries.stream_hourly_engagement(spark, awkward_dir, str(tmp_path)), queries.stream_hourly_engagement)
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
 
