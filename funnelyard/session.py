@@ -12,7 +12,11 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # A job generates more than the default hundred classes; keeping them spares compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Flags and ids compress so well that a few megabytes of Parquet are already worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every column expression only slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from funnelyard import schemas
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import sum_money
-from funnelyard.operators.frames import union_all, union_labelled
+from funnelyard.operators.frames import over_all_cores, union_all, union_labelled
 from funnelyard.operators.joins import spread_join
 from funnelyard.plans.quality.checks import flag_orphans
 from funnelyard.schemas import CONTACT_KEY
@@ -113,7 +113,8 @@ class EventValidation:
             concurrently(both.sparkSession, writes)
 
     def _judge(self, events: DataFrame, firsts: DataFrame) -> DataFrame:
-        marked = flag_orphans(spread_join(events, firsts, CONTACT_KEY), self._customers, self._campaigns, like=events)
+        marked = spread_join(over_all_cores(events), firsts, CONTACT_KEY, like=events)
+        marked = flag_orphans(marked, self._customers, self._campaigns, like=events)
         faults = {
             "unknown_campaign": F.col("unknown_campaign"),
             "unknown_customer": F.col("unknown_customer"),

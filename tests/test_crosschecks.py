@@ -1,4 +1,6 @@
-"""Every query that SQL can state must give the rows of its SQL."""
+"""Every query that SQL can state must give the rows of its SQL, by a plan that scales."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,29 +11,54 @@ from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
-JOBS_AND_REPORTS = [name for name, query in QUERIES.items() if query.__module__.endswith(".queries")]
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+class CrossCheck:
+    """Compares queries on one data folder. Its tables are too small to fill the cores, so several run at once."""
+
+    folder: str
+    settings: dict[str, str] = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, request):
+        data_dir = request.getfixturevalue(cls.folder)
+
+        def check(name):
+            result, sql = QUERIES[name](spark, data_dir), crosscheck_sql(QUERIES[name])
+            plan = physical_plan(result)
+            assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+            rows = result.toArrow()
+            if sql:
+                assert_matches_sql(rows, sql, data_dir)
+
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with configured(spark, cls.settings), ThreadPoolExecutor(max_workers=4) as pool:
+            yield {name: pool.submit(check, name) for name in selected}
+            pool.shutdown(cancel_futures=True)
+
 
+class TestSampleTables(CrossCheck):
+    folder = "small_dir"
 
-def check(spark, name, data_dir):
-    result, sql = QUERIES[name](spark, data_dir), crosscheck_sql(QUERIES[name])
-    plan = physical_plan(result)
-    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    rows = result.toArrow()
-    if sql:
-        assert_matches_sql(rows, sql, data_dir)
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+class TestAwkwardTablesWithoutBroadcasts(CrossCheck):
+    folder = "awkward_dir"
+    settings = NO_BROADCAST
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_when_nothing_may_be_broadcast(spark, awkward_dir, name):
-    with configured(spark, NO_BROADCAST):
-        check(spark, name, awkward_dir)
 
+class TestEmptyTables(CrossCheck):
+    folder = "empty_dir"
 
-@pytest.mark.parametrize("name", JOBS_AND_REPORTS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, checks, name):
+        checks[name].result()
