@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelyard.errors import KeyChecksFailed
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.numbers import sum_money
-from funnelyard.operators.frames import union_labelled
+from funnelyard.operators.frames import inline_table, union_labelled
 from funnelyard.plans.performance.campaigns import VIEW_NAME, curate, performance_view_sql
 from funnelyard.plans.quality import quarantine
 from funnelyard.plans.quality.checks import GRAIN, require_valid_keys
@@ -21,7 +21,7 @@ from funnelyard.schemas import DATE_COLUMNS
 from funnelyard.sources.catalog import Warehouse, create_view
 from funnelyard.sources.files import write_csv, write_csv_and_parquet, write_parquet
 from funnelyard.sources.landing import Landing, LandingFolder
-from funnelyard.workspace import cached, concurrently, inline_table, materialize
+from funnelyard.workspace import cached, concurrently, materialize
 
 logger = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelyard.functions.numbers import clamp, safe_ratio, sum_money, zero_fill
-from funnelyard.workspace import fetch_summary
+from funnelyard.sizes import fetch_summary
 
 # Revenue is taken to grow with spend, but less than in proportion.
 ELASTICITY_RANGE = (0.05, 0.95)

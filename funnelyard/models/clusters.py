@@ -40,7 +40,7 @@ def cluster_customers(
     if patterns.isEmpty():
         assigned, clustered = (rows.withColumn("cluster_no", F.lit(0)) for rows in (patterns, behaviour))
     else:
-        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.005, seed=seed)
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.005, solver="row", seed=seed)
         fitted = k_means.setWeightCol("count").setPredictionCol("cluster_no").fit(examples)
         assigned, clustered = fitted.transform(examples), fitted.transform(behaviour.withColumn("features", features))
 

@@ -1,16 +1,27 @@
-"""Small helpers that reshape whole frames."""
+"""Small helpers that make or reshape whole frames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from funnelyard.workspace import estimated_bytes, total_cores
+from funnelyard.sizes import estimated_bytes, total_cores
 
 SMALLEST_SCAN_PART = 16 * 2**20
 
 
+def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A small table from literal rows. It lives in the plan, so reading it starts no Python task."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping duplicates. A column that a frame lacks is null there."""
     return reduce(lambda head, tail: head.unionByName(tail, allowMissingColumns=True), frames)

@@ -1,7 +1,5 @@
 """Joins of large facts to their dimensions that neither multiply rows nor pile a hot key on one task."""
 
-import logging
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.operators.keys import check_many_to_one
-from funnelyard.workspace import fits_broadcast
+from funnelyard.operators.skew import find_hot_keys
+from funnelyard.sizes import fits_broadcast
 
-logger = logging.getLogger(__name__)
-
-KEY_SAMPLE_FRACTION = 0.01
 # A hot key is cut finer than needed, so that it does no harm when two slices hash to one partition.
 SLICES_PER_PARTITION = 8
 
@@ -28,13 +24,12 @@ def spread_join(
 ) -> DataFrame:
     """Equi-join `rows`, in which a key may be very frequent, to a `lookup` with few rows per key.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise the rows of frequent keys, null
-    included, are salted over several tasks and only those keys' lookup rows are repeated. Adaptive
-    execution cannot do this for us: it splits no join whose other side is an aggregate.
+    A lookup within the broadcast threshold is broadcast. Otherwise the rows of hot keys are salted by the
+    partition they come from, which a retried task repeats, and only those keys' lookup rows are copied.
+    Adaptive execution cannot do this for us: it splits no join whose other side is an aggregate.
 
-    `how` is inner, left, left_semi or left_anti, and `also` is a further join condition. Frequent keys
-    are looked for at once, in a sample of `rows` or of `like`, a frame with the same keys that is cheaper
-    to read.
+    `how` is inner, left, left_semi or left_anti, and `also` is a further join condition. Hot keys are
+    looked for in `rows`, or in `like`, a frame with the same keys that is cheaper to read.
     """
     partners = {key: f"_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(partners)
@@ -44,30 +39,15 @@ def spread_join(
 
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif hot := _frequent_keys(rows if like is None else like, keys):
-        slices = SLICES_PER_PARTITION * max(hot.values())
-        logger.info("salting %d frequent values of %s over %d slices", len(hot), ", ".join(keys), slices)
-        own_slice = F.spark_partition_id() % slices
-        last_slice = F.when(F.xxhash64(*partners.values()).isin(*hot), slices - 1).otherwise(0)
-        rows = rows.withColumn("_salt", F.when(F.xxhash64(*keys).isin(*hot), own_slice).otherwise(0))
+    elif hot := find_hot_keys(rows if like is None else like, keys):
+        slices = SLICES_PER_PARTITION * hot.partitions_filled
+        last_slice = F.when(hot.include(list(partners.values())), slices - 1).otherwise(0)
+        rows = rows.withColumn("_salt", F.when(hot.include(keys), F.spark_partition_id() % slices).otherwise(0))
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
         conditions.append(F.col("_salt") == F.col("_slice"))
     return rows.join(lookup, conditions, how).drop("_salt", "_slice", *partners.values())
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the keys that would overfill a shuffle partition, with the number that each would fill.
-
-    There are fewer such keys than partitions. The sample only steers the layout, never the result.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1))
-    total = counts.pop(None, 0)
-    filled = {key: math.ceil(partitions * count / total) for key, count in counts.items()}
-    return {key: share for key, share in filled.items() if share > 1}
-
-
 def lookup_join(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add a dimension's columns to every fact row, after checking that this cannot multiply rows."""
     check_many_to_one(dimension, key)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from funnelyard.errors import FunnelyardError
 from funnelyard.operators.cooccurrence import both_directions
-from funnelyard.workspace import fetch_if_small, materialize
+from funnelyard.sizes import fetch_if_small
+from funnelyard.workspace import materialize
 
 MAX_LOCAL_ENTRIES = 4_000_000
 

@@ -1,5 +1,6 @@
 """Looking back and ahead along a key's rows in time, for keys with more rows than one task should sort."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,14 +9,33 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.functions.numbers import zero_fill
+from funnelyard.operators.skew import HotKeys
+
+_BEFORE_ALL_HOURS = -(2**62)
 
 
 @dataclass(frozen=True)
-class Previous:
-    """The nearest non-null `value` among a row's earlier rows."""
+class Scan(ABC):
+    """Something to learn about `value` from a row's neighbours in time, which can be worked out in stretches."""
 
     value: Column
 
+    @abstractmethod
+    def summarize(self, value: Column, position: Column) -> Column:
+        """Aggregate: one value that stands for a whole stretch of rows."""
+
+    @abstractmethod
+    def look(self, value: Column, earlier: WindowSpec, later: WindowSpec) -> Column:
+        """The answer from the rows, or summaries, before or after this one. Both windows end next to it."""
+
+    @abstractmethod
+    def combine(self, near: Column, far: Column) -> Column:
+        """The answer from those of a row's own stretch and of all other stretches."""
+
+
+class Previous(Scan):
+    """The nearest non-null `value` among a row's earlier rows."""
+
     def summarize(self, value: Column, position: Column) -> Column:
         return F.max_by(value, F.when(value.isNotNull(), position))
 
@@ -36,51 +56,52 @@ class Following(Previous):
         return F.last(value, ignorenulls=True).over(later)
 
 
-@dataclass(frozen=True)
-class SumBefore:
+class SumBefore(Scan):
     """The sum of `value` over a row's earlier rows, 0 if there are none."""
 
-    value: Column
-
     def summarize(self, value: Column, position: Column) -> Column:
         return F.sum(value)
 
     def look(self, value: Column, earlier: WindowSpec, later: WindowSpec) -> Column:
-        return F.sum(value).over(earlier)
+        return zero_fill(F.sum(value).over(earlier))
 
     def combine(self, near: Column, far: Column) -> Column:
-        return zero_fill(near) + zero_fill(far)
+        return near + zero_fill(far)
 
 
 def scan_timeline(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Previous | Following | SumBefore
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None, **scans: Scan
 ) -> DataFrame:
     """Add a column for each of `scans`, over the rows that share their non-null `keys`.
 
     `order` names a timestamp, where null comes first, and then whatever breaks its ties.
 
-    The result is that of a window over the whole key, but a task sorts only one hour of one key. Each
-    hour is also reduced to a one-row summary; a second window runs over those summaries, whose number
-    the calendar bounds, and hands every hour what it needs from the others.
+    The result is that of a window over each whole key, but of a `hot` key a task sorts only one hour.
+    Each such hour is also reduced to a one-row summary. A second window runs over the summaries, whose
+    number the calendar bounds, and hands every hour what it needs from the others.
     """
-    hour = F.unix_date(F.col(order[0]).cast("date")).cast("long") * 24 + F.hour(order[0])
-    values = {name: scan.value for name, scan in scans.items()}
-    rows = rows.withColumns({"_hour": F.coalesce(hour, F.lit(-(2**62))), **values})
 
     def look_around(partition: Sequence[str], sequence: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
         earlier, later = window.orderBy(*sequence), window.orderBy(*map(F.desc, sequence))
         return {name: scan.look(F.col(name), earlier, later) for name, scan in scans.items()}
 
+    rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
+    if hot is None:
+        return rows.withColumns(look_around(keys, order))
+
+    hour = F.unix_date(F.col(order[0]).cast("date")).cast("long") * 24 + F.hour(order[0])
+    rows = rows.withColumn("_hour", F.coalesce(F.when(hot.include(keys), hour), F.lit(_BEFORE_ALL_HOURS)))
     summaries = {name: scan.summarize(F.col(name), F.struct(*order)) for name, scan in scans.items()}
     other_hours = (
-        rows.groupBy(*keys, "_hour")
+        rows.where(hot.include(keys))
+        .groupBy(*keys, "_hour")
         .agg(*named(summaries))
         .select(*keys, "_hour", F.struct(*named(look_around(keys, ["_hour"]))).alias("_far"))
     )
     return (
         rows.withColumns(look_around([*keys, "_hour"], order))
-        .join(other_hours, [*keys, "_hour"])
+        .join(other_hours, [*keys, "_hour"], "left")
         .withColumns({name: scan.combine(F.col(name), F.col("_far")[name]) for name, scan in scans.items()})
         .drop("_hour", "_far")
     )

@@ -16,7 +16,8 @@ from funnelyard.operators.cooccurrence import cooccurrence
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.matrix import matrix_product, solve_positive_definite
 from funnelyard.schemas import CONTACT_KEY
-from funnelyard.workspace import fetch_summary, materialize
+from funnelyard.sizes import fetch_summary
+from funnelyard.workspace import materialize
 
 MAX_COEFFICIENTS = 10_000_000
 

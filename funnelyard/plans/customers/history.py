@@ -8,6 +8,7 @@ from funnelyard.functions.labels import is_true
 from funnelyard.functions.numbers import from_cents, sum_cents
 from funnelyard.operators.frames import union_all
 from funnelyard.operators.keys import latest_per_key
+from funnelyard.operators.skew import find_hot_keys
 from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
 from funnelyard.schemas import CUSTOMER_TRAITS, DELETE
 from funnelyard.workspace import materialize
@@ -34,12 +35,17 @@ def segment_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     instants = latest_per_key(_updated_states(updates), ["customer_id", "changed_at"], ["update_id"])
     states = union_all([instants.drop("update_id"), master.join(updated_ids, "customer_id", "left_semi")])
 
-    compared = scan_timeline(states, ["customer_id"], ["changed_at"], before=Previous(F.col("state")))
-    changes = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"), "changes")
+    hot = find_hot_keys(updates, ["customer_id"])
+    if hot:
+        # The scans read the rows of hot customers several times.
+        states = materialize(states, "states")
+    compared = scan_timeline(states, ["customer_id"], ["changed_at"], hot, before=Previous(F.col("state")))
+    changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     periods = scan_timeline(
         changes,
         ["customer_id"],
         ["changed_at"],
+        hot,
         valid_to=Following(F.col("changed_at")),
         earlier_periods=SumBefore(F.col("state.known").cast("int")),
     )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from funnelyard.functions.draws import DEFAULT_SEED, random_bits
 from funnelyard.functions.numbers import from_cents, to_cents
 from funnelyard.operators.joins import spread_join
-from funnelyard.workspace import materialize, total_cores
+from funnelyard.sizes import total_cores
+from funnelyard.workspace import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

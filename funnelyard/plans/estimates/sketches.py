@@ -12,7 +12,8 @@ from funnelyard.functions.dates import month_start
 from funnelyard.functions.numbers import zero_fill
 from funnelyard.plans.measures import by_filter_choice, dated_purchases
 from funnelyard.schemas import CONTACT_KEY
-from funnelyard.workspace import materialize, total_cores
+from funnelyard.sizes import total_cores
+from funnelyard.workspace import materialize
 
 # Sketch sizes as powers of two. The standard error is 0.8% of a count, and at most 0.006 of an overlap.
 COUNT_SKETCH_BITS = 14

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.functions.labels import any_of, is_true
-from funnelyard.operators.frames import stop_unless
+from funnelyard.operators.frames import inline_table, stop_unless
 from funnelyard.operators.joins import spread_join
 from funnelyard.plans.measures import FUNNEL_COUNTS, FUNNEL_RATES, funnel_counts, with_ratios
 from funnelyard.schemas import CUSTOMER_TRAITS, RESPONSES, STAGES
-from funnelyard.workspace import inline_table
 
 ChannelRates = Sequence[tuple[str, float, float, float]]
 

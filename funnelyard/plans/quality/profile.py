@@ -8,8 +8,7 @@ from pyspark.sql.types import StructField
 
 from funnelyard import schemas
 from funnelyard.functions.numbers import sum_where
-from funnelyard.operators.frames import union_all
-from funnelyard.workspace import inline_table
+from funnelyard.operators.frames import inline_table, union_all
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelyard.filesystem import finished_subfolders
 from funnelyard.sources.files import read_parquet_folders, write_parquet
-from funnelyard.workspace import finished_subfolders
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelyard.workspace import concurrently, inline_table
+from funnelyard.filesystem import MARK_FINISHED
+from funnelyard.operators.frames import inline_table
+from funnelyard.workspace import concurrently
 
 # Spark's default formats stop at milliseconds.
 _TIMESTAMPS = {
@@ -56,7 +58,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the rows as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.options(**MARK_FINISHED).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

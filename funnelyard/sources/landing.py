@@ -6,16 +6,17 @@ a `FileArchive`. Both apply the same rules: an empty field or a bad date is null
 wrong number of fields or a value of the wrong type stops the job.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from funnelyard import schemas
+from funnelyard.filesystem import full_uri
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import any_of
@@ -135,10 +136,11 @@ class LandingFolder(Landing):
             reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = self.spark.read
-        pattern = f"{self.folder}/{{{dataset},{dataset}.*}}"
-        rows = reader.format(file_format).schema(schema).options(**options).load(pattern)
-        uri = F.regexp_extract("_metadata.file_path", rf"/({re.escape(dataset)}[/.][^/]*)\z", 1)
-        file_path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        pattern = f"{self.folder}/{{{dataset},{dataset}.{{csv,json,jsonl,xlsx}}}}"
+        rows = reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(pattern)
+        depth = urlparse(full_uri(self.spark, self.folder)).path.rstrip("/").count("/")
+        relative = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+        file_path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
         return rows.select(file_path.alias("file_path"), "*")
 
 

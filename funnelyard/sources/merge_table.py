@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelyard.sources.files import read_parquet_folders
-from funnelyard.workspace import finished_subfolders
+from funnelyard.filesystem import finished_subfolders
+from funnelyard.sources.files import read_parquet_folders, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class MergeTable:
         return self.fold(rows).select(*rows.columns) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, part: range) -> None:
-        rows.write.parquet(self._path(part), mode="overwrite")
+        write_parquet(rows, self._path(part))
         logger.info("stored %s", self._path(part))
 
     def _path(self, part: range) -> str:

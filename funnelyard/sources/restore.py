@@ -9,8 +9,8 @@ import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from funnelyard.filesystem import full_uri, make_folder
 from funnelyard.sources.landing import DATASETS, FileArchive, LandingFolder
-from funnelyard.workspace import make_folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,7 +24,7 @@ def restore_files(archive: FileArchive, folder: str, datasets: Sequence[str] = D
     """
     files = archive.table.where(F.col("dataset").isin(*datasets))
     # Arrow knows Hadoop's S3 scheme by another name.
-    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = full_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
     for dataset in datasets:
         make_folder(files.sparkSession, f"{folder}/{dataset}")
     name = F.regexp_extract("file_path", r"/([A-Za-z0-9][\w-]{0,199}\.(?:csv|jsonl?|xlsx))\z", 1)

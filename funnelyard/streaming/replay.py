@@ -5,17 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelyard.filesystem import MARK_FINISHED, finished_subfolders, make_folder, matching_paths, move_folder
 from funnelyard.functions.labels import first_that_applies
+from funnelyard.sizes import estimated_bytes, total_cores
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.streaming.runner import Schedule
-from funnelyard.workspace import (
-    estimated_bytes,
-    finished_subfolders,
-    make_folder,
-    matching_paths,
-    move_folder,
-    total_cores,
-)
 
 # All in bytes of stored input.
 SMALL_HISTORY = 64 * 2**20
@@ -44,7 +38,8 @@ def replay_in_arrival_order(
     deliveries = max(ARRIVAL_BATCHES, estimated_bytes(log) // DELIVERY_SIZE)
     if "waiting" not in finished_subfolders(spark, folder) and (periods := arrival_periods(log, deliveries)):
         number = first_that_applies({f"{position:06d}": period for position, period in enumerate(periods)})
-        log.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting, mode="overwrite")
+        writer = log.withColumn("delivery", number).write.options(**MARK_FINISHED)
+        writer.parquet(waiting, mode="overwrite", partitionBy="delivery")
 
     def catch_up() -> None:
         feed = spark.readStream.schema(log.schema).parquet(f"{delivered}/*")

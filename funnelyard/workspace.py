@@ -1,19 +1,17 @@
-"""What jobs need from the cluster: shared scratch space, reuse of results, and guarded local summaries."""
+"""What jobs need from the cluster: shared scratch space, reuse of results, and actions side by side."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from funnelyard.errors import FunnelyardError, SummaryTooLarge
+from funnelyard.errors import FunnelyardError
+from funnelyard.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,59 +36,10 @@ def unique_name(label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in the shared folder. It lasts until the Spark application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/{unique_name(label)}"
-    make_folder(spark, folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    make_temporary_folder(spark, folder)
     return folder
 
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder and its parents, unless it exists, and return its full URI."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toString()
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in order."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that Spark wrote to the end; a write that was cut short is not listed."""
-    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{folder}/*/_SUCCESS")]
-
-
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a new name on the same file system."""
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
-        raise FunnelyardError(f"could not move {source} to {target}")
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path of a location, with the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def total_cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of a frame's size, from file sizes. It starts no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage.
 
@@ -143,24 +92,3 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def fetch_if_small(summary: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of a summary in local memory, or None if it has more than `max_rows`."""
-    table = summary.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
-def fetch_summary(summary: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """All rows of a summary whose size does not follow the data; more than `max_rows` is an error."""
-    table = fetch_if_small(summary, max_rows)
-    if table is None:
-        raise SummaryTooLarge(f"more than {max_rows} {what}")
-    return table
-
-
-def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows. It lives in the plan, so reading it starts no Python task."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

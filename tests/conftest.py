@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelyard.operators.frames import inline_table
 from funnelyard.session import build_session
 from funnelyard.sources.dataset import Dataset
-from funnelyard.workspace import inline_table
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 

@@ -40,7 +40,7 @@ def archive(table):
 def folder(spark, tmp_path):
     def unpack(files):
         for path, content in files.items():
-            (tmp_path / path).parent.mkdir(exist_ok=True)
+            (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / path).write_bytes(as_bytes(content))
         return LandingFolder(spark, str(tmp_path))
 
@@ -85,9 +85,10 @@ def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark,
         assert rows_of(customers.drop("file_path")) == sorted((f"C{n}", 'a,"b"', True) for n in range(2_000))
 
 
-def test_a_dataset_may_be_a_single_file(folder):
-    landing = folder({"customers.csv": f"{CUSTOMERS}\nC1,New,True\n"})
-    assert rows_of(landing.customers()) == [("customers.csv", "C1", "New", True)]
+def test_a_dataset_may_be_a_single_file_or_lie_in_nested_folders(folder):
+    paths = ["customers.csv", "customers/day=1/customers/a.csv"]
+    landing = folder(dict.fromkeys([*paths, "customers.csv.bak"], f"{CUSTOMERS}\nC1,New,True\n"))
+    assert rows_of(landing.customers()) == [(path, "C1", "New", True) for path in paths]
 
 
 @pytest.mark.parametrize(

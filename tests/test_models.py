@@ -165,14 +165,14 @@ def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(spark, medium
     assert distances[np.arange(len(points)), clustered.cluster_no].sum() <= 0.35 * (points**2).sum()
 
 
-@pytest.mark.parametrize("different", [1, 3, 4])
-def test_few_different_customers_each_get_a_cluster(spark, table, tmp_path, different):
-    rows = [(1, 0, 0, 0, -float(debt)) for debt in range(500)] + [(n + 1, 0, 0, 0, 0.0) for n in range(different)]
+@pytest.mark.parametrize("different, debtors", [(1, 0), (3, 500), (4, 500)])
+def test_few_different_customers_each_get_a_cluster(spark, table, tmp_path, different, debtors):
+    rows = [(1, 0, 0, 0, -float(debt)) for debt in range(debtors)] + [(n + 1, 0, 0, 0, 0.0) for n in range(different)]
     behaviour = table(rows, "contacts long, opened long, clicked long, converted long, net_revenue double")
     clustered = cluster_customers(behaviour, str(tmp_path))
     members = set(rows_of(clustered, "cluster_no", "contacts"))
     assert len(members) == len(dict(members)) == different
-    assert rows_of(spark.read.parquet(str(tmp_path)), "customers") == [*[(1,)] * (different - 1), (501,)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "customers") == [*[(1,)] * (different - 1), (debtors + 1,)]
 
 
 def test_offers_are_new_to_the_customer_and_best_first(spark, medium):

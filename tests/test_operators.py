@@ -19,6 +19,7 @@ from funnelyard.operators.keys import latest_per_key, unambiguous_rows
 from funnelyard.operators.matrix import matrix_product
 from funnelyard.operators.ranking import exact_quantiles, number_members, sequence_ids, top_per_group
 from funnelyard.operators.sampling import sample_per_group, stratified_flag, weighted_assign
+from funnelyard.operators.skew import find_hot_keys
 from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
 from funnelyard.workspace import configured
 from tests.support import NO_BROADCAST, physical_plan, rows_of
@@ -94,8 +95,8 @@ def test_a_small_top_is_trimmed_before_the_shuffle(spark):
 
 def test_quantiles_are_exact(table):
     chance = random.Random(0)
-    groups = {name: sorted(chance.randrange(-span, span) for _ in range(n)) for name, span, n in
-              [("one", 5, 1), ("ties", 3, 50), (None, 2**50, 70), ("ten", 10**6, 10)]}
+    shapes = [("one", 5, 1), ("ties", 3, 50), (None, 2**50, 70), ("ten", 10**6, 10)]
+    groups = {name: sorted(chance.randrange(-span, span) for _ in range(size)) for name, span, size in shapes}
     histogram = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
     shares = {"low": Fraction(1, 10), "middle": Fraction(1, 2), "high": Fraction(7, 10), "top": Fraction(1)}
     found = exact_quantiles(table(histogram, "name string, value long, count long"), ["name"], "value", shares)
@@ -105,15 +106,18 @@ def test_quantiles_are_exact(table):
     }
 
 
-def test_a_timeline_scan_equals_a_window_over_the_whole_key(spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_a_timeline_scan_equals_a_window_over_the_whole_key(spark, split):
     rows = spark.range(3_000).selectExpr(
         "id",
-        "least(id % 7, 3) AS key",
+        "least(id % 60, 30) AS key",
         "TIMESTAMP_NTZ '1969-12-30 00:00:00' + make_dt_interval(0, 0, nullif(pmod(hash(id), 400), 0) * 20) AS time",
         "if(id % 41 = 0, id, NULL) AS value",
     )
     value = F.col("value")
-    scanned = scan_timeline(rows, ["key"], ["time", "id"], a=Previous(value), b=Following(value), c=SumBefore(value))
+    scans = {"a": Previous(value), "b": Following(value), "c": SumBefore(value)}
+    scanned = scan_timeline(rows, ["key"], ["time", "id"], find_hot_keys(rows, ["key"]) if split else None, **scans)
+    assert ("_hour" in physical_plan(scanned)) == split
     whole = Window.partitionBy("key").orderBy("time", "id")
     earlier, later = whole.rowsBetween(Window.unboundedPreceding, -1), whole.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(

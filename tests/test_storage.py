@@ -8,11 +8,12 @@ from funnelyard import schemas
 from funnelyard.errors import FunnelyardError, SummaryTooLarge
 from funnelyard.jobs import exports
 from funnelyard.operators.frames import add_up
+from funnelyard.sizes import fetch_summary
 from funnelyard.sources import merge_table
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.files import read_csv, write_csv, write_jsonl
 from funnelyard.sources.merge_table import MergeTable
-from funnelyard.workspace import CHECKPOINT_SETTING, configured, fetch_summary, materialize, shared_folder
+from funnelyard.workspace import CHECKPOINT_SETTING, configured, materialize, shared_folder
 from tests.support import in_order, rows_of
 
 
