@@ -10,10 +10,15 @@ from funnelyard.errors import FunnelyardError
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """A location with the scheme, host and working folder that Spark would assume for it."""
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with the scheme, host and working folder that Spark's readers and writers assume for it."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toUri().toString()
+    return file_system.makeQualified(path).toString()
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The `full_path` with its special characters escaped."""
+    return _locate(spark, full_path(spark, location))[1].toUri().toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,12 +1,12 @@
 """Making tables and views addressable from SQL."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelyard.filesystem import full_path
 from funnelyard.workspace import concurrently
 
 
@@ -27,17 +27,16 @@ def create_view(spark: SparkSession, name: str, query: str, temporary: bool = Tr
     return spark.table(name)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """A catalog database whose tables are Parquet folders under `folder`."""
 
-    spark: SparkSession
-    folder: str
-    database: str
-
-    def __post_init__(self) -> None:
-        if not self.database.isidentifier():
-            raise ValueError(f"not a database name: {self.database!r}")
+    def __init__(self, spark: SparkSession, folder: str, database: str):
+        if not database.isidentifier():
+            raise ValueError(f"not a database name: {database!r}")
+        self.spark = spark
+        # The catalog would take a relative path to lie in its own default folder.
+        self.folder = full_path(spark, folder)
+        self.database = database
 
     def qualified(self, name: str) -> str:
         """The name by which SQL addresses a table or view."""

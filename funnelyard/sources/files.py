@@ -38,11 +38,11 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> DataFram
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote. A wrong header or a malformed record stops the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what `write_csv` wrote; without a schema, a first pass infers it. A malformed file stops the job."""
     # The parser reports an empty field as `nullValue`. One that no text equals keeps `""` apart from null.
-    reader = spark.read.schema(schema).options(**_CSV, nullValue=uuid.uuid4().hex)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_CSV, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, schema, inferSchema=schema is None, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_jsonl(rows: DataFrame, path: str) -> DataFrame:
@@ -51,9 +51,9 @@ def write_jsonl(rows: DataFrame, path: str) -> DataFrame:
     return read_jsonl(rows.sparkSession, path, rows.schema)
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_jsonl` wrote. A malformed line stops the job."""
-    return spark.read.schema(schema).options(**_TIMESTAMPS).json(path, mode="FAILFAST")
+def read_jsonl(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what `write_jsonl` wrote; without a schema, a first pass infers it. A malformed line stops the job."""
+    return spark.read.options(**_TIMESTAMPS).json(path, schema, mode="FAILFAST")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

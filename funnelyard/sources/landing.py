@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from funnelyard import schemas
-from funnelyard.filesystem import full_uri
+from funnelyard.errors import FunnelyardError
+from funnelyard.filesystem import full_uri, matching_paths
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import any_of
@@ -132,16 +133,21 @@ class LandingFolder(Landing):
         return not self.lines(dataset).where(F.regexp_count("line", F.lit('"')) % 2 == 1).isEmpty()
 
     def _read(self, dataset: str, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
+        paths = f"{self.folder}/{{{dataset},{dataset}.{{csv,json,jsonl,xlsx}}}}"
         if self.files_per_batch:
             reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
+        elif paths := matching_paths(self.spark, paths):
             reader = self.spark.read
-        pattern = f"{self.folder}/{{{dataset},{dataset}.{{csv,json,jsonl,xlsx}}}}"
-        rows = reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(pattern)
+        else:
+            raise FunnelyardError(f"{self.folder} has no file or folder for {dataset}")
+        rows = reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(paths)
+        return rows.select(self._relative_path().alias("file_path"), "*")
+
+    def _relative_path(self) -> Column:
+        """The path within the folder of the file that a row was read from."""
         depth = urlparse(full_uri(self.spark, self.folder)).path.rstrip("/").count("/")
         relative = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-        file_path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return rows.select(file_path.alias("file_path"), "*")
+        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)

@@ -159,6 +159,8 @@ class SettlingJob(TimelyTouchJob):
 
     def close(self) -> None:
         """Declare the feed ended, and settle everything that is still open."""
+        if self.settled.batches(before=self._CLOSING_BATCH)[-1:] != self.pending.batches()[-1:]:
+            raise FunnelyardError(f"the job in {self._folder} stopped within a batch; resume it before closing")
         self.settled.write(self._results(self.pending.read_last(), F.lit(True)), self._CLOSING_BATCH)
 
     def read(self) -> DataFrame:

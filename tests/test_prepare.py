@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +14,7 @@ from funnelyard.jobs.prepare import Preparation, prepare_folder
 from funnelyard.plans.performance.campaigns import campaign_performance, curate
 from funnelyard.plans.quality.checks import validation_report
 from funnelyard.sources.dataset import Dataset
-from funnelyard.sources.landing import LandingFolder
+from funnelyard.sources.landing import DATASETS, LandingFolder
 from funnelyard.workspace import unique_name
 from tests.support import day, files_under, rows_of
 from tests.workbooks import workbook
@@ -44,9 +45,10 @@ def database():
 
 
 def test_raw_files_become_tables_a_view_and_a_sorted_report(spark, raw, tmp_path, database, capsys):
-    out = tmp_path / "out"
-    arguments = ["prepare", "--raw", str(raw), "--out", str(out), "--database", database]
+    out = tmp_path / "the team's output"
+    arguments = ["prepare", "--raw", os.path.relpath(raw), "--out", os.path.relpath(out), "--database", database]
     assert main(arguments) == 0
+    assert {table.name for table in (out / "tables").iterdir()} == set(DATASETS)
 
     report = []
     for part in sorted((out / "curated/campaign_performance.csv").glob("part-*")):
@@ -69,6 +71,11 @@ def test_raw_files_become_tables_a_view_and_a_sorted_report(spark, raw, tmp_path
     assert "30.0" in capsys.readouterr().out
 
 
+def test_a_missing_dataset_is_named(spark, tmp_path, capsys):
+    assert main(["prepare", "--raw", str(tmp_path), "--out", str(tmp_path / "out")]) == 1
+    assert "no file or folder for customers" in capsys.readouterr().err
+
+
 def test_a_malformed_value_outside_the_keys_stops_the_job_before_any_write(spark, raw, tmp_path, database):
     (raw / "transactions.csv").write_text(",".join(schemas.TRANSACTIONS.names) + "\nT1,U1,K1,,ten,0,Completed,10")
     with pytest.raises(Exception, match="wrong type in transactions.csv"):

@@ -11,7 +11,7 @@ from funnelyard.operators.frames import add_up
 from funnelyard.sizes import fetch_summary
 from funnelyard.sources import merge_table
 from funnelyard.sources.batch_log import BatchLog
-from funnelyard.sources.files import read_csv, write_csv, write_jsonl
+from funnelyard.sources.files import read_csv, read_jsonl, write_csv, write_jsonl
 from funnelyard.sources.merge_table import MergeTable
 from funnelyard.workspace import CHECKPOINT_SETTING, configured, materialize, shared_folder
 from tests.support import in_order, rows_of
@@ -41,6 +41,14 @@ def test_exports_have_headers_and_written_nulls_and_replace_earlier_ones(dataset
     assert text_of("campaign_events").startswith('{"customer_id":"C1","campaign_id":null,"sent":true,"opened":null')
 
 
+@pytest.mark.parametrize("write, read", [(write_csv, read_csv), (write_jsonl, read_jsonl)])
+def test_without_a_schema_the_types_are_inferred(spark, table, tmp_path, write, read):
+    rows = table([(1.5, True, "a"), (None, None, None)], "amount double, flag boolean, label string")
+    write(rows, str(tmp_path / "out"))
+    inferred = read(spark, str(tmp_path / "out"))
+    assert (inferred.dtypes, rows_of(inferred)) == (rows.dtypes, rows_of(rows))
+
+
 def test_a_hand_over_file_with_another_header_is_refused(spark, table, tmp_path):
     write_csv(table([("a", "b", True)], "x string, y string, z boolean"), str(tmp_path / "out"), single_file=True)
     with pytest.raises(Exception, match="header does not conform"):
