@@ -1,5 +1,7 @@
 """The batch jobs run on a data folder. Their outputs go to `out_dir`, or else to scratch space."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.jobs import exports
@@ -50,11 +52,17 @@ def export_source_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return exports.handover_totals(exports.export_sources(sources, out_dir or scratch_folder(spark, "handover")))
 
 
-def publish_dashboard_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_dashboard_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    channels: Sequence[str] | None = None,
+    segments: Sequence[str] | None = None,
+) -> DataFrame:
     """Refresh the dashboard's five datasets from one state of the sources, and report control totals."""
     data = Dataset(spark, data_dir)
     folder = out_dir or scratch_folder(spark, "dashboard")
-    return exports.publish_dashboard(data.valid_campaigns, data.events, data.transactions, folder)
+    return exports.publish_dashboard(data.valid_campaigns, data.events, data.transactions, folder, channels, segments)
 
 
 def store_transactions_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

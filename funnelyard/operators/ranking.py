@@ -1,4 +1,4 @@
-"""Numbering, top-k and exact quantiles without sorting a whole table or group in one task."""
+"""Numbering, ranks, top-k and exact quantiles without sorting a large table or group in one task."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import ColumnOrName
 from funnelyard.functions.labels import format_id
+from funnelyard.operators.joins import spread_join
+from funnelyard.sizes import has_few_rows
 
 # A 64-bit value is cut into 16, 24 and 24 bits, so no window ever holds more than 2**24 rows.
 BLOCK_BITS = (16, 24)
 TOP_K_SLICES = 256
 NUMBERING_SHELVES = 4096
+RANK_STEPS = 2**24
 
 
 def running_total(
@@ -58,6 +61,28 @@ def sequence_ids(rows: DataFrame, name: str, order_by: str, prefix: str, width:
     return numbered.select(*rows.columns, format_id(prefix, "running_total", width).alias(name))
 
 
+def with_rank(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add `name`: 1 plus the number of rows with a greater number in `value`; null where that is null.
+
+    Few rows are ranked by one window. Otherwise the different values are counted, cut into narrow steps
+    on a log scale, and ranked within their step after the running total of the steps above.
+    """
+    if has_few_rows(rows):
+        rank = F.rank().over(Window.orderBy(F.desc_nulls_last(value)))
+        return rows.withColumn(name, F.when(F.col(value).isNotNull(), rank))
+    step = F.floor(-F.signum(value) * F.log1p(F.abs(value)) * RANK_STEPS)
+    counts = rows.dropna(subset=value).groupBy(value).count().withColumn("step", step)
+    steps = running_total(counts.groupBy("step").agg(F.sum("count").alias("size")), F.col("size"), F.col("step"))
+    not_greater = F.sum("count").over(Window.partitionBy("step").orderBy(value))
+    ranks = counts.join(steps, "step").select(value, (F.col("running_total") - not_greater + 1).cast("int").alias(name))
+    return spread_join(rows, ranks, [value])
+
+
+def grand_total(rows: DataFrame, value: Column) -> Column:
+    """The sum of `value` over all of `rows`, as a column of each."""
+    return F.sum(value).over(Window.partitionBy()) if has_few_rows(rows) else rows.agg(F.sum(value)).scalar()
+
+
 def number_members(rows: DataFrame, name: str, by: str, key: str) -> DataFrame:
     """Add `name`: gapless numbers from 1 within each non-null group, in an order fixed by the unique `key`.
 

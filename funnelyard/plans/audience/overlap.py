@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.operators.components import component_leaders
@@ -41,7 +41,6 @@ def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCA
         links.where(F.col("campaign_a") == F.col("campaign_b"))
         .join(component_leaders(links), F.col("campaign_a") == F.col("node"), "left")
         .select(F.col("campaign_a").alias("campaign_id"), F.coalesce("leader", "campaign_a").alias("group_id"))
-        .withColumn("group_campaigns", F.count("*").over(Window.partitionBy("group_id")))
     )
     groups = materialize(groups, "groups")
     reach = (
@@ -49,4 +48,5 @@ def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCA
         .groupBy("group_id")
         .agg(F.count_distinct("customer_id").alias("group_customers"))
     )
-    return groups.join(reach, "group_id").select(*groups.columns, "group_customers")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_campaigns")).join(reach, "group_id")
+    return groups.join(sizes, "group_id").select("campaign_id", *sizes.columns)

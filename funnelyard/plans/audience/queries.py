@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelyard.functions.draws import DEFAULT_SEED
 from funnelyard.operators.sampling import stratified_flag, weighted_assign
 from funnelyard.plans.audience import affinity, overlap, pressure, selection
 from funnelyard.sources.dataset import Dataset
@@ -15,10 +16,16 @@ def eligible_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.eligible_audience(data.valid_customers, data.valid_campaigns)
 
 
-def build_send_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Draw and write a repeatable random audience of at most 120 customers per campaign."""
+def build_send_list(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cap: int = selection.AUDIENCE_CAP,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Draw and write a repeatable random audience for each campaign, by default of at most 120 customers."""
     data = Dataset(spark, data_dir)
-    send_list = selection.build_send_list(data.valid_customers, data.valid_campaigns)
+    send_list = selection.build_send_list(data.valid_customers, data.valid_campaigns, cap, seed)
     return write_jsonl(send_list, out_dir or scratch_folder(spark, "send_list"))
 
 
@@ -28,16 +35,18 @@ def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.audience_coverage(data.valid_customers, data.valid_campaigns, data.events)
 
 
-def weighted_customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_customer_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every customer id in one of four weighted cells, for tests and staged sends."""
     ids = Dataset(spark, data_dir).customers.select("customer_id").dropna().distinct()
-    return weighted_assign(ids, "cell", "customer_id", selection.CELL_WEIGHTS)
+    return weighted_assign(ids, "cell", "customer_id", selection.CELL_WEIGHTS, seed)
 
 
-def stratified_customer_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_customer_sample(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, strict: bool = False
+) -> DataFrame:
     """Every customer with a repeatable mark, drawn at their segment's sampling rate."""
     customers = Dataset(spark, data_dir).valid_customers.select("customer_id", "customer_segment")
-    return stratified_flag(customers, "customer_segment", "customer_id", selection.SEGMENT_SAMPLE_RATES)
+    return stratified_flag(customers, "customer_segment", "customer_id", selection.SEGMENT_SAMPLE_RATES, seed, strict)
 
 
 def union_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

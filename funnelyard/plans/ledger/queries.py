@@ -8,11 +8,13 @@ from funnelyard.sources.dataset import Dataset
 from funnelyard.workspace import scratch_folder
 
 
-def settle_conversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def settle_conversions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn each paid checkout into a numbered, dated and priced transaction, and export them."""
     data = Dataset(spark, data_dir)
     folder = out_dir or scratch_folder(spark, "settlement")
-    return settle_and_export(data.checkouts, data.table("campaigns"), data.customers, folder)
+    return settle_and_export(data.checkouts, data.table("campaigns"), data.customers, folder, strict)
 
 
 def audit_transaction_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """The datasets behind the campaign dashboard.
 
-They take unrounded campaign performance, or just the columns of it that they use. That table has one
-row per planned campaign however large the facts are, so windows over all of it stay small.
+They take unrounded campaign performance, or just the columns of it that they use.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions import named
@@ -14,6 +13,7 @@ from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import from_cents, safe_ratio, sum_cents, sum_money, to_cents, zero_fill
 from funnelyard.operators.frames import union_all
 from funnelyard.operators.joins import combine_facts, spread_join
+from funnelyard.operators.ranking import grand_total, with_rank
 from funnelyard.plans.measures import FUNNEL_COUNTS, by_filter_choice, funnel_counts, revenue_measures, with_ratios
 from funnelyard.plans.performance.campaigns import join_funnel
 from funnelyard.schemas import STAGES
@@ -53,11 +53,8 @@ def kpi_summary(totals: DataFrame) -> DataFrame:
 
 def with_revenue_standing(performance: DataFrame) -> DataFrame:
     """Add each campaign's `revenue_rank`, which ties share, and its `revenue_share` among the given rows."""
-    by_revenue = Window.orderBy(F.desc("net_revenue"))
-    everyone = by_revenue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = from_cents(F.sum(to_cents("net_revenue")).over(everyone))
-    standing = {"revenue_rank": F.rank().over(by_revenue), "revenue_share": safe_ratio("net_revenue", total)}
-    return performance.withColumns(standing)
+    share = safe_ratio("net_revenue", from_cents(grand_total(performance, to_cents("net_revenue"))))
+    return with_rank(performance, "revenue_rank", "net_revenue").withColumn("revenue_share", share)
 
 
 def revenue_ranking(performance: DataFrame, top: int | None = None) -> DataFrame:
@@ -69,16 +66,15 @@ def revenue_ranking(performance: DataFrame, top: int | None = None) -> DataFrame
 
 def roas_vs_target(performance: DataFrame) -> DataFrame:
     """Return on ad spend beside its target, with the gap, the share attained and a rank."""
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("roas")))
-    return with_ratios(performance, "roas").select(
+    compared = with_ratios(performance, "roas").select(
         "campaign_id",
         "campaign_name",
         "budget",
         "net_revenue",
         *_against_target("roas", "roas"),
         safe_ratio("roas", "roas_target").alias("attainment"),
-        F.when(F.col("roas").isNotNull(), rank).alias("roas_rank"),
     )
+    return with_rank(compared, "roas_rank", "roas")
 
 
 def target_variance(performance: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Campaign performance and its reports, run on a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.plans.performance import campaigns, dashboard, funnel, revenue
@@ -28,10 +30,10 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_summary(dashboard.dashboard_totals(data.valid_campaigns, data.events, data.transactions))
 
 
-def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All campaigns ranked by net revenue, with their share of it."""
+def revenue_ranking(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """All campaigns, or the top ranks, by net revenue, with their share of it."""
     data = Dataset(spark, data_dir)
-    return dashboard.revenue_ranking(join_revenue(data.valid_campaigns, data.transactions))
+    return dashboard.revenue_ranking(join_revenue(data.valid_campaigns, data.transactions), top)
 
 
 def roas_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +55,16 @@ def target_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.target_performance(totals)
 
 
-def slice_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Email and SMS campaigns for active and high-value customers, ranked among themselves."""
+def slice_performance(
+    spark: SparkSession,
+    data_dir: str,
+    channels: Sequence[str] | None = ("Email", "SMS"),
+    segments: Sequence[str] | None = ("Active", "High Value"),
+) -> DataFrame:
+    """The campaigns of some channels and target segments, ranked among themselves."""
     data = Dataset(spark, data_dir)
     totals = dashboard.dashboard_totals(data.valid_campaigns, data.events, data.transactions)
-    return dashboard.slice_performance(totals, channels=["Email", "SMS"], segments=["Active", "High Value"])
+    return dashboard.slice_performance(totals, channels, segments)
 
 
 def kpi_by_filter_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +84,12 @@ def funnel_by_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_by_customer_segment(data.events, data.valid_customers)
 
 
-def funnel_vs_channel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_vs_channel_rates(
+    spark: SparkSession, data_dir: str, rates: funnel.ChannelRates = funnel.PLANNING_RATES, strict: bool = False
+) -> DataFrame:
     """Each campaign's funnel beside what its channel's planning rates would give."""
     data = Dataset(spark, data_dir)
-    return funnel.funnel_vs_channel_rates(join_funnel(data.valid_campaigns, data.events), funnel.PLANNING_RATES)
+    return funnel.funnel_vs_channel_rates(join_funnel(data.valid_campaigns, data.events), rates, strict)
 
 
 def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

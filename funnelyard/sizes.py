@@ -1,4 +1,4 @@
-"""The size checks that stand before every broadcast and every fetch into local memory."""
+"""The size checks that stand before a broadcast, a sort in one task or a fetch into local memory."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether a frame has so few rows that one task may sort them all.
+
+    Only its first column is weighed. That drops joins which merely add columns, whose size the planner overrates.
+    """
+    return fits_broadcast(rows.select(rows.columns[0]))
+
+
 def fetch_if_small(summary: DataFrame, max_rows: int) -> pa.Table | None:
     """All rows of a summary in local memory, or None if it has more than `max_rows`."""
     table = summary.limit(max_rows + 1).toArrow()

@@ -17,7 +17,7 @@ from funnelyard.operators.cooccurrence import BLOCK_WIDTH, cooccurrence
 from funnelyard.operators.joins import lookup_join, spread_join
 from funnelyard.operators.keys import latest_per_key, unambiguous_rows
 from funnelyard.operators.matrix import matrix_product
-from funnelyard.operators.ranking import exact_quantiles, number_members, sequence_ids, top_per_group
+from funnelyard.operators.ranking import exact_quantiles, number_members, sequence_ids, top_per_group, with_rank
 from funnelyard.operators.sampling import sample_per_group, stratified_flag, weighted_assign
 from funnelyard.operators.skew import find_hot_keys
 from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
@@ -75,6 +75,14 @@ def test_ids_are_gapless_over_any_spread_of_keys(table):
     assert rows_of(numbered) == [(key, f"T{number:02d}") for number, key in enumerate(keys, start=1)]
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["few rows", "many rows"])
+def test_ranks_count_the_greater_values(spark, table, settings):
+    values = [0.0, -0.0, 5e-324, 1.0, 1.0, 1.0 + 2**-52, 1.5, -1.0, -1.0 - 2**-52, 1e308, -1e308, *range(-40, 40, 7)]
+    with configured(spark, settings):
+        ranked = rows_of(with_rank(table([(value,) for value in [None, *values]], "value double"), "rank", "value"))
+    assert ranked == [(None, None), *((value, 1 + sum(other > value for other in values)) for value in sorted(values))]
+
+
 def test_members_are_numbered_without_gaps_whatever_the_partitioning(spark):
     rows = spark.range(9_000).selectExpr("string(id) AS key", "string(least(id % 5, 2)) AS team")
     numbered = rows_of(number_members(rows, "number", "team", "key"), "team", "number", "key")
