@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_WIDTH = 1024
+# A block has at most this many owners and items, which is 80 MB as a dense matrix.
+BLOCK_HEIGHT = 10_000
+BLOCK_WIDTH = 1_024
 
 
 def cooccurrence(owners: DataFrame, items: str, weight: str | None = None) -> DataFrame:
@@ -50,7 +52,8 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 def _multiply_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _multiply_block(batch)
+        for start in range(0, batch.num_rows, BLOCK_HEIGHT):
+            yield from _multiply_block(batch.slice(start, BLOCK_HEIGHT))
 
 
 def _multiply_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESAMPLES = 1_000
 AMOUNTS_PER_SHARD = 1_024
+# Up to this many copies of an amount, drawing them one by one is faster than drawing how often each comes up.
+FEW_COPIES = 4
 
 
 def roas_interval(
@@ -91,5 +93,9 @@ def _shard_sums(
     seed: int, position: int, sizes: np.ndarray, cents: np.ndarray, counts: np.ndarray, resamples: int
 ) -> np.ndarray:
     """What one shard adds to each resample's revenue, in cents."""
-    split = np.random.default_rng([0, seed]).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
-    return np.random.default_rng([position + 1, seed]).multinomial(split[:, position], counts / counts.sum()) @ cents
+    draws = np.random.default_rng([0, seed]).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, position]
+    chance = np.random.default_rng([position + 1, seed])
+    if counts.mean() > FEW_COPIES:
+        return chance.multinomial(draws, counts / counts.sum()) @ cents
+    drawn = np.concatenate([[0], chance.choice(np.repeat(cents, counts), draws.sum())])
+    return np.diff(drawn.cumsum()[draws.cumsum()], prepend=0)

@@ -12,7 +12,7 @@ from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.streaming.runner import Schedule
 
 # All in bytes of stored input.
-SMALL_HISTORY = 64 * 2**20
+SMALL_HISTORY = 32 * 2**20
 STATE_PARTITION_SIZE = 256 * 2**20
 DELIVERY_SIZE = 256 * 2**30
 

@@ -212,7 +212,7 @@ class ClickOutcomes(SettlingJob):
         super().__init__(spark, folder, outcome, f"{ids}, stage string, occurred_at timestamp_ntz")
 
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
-        return union_all([pending, touches.dropna(subset=CONTACT_KEY).select(*pending.columns)])
+        return union_all([touches.dropna(subset=CONTACT_KEY).select(*pending.columns), pending])
 
     def _open_until(self) -> Column:
         return F.col("occurred_at") + interval(CONVERSION_WINDOW)
@@ -263,7 +263,7 @@ class EngagementSessions(SettlingJob):
         in_order = Window.partitionBy("customer_id").orderBy("session_start")
         reach = F.max(self._open_until()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            union_all([pending, pieces.select(*pending.columns)])
+            union_all([pieces.select(*pending.columns), pending])
             .withColumn("after_gap", F.col("session_start") > reach)
             .withColumn("session_no", F.count_if("after_gap").over(in_order))
             .groupBy("customer_id", "session_no")

@@ -114,6 +114,14 @@ def test_interval_ends_lie_in_the_tails_of_plain_resampling(spark, data, amounts
         assert ends[0] <= low <= ends[1] and ends[2] <= high <= ends[3]
 
 
+def test_the_interval_of_a_very_large_campaign_is_the_normal_one(spark, table):
+    amounts = spark.range(600_000).selectExpr("'K1' AS campaign_id", "double(id % 3000) AS net_amount")
+    interval = bootstrap.roas_interval(amounts, table([("K1", 1.0)], "campaign_id string, budget double")).first()
+    deviation = np.arange(3_000).std() * 600_000**0.5
+    ends = [(end - interval.roas) / deviation for end in (interval.roas_low, interval.roas_high)]
+    assert ends == pytest.approx([-1.96, 1.96], abs=0.3)
+
+
 def test_an_interval_follows_the_seed_and_not_the_row_order(spark, small_dir, monkeypatch):
     monkeypatch.setattr(bootstrap, "AMOUNTS_PER_SHARD", 4)
     data = Dataset(spark, small_dir)
