@@ -14,9 +14,9 @@ from funnelyard import schemas
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import first_that_applies
-from funnelyard.operators.keys import latest_per_key, unambiguous_rows
+from funnelyard.operators.keys import latest_per_key
 from funnelyard.plans.measures import contacts
-from funnelyard.plans.quality.quarantine import triage_keys
+from funnelyard.plans.quality.quarantine import kept_rows, triage_keys
 from funnelyard.schemas import CONTACT_KEY, DELETE, STAGES
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.sources.files import write_parquet
@@ -88,8 +88,9 @@ class CorrectedTransactions(MaintainedTable):
 
     def open(self, rows: DataFrame) -> None:
         if not self._table.next_batch():
-            write_parquet(triage_keys(rows, ["transaction_id"]).where(F.col("reason").isNotNull()), self._quarantine)
-            self._table.create(with_dates(unambiguous_rows(rows, "transaction_id")).to(self._schema))
+            triaged = triage_keys(rows, ["transaction_id"])
+            write_parquet(triaged.where(F.col("reason").isNotNull()), self._quarantine)
+            self._table.create(with_dates(kept_rows(triaged)).to(self._schema))
 
     def read(self) -> DataFrame:
         return self._table.read().where(_is_live()).select(*schemas.TRANSACTIONS.names, "correction_id")

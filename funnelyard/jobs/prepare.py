@@ -67,12 +67,13 @@ class Preparation:
         row was kept, quarantined or dropped as a copy.
         """
         triaged = quarantine.triage(tables)
-        steps = [
-            lambda: self.store({name: quarantine.kept_rows(table) for name, table in triaged.items()}),
-            lambda: write_parquet(quarantine.quarantined_rows(triaged), f"{self.out_dir}/quarantine"),
-            lambda: write_csv(quarantine.row_accounting(triaged), f"{self.out_dir}/row_accounting", single_file=True),
-        ]
-        concurrently(self.spark, steps)
+        kept = {name: quarantine.kept_rows(table) for name, table in triaged.items()}
+
+        def set_aside() -> None:
+            stored = write_parquet(quarantine.quarantined_rows(triaged), f"{self.out_dir}/quarantine")
+            write_csv(quarantine.row_accounting(triaged, stored), f"{self.out_dir}/row_accounting", single_file=True)
+
+        concurrently(self.spark, [lambda: self.store(kept), set_aside])
         return self.publish()
 
     def load(self, landing: Landing) -> None:
@@ -100,8 +101,8 @@ class Preparation:
 
     def publish_view(self) -> DataFrame:
         """Replace the `campaign_performance` view in the database."""
-        qualified = self.warehouse.qualified
-        return create_view(self.spark, qualified(VIEW_NAME), performance_view_sql(qualified), temporary=False)
+        query = performance_view_sql(self.warehouse.qualified, unique_ids=True)
+        return create_view(self.spark, self.warehouse.qualified(VIEW_NAME), query, temporary=False)
 
     def reopen(self) -> None:
         """Make the tables and the view of an earlier run addressable from this session's SQL."""

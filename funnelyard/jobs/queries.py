@@ -10,7 +10,7 @@ from funnelyard.jobs.prepare import Preparation, prepare_folder
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.restore import restore_files
-from funnelyard.workspace import scratch_folder, unique_name
+from funnelyard.workspace import output_path, scratch_folder, unique_name
 
 
 def _preparation(spark: SparkSession, out_dir: str | None) -> Preparation:
@@ -67,7 +67,7 @@ def publish_dashboard_datasets(
 
 def store_transactions_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the transactions in one folder per month, and report what each holds."""
-    stored = exports.store_by_month(Dataset(spark, data_dir).transactions, out_dir or scratch_folder(spark, "months"))
+    stored = exports.store_by_month(Dataset(spark, data_dir).transactions, output_path(spark, out_dir, "months"))
     return exports.monthly_totals(stored)
 
 

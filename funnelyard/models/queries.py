@@ -20,7 +20,7 @@ from funnelyard.plans.measures import is_refund
 from funnelyard.plans.performance.campaigns import campaign_performance, join_revenue
 from funnelyard.schemas import COMPLETED, CONTACT_KEY, REFUNDED
 from funnelyard.sources.dataset import Dataset
-from funnelyard.workspace import materialize, scratch_folder
+from funnelyard.workspace import materialize, output_path, scratch_folder
 
 CUTOFF = datetime.date(2026, 2, 1)
 
@@ -94,14 +94,14 @@ def customer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Every contacted customer in one of four segments learned from response and revenue."""
     data = Dataset(spark, data_dir)
     behaviour = clusters.customer_behaviour(data.events, data.transactions)
-    return clusters.cluster_customers(behaviour, out_dir or scratch_folder(spark, "clusters"))
+    return clusters.cluster_customers(behaviour, output_path(spark, out_dir, "clusters"))
 
 
 def campaign_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three campaigns to offer each customer next, going by the clicks of similar customers."""
     data = Dataset(spark, data_dir)
     sources = data.events, data.valid_campaigns, data.valid_customers
-    rankings = recommendations.learn_peer_rankings(*sources, out_dir or scratch_folder(spark, "peer_rankings"))
+    rankings = recommendations.learn_peer_rankings(*sources, output_path(spark, out_dir, "peer_rankings"))
     return recommendations.recommend(rankings, *sources)
 
 

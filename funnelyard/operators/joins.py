@@ -9,6 +9,7 @@ from funnelyard.functions import named
 from funnelyard.operators.keys import check_many_to_one
 from funnelyard.operators.skew import find_hot_keys
 from funnelyard.sizes import fits_broadcast
+from funnelyard.workspace import materialize
 
 # A hot key is cut finer than needed, so that it does no harm when two slices hash to one partition.
 SLICES_PER_PARTITION = 8
@@ -48,6 +49,14 @@ def spread_join(
     return rows.join(lookup, conditions, how).drop("_salt", "_slice", *partners.values())
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that seems too large to broadcast, so that its real size decides.
+
+    The planner takes a filter or an aggregate to be about as large as its input, however little is left.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def lookup_join(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add a dimension's columns to every fact row, after checking that this cannot multiply rows."""
     check_many_to_one(dimension, key)

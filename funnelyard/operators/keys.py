@@ -6,20 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.errors import RepeatedKey
+from funnelyard.functions.labels import any_of
 from funnelyard.operators.frames import union_all
 
 
+def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that holds no null, with its number of `copies` and whether they are in `conflict`.
+
+    Without a conflict, that row is the one they all share. Each column is summarized on its own, which
+    for tables of flags and numbers needs no sort.
+    """
+
+    def varies(name: str) -> Column:
+        partly_null = F.count(name) < F.count("*")
+        return (F.count(name) > 0) & (partly_null | (F.min(name) < F.max(name)))
+
+    others = [name for name in rows.columns if name not in keys]
+    summary = [F.count("*").alias("copies"), any_of(map(varies, others)).alias("conflict")]
+    collapsed = rows.dropna(subset=keys).groupBy(*keys).agg(*summary, *(F.min(name).alias(name) for name in others))
+    return collapsed.select(*rows.columns, "copies", "conflict")
+
+
 def unambiguous_rows(rows: DataFrame, key: str) -> DataFrame:
     """One row for each non-null key whose rows are all the same. Keys with conflicting rows drop out."""
-    others = [name for name in rows.columns if name != key]
-    content = F.struct(*others)
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(content).alias("_least"), F.max(content).alias("_greatest"))
-        .where(F.col("_least") == F.col("_greatest"))
-        .select(*(name if name == key else f"_least.{name}" for name in rows.columns))
-    )
+    return collapse_keys(rows, [key]).where(~F.col("conflict")).select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -25,26 +25,31 @@ def matrix_product(pairs: DataFrame, items: pa.Array, max_local_entries: int = M
     once. A larger one stays on the cluster, where each product is a join and a sum.
     """
     entries = both_directions(pairs)
-
-    def positions(labels: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(labels, value_set=items).to_numpy()
-
     local = fetch_if_small(entries, max_local_entries)
     if local is not None:
-        row, column, value = positions(local["item_a"]), positions(local["item_b"]), local["shared"].to_numpy()
+        row, column = (_positions(local[side], items) for side in ("item_a", "item_b"))
+        value = local["shared"].to_numpy()
         return lambda vector: np.bincount(row, value * vector[column], len(items))
 
     stored = materialize(entries, "matrix")
 
     def multiply(vector: np.ndarray) -> np.ndarray:
         factors = pairs.sparkSession.createDataFrame(pa.table({"item_b": items, "factor": vector}))
-        terms = stored.join(factors, "item_b")
-        sums = terms.groupBy("item_a").agg(F.sum(F.col("shared") * F.col("factor")).alias("sum")).toArrow()
-        return np.bincount(positions(sums["item_a"]), sums["sum"].to_numpy(), len(items))
+        return sum_per_item(stored.join(factors, "item_b").select("item_a", F.col("shared") * F.col("factor")), items)
 
     return multiply
 
 
+def sum_per_item(terms: DataFrame, items: pa.Array) -> np.ndarray:
+    """Add up rows of an item, which is one of `items`, and a number. The result has one sum for each of `items`."""
+    sums = terms.toDF("item", "term").groupBy("item").agg(F.sum("term").alias("sum")).toArrow()
+    return np.bincount(_positions(sums["item"], items), sums["sum"].to_numpy(), len(items))
+
+
+def _positions(labels: pa.ChunkedArray, items: pa.Array) -> np.ndarray:
+    return pc.index_in(labels, value_set=items).to_numpy()
+
+
 def solve_positive_definite(
     multiply: Product, target: np.ndarray, diagonal: np.ndarray, tolerance: float = 1e-14
 ) -> np.ndarray:

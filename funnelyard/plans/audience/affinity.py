@@ -2,7 +2,7 @@
 
 Both problems couple one unknown per customer with one per campaign. The customers' unknowns can be
 eliminated exactly, leaving a system over campaigns whose matrix is a weighted co-occurrence. So the
-events are read once, and the iterations touch only one number per campaign.
+events are shuffled once, and the iterations touch only one number per campaign.
 """
 
 import numpy as np
@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.functions.labels import is_true
 from funnelyard.functions.numbers import sum_where
-from funnelyard.operators.cooccurrence import cooccurrence
+from funnelyard.operators.baskets import basket_product, gather_baskets
 from funnelyard.operators.joins import spread_join
-from funnelyard.operators.matrix import matrix_product, solve_positive_definite
+from funnelyard.operators.matrix import solve_positive_definite
 from funnelyard.schemas import CONTACT_KEY
 from funnelyard.sizes import fetch_summary
 from funnelyard.workspace import materialize
@@ -28,22 +27,19 @@ def lookalike_scores(events: DataFrame, steps: int = 10, damping: float = 0.85)
     Converters start with a score of 1. In each step customers split their score over the campaigns they
     clicked and campaigns split it back; a customer keeps `damping` of that, plus the rest of their start.
     """
+    engaged = events.where(F.col("clicked") | F.col("converted"))
+    clicked_campaign = F.when(F.col("clicked"), F.col("campaign_id"))
     clickers = (
-        events.where(F.col("customer_id").isNotNull() & (F.col("clicked") | F.col("converted")))
-        .groupBy("customer_id")
-        .agg(
-            F.collect_set(F.when(F.col("clicked"), F.col("campaign_id"))).alias("campaigns"),
-            F.bool_or(is_true("converted")).alias("converter"),
-        )
-        .where(F.size("campaigns") > 0)
-        .withColumn("share", 1 / F.size("campaigns"))
+        gather_baskets(engaged, F.col("customer_id"), clicked_campaign, mark=F.col("converted"))
+        .where(F.col("degree") > 0)
+        .select("owner", "items", "degree", (1 / F.col("degree")).alias("weight"), F.col("has_mark").alias("converter"))
     )
     clickers = materialize(clickers, "clickers")
-    links = clickers.withColumn("campaign_id", F.explode("campaigns"))
-    totals = links.groupBy("campaign_id").agg(F.count("*"), sum_where(F.col("converter"), "share"))
+    links = clickers.withColumn("campaign_id", F.explode("items"))
+    totals = links.groupBy("campaign_id").agg(F.count("*"), sum_where(F.col("converter"), "weight"))
     campaign_ids, (audience, from_converters) = _per_campaign(totals)
 
-    pass_on = matrix_product(cooccurrence(clickers, "campaigns", "share"), campaign_ids)
+    pass_on = basket_product(clickers, campaign_ids)
     received = from_converters
     for _ in range(steps - 1):
         received = damping * pass_on(received / audience) + (1 - damping) * from_converters
@@ -51,7 +47,7 @@ def lookalike_scores(events: DataFrame, steps: int = 10, damping: float = 0.85)
     payouts = pa.table({"campaign_id": campaign_ids, "payout": damping * received / audience})
     return (
         spread_join(links.where(~F.col("converter")), events.sparkSession.createDataFrame(payouts), ["campaign_id"])
-        .groupBy("customer_id")
+        .groupBy(F.col("owner").alias("customer_id"))
         .agg(F.count("*").alias("clicked_campaigns"), F.sum("payout").alias("score"))
     )
 
@@ -62,31 +58,24 @@ def audience_adjusted_conversion(events: DataFrame, penalty: float = 10.0) -> Da
     Conversion is fitted by ridge regression as the overall rate plus a campaign effect plus a customer
     effect; `adjusted_rate` leaves out the last. It describes, and claims no cause.
     """
-    customers = (
-        events.dropna(subset=CONTACT_KEY)
-        .groupBy("customer_id")
-        .agg(
-            F.collect_set("campaign_id").alias("campaigns"),
-            F.collect_set(F.when(F.col("converted"), F.col("campaign_id"))).alias("won"),
-        )
-        .select("campaigns", "won", (1 / (F.size("campaigns") + penalty)).alias("weight"))
-    )
-    customers = materialize(customers, "contacted")
+    contacted = events.dropna(subset=CONTACT_KEY)
+    customers = gather_baskets(contacted, F.col("customer_id"), F.col("campaign_id"), mark=F.col("converted"))
+    customers = materialize(customers.withColumn("weight", 1 / (F.col("degree") + penalty)), "contacted")
     totals = (
-        customers.withColumn("campaign_id", F.explode("campaigns"))
+        customers.withColumn("campaign_id", F.explode("items"))
         .groupBy("campaign_id")
         .agg(
             F.count("*").alias("contacts"),
-            F.count_if(F.array_contains("won", F.col("campaign_id"))).alias("conversions"),
-            F.sum(F.size("campaigns") * F.col("weight")),
-            F.sum(F.size("won") * F.col("weight")),
+            F.count_if(F.array_contains("marked", F.col("campaign_id"))).alias("conversions"),
+            F.sum(F.col("degree") * F.col("weight")),
+            F.sum(F.col("marks") * F.col("weight")),
         )
     )
     campaign_ids, (contacts, conversions, audience_contacts, audience_conversions) = _per_campaign(totals)
 
     overall = conversions.sum() / max(contacts.sum(), 1)
     excess = (conversions - overall * contacts) - (audience_conversions - overall * audience_contacts)
-    through_customers = matrix_product(cooccurrence(customers, "campaigns", "weight"), campaign_ids)
+    through_customers = basket_product(customers, campaign_ids)
     own = contacts + penalty
     effects = solve_positive_definite(lambda vector: own * vector - through_customers(vector), excess, own)
 

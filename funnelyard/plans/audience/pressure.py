@@ -26,6 +26,8 @@ def contact_pressure(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     peak_first = F.struct(-F.col("running"), "day")
     return (
         spread_join(contacts(events), periods, ["campaign_id"], "inner", like=events)
+        # Shuffled while a contact is still one row, not two steps.
+        .repartition("customer_id")
         .select("customer_id", F.inline(steps))
         .withColumn("running", F.sum("step").over(Window.partitionBy("customer_id").orderBy("day")))
         .where(F.col("step") > 0)

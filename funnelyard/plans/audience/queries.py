@@ -7,7 +7,7 @@ from funnelyard.operators.sampling import stratified_flag, weighted_assign
 from funnelyard.plans.audience import affinity, overlap, pressure, selection
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_jsonl
-from funnelyard.workspace import scratch_folder
+from funnelyard.workspace import output_path
 
 
 def eligible_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def build_send_list(
     """Draw and write a repeatable random audience for each campaign, by default of at most 120 customers."""
     data = Dataset(spark, data_dir)
     send_list = selection.build_send_list(data.valid_customers, data.valid_campaigns, cap, seed)
-    return write_jsonl(send_list, out_dir or scratch_folder(spark, "send_list"))
+    return write_jsonl(send_list, output_path(spark, out_dir, "send_list"))
 
 
 def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def retargeting_list(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the follow-up list of customers who engaged with a campaign but bought nothing from it."""
     data = Dataset(spark, data_dir)
     lapsed = selection.retargeting_list(data.events, data.transactions, data.valid_campaigns, data.valid_customers)
-    return write_jsonl(lapsed, out_dir or scratch_folder(spark, "retargeting"))
+    return write_jsonl(lapsed, output_path(spark, out_dir, "retargeting"))
 
 
 def contact_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

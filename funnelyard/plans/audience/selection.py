@@ -12,6 +12,7 @@ from funnelyard.operators.ranking import number_members
 from funnelyard.operators.sampling import draw_positions
 from funnelyard.plans.measures import contacts
 from funnelyard.schemas import CONTACT_KEY, CUSTOMER_TRAITS
+from funnelyard.sizes import fits_broadcast
 
 AUDIENCE_CAP = 120
 
@@ -51,6 +52,8 @@ def build_send_list(
         .join(segment_sizes(customers), "customer_segment")
         .select("campaign_id", "customer_segment", F.posexplode(positions).alias("draw", "position"))
     )
+    if fits_broadcast(_targets(campaigns), times=cap):
+        draws = F.broadcast(draws)
     pool = number_members(customers, "position", by="customer_segment", key="customer_id")
     return pool.join(draws, ["customer_segment", "position"]).select(
         "campaign_id", (F.col("draw") + 1).alias("draw_no"), "customer_id", F.lit(True).alias("sent")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelyard.plans.customers import history, loyalty, retention
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_parquet
-from funnelyard.workspace import scratch_folder
+from funnelyard.workspace import output_path
 
 
 def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def customer_segment_history(spark: SparkSession, data_dir: str, out_dir: str |
     """Store and return each customer's segment and membership as periods of validity."""
     data = Dataset(spark, data_dir)
     periods = history.segment_history(data.valid_customers, data.customer_updates)
-    return write_parquet(periods, out_dir or scratch_folder(spark, "segment_history"))
+    return write_parquet(periods, output_path(spark, out_dir, "segment_history"))
 
 
 def revenue_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

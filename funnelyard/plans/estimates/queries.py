@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelyard.plans.estimates import bootstrap, sketches
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_parquet
-from funnelyard.workspace import scratch_folder
+from funnelyard.workspace import output_path
 
 
 def approx_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch per campaign, and estimate from those the customers reached under every dashboard filter."""
     data = Dataset(spark, data_dir)
-    stored = write_parquet(sketches.campaign_reach_sketches(data.events), out_dir or scratch_folder(spark, "reach"))
+    stored = write_parquet(sketches.campaign_reach_sketches(data.events), output_path(spark, out_dir, "reach"))
     return sketches.reach_by_filter_choice(stored, data.valid_campaigns)
 
 

@@ -1,5 +1,6 @@
 -- Campaign performance for SQL users: the same rows as campaigns.campaign_performance gives.
--- The names in braces are filled in with the tables that the view is published over.
+-- The names in braces are filled in with the tables that the view is published over, and with DISTINCT
+-- unless their transaction ids are known to be unique.
 -- Each fact is reduced to one row per campaign before it meets the plan, and money is summed in cents.
 SELECT
     *,
@@ -29,7 +30,7 @@ FROM (
         GROUP BY ALL
     ) USING (campaign_id)
     LEFT JOIN (
-        SELECT campaign_id, count(DISTINCT transaction_id) AS orders, count(DISTINCT customer_id) AS buyers,
+        SELECT campaign_id, count({quantifier} transaction_id) AS orders, count(DISTINCT customer_id) AS buyers,
             sum(bigint(rint(net_amount * 100D))) AS cents, count(net_amount) AS amounts
         FROM {transactions}
         GROUP BY ALL

@@ -51,10 +51,14 @@ def campaign_performance(campaigns: DataFrame, events: DataFrame, transactions:
     return with_ratios(join_revenue(join_funnel(campaigns.select(*PLAN_COLUMNS), events), transactions))
 
 
-def performance_view_sql(table_name: Callable[[str], str] = str) -> str:
-    """The Spark SQL of `campaign_performance`; `table_name` says how SQL addresses each input."""
+def performance_view_sql(table_name: Callable[[str], str] = str, unique_ids: bool = False) -> str:
+    """The Spark SQL of `campaign_performance`; `table_name` says how SQL addresses each input.
+
+    With `unique_ids`, transaction ids have passed their key check and are counted without being shuffled.
+    """
     template = resources.files(__package__).joinpath("campaign_performance_view.sql").read_text("utf-8")
-    return template.format_map({name: table_name(name) for name in VIEW_TABLES})
+    tables = {name: table_name(name) for name in VIEW_TABLES}
+    return template.format(quantifier="ALL" if unique_ids else "DISTINCT", **tables)
 
 
 def sort_by_revenue(performance: DataFrame) -> DataFrame:

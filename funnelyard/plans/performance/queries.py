@@ -8,7 +8,7 @@ from funnelyard.plans.performance import campaigns, dashboard, funnel, revenue
 from funnelyard.plans.performance.campaigns import join_funnel, join_revenue
 from funnelyard.sources.catalog import create_view, register_tables
 from funnelyard.sources.dataset import Dataset
-from funnelyard.workspace import scratch_folder
+from funnelyard.workspace import output_path
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +113,4 @@ def transaction_drill_through(spark: SparkSession, data_dir: str, out_dir: str |
     """Store and return every transaction with its campaign, customer and funnel context."""
     data = Dataset(spark, data_dir)
     detail = revenue.transaction_detail(data.transactions, data.valid_campaigns, data.valid_customers, data.events)
-    return revenue.write_transaction_detail(detail, out_dir or scratch_folder(spark, "detail"))
+    return revenue.write_transaction_detail(detail, output_path(spark, out_dir, "detail"))

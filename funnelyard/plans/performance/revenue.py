@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from funnelyard.functions import named
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import from_cents, safe_ratio, sum_cents, sum_money
-from funnelyard.operators.joins import spread_join
+from funnelyard.operators.joins import spread_join, with_true_size
 from funnelyard.operators.ranking import top_per_group
 from funnelyard.plans.measures import contacts, is_refund, revenue_measures
 from funnelyard.schemas import CONTACT_KEY, CUSTOMER_TRAITS, RESPONSES
 from funnelyard.sources.files import write_partitioned
-from funnelyard.workspace import materialize
 
 DETAIL_FOLDERS = 32
 
@@ -78,15 +77,13 @@ def transaction_detail(
     """Every transaction, exactly once, with its campaign, its customer and how far that contact got."""
     furthest = first_that_applies({stage: F.col(stage) for stage in reversed(RESPONSES)}, otherwise="sent")
     stages = contacts(events).select(*CONTACT_KEY, furthest.alias("furthest_stage"))
-    # Stored first, so that its true size, and not that of the transactions, decides on a broadcast.
     totals = transactions.groupBy("campaign_id").agg(sum_money("net_amount").alias("campaign_revenue"))
-    totals = materialize(totals, "campaign_revenue")
 
     lookups = [
         (stages, CONTACT_KEY),
         (customers.select("customer_id", *CUSTOMER_TRAITS), ["customer_id"]),
         (campaigns.select("campaign_id", "campaign_name", "channel"), ["campaign_id"]),
-        (totals, ["campaign_id"]),
+        (with_true_size(totals), ["campaign_id"]),
     ]
     detail = transactions
     for lookup, keys in lookups:

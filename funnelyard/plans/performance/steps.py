@@ -160,4 +160,4 @@ def vetted_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     inputs = (data.valid_campaigns, data.events, data.valid_transactions)
     register_tables({f"vetted_{name}": table for name, table in zip(campaigns.VIEW_TABLES, inputs, strict=True)})
-    return run_sql(spark, campaigns.performance_view_sql(lambda name: f"vetted_{name}"))
+    return run_sql(spark, campaigns.performance_view_sql(lambda name: f"vetted_{name}", unique_ids=True))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from funnelyard.errors import KeyChecksFailed
 from funnelyard.functions import named
-from funnelyard.functions.numbers import sum_where
+from funnelyard.functions.numbers import sum_where, zero_fill
 from funnelyard.operators import keys
 from funnelyard.operators.frames import add_up, union_all, union_labelled
 from funnelyard.operators.joins import flag_unknown
-from funnelyard.schemas import CONTACT_KEY
+from funnelyard.schemas import CONTACT_KEY, RESPONSES
 
 # What one row of each stored table stands for.
 GRAIN = {
@@ -78,8 +78,19 @@ def duplicate_ids(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def duplicate_contacts(events: DataFrame) -> DataFrame:
-    """The campaign-customer pairs with several event rows, and how many conversions those rows claim."""
-    return keys.duplicate_keys(events, CONTACT_KEY, sum_where(F.col("converted"), "copies").alias("converted_rows"))
+    """The campaign-customer pairs with several event rows, and how many conversions those rows claim.
+
+    A flag is false, true or null, so a pair's different rows fit in three bit sets and one shuffle counts them.
+    """
+    code = sum(F.coalesce(F.col(stage).cast("int"), F.lit(2)) * 3**place for place, stage in enumerate(RESPONSES))
+    responses = F.call_function("shiftleft", F.lit(1), code)
+    bit_sets = [F.bit_or(F.when(F.col("sent").eqNullSafe(sent), responses)) for sent in (False, True, None)]
+    counts = {
+        "row_count": F.count("*"),
+        "distinct_rows": sum(F.bit_count(zero_fill(bits)) for bits in bit_sets).cast("long"),
+        "converted_rows": F.count_if("converted"),
+    }
+    return events.groupBy(*CONTACT_KEY).agg(*named(counts)).where(F.col("row_count") > 1)
 
 
 def flag_orphans(

@@ -3,50 +3,55 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import any_of, first_that_applies
 from funnelyard.functions.numbers import zero_fill
-from funnelyard.operators.frames import union_labelled
-from funnelyard.operators.joins import spread_join
-from funnelyard.operators.keys import count_copies, repeated_keys
+from funnelyard.operators.frames import union_all, union_labelled
+from funnelyard.operators.joins import spread_join, with_true_size
+from funnelyard.operators.keys import collapse_keys, count_copies
 from funnelyard.plans.quality.checks import GRAIN, flag_orphans
+from funnelyard.schemas import CONTACT_KEY
 from funnelyard.workspace import concurrently, materialize
 
+_ORPHAN_REASONS = ("unknown_customer", "unknown_campaign")
+
 
 def triage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table's different rows with their number of `copies` and a `reason`, null for rows to keep.
 
     All rows of a key that holds a null or has conflicting rows are set aside, and so are events whose
-    customer or campaign is not kept. The results are stored, as each is read several times.
+    customer or campaign is not kept.
     """
-
-    def by_own_key(name: str) -> DataFrame:
-        return materialize(triage_keys(tables[name], GRAIN[name]), name)
-
+    events = tables["campaign_events"]
     standalone = ["customers", "campaigns", "transactions"]
-    stored = concurrently(tables["customers"].sparkSession, (partial(by_own_key, name) for name in standalone))
-    triaged = dict(zip(standalone, stored, strict=True))
+    steps = (partial(triage_keys, tables[name], GRAIN[name]) for name in standalone)
+    triaged = dict(zip(standalone, concurrently(events.sparkSession, steps), strict=True))
 
-    events = triage_keys(tables["campaign_events"], GRAIN["campaign_events"])
     customers, campaigns = kept_rows(triaged["customers"]), kept_rows(triaged["campaigns"])
-    flagged = flag_orphans(events, customers, campaigns, like=tables["campaign_events"])
-    orphaned = first_that_applies({flag: F.col(flag) for flag in ("unknown_customer", "unknown_campaign")})
-    events = flagged.withColumn("reason", F.coalesce("reason", orphaned)).select(*events.columns)
-    return triaged | {"campaign_events": materialize(events, "campaign_events")}
+    flagged = flag_orphans(collapse_keys(events, CONTACT_KEY), customers, campaigns, like=events)
+    orphaned = first_that_applies({reason: F.col(reason) for reason in _ORPHAN_REASONS})
+    contacts = flagged.withColumn("reason", orphaned).drop(*_ORPHAN_REASONS)
+    return triaged | {"campaign_events": _with_disputed_rows(contacts, events, CONTACT_KEY)}
 
 
 def triage_keys(table: DataFrame, key: list[str]) -> DataFrame:
     """One table's different rows with their `copies`, and a `reason` where the key is null or in conflict."""
-    different = count_copies(table)
-    if all(kind == "boolean" for name, kind in table.dtypes if name not in key):
-        # Flags have only so many combinations, so a key's different rows are few enough for a window.
-        marked = different.withColumn("row_count", F.count("*").over(Window.partitionBy(*key)))
-    else:
-        marked = spread_join(different, repeated_keys(different, key), key, like=table)
-    faults = {"null_key": any_of(F.col(name).isNull() for name in key), "conflicting_key": F.col("row_count") > 1}
-    return marked.select(*different.columns, first_that_applies(faults).alias("reason"))
+    return _with_disputed_rows(collapse_keys(table, key).withColumn("reason", F.lit(None).cast("string")), table, key)
+
+
+def _with_disputed_rows(collapsed: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
+    """Store a table's collapsed keys, and add the rows that they cannot stand for: those of null or conflicting keys.
+
+    So the table is shuffled once, and only its disputed rows a second time.
+    """
+    collapsed = materialize(collapsed, "collapsed")
+    has_null = any_of(F.col(name).isNull() for name in key)
+    conflicts = with_true_size(collapsed.where("conflict").select(*key, "conflict"))
+    disputed = count_copies(spread_join(table, conflicts, key).where(has_null | F.col("conflict")).drop("conflict"))
+    reason = first_that_applies({"null_key": has_null}, otherwise="conflicting_key")
+    return union_all([collapsed.where(~F.col("conflict")).drop("conflict"), disputed.withColumn("reason", reason)])
 
 
 def kept_rows(triaged: DataFrame) -> DataFrame:
@@ -64,12 +69,16 @@ def quarantined_rows(triaged: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled({name: set_aside(table) for name, table in triaged.items()}, "table_name")
 
 
-def row_accounting(triaged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, how its input rows divide into kept rows, quarantined rows and dropped copies."""
-    counts = [
-        zero_fill(F.sum("copies")).alias("input_rows"),
-        F.count_if(F.col("reason").isNull()).alias("kept_rows"),
-        F.count("reason").alias("quarantined_rows"),
-        zero_fill(F.sum(F.col("copies") - 1)).alias("dropped_copies"),
-    ]
-    return union_labelled({name: table.agg(*counts) for name, table in triaged.items()}, "table_name")
+def row_accounting(triaged: Mapping[str, DataFrame], quarantined: DataFrame) -> DataFrame:
+    """Per table, how its input rows divide into kept rows, rows stored in `quarantined` and dropped copies."""
+
+    def account(name: str) -> DataFrame:
+        kept, set_aside = triaged[name].where(F.col("reason").isNull()), quarantined.where(F.col("table_name") == name)
+        return union_all([kept, set_aside]).agg(
+            zero_fill(F.sum("copies")).alias("input_rows"),
+            F.count_if(F.col("reason").isNull()).alias("kept_rows"),
+            F.count("reason").alias("quarantined_rows"),
+            zero_fill(F.sum(F.col("copies") - 1)).alias("dropped_copies"),
+        )
+
+    return union_labelled({name: account(name) for name in triaged}, "table_name")

@@ -16,10 +16,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Whether a frame's estimated size, taken so many `times`, is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * times <= limit
 
 
 def has_few_rows(rows: DataFrame) -> bool:

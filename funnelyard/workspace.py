@@ -40,6 +40,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a table that is overwritten whole belongs: in its own subfolder of `out_dir`, or of scratch space.
+
+    Overwriting `out_dir` itself would remove whatever else its owner keeps there.
+    """
+    return f"{out_dir or scratch_folder(spark, name)}/{name}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage.
 

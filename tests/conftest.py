@@ -18,6 +18,9 @@ from tests.support import write_dataset
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, whose generated code is not worth optimizing.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.retainedExecutions": "10",

@@ -6,6 +6,7 @@ import pytest
 
 from funnelyard.cli import main
 from funnelyard.crosscheck import crosscheck_sql
+from funnelyard.operators import baskets
 from funnelyard.plans.audience import queries, selection, steps
 from funnelyard.workspace import configured
 from tests.support import NO_BROADCAST, assert_matches_sql, rows_of, stored_rows
@@ -131,3 +132,9 @@ def test_adjusted_rates_equal_a_direct_solution_for_all_effects(spark, request,
         own = converted[design[:, unknowns[1, campaign]] == 1]
         assert (contacts, rate) == (len(own), own.mean())
         assert adjusted_rate == pytest.approx(converted.mean() + effects[unknowns[1, campaign]], abs=1e-12)
+
+
+def test_lookalike_scores_are_the_same_when_busy_customers_are_split(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_BASKET", 2)
+    scores = queries.lookalike_scores(spark, awkward_dir).toArrow()
+    assert_matches_sql(scores, crosscheck_sql(queries.lookalike_scores), awkward_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelyard.errors import RepeatedKey
+from funnelyard.operators.baskets import MAX_BASKET, basket_product, gather_baskets
 from funnelyard.operators.components import component_leaders
 from funnelyard.operators.cooccurrence import BLOCK_WIDTH, cooccurrence
 from funnelyard.operators.joins import lookup_join, spread_join
@@ -153,6 +154,21 @@ def test_matrix_products_are_the_same_locally_and_on_the_cluster(table, max_loca
     assert multiply(np.array([1.0, 10.0, 100.0, 5.0])) == pytest.approx([22, 87, 55, 0])
 
 
+def test_an_owner_of_very_many_items_is_split_and_still_counts_in_full(table):
+    items = [str(number) for number in range(40 * MAX_BASKET)]
+    owned = {"scanner": range(len(items)), "full": range(MAX_BASKET), "few": [5, 30_000]}
+    links = [(owner, items[at], at == 5) for owner, places in owned.items() for at in places]
+    rows = table([*links, *links[:9], ("few", None, None), (None, "7", True)], "who string, what string, mark boolean")
+    baskets = gather_baskets(rows, *map(F.col, rows.columns)).withColumn("weight", 1 / F.col("degree"))
+    assert max(rows_of(baskets.select(F.size("items"))))[0] < 1.2 * MAX_BASKET
+    assert set(rows_of(baskets, "owner", "degree", "marks")) == {(owner, len(at), 1) for owner, at in owned.items()}
+
+    vector, expected = np.random.default_rng(0).random(len(items)), np.zeros(len(items))
+    for places in owned.values():
+        expected[places] += vector[places].mean()
+    np.testing.assert_allclose(basket_product(baskets, pa.array(items))(vector), expected)
+
+
 def test_components_follow_long_chains_and_large_stars(table):
     chain = random.Random(0).sample(range(60), 60)
     links = [*pairwise(chain), *((199, spoke) for spoke in range(100, 150)), (300, 300), (401, 400), (400, 401)]

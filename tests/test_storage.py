@@ -8,6 +8,7 @@ from funnelyard import schemas
 from funnelyard.errors import FunnelyardError, SummaryTooLarge
 from funnelyard.jobs import exports
 from funnelyard.operators.frames import add_up
+from funnelyard.registry import all_queries
 from funnelyard.sizes import fetch_summary
 from funnelyard.sources import merge_table
 from funnelyard.sources.batch_log import BatchLog
@@ -67,6 +68,25 @@ def test_months_that_are_gone_leave_no_folder(spark, dataset, tmp_path):
     assert folders == {"transaction_month=2026-03", "transaction_month=undated"}
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_reach",
+        "build_send_list",
+        "campaign_recommendations",
+        "customer_clusters",
+        "customer_segment_history",
+        "retargeting_list",
+        "store_transactions_by_month",
+        "transaction_drill_through",
+    ],
+)
+def test_overwriting_an_output_leaves_the_rest_of_its_folder_alone(spark, empty_dir, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("kept")
+    all_queries()[name](spark, empty_dir, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_merge_table_skips_replays_ignores_half_batches_and_compacts(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(merge_table, "MAX_PARTS", 2)
     schema = "key string, total bigint"
