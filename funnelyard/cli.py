@@ -1,11 +1,12 @@
 """The command line: one subcommand for each job that keeps its output, and `run` for any query."""
 
 import argparse
-import inspect
+import json
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,23 +17,40 @@ from funnelyard.jobs import exports
 from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
 from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation, prepare_folder
 from funnelyard.jobs.refresh import RevenueRefresh
-from funnelyard.plans.audience.selection import AUDIENCE_CAP, build_send_list
+from funnelyard.plans.audience.queries import build_send_list
+from funnelyard.plans.audience.selection import AUDIENCE_CAP
 from funnelyard.plans.ledger.settlement import settle_and_export
-from funnelyard.registry import all_queries
+from funnelyard.registry import all_queries, options_of
 from funnelyard.session import build_session
 from funnelyard.sources.catalog import run_sql
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_csv, write_jsonl, write_parquet
 from funnelyard.sources.landing import LandingFolder
 from funnelyard.sources.restore import restore_files
-from funnelyard.streaming.intake import FileDeliveries
+from funnelyard.streaming.intake import EventValidation, FileDeliveries
 from funnelyard.streaming.runner import Schedule, await_all
+from funnelyard.streaming.totals import DailyRevenue, LivePerformance
+from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "jsonl": write_jsonl}
 FOLDERS = {
     "raw": "folder of raw customers, campaigns, campaign_events and transactions files",
     "data": "folder of source tables, each as <name>.parquet",
     "out": "folder for the job's outputs",
+    "model": "folder in which the model is saved",
+}
+# Each streaming job: how it is built from a data folder and an output folder, and the tables that it follows.
+STREAMS = {
+    "performance": (
+        lambda data, out: LivePerformance(data.valid_campaigns, out),
+        ["campaign_events", "campaign_transactions"],
+    ),
+    "revenue": (lambda data, out: DailyRevenue(data.spark, out), ["campaign_transactions"]),
+    "events": (lambda data, out: EventValidation(data.customers, data.campaigns, out), ["campaign_events"]),
+    "contacts": (lambda data, out: ContactProgress(data.spark, out), ["touch_log"]),
+    "hours": (lambda data, out: HourlyEngagement(data.valid_campaigns, out), ["touch_log"]),
+    "clicks": (lambda data, out: ClickOutcomes(data.spark, out), ["touch_log"]),
+    "sessions": (lambda data, out: EngagementSessions(data.spark, out), ["touch_log"]),
 }
 
 
@@ -67,9 +85,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def send_list(spark: SparkSession, args: Namespace) -> None:
     """Draw every campaign's audience and write the send list as JSON Lines."""
-    data = Dataset(spark, args.data)
-    drawn = build_send_list(data.valid_customers, data.valid_campaigns, args.cap, args.seed)
-    write_jsonl(drawn, f"{args.out}/send_list")
+    build_send_list(spark, args.data, args.out, args.cap, args.seed, args.suppress)
 
 
 def settle(spark: SparkSession, args: Namespace) -> None:
@@ -116,17 +132,49 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     await_all(FileDeliveries(spark, landing, args.out).start(Schedule(args.every)))
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in the source tables' folders."""
+    data, (build, tables) = Dataset(spark, args.data), STREAMS[args.table]
+    job = build(data, f"{args.out}/{args.table}")
+    await_all([job.start(*map(data.stream, tables), Schedule(args.every, args.state_partitions))])
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model on what happened before a day, and save it."""
+    all_queries()[args.query](spark, args.data, out_dir=args.model, cutoff=args.before)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to what happens from a day on, without training it again."""
+    scored = all_queries()[args.query](spark, args.data, cutoff=args.since, model_dir=args.model)
+    write_parquet(scored, f"{args.out}/{args.query}")
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run any query. With --out, keep its result there, beside whatever it stores; else show the first rows."""
     query = all_queries()[args.query]
-    stores_something = "out_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data, f"{args.out}/stored") if args.out and stores_something else query(spark, args.data)
+    chosen, accepted = dict(args.set), options_of(query)
+    if unknown := sorted(chosen.keys() - accepted.keys()):
+        raise FunnelyardError(f"{args.query} has no option {unknown[0]}; it has {', '.join(accepted) or 'none'}")
+    chosen |= {name: date.fromisoformat(value) for name, value in chosen.items() if isinstance(accepted[name], date)}
+    if args.out and "out_dir" in accepted:
+        chosen.setdefault("out_dir", f"{args.out}/stored")
+    result = query(spark, args.data, **chosen)
     if args.out:
         WRITERS[args.format](result, f"{args.out}/result")
     else:
         result.show()
 
 
+def setting(text: str) -> tuple[str, object]:
+    """Read NAME=VALUE. The value is JSON, such as 5, true or ["Email"], or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelyard", description="Campaign performance analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -140,6 +188,11 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
         if job in (prepare, prepare_tables, sql):
             options.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database of the stored tables")
+        if job in (watch, stream):
+            options.add_argument("--every", help='keep running and look this often, such as "1 minute"')
+        if job in (train, score):
+            models = [name for name, query in all_queries().items() if "model_dir" in options_of(query)]
+            options.add_argument("query", choices=models)
         return options
 
     command(prepare, "raw", "out")
@@ -160,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(send_list, "data", "out")
     options.add_argument("--cap", type=int, default=AUDIENCE_CAP, help="most customers per campaign")
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    options.add_argument("--suppress", action="store_true", help="leave out customers who unsubscribed or bounce")
 
     options = command(settle, "data", "out")
     options.add_argument("--strict", action="store_true", help="stop on any repeated campaign or customer id")
@@ -175,13 +229,25 @@ def build_parser() -> argparse.ArgumentParser:
     command(restore, "data", "raw")
 
     options = command(watch, "raw", "out")
-    options.add_argument("--every", help='keep running and look this often, such as "1 minute"')
     options.add_argument("--files-per-batch", type=int, default=10_000)
 
+    options = command(stream, "data", "out")
+    options.add_argument("table", choices=STREAMS)
+    options.add_argument("--state-partitions", type=int, help="parts that the state is kept in; fixed by the first run")
+
+    options = command(train, "data", "model")
+    options.add_argument("--before", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+
+    options = command(score, "data", "model", "out")
+    options.add_argument("--since", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+
     options = command(run, "data")
     options.add_argument("query", choices=all_queries(), metavar="query")
     options.add_argument("--out", help=FOLDERS["out"])
     options.add_argument("--format", choices=WRITERS, default="parquet")
+    options.add_argument(
+        "--set", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a query option, such as top=5"
+    )
     return parser
 
 

@@ -1,16 +1,18 @@
 """The models trained and applied on a data folder. They are saved in `out_dir`, or else in scratch space.
 
 The supervised ones learn from what happened before `cutoff` and score what came from then on, beside the
-true outcome, so that their results show how well they predict.
+true outcome, so that their results show how well they predict. Given the `model_dir` of an earlier run, they
+score with the model that is saved there and train nothing.
 """
 
-import datetime
+from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelyard.models import clusters, recommendations
-from funnelyard.models.base import with_context
+from funnelyard.models.base import SavedModel, with_context
 from funnelyard.models.budget import reallocate_budget
 from funnelyard.models.forecast import RevenueForecast, audience_groups
 from funnelyard.models.propensity import ConversionModel, described_contacts
@@ -22,70 +24,81 @@ from funnelyard.schemas import COMPLETED, CONTACT_KEY, REFUNDED
 from funnelyard.sources.dataset import Dataset
 from funnelyard.workspace import materialize, output_path, scratch_folder
 
-CUTOFF = datetime.date(2026, 2, 1)
+CUTOFF = date(2026, 2, 1)
 
+Model = TypeVar("Model", bound=SavedModel)
 
-def _before_and_from(rows: DataFrame, date: str, cutoff: datetime.date) -> tuple[DataFrame, DataFrame]:
-    """Compute described rows once, and split the dated ones at the cutoff."""
-    rows = materialize(rows.where(F.col(date).isNotNull()), "described")
-    return rows.where(F.col(date) < cutoff), rows.where(F.col(date) >= cutoff)
+
+def _before_and_from(rows: DataFrame, column: str, cutoff: date, model_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Split the dated rows at the cutoff. Training reads them several times, so for that they are computed once."""
+    day = F.col(column)
+    if not model_dir:
+        rows = materialize(rows.where(day.isNotNull()), "described")
+    return rows.where(day < cutoff), rows.where(day >= cutoff)
+
+
+def _model(
+    spark: SparkSession, kind: type[Model], out_dir: str | None, model_dir: str | None, *training: object
+) -> Model:
+    """The model in `model_dir`, or else one newly trained and saved."""
+    if model_dir:
+        return kind.load(spark, model_dir)
+    return kind.train(*training, out_dir or scratch_folder(spark, "model"))
 
 
 def conversion_propensity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """How likely each contact of a later campaign is to convert, learned from earlier campaigns."""
     data = Dataset(spark, data_dir)
     contacts = described_contacts(data.events, data.valid_campaigns, data.valid_customers)
-    past, later = _before_and_from(contacts, "start_date", cutoff)
-    model = ConversionModel.train(past, out_dir or scratch_folder(spark, "conversion_model"))
+    past, later = _before_and_from(contacts, "start_date", cutoff, model_dir)
+    model = _model(spark, ConversionModel, out_dir, model_dir, past)
     return model.score(later).select(*CONTACT_KEY, "converted", "probability")
 
 
 def order_value_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """The basket size to expect of each later purchase, learned from earlier ones."""
     data = Dataset(spark, data_dir)
     priced = data.valid_transactions.where(F.col("gross_amount") > 0)
     described = with_context(priced, data.valid_campaigns, data.valid_customers)
-    past, later = _before_and_from(described, "transaction_date", cutoff)
-    model = OrderValueModel.train(past, out_dir or scratch_folder(spark, "order_value_model"))
+    past, later = _before_and_from(described, "transaction_date", cutoff, model_dir)
+    model = _model(spark, OrderValueModel, out_dir, model_dir, past)
     return model.score(later).select("transaction_id", "gross_amount", "predicted_gross")
 
 
 def refund_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """How likely each later purchase is to be refunded, learned from earlier ones."""
     data = Dataset(spark, data_dir)
     closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED))
     described = with_context(closed.withColumn("refunded", is_refund()), data.valid_campaigns, data.valid_customers)
-    past, later = _before_and_from(described, "transaction_date", cutoff)
-    model = RefundModel.train(past, out_dir or scratch_folder(spark, "refund_model"))
+    past, later = _before_and_from(described, "transaction_date", cutoff, model_dir)
+    model = _model(spark, RefundModel, out_dir, model_dir, past)
     return model.score(later).select("transaction_id", "refunded", "probability")
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """How likely each past buyer is to buy again within 90 days."""
     data = Dataset(spark, data_dir)
-    folder = out_dir or scratch_folder(spark, "repeat_model")
-    model = RepeatPurchaseModel.train(data.transactions, data.valid_customers, cutoff, folder)
+    model = _model(spark, RepeatPurchaseModel, out_dir, model_dir, data.transactions, data.valid_customers, cutoff)
     buyers = buyers_as_of(data.transactions, data.valid_customers, cutoff)
     return model.score(buyers).select("customer_id", "purchase_days", "bought_again", "probability")
 
 
 def campaign_revenue_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Each later campaign's net revenue, forecast from its plan and its audience."""
     data = Dataset(spark, data_dir)
-    folder = out_dir or scratch_folder(spark, "revenue_model")
     groups = audience_groups(data.events, data.valid_campaigns, data.valid_customers)
-    past, later = _before_and_from(groups, "start_date", cutoff)
-    model = RevenueForecast.train(past, data.transactions, data.valid_customers, folder)
+    past, later = _before_and_from(groups, "start_date", cutoff, model_dir)
+    model = _model(spark, RevenueForecast, out_dir, model_dir, past, data.transactions, data.valid_customers)
     compared = join_revenue(model.score(later), data.transactions)
     return compared.select("campaign_id", "customers_sent", "net_revenue", "predicted_revenue")
 

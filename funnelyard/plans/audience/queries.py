@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.functions.draws import DEFAULT_SEED
 from funnelyard.operators.sampling import stratified_flag, weighted_assign
-from funnelyard.plans.audience import affinity, overlap, pressure, selection
+from funnelyard.plans.audience import affinity, overlap, pressure, selection, suppression
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_jsonl
 from funnelyard.workspace import output_path
@@ -22,13 +22,20 @@ def build_send_list(
     out_dir: str | None = None,
     cap: int = selection.AUDIENCE_CAP,
     seed: int = DEFAULT_SEED,
+    suppress: bool = False,
 ) -> DataFrame:
     """Draw and write a repeatable random audience for each campaign, by default of at most 120 customers."""
     data = Dataset(spark, data_dir)
-    send_list = selection.build_send_list(data.valid_customers, data.valid_campaigns, cap, seed)
+    customers = suppression.without_suppressed(data.valid_customers, data.touches) if suppress else data.valid_customers
+    send_list = selection.build_send_list(customers, data.valid_campaigns, cap, seed)
     return write_jsonl(send_list, output_path(spark, out_dir, "send_list"))
 
 
+def suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who have unsubscribed, or whose messages bounce, and so must be left out of sends."""
+    return suppression.suppression_list(Dataset(spark, data_dir).touches)
+
+
 def audience_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's eligible and capped audience, and how much of it was contacted."""
     data = Dataset(spark, data_dir)

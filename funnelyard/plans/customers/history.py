@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelyard.functions.dates import month_start
-from funnelyard.functions.labels import is_true
+from funnelyard.functions.labels import first_that_applies, is_true
 from funnelyard.functions.numbers import from_cents, sum_cents
 from funnelyard.operators.frames import union_all
 from funnelyard.operators.keys import latest_per_key
-from funnelyard.operators.skew import find_hot_keys
+from funnelyard.operators.skew import HotKeys, find_hot_keys
 from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
 from funnelyard.schemas import CUSTOMER_TRAITS, DELETE
 from funnelyard.workspace import materialize
@@ -20,37 +20,47 @@ def _state(exists: Column) -> Column:
     return F.struct(exists.alias("known"), *traits)
 
 
+def _master_states(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", _state(F.lit(True)).alias("state"))
+
+
+def _updated_ids(updates: DataFrame) -> DataFrame:
+    return updates.select("customer_id").distinct()
+
+
 def _updated_states(updates: DataFrame) -> DataFrame:
     state = _state(F.col("change_type") != DELETE)
     return updates.select("customer_id", "changed_at", "update_id", state.alias("state"))
 
 
+def _changes_of_state(customers: DataFrame, updates: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """For the customers who have updates, each `state` that differs from the one `before`, the master's included."""
+    master = customers.join(_updated_ids(updates), "customer_id", "left_semi")
+    instants = latest_per_key(_updated_states(updates), ["customer_id", "changed_at"], ["update_id"])
+    states = union_all([instants.drop("update_id"), _master_states(master)])
+    if hot:
+        # The scans read the rows of hot customers several times.
+        states = materialize(states, "states")
+    compared = scan_timeline(states, ["customer_id"], ["changed_at"], hot, before=Previous(F.col("state")))
+    return compared.where(~F.col("state").eqNullSafe(F.col("before")))
+
+
 def segment_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """One numbered row per unbroken period in which a customer existed with the same segment and membership.
 
     `valid_from` is included and null for the master's state; `valid_to` is excluded and null while it lasts.
     """
-    master = customers.select("customer_id", _state(F.lit(True)).alias("state"))
-    updated_ids = updates.select("customer_id").distinct()
-    instants = latest_per_key(_updated_states(updates), ["customer_id", "changed_at"], ["update_id"])
-    states = union_all([instants.drop("update_id"), master.join(updated_ids, "customer_id", "left_semi")])
-
     hot = find_hot_keys(updates, ["customer_id"])
-    if hot:
-        # The scans read the rows of hot customers several times.
-        states = materialize(states, "states")
-    compared = scan_timeline(states, ["customer_id"], ["changed_at"], hot, before=Previous(F.col("state")))
-    changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     periods = scan_timeline(
-        changes,
+        _changes_of_state(customers, updates, hot).drop("before"),
         ["customer_id"],
         ["changed_at"],
         hot,
         valid_to=Following(F.col("changed_at")),
         earlier_periods=SumBefore(F.col("state.known").cast("int")),
     )
-    never_updated = master.join(updated_ids, "customer_id", "left_anti").withColumn("earlier_periods", F.lit(0))
-    return union_all([periods.where("state.known"), never_updated]).select(
+    never_updated = _master_states(customers.join(_updated_ids(updates), "customer_id", "left_anti"))
+    return union_all([periods.where("state.known"), never_updated.withColumn("earlier_periods", F.lit(0))]).select(
         "customer_id",
         (F.col("earlier_periods") + 1).cast("int").alias("version_no"),
         *(f"state.{trait}" for trait in CUSTOMER_TRAITS),
@@ -59,6 +69,29 @@ def segment_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per month, how often customers `joined` a segment as new, `left` it by deletion, or `moved` to another."""
+    was_known, is_known = is_true("before.known"), F.col("state.known")
+    origin, destination = F.col("before.customer_segment"), F.col("state.customer_segment")
+    movements = {
+        "joined": is_known & ~was_known,
+        "left": was_known & ~is_known,
+        "moved": ~origin.eqNullSafe(destination),
+    }
+    return (
+        _changes_of_state(customers, updates, find_hot_keys(updates, ["customer_id"]))
+        .select(
+            month_start("changed_at").alias("change_month"),
+            first_that_applies(movements).alias("movement"),
+            origin.alias("from_segment"),
+            destination.alias("to_segment"),
+        )
+        .dropna(subset=["change_month", "movement"])
+        .groupBy("change_month", "movement", "from_segment", "to_segment")
+        .agg(F.count("*").alias("changes"))
+    )
+
+
 def revenue_by_segment_at_purchase(transactions: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Monthly revenue by the state that each buyer had at the end of the day of purchase.
 
@@ -78,7 +111,7 @@ def revenue_by_segment_at_purchase(transactions: DataFrame, customers: DataFrame
         union_all([purchases, closing_states])
         .withColumn("state", F.last("state", ignorenulls=True).over(updates_first))
         .where(F.col("rows").isNotNull())
-        .join(customers.select("customer_id", _state(F.lit(True)).alias("master_state")), "customer_id", "left")
+        .join(_master_states(customers).withColumnRenamed("state", "master_state"), "customer_id", "left")
         .groupBy(
             month_start("day").alias("purchase_month"),
             is_true(state["known"]).alias("known"),

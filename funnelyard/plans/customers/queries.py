@@ -36,6 +36,18 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_purchase_gaps(data.transactions, data.valid_customers)
 
 
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of members and others who buy again by each day, allowing for those who have only just bought."""
+    data = Dataset(spark, data_dir)
+    return retention.second_purchase_curve(data.transactions, data.valid_customers)
+
+
+def acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-time buyers that each campaign won, what each cost, and what they have spent since."""
+    data = Dataset(spark, data_dir)
+    return retention.acquisition_value(data.transactions, data.valid_campaigns)
+
+
 def customer_segment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return each customer's segment and membership as periods of validity."""
     data = Dataset(spark, data_dir)
@@ -43,6 +55,12 @@ def customer_segment_history(spark: SparkSession, data_dir: str, out_dir: str |
     return write_parquet(periods, output_path(spark, out_dir, "segment_history"))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how many customers join, leave and move between the segments that campaigns target."""
+    data = Dataset(spark, data_dir)
+    return history.segment_migration(data.valid_customers, data.customer_updates)
+
+
 def revenue_by_segment_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the segment and membership that each customer had when they bought."""
     data = Dataset(spark, data_dir)

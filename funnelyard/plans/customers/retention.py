@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions.dates import month_start, months_apart
 from funnelyard.functions.numbers import from_cents, safe_ratio, sum_cents
+from funnelyard.operators.joins import combine_facts
 from funnelyard.operators.ranking import exact_quantiles
 from funnelyard.plans.measures import dated_purchases
 from funnelyard.schemas import CUSTOMER_TRAITS
@@ -57,3 +58,59 @@ def repeat_purchase_gaps(transactions: DataFrame, customers: DataFrame) -> DataF
     ]
     quantiles = {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)}
     return exact_quantiles(histogram, CUSTOMER_TRAITS, "gap", quantiles, also=totals, block_bits=())
+
+
+def second_purchase_curve(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """By membership, the share of first-time buyers who have bought again after so many `days`.
+
+    Gaps between purchases describe only those who came back. This Kaplan-Meier estimate also counts the
+    others, as `waiting` up to the day of the last recorded purchase. There is a row for each day with a return.
+    """
+    purchase_days = dated_purchases(transactions).select("customer_id", "transaction_date")
+    last_day = purchase_days.agg(F.max("transaction_date")).scalar()
+    history = Window.partitionBy("customer_id").orderBy("transaction_date")
+    waits = (
+        purchase_days.distinct()
+        .withColumns({"second": F.lead("transaction_date").over(history), "number": F.row_number().over(history)})
+        .where(F.col("number") == 1)
+        .join(customers, "customer_id")
+        .withColumn("days", F.datediff(F.coalesce("second", last_day), "transaction_date"))
+        .groupBy("loyalty_member", "days")
+        .agg(F.count("*").alias("waiting"), F.count("second").alias("returned"))
+    )
+    group = Window.partitionBy("loyalty_member")
+    still_away = F.product(1 - safe_ratio("returned", "waiting")).over(group.orderBy("days"))
+    return (
+        waits.withColumn("waiting", F.sum("waiting").over(group.orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .withColumn("returned_share", 1 - still_away)
+    )
+
+
+def acquisition_value(transactions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The first-time buyers that each campaign won, their cost, and all that they have spent since.
+
+    Return on ad spend credits a campaign with its own sales only, which sells short those that find new
+    customers. A buyer belongs to the campaign of their first purchase; within one day, an unprompted
+    purchase comes first and then the campaigns in id order.
+    """
+    buyers = (
+        dated_purchases(transactions)
+        .groupBy("customer_id")
+        .agg(
+            F.min(F.struct("transaction_date", "campaign_id"))["campaign_id"].alias("campaign_id"),
+            (F.min("transaction_date") < F.max("transaction_date")).alias("returned"),
+            sum_cents("net_amount").alias("cents"),
+        )
+    )
+    measures = {
+        "new_buyers": F.count("*"),
+        "returning_buyers": F.count_if("returned"),
+        "lifetime_revenue": from_cents(F.sum("cents")),
+    }
+    return combine_facts(campaigns.select("campaign_id", "budget"), "campaign_id", [(buyers, measures)]).withColumns(
+        {
+            "cost_per_new_buyer": safe_ratio("budget", "new_buyers"),
+            "lifetime_roas": safe_ratio("lifetime_revenue", "budget"),
+        }
+    )

@@ -1,7 +1,8 @@
-"""Settlement and the pricing audit, run on a data folder."""
+"""Settlement, the pricing audit and the impact of corrections, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelyard.plans.ledger import restatement
 from funnelyard.plans.ledger.pricing import audit_pricing
 from funnelyard.plans.ledger.settlement import settle_and_export
 from funnelyard.sources.dataset import Dataset
@@ -21,3 +22,9 @@ def audit_transaction_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose discount or net amount breaks the loyalty and refund rules."""
     data = Dataset(spark, data_dir)
     return audit_pricing(data.transactions, data.valid_customers)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending corrections would restate each campaign's revenue, and which targets they would win or lose."""
+    data = Dataset(spark, data_dir)
+    return restatement.correction_impact(data.valid_transactions, data.corrections, data.valid_campaigns)

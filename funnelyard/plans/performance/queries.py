@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelyard.plans.performance import campaigns, dashboard, funnel, revenue
+from funnelyard.plans.performance import campaigns, confidence, dashboard, funnel, revenue
 from funnelyard.plans.performance.campaigns import join_funnel, join_revenue
 from funnelyard.sources.catalog import create_view, register_tables
 from funnelyard.sources.dataset import Dataset
@@ -55,6 +55,12 @@ def target_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.target_performance(totals)
 
 
+def conversion_target_confidence(spark: SparkSession, data_dir: str, level: float = confidence.CONFIDENCE) -> DataFrame:
+    """Which campaigns beat or miss their conversion target by more than chance explains."""
+    data = Dataset(spark, data_dir)
+    return confidence.conversion_target_confidence(join_funnel(data.valid_campaigns, data.events), level)
+
+
 def slice_performance(
     spark: SparkSession,
     data_dir: str,

@@ -10,8 +10,10 @@ from funnelyard.operators.frames import union_all
 from funnelyard.plans.measures import contacts
 from funnelyard.plans.performance.funnel import funnel_by_customer_segment
 from funnelyard.schemas import CONTACT_KEY
+from funnelyard.workspace import materialize
 
 EXPECTED_LAG_DAYS = 7
+IMPLAUSIBLE = 1e-6
 
 
 def reconcile_conversions(events: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -71,3 +73,25 @@ def audience_targeting_audit(events: DataFrame, campaigns: DataFrame, customers:
         .groupBy("campaign_id")
         .agg(*named(sent), sum_where(in_segment.isNull(), "customers_sent").alias("unclassified"), *rates)
     )
+
+
+def automated_accounts(touches: DataFrame, implausible: float = IMPLAUSIBLE) -> DataFrame:
+    """The accounts, such as link scanners, that click too often without ever converting to be people.
+
+    `chance` is that of so many clicks bringing no conversion at the overall rate of conversions per click;
+    an account is listed if it is below `implausible`. `click_share` shows how far it inflates click counts.
+    """
+    is_click = F.col("stage") == "clicked"
+    accounts = (
+        touches.where(F.col("stage").isin("clicked", "converted") & F.col("customer_id").isNotNull())
+        .select("touch_id", "customer_id", "stage")
+        .distinct()
+        .groupBy("customer_id")
+        .agg(F.count_if(is_click).alias("clicks"), F.count_if(~is_click).alias("conversions"))
+    )
+    accounts = materialize(accounts, "accounts")
+    all_clicks, converting = accounts.agg(F.sum("clicks"), F.sum(F.least("clicks", "conversions"))).first()
+    chance = F.pow(1 - safe_ratio(F.lit(converting), F.lit(all_clicks)), "clicks")
+    figures = {"click_share": safe_ratio("clicks", F.lit(all_clicks)), "chance": chance}
+    is_automated = (F.col("conversions") == 0) & (chance < implausible)
+    return accounts.where(is_automated).select("customer_id", "clicks", *named(figures))

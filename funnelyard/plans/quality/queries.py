@@ -53,3 +53,8 @@ def audience_targeting_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each campaign's contacts were in its target segment, and how the others converted."""
     data = Dataset(spark, data_dir)
     return audits.audience_targeting_audit(data.events, data.valid_campaigns, data.valid_customers)
+
+
+def automated_accounts(spark: SparkSession, data_dir: str, implausible: float = audits.IMPLAUSIBLE) -> DataFrame:
+    """The accounts, such as link scanners, that inflate click rates by clicking very often and never converting."""
+    return audits.automated_accounts(Dataset(spark, data_dir).touches, implausible)

@@ -1,5 +1,6 @@
 """Starting streaming queries, and the one piece of state that they share."""
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelyard.workspace import cached, configured
 
+logger = logging.getLogger(__name__)
+
 _STORE = "spark.sql.streaming.stateStore"
 # RocksDB keeps large state off the heap. It is told to upload only changes, and not to read a key just to count it.
 OFF_HEAP_STATE = {
@@ -57,15 +60,28 @@ UNTIL_CAUGHT_UP = Schedule()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended, logging their batches. If one fails, stop the others and raise its error."""
+    logged = dict.fromkeys(queries, -1)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            logged = {query: _log_batches(query, after=batch) for query, batch in logged.items()}
     finally:
         for query in queries:
             query.stop()
 
 
+def _log_batches(query: StreamingQuery, after: int) -> int:
+    """Log the batches with rows that came `after` a number, and return the number of the last."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
+    for batch in batches:
+        logger.info("batch %d took in %d rows", batch.batchId, batch.numInputRows)
+        if overdue := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            logger.warning("batch %d did not count %d rows that came too far out of order", batch.batchId, overdue)
+    return max((batch.batchId for batch in batches), default=after)
+
+
 def computed_once(handle: BatchHandler) -> BatchHandler:
     """Wrap the handler of a stateful stream so that each batch is computed once, in full, beforehand.
 

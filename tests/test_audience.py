@@ -9,7 +9,7 @@ from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.operators import baskets
 from funnelyard.plans.audience import queries, selection, steps
 from funnelyard.workspace import configured
-from tests.support import NO_BROADCAST, assert_matches_sql, rows_of, stored_rows
+from tests.support import NO_BROADCAST, assert_matches_sql, at, rows_of, stored_rows
 
 
 def grouped(pairs):
@@ -138,3 +138,24 @@ def test_lookalike_scores_are_the_same_when_busy_customers_are_split(spark, awkw
     monkeypatch.setattr(baskets, "MAX_BASKET", 2)
     scores = queries.lookalike_scores(spark, awkward_dir).toArrow()
     assert_matches_sql(scores, crosscheck_sql(queries.lookalike_scores), awkward_dir)
+
+
+def test_unsubscribing_is_final_and_a_bounce_holds_until_the_next_response(spark, dataset):
+    histories = {
+        "gone": ["unsubscribed", "clicked", "bounced", "unsubscribed"],
+        "bouncing": ["bounced", "opened", "bounced", "sent"],
+        "back": ["bounced", "opened"],
+        "odd label": ["Unsubscribed"],
+        None: ["unsubscribed"],
+    }
+    steps = [(key, stage, day) for key, stages in histories.items() for day, stage in enumerate(stages, start=1)]
+    folder = dataset(
+        touch_log=[(n, key, "K1", stage, None, at(f"2026-01-0{day}")) for n, (key, stage, day) in enumerate(steps)] * 2,
+        customers=[(key, "New", None) for key in histories],
+        campaigns=[("K1", *[None] * 5, "New", None, None)],
+    ).folder
+    listed = queries.suppression_list(spark, folder)
+    assert rows_of(listed) == [("bouncing", "bounced", at("2026-01-03")), ("gone", "unsubscribed", at("2026-01-01"))]
+    assert_matches_sql(listed.toArrow(), crosscheck_sql(queries.suppression_list), folder)
+    drawn = queries.build_send_list(spark, folder, cap=2, suppress=True)
+    assert rows_of(drawn, "customer_id") == [("back",), ("odd label",)]

@@ -2,6 +2,7 @@ import pytest
 
 from funnelyard.cli import main
 from funnelyard.registry import all_queries
+from tests.support import rows_of
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -30,3 +31,11 @@ def test_dirty_tables_fail_the_command_and_name_the_checks(spark, small_dir, tmp
     assert main(["prepare-tables", "--data", small_dir, "--out", str(tmp_path)]) == 1
     assert "event_pair_unique" in capsys.readouterr().err
     assert not any(tmp_path.iterdir())
+
+
+def test_a_query_takes_its_options_and_refuses_others(spark, small_dir, tmp_path, capsys):
+    command = ["run", "slice_performance", "--data", small_dir, "--out", str(tmp_path)]
+    assert main([*command, "--set", 'channels=["Push"]', "--set", "segments=null"]) == 0
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/result"), "channel")) == {("Push",)}
+    assert main([*command, "--set", "top=3"]) == 1
+    assert "no option top; it has channels, segments" in capsys.readouterr().err

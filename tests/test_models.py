@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
+from funnelyard.cli import main
 from funnelyard.models import queries, recommendations
 from funnelyard.models.base import with_context
 from funnelyard.models.budget import reallocate_budget
@@ -119,10 +121,25 @@ def test_the_outcomes_being_predicted_never_affect_a_prediction(spark, with_othe
 
 
 @pytest.mark.parametrize("name", SUPERVISED)
-def test_every_awkward_row_gets_one_finite_prediction(spark, awkward_dir, name):
-    scored = rows_of(getattr(queries, name)(spark, awkward_dir))
+def test_every_awkward_row_gets_one_finite_prediction_and_again_from_the_saved_model(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    scored = rows_of(getattr(queries, name)(spark, awkward_dir, str(tmp_path)))
     assert len({row[:-2] for row in scored}) == len(scored) > 0
     assert all(0 < row[-1] < np.inf for row in scored)
+    monkeypatch.delattr(Estimator, "fit")
+    assert rows_of(getattr(queries, name)(spark, awkward_dir, model_dir=str(tmp_path))) == scored
+
+
+def test_a_model_is_trained_by_one_command_and_scores_other_data_by_another(spark, dataset, tmp_path):
+    def sales(key, date, gross):
+        return dataset(campaign_transactions=[(key, "U1", None, date, gross, 0.0, "Completed", gross)]).folder
+
+    model = ["order_value_model", "--model", f"{tmp_path}/saved"]
+    assert main(["train", *model, "--data", sales("T1", "2024-01-05", 50.0), "--before", "2024-02-01"]) == 0
+    later = ["--data", sales("T2", "2024-03-01", 9.0), "--since", "2024-03-01", "--out", str(tmp_path)]
+    assert main(["score", *model, *later]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/order_value_model")) == [("T2", 9, 50)]
 
 
 @pytest.mark.parametrize("past_sales", [0, 1])

@@ -17,7 +17,7 @@ from funnelyard.streaming.intake import EventValidation
 from funnelyard.streaming.runner import Schedule
 from funnelyard.streaming.totals import DailyRevenue, LivePerformance
 from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
-from tests.support import assert_matches_sql, in_order, rows_of, stored_rows, write_table
+from tests.support import assert_matches_sql, at, in_order, rows_of, stored_rows, write_table
 
 SCHEDULE = Schedule(state_partitions=2)
 
@@ -120,6 +120,19 @@ def test_a_backfill_that_stopped_goes_on_where_it_was(spark, check, awkward_dir,
     check(queries.stream_hourly_engagement(spark, awkward_dir, str(tmp_path)), queries.stream_hourly_engagement)
 
 
+def test_the_stream_command_resumes_and_warns_of_touches_far_out_of_order(spark, tmp_path, caplog):
+    def deliver(number, time):
+        touch = (number, "U1", "K1", "opened", at(time), at(time))
+        write_table(tmp_path / "touch_log.parquet" / f"{number}.parquet", "touch_log", [touch])
+        folders = ["--data", str(tmp_path), "--out", f"{tmp_path}/out"]
+        assert main(["stream", "sessions", *folders, "--state-partitions", "1"]) == 0
+
+    for number, time in enumerate(["2026-01-09 10:00", "2026-01-09 10:30", "2026-01-01 10:00"]):
+        deliver(number, time)
+    assert rows_of(EngagementSessions(spark, f"{tmp_path}/out/sessions").read(), "touches") == [(2,)]
+    assert "batch 2 did not count 1 rows" in caplog.text
+
+
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
     raw, out = tmp_path / "raw", tmp_path / "out"
 
