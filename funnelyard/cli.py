@@ -22,6 +22,7 @@ from funnelyard.plans.audience.selection import AUDIENCE_CAP
 from funnelyard.plans.ledger.settlement import settle_and_export
 from funnelyard.registry import all_queries, options_of
 from funnelyard.session import build_session
+from funnelyard.sources.arrivals import ARRIVAL_BATCHES, received_since
 from funnelyard.sources.catalog import run_sql
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.files import write_csv, write_jsonl, write_parquet
@@ -33,6 +34,7 @@ from funnelyard.streaming.totals import DailyRevenue, LivePerformance
 from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "jsonl": write_jsonl}
+DAY_OPTION = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 FOLDERS = {
     "raw": "folder of raw customers, campaigns, campaign_events and transactions files",
     "data": "folder of source tables, each as <name>.parquet",
@@ -109,7 +111,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     }[args.table]
     table = kind(spark, f"{args.out}/{args.table}")
     table.open(starting_rows)
-    table.merge(changes)
+    table.merge(changes.where(received_since(args.since)) if args.since else changes, args.batches)
     if args.compact:
         table.compact()
 
@@ -222,6 +224,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(merge, "data", "out")
     options.add_argument("table", choices=["customers", "transactions", "contacts"])
+    options.add_argument("--since", **DAY_OPTION, help="read only the changes received from this day on")
+    options.add_argument("--batches", type=int, default=ARRIVAL_BATCHES, help="steps to merge the changes in")
     options.add_argument("--compact", action="store_true", help="afterwards rewrite the table as one Parquet folder")
 
     command(refresh, "data", "out")
@@ -236,10 +240,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--state-partitions", type=int, help="parts that the state is kept in; fixed by the first run")
 
     options = command(train, "data", "model")
-    options.add_argument("--before", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    options.add_argument("--before", **DAY_OPTION, required=True)
 
     options = command(score, "data", "model", "out")
-    options.add_argument("--since", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    options.add_argument("--since", **DAY_OPTION, required=True)
 
     options = command(run, "data")
     options.add_argument("query", choices=all_queries(), metavar="query")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,15 +44,37 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FunnelyardError(f"could not move {source} to {target}")
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create or overwrite a small text file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as file:
+        file.write(bytearray(text, "utf-8"))
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as file:
+        return bytes(file.readAllBytes()).decode("utf-8")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in order."""
     file_system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that Spark wrote to the end; a write that was cut short is not listed."""
-    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{folder}/*/_SUCCESS")]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, from one listing; none if it does not exist."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*")]
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark wrote a folder to the end, as opposed to not at all or only in part."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:

@@ -19,6 +19,7 @@ from funnelyard.operators.frames import add_up, union_all
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.keys import latest_per_key
 from funnelyard.schemas import CONTACT_KEY, DELETE
+from funnelyard.sources.arrivals import received_since
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
 
@@ -62,7 +63,7 @@ class RevenueRefresh:
         """
         run = self._summaries.next_batch()
         since = self._summaries.read().agg(F.max("month")).first()[0] or OPENING
-        pending = corrections.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz")).select(
+        pending = corrections.where(received_since(since)).select(
             "transaction_id",
             month_start("received_at").alias("month"),
             _version(F.col("changed_at"), F.col("correction_id"), F.col("change_type") != DELETE),

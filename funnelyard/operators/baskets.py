@@ -1,7 +1,7 @@
-"""Each owner's different items as arrays of bounded size, and products with the matrix of shared owners.
+"""Each owner's different items as arrays of bounded size, and the matrix of owners that items share.
 
 Nearly every owner has a handful of items. A few, such as a link scanner, may have any number. Theirs are
-never gathered in one array or paired with each other.
+cut into bands by hash, and never gathered in one array.
 """
 
 import math
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import is_true
 from funnelyard.operators.cooccurrence import BLOCK_WIDTH, cooccurrence
+from funnelyard.operators.frames import add_up, union_all
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.matrix import Product, matrix_product, sum_per_item
+from funnelyard.sizes import total_cores
+from funnelyard.workspace import materialize
 
 MAX_BASKET = BLOCK_WIDTH
 
@@ -26,28 +29,32 @@ def gather_baskets(rows: DataFrame, owner: Column, item: Column, mark: Column) -
     describes its whole owner: their number of items, `degree`, that of marked ones, `marks`, and whether
     any of their rows `has_mark`.
     """
-    links = rows.where(owner.isNotNull()).select(owner.alias("owner"), item.alias("item"), is_true(mark).alias("mark"))
-    contents = [
-        F.collect_set("item").alias("items"),
-        F.collect_set(F.when(F.col("mark"), F.col("item"))).alias("marked"),
-        F.bool_or("mark").alias("has_mark"),
-    ]
-    sizes = {"degree": F.size("items"), "marks": F.size("marked")}
-    bands = math.ceil(links.agg(F.count_distinct("item")).first()[0] / MAX_BASKET)
-    if bands <= 1:
-        return links.groupBy("owner").agg(*contents).withColumns(sizes)
+    links = _links(rows, owner, item, mark)
+    return _gather(links, _count_bands(links)).drop("band")
 
-    all_bands = Window.partitionBy("owner")
-    totals = {name: F.sum(size).over(all_bands) for name, size in sizes.items()}
-    totals["has_mark"] = F.bool_or("has_mark").over(all_bands)
-    return (
-        links.groupBy("owner", F.pmod(F.hash("item"), F.lit(bands)).alias("band"))
-        .agg(*contents)
-        .withColumns(totals)
-        .groupBy("owner", *totals, F.when(_is_wide(), F.col("band")).alias("band"))
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("items", "marked")))
-        .drop("band")
+
+def shared_owners(rows: DataFrame, owner: Column, item: Column) -> DataFrame:
+    """The `cooccurrence` of the items in `rows`, however many of them one owner has.
+
+    What a wide owner adds between two of their bands is a block of its own, and these are spread over tasks.
+    """
+    links = _links(rows, owner, item, F.lit(False))
+    bands = _count_bands(links)
+    baskets = _gather(links, bands)
+    if bands <= 1:
+        return cooccurrence(baskets, "items")
+
+    baskets = materialize(baskets.select("owner", "degree", "band", "items"), "baskets")
+    wide = baskets.where(_is_wide()).select("owner", "band", "items")
+    blocks = (
+        wide.join(wide.toDF("owner", "other_band", "other_items"), "owner")
+        .where(F.col("band") < F.col("other_band"))
+        .repartition(total_cores(rows.sparkSession), "owner", "band", "other_band")
+        .sortWithinPartitions("band", "other_band")
+        .select(F.concat("items", "other_items").alias("items"))
     )
+    between_bands = cooccurrence(blocks, "items").where(_band("item_a", bands) != _band("item_b", bands))
+    return add_up(union_all([cooccurrence(baskets, "items"), between_bands]), ["item_a", "item_b"])
 
 
 def basket_product(baskets: DataFrame, items: pa.Array) -> Product:
@@ -71,5 +78,40 @@ def basket_product(baskets: DataFrame, items: pa.Array) -> Product:
     return multiply
 
 
+def _links(rows: DataFrame, owner: Column, item: Column, mark: Column) -> DataFrame:
+    return rows.where(owner.isNotNull()).select(owner.alias("owner"), item.alias("item"), is_true(mark).alias("mark"))
+
+
+def _count_bands(links: DataFrame) -> int:
+    return math.ceil(links.agg(F.count_distinct("item")).first()[0] / MAX_BASKET)
+
+
+def _band(item: str, bands: int) -> Column:
+    return F.pmod(F.hash(item), F.lit(bands))
+
+
+def _gather(links: DataFrame, bands: int) -> DataFrame:
+    """While all items fit one basket, that bounds every owner. Beyond it, owners are sized band by band first."""
+    contents = [
+        F.collect_set("item").alias("items"),
+        F.collect_set(F.when(F.col("mark"), F.col("item"))).alias("marked"),
+        F.bool_or("mark").alias("has_mark"),
+    ]
+    sizes = {"degree": F.size("items"), "marks": F.size("marked")}
+    if bands <= 1:
+        return links.groupBy("owner").agg(*contents).withColumns(sizes)
+
+    all_bands = Window.partitionBy("owner")
+    totals = {name: F.sum(size).over(all_bands) for name, size in sizes.items()}
+    totals["has_mark"] = F.bool_or("has_mark").over(all_bands)
+    return (
+        links.groupBy("owner", _band("item", bands).alias("band"))
+        .agg(*contents)
+        .withColumns(totals)
+        .groupBy("owner", *totals, F.when(_is_wide(), F.col("band")).alias("band"))
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("items", "marked")))
+    )
+
+
 def _is_wide() -> Column:
     return F.col("degree") > MAX_BASKET

@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelyard.operators.baskets import shared_owners
 from funnelyard.operators.components import component_leaders
-from funnelyard.operators.cooccurrence import cooccurrence, with_own_totals
+from funnelyard.operators.cooccurrence import with_own_totals
 from funnelyard.operators.joins import spread_join
-from funnelyard.schemas import CONTACT_KEY
 from funnelyard.workspace import materialize
 
 LINKING_JACCARD = Fraction(1, 10)
@@ -16,8 +16,7 @@ LINKING_JACCARD = Fraction(1, 10)
 
 def _shared_customers(events: DataFrame) -> DataFrame:
     """Every pair of campaigns with a customer in common, each campaign's pair with itself included."""
-    received = events.dropna(subset=CONTACT_KEY).groupBy("customer_id").agg(F.collect_set("campaign_id").alias("ids"))
-    return with_own_totals(cooccurrence(received, "ids")).select(
+    return with_own_totals(shared_owners(events, F.col("customer_id"), F.col("campaign_id"))).select(
         F.col("item_a").alias("campaign_a"),
         F.col("item_b").alias("campaign_b"),
         F.col("total_a").cast("long").alias("audience_a"),

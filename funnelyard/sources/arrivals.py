@@ -1,5 +1,6 @@
 """Cutting a log into batches in order of arrival."""
 
+import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 ARRIVAL_BATCHES = 3
 
 
+def received_since(day: datetime.date) -> Column:
+    """A condition, which reaches the scan as a filter, for the rows that arrived on or after a day."""
+    return F.col("received_at") >= F.lit(day).cast("timestamp_ntz")
+
+
 def arrival_periods(log: DataFrame, count: int = ARRIVAL_BATCHES) -> list[Column]:
     """Conditions on `received_at` that cut a log into up to `count` batches of about equal size, earliest first.
 

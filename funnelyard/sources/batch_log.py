@@ -1,13 +1,18 @@
 """A Parquet table that grows by numbered batches."""
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelyard.filesystem import finished_subfolders
+from funnelyard.filesystem import is_finished, names_in
 from funnelyard.sources.files import read_parquet_folders, write_parquet
 
+_PREFIX = "batch="
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -21,21 +26,29 @@ class BatchLog:
         """Store a batch, and return it as stored."""
         return write_parquet(rows, self._path(batch))
 
-    def batches(self, before: float = float("inf")) -> list[int]:
-        """The numbers of the batches that were written to the end, in order."""
-        numbers = (int(name.removeprefix("batch=")) for name in finished_subfolders(self.spark, self.folder))
-        return sorted(number for number in numbers if number < before)
+    def has(self, batch: int) -> bool:
+        """Whether a batch was written to the end. Only such batches are ever read."""
+        return is_finished(self.spark, self._path(batch))
+
+    def last_batch(self, before: float = math.inf) -> int | None:
+        """The number of the last batch, or of the last before a number; None if there is none."""
+        return next(self._newest_first(before), None)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches, or of those before a number."""
-        return self._read(self.batches(before))
+        return self._read(self._newest_first(before))
 
-    def read_last(self, before: float = float("inf")) -> DataFrame:
+    def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last such batch only, for tables in which each batch replaces the one before."""
-        return self._read(self.batches(before)[-1:])
+        return self._read(islice(self._newest_first(before), 1))
+
+    def _newest_first(self, before: float) -> Iterator[int]:
+        names = (name for name in names_in(self.spark, self.folder) if name.startswith(_PREFIX))
+        numbers = sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
+        return (number for number in numbers if number < before and self.has(number))
 
-    def _read(self, batches: list[int]) -> DataFrame:
+    def _read(self, batches: Iterable[int]) -> DataFrame:
         return read_parquet_folders(self.spark, [self._path(batch) for batch in batches], self.schema)
 
     def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
+        return f"{self.folder}/{_PREFIX}{batch}"

@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.filesystem import full_path
+from funnelyard.sources.status import replacing, require_complete
 from funnelyard.workspace import concurrently
 
 
@@ -56,10 +57,12 @@ class Warehouse:
             rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.folder}/{name}")
 
         self._create_database()
-        concurrently(self.spark, (partial(replace, name, rows) for name, rows in tables.items()))
+        with replacing(self.spark, self.folder):
+            concurrently(self.spark, (partial(replace, name, rows) for name, rows in tables.items()))
 
     def attach_tables(self, *names: str) -> None:
-        """Register tables that an earlier session stored, for catalogs that do not outlive a session."""
+        """Register tables that an earlier session stored in full, for catalogs that do not outlive a session."""
+        require_complete(self.spark, self.folder)
         self._create_database()
         for name in names:
             if not self.spark.catalog.tableExists(self.qualified(name)):

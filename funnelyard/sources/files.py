@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from funnelyard.filesystem import MARK_FINISHED
 from funnelyard.operators.frames import inline_table
+from funnelyard.sources.status import replacing
 from funnelyard.workspace import concurrently
 
 # Spark's default formats stop at milliseconds.
@@ -71,7 +72,9 @@ def write_csv_and_parquet(reports: Mapping[str, DataFrame], folder: str) -> dict
     """Write each report as `<name>.csv` and `<name>.parquet`, side by side, and return the Parquet copies."""
     writes = [partial(write_parquet, rows, f"{folder}/{name}.parquet") for name, rows in reports.items()]
     writes += [partial(write_csv, rows, f"{folder}/{name}.csv") for name, rows in reports.items()]
-    stored = concurrently(next(iter(reports.values())).sparkSession, writes)
+    spark = next(iter(reports.values())).sparkSession
+    with replacing(spark, folder):
+        stored = concurrently(spark, writes)
     return dict(zip(reports, stored[: len(reports)], strict=True))
 
 

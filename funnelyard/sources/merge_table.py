@@ -1,13 +1,14 @@
 """A Parquet table that takes in batches of changes without being rewritten for each."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelyard.filesystem import finished_subfolders
+from funnelyard.filesystem import is_finished, names_in
 from funnelyard.sources.files import read_parquet_folders, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -61,12 +62,16 @@ class MergeTable:
         return self._read(self._parts())
 
     def _parts(self) -> list[range]:
-        """The widest finished parts that together hold every batch once, oldest first."""
-        names = (name.split("-") for name in finished_subfolders(self.spark, self.folder))
-        widest = {int(first): range(int(first), int(last) + 1) for first, last in sorted(names)}
+        """The widest finished parts that together hold every batch once, oldest first.
+
+        Only those are opened, so covered parts that pile up over the years do not slow a batch down.
+        """
+        spans = (re.fullmatch(r"(\d+)-(\d+)", name) for name in names_in(self.spark, self.folder))
+        listed = [range(int(span[1]), int(span[2]) + 1) for span in spans if span]
         parts: list[range] = []
-        while part := widest.get(parts[-1].stop if parts else 0):
-            parts.append(part)
+        for part in sorted(listed, key=lambda part: (part.start, -part.stop)):
+            if part.start == (parts[-1].stop if parts else 0) and is_finished(self.spark, self._path(part)):
+                parts.append(part)
         return parts
 
     def _combine(self, parts: Sequence[range]) -> None:

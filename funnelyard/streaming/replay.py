@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelyard.filesystem import MARK_FINISHED, finished_subfolders, make_folder, matching_paths, move_folder
+from funnelyard.filesystem import MARK_FINISHED, is_finished, make_folder, matching_paths, move_folder
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.sizes import estimated_bytes, total_cores
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
@@ -36,7 +36,7 @@ def replay_in_arrival_order(
     spark = log.sparkSession
     waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
     deliveries = max(ARRIVAL_BATCHES, estimated_bytes(log) // DELIVERY_SIZE)
-    if "waiting" not in finished_subfolders(spark, folder) and (periods := arrival_periods(log, deliveries)):
+    if not is_finished(spark, waiting) and (periods := arrival_periods(log, deliveries)):
         number = first_that_applies({f"{position:06d}": period for position, period in enumerate(periods)})
         writer = log.withColumn("delivery", number).write.options(**MARK_FINISHED)
         writer.parquet(waiting, mode="overwrite", partitionBy="delivery")

@@ -63,7 +63,7 @@ class LivePerformance:
 
     def read(self) -> DataFrame:
         """The table as of the last batch; all zeros before the first."""
-        return self._performance.read_last() if self._performance.batches() else self._from_totals()
+        return self._from_totals() if self._performance.last_batch() is None else self._performance.read_last()
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         """New ids add up. Of a campaign's running sums, those that have seen the most rows are the latest."""

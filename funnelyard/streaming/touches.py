@@ -85,7 +85,8 @@ class TimelyTouchJob(ABC):
     def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of touches."""
         needed = touches.where(F.col("stage").isin(*self.stages) | ~_is_timely())
-        clocked = needed.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        # A watermark starts at 1970, and would take an arrival that is stamped no later than that for overdue.
+        clocked = needed.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(1))))
         different = first_arrivals(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds")).drop("arrival")
         return schedule.for_each_batch(different, computed_once(self._divide), f"{self._folder}/checkpoint")
 
@@ -159,7 +160,7 @@ class SettlingJob(TimelyTouchJob):
 
     def close(self) -> None:
         """Declare the feed ended, and settle everything that is still open."""
-        if self.settled.batches(before=self._CLOSING_BATCH)[-1:] != self.pending.batches()[-1:]:
+        if self.settled.last_batch(before=self._CLOSING_BATCH) != self.pending.last_batch():
             raise FunnelyardError(f"the job in {self._folder} stopped within a batch; resume it before closing")
         self.settled.write(self._results(self.pending.read_last(), F.lit(True)), self._CLOSING_BATCH)
 
@@ -167,7 +168,8 @@ class SettlingJob(TimelyTouchJob):
         """The settled results and, until the feed is closed, the open ones as they stand."""
         if self._is_closed():
             return self.settled.read()
-        whole = max(set(self.settled.batches()) & set(self.pending.batches()), default=-1) + 1
+        last = [self.settled.last_batch(), self.pending.last_batch()]
+        whole = 0 if None in last else min(last) + 1
         return union_all([self.settled.read(whole), self._results(self.pending.read_last(whole), F.lit(True))])
 
     @abstractmethod
@@ -183,7 +185,7 @@ class SettlingJob(TimelyTouchJob):
         """The results of the pending rows that are due."""
 
     def _is_closed(self) -> bool:
-        return self._CLOSING_BATCH in self.settled.batches()
+        return self.settled.has(self._CLOSING_BATCH)
 
     def _count(self, touches: DataFrame, batch: int) -> None:
         newest = touches.agg(epoch_micros(F.max("received_at"))).first()[0]

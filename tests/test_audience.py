@@ -134,10 +134,10 @@ def test_adjusted_rates_equal_a_direct_solution_for_all_effects(spark, request,
         assert adjusted_rate == pytest.approx(converted.mean() + effects[unknowns[1, campaign]], abs=1e-12)
 
 
-def test_lookalike_scores_are_the_same_when_busy_customers_are_split(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("query", [queries.lookalike_scores, queries.audience_overlap])
+def test_results_are_the_same_when_busy_customers_are_split(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(baskets, "MAX_BASKET", 2)
-    scores = queries.lookalike_scores(spark, awkward_dir).toArrow()
-    assert_matches_sql(scores, crosscheck_sql(queries.lookalike_scores), awkward_dir)
+    assert_matches_sql(query(spark, awkward_dir).toArrow(), crosscheck_sql(query), awkward_dir)
 
 
 def test_unsubscribing_is_final_and_a_bounce_holds_until_the_next_response(spark, dataset):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelyard import schemas
+from funnelyard.cli import main
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.jobs import queries
 from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
@@ -45,6 +46,14 @@ def test_a_late_older_upsert_does_not_revive_a_deleted_customer(spark, table, tm
         assert rows_of(master.read()) == [("U2", "New", None, None)]
 
 
+def test_the_merge_command_can_skip_changes_that_earlier_runs_have_seen(spark, dataset, tmp_path):
+    arrivals = {"early": at("2026-01-01 23:59:59"), "due": at("2026-01-02")}
+    updates = [(n, key, "upsert", None, None, at("2025-01-01"), time) for n, (key, time) in enumerate(arrivals.items())]
+    folders = ["--data", dataset(customer_updates=updates).folder, "--out", str(tmp_path)]
+    assert main(["merge", "customers", *folders, "--since", "2026-01-02", "--batches", "1"]) == 0
+    assert rows_of(CustomerMaster(spark, f"{tmp_path}/customers").read(), "customer_id") == [("due",)]
+
+
 def test_starting_rows_with_a_null_or_conflicting_id_are_quarantined(spark, table, tmp_path):
     ids_and_dates = [("T1", "2026-3-1"), ("T1", "2026-3-1"), ("T2", "2026-3-1"), ("T2", "2026-03-01"), (None, "tbd")]
     ledger = CorrectedTransactions(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from funnelyard import schemas
 from funnelyard.cli import main
+from funnelyard.errors import FunnelyardError
 from funnelyard.jobs import queries
 from funnelyard.jobs.prepare import Preparation, prepare_folder
 from funnelyard.plans.performance.campaigns import campaign_performance, curate
@@ -48,7 +49,8 @@ def test_raw_files_become_tables_a_view_and_a_sorted_report(spark, raw, tmp_path
     out = tmp_path / "the team's output"
     arguments = ["prepare", "--raw", os.path.relpath(raw), "--out", os.path.relpath(out), "--database", database]
     assert main(arguments) == 0
-    assert {table.name for table in (out / "tables").iterdir()} == set(DATASETS)
+    assert {table.name for table in (out / "tables").iterdir() if table.is_dir()} == set(DATASETS)
+    assert [(out / folder / "_STATUS").read_text() for folder in ("tables", "curated")] == ["complete"] * 2
 
     report = []
     for part in sorted((out / "curated/campaign_performance.csv").glob("part-*")):
@@ -96,10 +98,13 @@ def test_a_reload_that_stopped_between_writes_is_simply_run_again(spark, raw, tm
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DataFrameWriter, "saveAsTable", save_or_stop)
         stopped.load(LandingFolder(spark, str(raw)))
+    with pytest.raises(FunnelyardError, match="no complete set"):
+        stopped.reopen()
 
     (raw / "customers.csv").write_text("customer_id,customer_segment,loyalty_member\nU1,New,True\n")
     rerun = stopped if same_catalog else Preparation(spark, stopped.out_dir, unique_name("test"))
     rerun.load(LandingFolder(spark, str(raw)))
+    rerun.reopen()
     assert rows_of(rerun.control_totals()) == [
         ("campaign_events", 1, 0, None),
         ("campaigns", 2, 1, None),

@@ -120,6 +120,13 @@ def test_a_backfill_that_stopped_goes_on_where_it_was(spark, check, awkward_dir,
     check(queries.stream_hourly_engagement(spark, awkward_dir, str(tmp_path)), queries.stream_hourly_engagement)
 
 
+def test_touches_from_the_ends_of_the_calendar_all_count(spark, dataset):
+    times = [at(time) for time in ("0001-01-01", "1969-12-31 23:00", "1970-01-01", "9999-12-31 23:00")]
+    data = dataset(touch_log=[(n, None, None, "sent", time, time) for n, time in enumerate(times)])
+    hours = queries.stream_hourly_engagement(spark, data.folder)
+    assert rows_of(hours, "hour_start", "sent") == [(time, 1) for time in times]
+
+
 def test_the_stream_command_resumes_and_warns_of_touches_far_out_of_order(spark, tmp_path, caplog):
     def deliver(number, time):
         touch = (number, "U1", "K1", "opened", at(time), at(time))
