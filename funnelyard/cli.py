@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from funnelyard.errors import FunnelyardError
@@ -58,11 +59,11 @@ STREAMS = {
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Load raw files, check their keys, store four tables and export the curated report."""
-    prepare_folder(spark, args.raw, args.out, args.database)
+    prepare_folder(spark, args.raw, args.out, args.database, args.quarantine)
 
 
 def prepare_tables(spark: SparkSession, args: Namespace) -> None:
-    """Like prepare, but from Parquet tables, and optionally setting bad rows aside."""
+    """Like prepare, but from Parquet tables."""
     preparation, tables = Preparation(spark, args.out, args.database), Dataset(spark, args.data).preparation_inputs()
     if args.quarantine:
         preparation.run_with_quarantine(tables)
@@ -197,10 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("query", choices=models)
         return options
 
-    command(prepare, "raw", "out")
-
-    options = command(prepare_tables, "data", "out")
-    options.add_argument("--quarantine", action="store_true", help="set aside rows that would fail the key checks")
+    for options in (command(prepare, "raw", "out"), command(prepare_tables, "data", "out")):
+        options.add_argument("--quarantine", action="store_true", help="set aside rows that would fail the key checks")
 
     options = command(sql, "out")
     options.add_argument("--rows", type=int, default=20)
@@ -269,4 +268,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except FunnelyardError as refusal:
         print(f"funnelyard: {refusal}", file=sys.stderr)
         return 1
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        print(f"funnelyard: {error.getMessageParameters()['errorMessage']}", file=sys.stderr)
+        return 1
     return 0

@@ -42,8 +42,15 @@ class Preparation:
         self.out_dir = out_dir
         self.warehouse = Warehouse(spark, f"{out_dir}/tables", database)
 
-    def run(self, landing: Landing) -> DataFrame:
-        """Load delivered files and publish the report, which is returned as stored."""
+    def run(self, landing: Landing, with_quarantine: bool = False) -> DataFrame:
+        """Load delivered files and publish the report, which is returned as stored.
+
+        `with_quarantine` sets aside rows with bad keys. A malformed file stops the job either way.
+        """
+        if with_quarantine:
+            tables = landing.tables()
+            with cached(*tables.values()):
+                return self.run_with_quarantine(tables)
         self.load(landing)
         return self.publish()
 
@@ -124,6 +131,8 @@ class Preparation:
         return union_labelled({name: describe(self.warehouse.table(name)) for name in GRAIN}, "table_name")
 
 
-def prepare_folder(spark: SparkSession, raw_dir: str, out_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+def prepare_folder(
+    spark: SparkSession, raw_dir: str, out_dir: str, database: str = DEFAULT_DATABASE, with_quarantine: bool = False
+) -> DataFrame:
     """Run the main job from a folder of raw files to an output folder."""
-    return Preparation(spark, out_dir, database).run(LandingFolder(spark, raw_dir))
+    return Preparation(spark, out_dir, database).run(LandingFolder(spark, raw_dir), with_quarantine)

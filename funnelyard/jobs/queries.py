@@ -1,4 +1,7 @@
-"""The batch jobs run on a data folder. Their outputs go to `out_dir`, or else to scratch space."""
+"""The batch jobs run on a data folder. Their outputs go to `out_dir`, or else to scratch space.
+
+The preparation jobs also name their tables for SQL: in `database`, or else in a new one that no other run uses.
+"""
 
 from collections.abc import Sequence
 
@@ -6,42 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.jobs import exports
 from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
-from funnelyard.jobs.prepare import Preparation, prepare_folder
+from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.restore import restore_files
 from funnelyard.workspace import output_path, scratch_folder, unique_name
 
 
-def _preparation(spark: SparkSession, out_dir: str | None) -> Preparation:
-    return Preparation(spark, out_dir or scratch_folder(spark, "prepared"), unique_name("marketing"))
+def _preparation(spark: SparkSession, out_dir: str | None, database: str | None) -> Preparation:
+    return Preparation(spark, out_dir or scratch_folder(spark, "prepared"), database or unique_name(DEFAULT_DATABASE))
 
 
-def prepare_campaign_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_campaign_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """The main job: load the archived raw files, check their keys, store them and export the curated report."""
-    return _preparation(spark, out_dir).run(Dataset(spark, data_dir).archive)
+    return _preparation(spark, out_dir, database).run(Dataset(spark, data_dir).archive)
 
 
-def prepare_from_landing_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_from_landing_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Unpack the archived raw files and run the main job from that folder, as the command line does."""
-    raw_dir = scratch_folder(spark, "landing")
-    restore_files(Dataset(spark, data_dir).archive, raw_dir)
-    return prepare_folder(spark, raw_dir, out_dir or scratch_folder(spark, "prepared"), unique_name("marketing"))
+    landing = restore_files(Dataset(spark, data_dir).archive, scratch_folder(spark, "landing"))
+    return _preparation(spark, out_dir, database).run(landing)
 
 
-def prepare_validation_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_validation_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Report the six key checks on the unvetted sources, and publish only if all pass."""
-    return _preparation(spark, out_dir).run_gated(Dataset(spark, data_dir).preparation_inputs())
+    return _preparation(spark, out_dir, database).run_gated(Dataset(spark, data_dir).preparation_inputs())
 
 
-def prepare_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_with_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the curated report from dirty sources, setting aside the rows that would fail the key checks."""
-    return _preparation(spark, out_dir).run_with_quarantine(Dataset(spark, data_dir).preparation_inputs())
+    return _preparation(spark, out_dir, database).run_with_quarantine(Dataset(spark, data_dir).preparation_inputs())
 
 
-def reload_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reload_source_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
     """Replace the four stored tables, whatever a stopped run left of them, and report what they hold."""
-    preparation = _preparation(spark, out_dir)
+    preparation = _preparation(spark, out_dir, database)
     preparation.load(Dataset(spark, data_dir).archive)
     return preparation.control_totals()
 

@@ -126,6 +126,12 @@ class LandingFolder(Landing):
         schema = StructType([StructField(name, schemas.TEXT) for name in header])
         return self._read(dataset, "csv", schema, multiLine=self._may_quote_line_breaks(dataset), **_STRICT_CSV)
 
+    def campaigns(self) -> DataFrame:
+        """In a folder, the plan may also be delivered as headed CSV instead of in workbooks."""
+        if matching_paths(self.spark, f"{self.folder}/{{campaigns.csv,campaigns/*.csv}}"):
+            return with_dates(self._typed_csv("campaigns", schemas.CAMPAIGNS))
+        return super().campaigns()
+
     def _may_quote_line_breaks(self, dataset: str) -> bool:
         """Unless some line ends inside quotes, files can be split over tasks. A stream cannot look ahead."""
         if self.files_per_batch:

@@ -90,3 +90,10 @@ def physical_plan(frame: DataFrame) -> str:
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time at which it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def documented_queries() -> dict[str, list[str]]:
+    """The purpose, options and columns that the documentation gives for each query."""
+    lines = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8").splitlines()
+    rows = ([cell.strip(" `") for cell in line.strip("|").split("|")] for line in lines if line.startswith("| `"))
+    return {name: cells for name, *cells in rows}

@@ -1,8 +1,8 @@
 import pytest
 
 from funnelyard.cli import main
-from funnelyard.registry import all_queries
-from tests.support import rows_of
+from funnelyard.registry import all_queries, options_of
+from tests.support import documented_queries, rows_of
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -12,6 +12,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_is_documented_with_its_purpose_and_options():
+    described = {name: [query.__doc__, ", ".join(options_of(query))] for name, query in all_queries().items()}
+    assert {name: cells[:2] for name, cells in documented_queries().items()} == described
+
+
 @pytest.mark.parametrize(
     "command, output",
     [

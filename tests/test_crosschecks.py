@@ -7,7 +7,7 @@ import pytest
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.registry import all_queries
 from funnelyard.workspace import configured
-from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan
+from tests.support import NO_BROADCAST, assert_matches_sql, documented_queries, physical_plan
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
@@ -29,6 +29,7 @@ class CrossCheck:
             result, sql = QUERIES[name](spark, data_dir), crosscheck_sql(QUERIES[name])
             plan = physical_plan(result)
             assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+            assert ", ".join(result.columns) == documented_queries()[name][-1]
             rows = result.toArrow()
             if sql:
                 assert_matches_sql(rows, sql, data_dir)

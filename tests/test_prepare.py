@@ -73,6 +73,29 @@ def test_raw_files_become_tables_a_view_and_a_sorted_report(spark, raw, tmp_path
     assert "30.0" in capsys.readouterr().out
 
 
+def test_raw_files_with_a_csv_plan_and_bad_keys_are_published_with_a_quarantine(spark, tmp_path, database, capsys):
+    raw, out = tmp_path / "raw", tmp_path / "out"
+    (raw / "campaigns").mkdir(parents=True)
+
+    def deliver(name, schema, *records):
+        (raw / name).write_text("\n".join([",".join(schema.names), *records]))
+
+    deliver("campaigns/spring.csv", schemas.CAMPAIGNS, 'K1,"Spring,\nagain",Email,2026-3-1,tbd,30,New,0.1,2')
+    deliver("customers.csv", schemas.CUSTOMERS, "U1,New,True", "U2,New,True", "U2,New,False")
+    deliver("transactions.csv", schemas.TRANSACTIONS, ",U1,K1,,ten,0,Completed,10")
+    (raw / "campaign_events.json").write_text(json.dumps(dict(zip(schemas.EVENTS.names, EVENT, strict=True))))
+    arguments = ["prepare", "--quarantine", "--raw", str(raw), "--out", str(out), "--database", database]
+    assert main(arguments) == 1
+    assert "funnelyard: value of the wrong type in transactions.csv" in capsys.readouterr().err
+    assert not out.exists()
+
+    deliver("transactions.csv", schemas.TRANSACTIONS, *["T1,U1,K1,,15,0,Completed,15"] * 2)
+    assert main(arguments) == 0
+    report = spark.read.parquet(f"{out}/curated/campaign_performance.parquet")
+    assert rows_of(report, "campaign_name", "start_date", "roas") == [("Spring,\nagain", day("2026-03-01"), 0.5)]
+    assert rows_of(spark.read.parquet(f"{out}/quarantine"), "reason") == [("conflicting_key",)] * 2
+
+
 def test_a_missing_dataset_is_named(spark, tmp_path, capsys):
     assert main(["prepare", "--raw", str(tmp_path), "--out", str(tmp_path / "out")]) == 1
     assert "no file or folder for customers" in capsys.readouterr().err
