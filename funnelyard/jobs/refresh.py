@@ -23,14 +23,15 @@ from funnelyard.sources.arrivals import received_since
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
 
-# The opening state is filed under a month before every real one.
-OPENING = datetime.date(1600, 1, 1)
+# A month is stored as the number of its first day, so that the opening state can be filed before every real one.
+DAY_ZERO = datetime.date(1970, 1, 1)
+OPENING = -(10**9)
 
 _VERSION = (
     "changed_at timestamp_ntz, correction_id bigint, campaign_id string, customer_id string, live int, cents bigint"
 )
-_JOURNAL = f"transaction_id string, month date, sign int, version struct<{_VERSION}>"
-_SUMMARY = "month date, campaign_id string, run int, transactions bigint, purchasing_customers bigint, cents bigint"
+_JOURNAL = f"transaction_id string, month int, sign int, version struct<{_VERSION}>"
+_SUMMARY = "month int, campaign_id string, run int, transactions bigint, purchasing_customers bigint, cents bigint"
 _SUMMARY_KEY = ["month", "campaign_id"]
 
 
@@ -62,10 +63,12 @@ class RevenueRefresh:
         they are, and their corrections are not read.
         """
         run = self._summaries.next_batch()
-        since = self._summaries.read().agg(F.max("month")).first()[0] or OPENING
-        pending = corrections.where(received_since(since)).select(
+        since = self._summaries.read().agg(F.coalesce(F.max("month"), F.lit(OPENING))).first()[0]
+        if since != OPENING:
+            corrections = corrections.where(received_since(DAY_ZERO + datetime.timedelta(days=since)))
+        pending = corrections.select(
             "transaction_id",
-            month_start("received_at").alias("month"),
+            F.unix_date(month_start("received_at")).alias("month"),
             _version(F.col("changed_at"), F.col("correction_id"), F.col("change_type") != DELETE),
         )
         months = sorted(pending.agg(F.collect_set("month")).first()[0])
@@ -76,7 +79,7 @@ class RevenueRefresh:
         """Per refresh and campaign: transactions, different buyers and net revenue as they stood then."""
         stored = self._summaries.read().where((F.col("month") > OPENING) & (F.col("transactions") > 0))
         return stored.select(
-            F.col("month").alias("refresh_month"),
+            F.date_from_unix_date("month").alias("refresh_month"),
             "campaign_id",
             "transactions",
             "purchasing_customers",
@@ -98,7 +101,7 @@ class RevenueRefresh:
             .where(F.col("version").isNotNull())
         )
 
-    def _post(self, entries: DataFrame, run: int, since: datetime.date, months: Sequence[datetime.date]) -> None:
+    def _post(self, entries: DataFrame, run: int, since: int, months: Sequence[int]) -> None:
         """Journal `entries`, and store the summaries of `months` that they lead to from that of `since`."""
         moves = _moves(self._journal.write(entries, run))
         customers = moves.select("customer_id").distinct()

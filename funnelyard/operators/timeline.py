@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.functions.numbers import zero_fill
-from funnelyard.operators.skew import HotKeys
+from funnelyard.operators.skew import HotKeys, find_hot_keys
+from funnelyard.sizes import has_few_rows
 
 _BEFORE_ALL_HOURS = -(2**62)
 
@@ -69,6 +70,11 @@ class SumBefore(Scan):
         return near + zero_fill(far)
 
 
+def keys_to_split(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The `hot` keys for `scan_timeline`. None are looked for in a frame that one task could sort whole."""
+    return None if has_few_rows(rows.select(*keys)) else find_hot_keys(rows, keys)
+
+
 def scan_timeline(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None, **scans: Scan
 ) -> DataFrame:

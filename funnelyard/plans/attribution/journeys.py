@@ -8,8 +8,7 @@ from funnelyard.errors import SummaryTooLarge
 from funnelyard.functions.dates import hour_start
 from funnelyard.operators.frames import inline_table
 from funnelyard.operators.joins import spread_join
-from funnelyard.operators.skew import find_hot_keys
-from funnelyard.operators.timeline import Following, Previous, scan_timeline
+from funnelyard.operators.timeline import Following, Previous, keys_to_split, scan_timeline
 from funnelyard.sizes import fetch_summary
 
 PATH_SEPARATOR = " > "
@@ -35,7 +34,7 @@ def _journey_steps(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
         steps,
         ["customer_id"],
         _IN_ORDER,
-        find_hot_keys(relevant, ["customer_id"]),
+        keys_to_split(relevant, ["customer_id"]),
         previous=Previous(F.struct("channel")),
         journey=Following(F.when(F.col("channel").isNull(), F.col("touch_id"))),
     )

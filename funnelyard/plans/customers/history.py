@@ -8,8 +8,8 @@ from funnelyard.functions.labels import first_that_applies, is_true
 from funnelyard.functions.numbers import from_cents, sum_cents
 from funnelyard.operators.frames import union_all
 from funnelyard.operators.keys import latest_per_key
-from funnelyard.operators.skew import HotKeys, find_hot_keys
-from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
+from funnelyard.operators.skew import HotKeys
+from funnelyard.operators.timeline import Following, Previous, SumBefore, keys_to_split, scan_timeline
 from funnelyard.schemas import CUSTOMER_TRAITS, DELETE
 from funnelyard.workspace import materialize
 
@@ -50,7 +50,7 @@ def segment_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
     `valid_from` is included and null for the master's state; `valid_to` is excluded and null while it lasts.
     """
-    hot = find_hot_keys(updates, ["customer_id"])
+    hot = keys_to_split(updates, ["customer_id"])
     periods = scan_timeline(
         _changes_of_state(customers, updates, hot).drop("before"),
         ["customer_id"],
@@ -79,7 +79,7 @@ def segment_migration(customers: DataFrame, updates: DataFrame) -> DataFrame:
         "moved": ~origin.eqNullSafe(destination),
     }
     return (
-        _changes_of_state(customers, updates, find_hot_keys(updates, ["customer_id"]))
+        _changes_of_state(customers, updates, keys_to_split(updates, ["customer_id"]))
         .select(
             month_start("changed_at").alias("change_month"),
             first_that_applies(movements).alias("movement"),

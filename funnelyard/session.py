@@ -4,26 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that Spark reads only as it starts.
+AT_START = {
     "spark.ui.enabled": "false",
+    # A job generates more than the default hundred classes; keeping them spares compiling them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression only slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that give way to those of the cluster or of spark-submit.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # A job generates more than the default hundred classes; keeping them spares compiling them again.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Flags and ids compress so well that a few megabytes of Parquet are already worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
-    # Recording the Python call site of every column expression only slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("funnelyard").config(map={**DEFAULTS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("funnelyard").config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark

@@ -11,7 +11,7 @@ ARRIVAL_BATCHES = 3
 
 def received_since(day: datetime.date) -> Column:
     """A condition, which reaches the scan as a filter, for the rows that arrived on or after a day."""
-    return F.col("received_at") >= F.lit(day).cast("timestamp_ntz")
+    return F.col("received_at") >= F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def arrival_periods(log: DataFrame, count: int = ARRIVAL_BATCHES) -> list[Column]:

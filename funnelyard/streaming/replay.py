@@ -1,10 +1,12 @@
 """Backfilling a streaming job from stored history."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelyard.errors import FunnelyardError
 from funnelyard.filesystem import MARK_FINISHED, is_finished, make_folder, matching_paths, move_folder
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.sizes import estimated_bytes, total_cores
@@ -30,8 +32,8 @@ def replay_in_arrival_order(
     """Feed a log to a job in `received_at` order. Run again after a stop, it goes on where it was.
 
     A stored table's files are in no particular order, so a job that relies on arrival order cannot read
-    them directly. One pass sorts the rows into deliveries in `<folder>/waiting`. As each is moved to
-    `<folder>/delivered`, the job is started, resumes from its checkpoint and catches up.
+    them directly. One pass sorts the rows into deliveries in `<folder>/waiting`. Whenever the running
+    job has caught up, the next is moved to `<folder>/delivered`, so its state stays loaded throughout.
     """
     spark = log.sparkSession
     waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
@@ -41,14 +43,16 @@ def replay_in_arrival_order(
         writer = log.withColumn("delivery", number).write.options(**MARK_FINISHED)
         writer.parquet(waiting, mode="overwrite", partitionBy="delivery")
 
-    def catch_up() -> None:
-        feed = spark.readStream.schema(log.schema).parquet(f"{delivered}/*")
-        # The watermark trails by a batch, so the state holds two deliveries.
-        start(feed, backfill_schedule(log, share_in_state=2 / deliveries)).awaitTermination()
-
     make_folder(spark, delivered)
-    if matching_paths(spark, f"{delivered}/*"):
-        catch_up()
-    for delivery in matching_paths(spark, f"{waiting}/delivery=*"):
-        move_folder(spark, delivery, f"{delivered}/{delivery.rpartition('=')[2]}")
-        catch_up()
+    # The watermark trails by a batch, so the state holds two deliveries.
+    schedule = replace(backfill_schedule(log, share_in_state=2 / deliveries), every="0 seconds")
+    query = start(spark.readStream.schema(log.schema).parquet(f"{delivered}/*"), schedule)
+    try:
+        query.processAllAvailable()
+        for delivery in matching_paths(spark, f"{waiting}/delivery=*"):
+            move_folder(spark, delivery, f"{delivered}/{delivery.rpartition('=')[2]}")
+            query.processAllAvailable()
+        if not query.isActive:
+            raise FunnelyardError(f"the backfill in {folder} was stopped; run it again to go on")
+    finally:
+        query.stop()

@@ -16,8 +16,7 @@ from funnelyard.errors import FunnelyardError
 from funnelyard.functions.dates import DAY, HOUR, MINUTE, epoch_micros, hour_start, interval
 from funnelyard.functions.labels import is_true
 from funnelyard.operators.frames import add_up, union_all
-from funnelyard.operators.skew import find_hot_keys
-from funnelyard.operators.timeline import Following, scan_timeline
+from funnelyard.operators.timeline import Following, keys_to_split, scan_timeline
 from funnelyard.plans.attribution.delays import stage_times
 from funnelyard.schemas import CONTACT_KEY, RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
@@ -226,7 +225,7 @@ class ClickOutcomes(SettlingJob):
             pending.where(is_due | is_conversion),
             CONTACT_KEY,
             ["occurred_at", "stage", "touch_id"],
-            find_hot_keys(pending, CONTACT_KEY),
+            keys_to_split(pending, CONTACT_KEY),
             conversion=Following(F.when(is_conversion, F.col("occurred_at"))),
         )
         converted_at = F.when(F.col("conversion") <= self._open_until(), F.col("conversion"))

@@ -2,6 +2,8 @@ import pytest
 
 from funnelyard.cli import main
 from funnelyard.registry import all_queries, options_of
+from funnelyard.session import DEFAULTS, build_session
+from funnelyard.workspace import configured
 from tests.support import documented_queries, rows_of
 
 
@@ -44,3 +46,10 @@ def test_a_query_takes_its_options_and_refuses_others(spark, small_dir, tmp_path
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/result"), "channel")) == {("Push",)}
     assert main([*command, "--set", "top=3"]) == 1
     assert "no option top; it has channels, segments" in capsys.readouterr().err
+
+
+def test_the_session_defaults_give_way_to_the_settings_of_the_cluster(spark):
+    name = "spark.sql.files.openCostInBytes"
+    assert spark.conf.get(name) == DEFAULTS[name]
+    with configured(spark, {name: "8m"}):
+        assert build_session().conf.get(name) == "8m"

@@ -13,7 +13,7 @@ from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMast
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.sources.dataset import Dataset
 from funnelyard.sources.merge_table import MergeTable
-from tests.support import assert_matches_sql, at, files_under, rows_of, stored_rows
+from tests.support import assert_matches_sql, at, day, files_under, rows_of, stored_rows
 
 MERGES = [
     (CustomerMaster, "customers", "customer_updates", queries.upsert_customers),
@@ -87,3 +87,14 @@ def test_refreshes_in_several_runs_with_a_stop_equal_a_full_recomputation(spark,
     assert_matches_sql(summaries.toArrow(), crosscheck_sql(queries.refresh_revenue_incrementally), awkward_dir)
     assert set(closed_months) < set(rows_of(summaries))
     assert stored.items() < files_under(tmp_path / "summaries").items()
+
+
+def test_corrections_with_placeholder_arrival_times_are_applied(spark, table, tmp_path):
+    arrivals = ["0001-01-01", "1970-01-01"]
+    sale = ("U1", "K1", None, None, None, None, 5.0)
+    corrections = [(n, f"T{n}", *sale, "upsert", None, at("2026-01-01"), at(time)) for n, time in enumerate(arrivals)]
+    revenue = RevenueRefresh(spark, str(tmp_path))
+    revenue.open(table([], schemas.TRANSACTIONS))
+    for received in (1, 2):
+        revenue.refresh(table(corrections[:received], schemas.CORRECTIONS))
+    assert rows_of(revenue.summaries()) == [(day(arrivals[0]), "K1", 1, 1, 5), (day(arrivals[1]), "K1", 2, 1, 10)]

@@ -17,7 +17,8 @@ from funnelyard.streaming.intake import EventValidation
 from funnelyard.streaming.runner import Schedule
 from funnelyard.streaming.totals import DailyRevenue, LivePerformance
 from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
-from tests.support import assert_matches_sql, at, in_order, rows_of, stored_rows, write_table
+from funnelyard.workspace import configured
+from tests.support import NO_BROADCAST, assert_matches_sql, at, in_order, rows_of, stored_rows, write_table
 
 SCHEDULE = Schedule(state_partitions=2)
 
@@ -97,7 +98,8 @@ def test_hourly_engagement_and_the_touches_set_aside(feed, check, data):
     [(ClickOutcomes, queries.stream_click_to_conversion), (EngagementSessions, queries.stream_engagement_sessions)],
 )
 def test_results_settle_as_time_passes_and_at_the_close(spark, feed, check, data, kind, query):
-    job = feed(lambda folder: kind(spark, folder), ["touch_log"], 7, in_arrival_order=True)
+    with configured(spark, NO_BROADCAST):
+        job = feed(lambda folder: kind(spark, folder), ["touch_log"], 7, in_arrival_order=True)
     check(job.read(), query)
     assert 0 < job.settled.read().count() <= job.read().count()
     job.close()
