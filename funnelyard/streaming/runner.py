@@ -76,7 +76,7 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
     """Log the batches with rows that came `after` a number, and return the number of the last."""
     batches = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
     for batch in batches:
-        logger.info("batch %d took in %d rows", batch.batchId, batch.numInputRows)
+        logger.info("batch %d took %.1f seconds", batch.batchId, batch.batchDuration / 1000)
         if overdue := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
             logger.warning("batch %d did not count %d rows that came too far out of order", batch.batchId, overdue)
     return max((batch.batchId for batch in batches), default=after)
@@ -101,11 +101,12 @@ def sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFram
 
     `dropDuplicates` would shuffle every copy of a row to one task. As an aggregate, copies collapse where
     they are read. In a stream the current time is that of the batch, so a key is new if it has only one.
+    A watermarked column among the keys lets the state expire.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new.alias("is_new"), *also)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch that first brings it. A watermarked column lets the state expire."""
+    """Each different row once, in the batch that first brings it."""
     return sightings(stream, stream.columns).where("is_new").drop("is_new")

@@ -22,12 +22,12 @@ from funnelyard.schemas import CONTACT_KEY, RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
 from funnelyard.streaming.replay import replay_in_arrival_order
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, first_arrivals
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, sightings
 from funnelyard.workspace import cached, concurrently
 
 # A touch counts if its device's clock is within this of the collector's.
 CLOCK_TOLERANCE = DAY
-# How far the feed may stray from `received_at` order. Touches that lag more are dropped by the watermark.
+# How far the feed may stray from `received_at` order. Touches that lag more are overdue.
 ARRIVAL_DISORDER = HOUR
 CONVERSION_WINDOW = DAY
 SESSION_GAP = 30 * MINUTE
@@ -72,7 +72,8 @@ class TimelyTouchJob(ABC):
 
     A redelivery repeats `received_at`, so a touch is remembered only until the feed has moved past it.
     Touches without a time, or too far from their arrival, go to `<folder>/set_aside`. Of the others, the
-    job sees those of its `stages`.
+    job sees those of its `stages`. A touch that comes after the feed has moved past it cannot be told from
+    a redelivery. It is not counted, but kept in `<folder>/overdue`.
     """
 
     stages: ClassVar[Sequence[str]]
@@ -80,18 +81,26 @@ class TimelyTouchJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", schemas.TOUCHES)
+        self.overdue = BatchLog(spark, f"{folder}/overdue", schemas.TOUCHES)
 
-    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
-        """Follow a stream of touches."""
+    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP, in_order: bool = False) -> StreamingQuery:
+        """Follow a stream of touches. Unless it is known to be `in_order`, it is read again to find overdue ones."""
         needed = touches.where(F.col("stage").isin(*self.stages) | ~_is_timely())
         # A watermark starts at 1970, and would take an arrival that is stamped no later than that for overdue.
         clocked = needed.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(1))))
-        different = first_arrivals(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds")).drop("arrival")
-        return schedule.for_each_batch(different, computed_once(self._divide), f"{self._folder}/checkpoint")
+        seen = sightings(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds"), clocked.columns)
+
+        def handle(rows: DataFrame, batch: int) -> None:
+            if not in_order:
+                self._keep_overdue(rows, batch)
+            self._divide(rows.where("is_new").drop("is_new"), batch)
+
+        rows = (seen if in_order else union_all([seen, needed])).drop("arrival")
+        return schedule.for_each_batch(rows, computed_once(handle), f"{self._folder}/checkpoint")
 
     def backfill(self, log: DataFrame) -> None:
         """Run the job over a stored log of touches."""
-        replay_in_arrival_order(log, self.start, f"{self._folder}/replay")
+        replay_in_arrival_order(log, partial(self.start, in_order=True), f"{self._folder}/replay")
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -101,6 +110,13 @@ class TimelyTouchJob(ABC):
     def _count(self, touches: DataFrame, batch: int) -> None:
         """Take in a batch of timely touches."""
 
+    def _keep_overdue(self, rows: DataFrame, batch: int) -> None:
+        """The watermark turns away exactly the touches that arrived before the oldest one that it let pass."""
+        oldest_passed = rows.where(F.col("is_new").isNotNull()).agg(epoch_micros(F.min("received_at"))).first()[0]
+        overdue = rows.where(~is_true(epoch_micros("received_at") >= oldest_passed)).drop("is_new")
+        if not overdue.isEmpty():
+            self.overdue.write(overdue, batch)
+
     def _divide(self, touches: DataFrame, batch: int) -> None:
         steps = [
             lambda: self.set_aside.write(touches.where(~_is_timely()), batch),
@@ -146,10 +162,10 @@ class SettlingJob(TimelyTouchJob):
         self.settled = BatchLog(spark, f"{folder}/settled", settled_schema)
         self.pending = BatchLog(spark, f"{folder}/pending", pending_schema)
 
-    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP, in_order: bool = False) -> StreamingQuery:
         if self._is_closed():
             raise FunnelyardError(f"the feed of {self._folder} was closed")
-        return super().start(touches, schedule)
+        return super().start(touches, schedule, in_order)
 
     def backfill(self, log: DataFrame) -> None:
         """Run the job over a stored log of touches and close it, unless that was done before."""

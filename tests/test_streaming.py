@@ -129,16 +129,16 @@ def test_touches_from_the_ends_of_the_calendar_all_count(spark, dataset):
     assert rows_of(hours, "hour_start", "sent") == [(time, 1) for time in times]
 
 
-def test_the_stream_command_resumes_and_warns_of_touches_far_out_of_order(spark, tmp_path, caplog):
-    def deliver(number, time):
-        touch = (number, "U1", "K1", "opened", at(time), at(time))
-        write_table(tmp_path / "touch_log.parquet" / f"{number}.parquet", "touch_log", [touch])
+def test_the_stream_command_resumes_and_keeps_touches_that_come_far_out_of_order(spark, tmp_path, caplog):
+    days_and_times = ["09 10:00", "09 10:30", "01 10:00", "09 09:30", "09 09:30:01"]
+    log = [(n, "U1", "K1", "opened", *[at(f"2026-01-{time}")] * 2) for n, time in enumerate(days_and_times)]
+    for number, delivery in enumerate([log[:1], log[:2], log[2:3], log[3:]]):
+        write_table(tmp_path / "touch_log.parquet" / f"{number}.parquet", "touch_log", delivery)
         folders = ["--data", str(tmp_path), "--out", f"{tmp_path}/out"]
         assert main(["stream", "sessions", *folders, "--state-partitions", "1"]) == 0
-
-    for number, time in enumerate(["2026-01-09 10:00", "2026-01-09 10:30", "2026-01-01 10:00"]):
-        deliver(number, time)
-    assert rows_of(EngagementSessions(spark, f"{tmp_path}/out/sessions").read(), "touches") == [(2,)]
+    job = EngagementSessions(spark, f"{tmp_path}/out/sessions")
+    assert rows_of(job.read(), "touches") == [(3,)]
+    assert rows_of(job.overdue.read()) == log[2:4]
     assert "batch 2 did not count 1 rows" in caplog.text
 
 
