@@ -146,12 +146,14 @@ def labeler_votes() -> dict[str, Column]:
         return before.rlike(rf"(?i)(?<!\p{{L}}){any_of(words)}(?:\W+(?:at|is|me|no|number|on|to|us))*\W*\z")
 
     listed = by_kind({name: match.rlike(kind.listed) for name, kind in KINDS.items() if kind.listed})
+    announced = by_kind({name: follows(kind.cues) for name, kind in KINDS.items()})
     return {
         "well_formed": vote(by_kind({name: kind.check(match) for name, kind in KINDS.items() if kind.check})),
         "inside_a_word": objection(before.rlike(r"[0-9A-Za-z]\z") | after.rlike("^[0-9A-Za-z]")),
         "filler": objection(match.rlike(r"(?i)^(\p{L}++) \1$|(\w)\2{7}|12345678|abcdefgh")),
-        "listed": vote(F.when(listed | of_words, listed)),
+        # No gazetteer has every name, so it does not object to one that the text announces.
+        "listed": vote(F.when(listed | (of_words & ~announced), listed)),
         "common_word": objection((F.col("kind") == "name") & match.rlike(rf"\b{any_of(COMMON_WORDS)}\b")),
-        "cue": by_kind({name: follows(kind.cues) for name, kind in KINDS.items()}).cast("int"),
+        "cue": announced.cast("int"),
         "counter_cue": objection(follows(COUNTER_CUES)),
     }
