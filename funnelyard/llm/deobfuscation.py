@@ -35,6 +35,8 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "!": "i", "$": "s", "*": "aeiou", "+": "t", "@": "a", "|": "il",
 }
+# The characters that are put between the letters of a word.
+SPACERS = "*+-./^_|~"
 LOOKALIKE_COST = 350
 SPACING_COST = 50
 DOUBLING_COST = 450
@@ -97,7 +99,7 @@ def channel() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for repeat_cost in (None, DOUBLING_COST, FURTHER_REPEAT_COST):
         for byte, plain in enumerate(WORDS_ONLY.tolist()):
             choices = [(plain, 0), *((ord(letter), LOOKALIKE_COST) for letter in LOOKALIKES.get(chr(byte), ""))]
-            if plain == SPACE != byte:
+            if chr(byte) in SPACERS:
                 choices.append((NOTHING, SPACING_COST))
             elif plain != SPACE and repeat_cost:
                 choices.append((NOTHING, repeat_cost))
