@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from funnelyard.functions.draws import DEFAULT_SEED, random_bits
 from funnelyard.llm.expressions import let, whole_text
 from funnelyard.llm.frames import stored, with_text
-from funnelyard.operators.frames import over_all_cores
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.ranking import running_total
 
@@ -80,7 +79,7 @@ def mixed_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _sized(docs: DataFrame, carried: Column) -> DataFrame:
     """Numbered rows. As the struct `origin`, a source can be joined on even if it is null."""
-    sized = over_all_cores(docs).select(
+    sized = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.struct("source").alias("origin"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),

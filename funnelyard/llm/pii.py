@@ -22,7 +22,6 @@ from funnelyard.llm.expressions import gaps_between, let, running_sums, span, te
 from funnelyard.llm.frames import content_key, stored, with_findings, with_text
 from funnelyard.llm.logistic import fit_logistic, sigmoid
 from funnelyard.llm.pii_kinds import KINDS, by_kind, labeler_votes
-from funnelyard.operators.frames import over_all_cores
 from funnelyard.operators.ranking import top_per_group
 
 SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean>>"
@@ -99,7 +98,7 @@ def fit_label_model(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) ->
 def _candidates(docs: DataFrame) -> DataFrame:
     """Every match of every kind, with the content `key` of its text, its span, `votes` and `features`."""
     text = F.col("text")
-    texts = over_all_cores(docs.select(whole_text().alias("text"))).withColumns(
+    texts = docs.select(whole_text().alias("text")).withColumns(
         {"key": content_key(text), "at_sign": text.contains("@"), "digit": text.rlike("[0-9]"), "anything": text != ""}
     )
 
