@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions import named
+from funnelyard.functions.numbers import zero_fill
 from funnelyard.operators.keys import check_many_to_one
 from funnelyard.operators.skew import find_hot_keys
 from funnelyard.sizes import fits_broadcast
@@ -26,8 +27,8 @@ def spread_join(
     """Equi-join `rows`, in which a key may be very frequent, to a `lookup` with few rows per key.
 
     A lookup within the broadcast threshold is broadcast. Otherwise the rows of hot keys are salted by the
-    partition they come from, which a retried task repeats, and only those keys' lookup rows are copied.
-    Adaptive execution cannot do this for us: it splits no join whose other side is an aggregate.
+    partition they come from, which a retried task repeats, and only those keys' lookup rows are copied, each as
+    often as its key's share needs. Adaptive execution splits no join whose other side is an aggregate.
 
     `how` is inner, left, left_semi or left_anti, and `also` is a further join condition. Hot keys are
     looked for in `rows`, or in `like`, a frame with the same keys that is cheaper to read.
@@ -41,9 +42,9 @@ def spread_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif hot := find_hot_keys(rows if like is None else like, keys):
-        slices = SLICES_PER_PARTITION * hot.partitions_filled
-        last_slice = F.when(hot.include(list(partners.values())), slices - 1).otherwise(0)
-        rows = rows.withColumn("_salt", F.when(hot.include(keys), F.spark_partition_id() % slices).otherwise(0))
+        salt = zero_fill(F.spark_partition_id() % (SLICES_PER_PARTITION * hot.fill(keys)))
+        last_slice = zero_fill(SLICES_PER_PARTITION * hot.fill(list(partners.values())) - 1)
+        rows = rows.withColumn("_salt", salt)
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
         conditions.append(F.col("_salt") == F.col("_slice"))
     return rows.join(lookup, conditions, how).drop("_salt", "_slice", *partners.values())

@@ -15,14 +15,18 @@ KEY_SAMPLE_FRACTION = 0.01
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The `hashes` of the hot keys, and how many shuffle partitions the hottest would fill."""
+    """For the hash of each hot key, how many shuffle partitions its rows would fill."""
 
-    hashes: list[int]
-    partitions_filled: int
+    partitions_filled: dict[int, int]
 
     def include(self, keys: Sequence[str]) -> Column:
         """True for the rows whose `keys` columns hold one of the hot keys."""
-        return F.xxhash64(*keys).isin(self.hashes)
+        return F.xxhash64(*keys).isin(list(self.partitions_filled))
+
+    def fill(self, keys: Sequence[str]) -> Column:
+        """The number of partitions that a row's key would fill; null unless it is hot."""
+        hashes, counts = (F.lit(list(column)) for column in zip(*self.partitions_filled.items()))
+        return F.when(self.include(keys), F.map_from_arrays(hashes.cast("array<long>"), counts)[F.xxhash64(*keys)])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -39,4 +43,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not hot:
         return None
     logger.info("splitting %d hot values of %s", len(hot), ", ".join(keys))
-    return HotKeys(list(hot), math.ceil(max(hot.values()) / per_partition))
+    return HotKeys({key: math.ceil(count / per_partition) for key, count in hot.items()})

@@ -11,8 +11,7 @@ from funnelyard.functions import named
 from funnelyard.functions.numbers import zero_fill
 from funnelyard.operators.skew import HotKeys, find_hot_keys
 from funnelyard.sizes import has_few_rows
-
-_BEFORE_ALL_HOURS = -(2**62)
+from funnelyard.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -82,9 +81,9 @@ def scan_timeline(
 
     `order` names a timestamp, where null comes first, and then whatever breaks its ties.
 
-    The result is that of a window over each whole key, but of a `hot` key a task sorts only one hour.
-    Each such hour is also reduced to a one-row summary. A second window runs over the summaries, whose
-    number the calendar bounds, and hands every hour what it needs from the others.
+    The result is that of a window over each whole key. But the rows of `hot` keys are dealt into stretches of
+    about equal size, however they bunch in time, and a task sorts only one. Each stretch is also reduced to a
+    one-row summary. A second window runs over the summaries and hands every stretch what it needs from the others.
     """
 
     def look_around(partition: Sequence[str], sequence: Sequence[str]) -> dict[str, Column]:
@@ -96,18 +95,19 @@ def scan_timeline(
     if hot is None:
         return rows.withColumns(look_around(keys, order))
 
-    hour = F.unix_date(F.col(order[0]).cast("date")).cast("long") * 24 + F.hour(order[0])
-    rows = rows.withColumn("_hour", F.coalesce(F.when(hot.include(keys), hour), F.lit(_BEFORE_ALL_HOURS)))
+    # The borders of the ranges come from a sample, so they hold only once the rows are stored.
+    ranged = rows.where(hot.include(keys)).repartitionByRange(*keys, *order)
+    stretches = materialize(ranged.withColumn("_stretch", F.spark_partition_id()), "stretches")
     summaries = {name: scan.summarize(F.col(name), F.struct(*order)) for name, scan in scans.items()}
-    other_hours = (
-        rows.where(hot.include(keys))
-        .groupBy(*keys, "_hour")
+    elsewhere = (
+        stretches.groupBy(*keys, "_stretch")
         .agg(*named(summaries))
-        .select(*keys, "_hour", F.struct(*named(look_around(keys, ["_hour"]))).alias("_far"))
+        .select(*keys, "_stretch", F.struct(*named(look_around(keys, ["_stretch"]))).alias("_far"))
     )
     return (
-        rows.withColumns(look_around([*keys, "_hour"], order))
-        .join(other_hours, [*keys, "_hour"], "left")
+        stretches.withColumns(look_around([*keys, "_stretch"], order))
+        .join(elsewhere, [*keys, "_stretch"])
         .withColumns({name: scan.combine(F.col(name), F.col("_far")[name]) for name, scan in scans.items()})
-        .drop("_hour", "_far")
+        .select(*rows.columns)
+        .union(rows.where(~hot.include(keys)).withColumns(look_around(keys, order)))
     )

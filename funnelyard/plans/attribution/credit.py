@@ -37,14 +37,20 @@ def _is_served() -> Column:
     return F.col("transaction_date").between(F.col("day"), F.col("last_day"))
 
 
-def last_touch(transactions: DataFrame, touches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each transaction with the buyer's latest click up to its day, and whether the recorded campaign agrees."""
+def last_touch(
+    transactions: DataFrame, touches: DataFrame, lookback_days: int = LOOKBACK_DAYS, like: DataFrame | None = None
+) -> DataFrame:
+    """Each transaction with the buyer's latest click up to its day, and whether the recorded campaign agrees.
+
+    Busy buyers are looked for in `like`, transactions that are cheaper to read, if there are such.
+    """
     daily = latest_per_key(_clicks(touches), ["customer_id", "day"], ["occurred_at", "touch_id"])
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
     last_day = F.least(F.date_sub(next_day, 1), F.date_add("day", lookback_days))
     winners = _with_blocks_served(daily.withColumnRenamed("campaign_id", "touch_campaign_id"), last_day, lookback_days)
-    purchases = transactions.withColumn("block", _block(F.col("transaction_date"), lookback_days))
-    return spread_join(purchases, winners, ["customer_id", "block"], also=_is_served()).select(
+    block = _block(F.col("transaction_date"), lookback_days)
+    purchases, scanned = (rows.withColumn("block", block) for rows in (transactions, like or transactions))
+    return spread_join(purchases, winners, ["customer_id", "block"], also=_is_served(), like=scanned).select(
         "transaction_id",
         F.col("campaign_id").alias("recorded_campaign_id"),
         "net_amount",
