@@ -11,8 +11,20 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 
+_YEAR, _MONTH, _DAY = r"(?<year>(?!0000)\d{4})", r"(?<month>\d\d?)", r"(?<day>\d\d?)"
+_TIME = r"(?<time>(?:[ T](?:[01]\d|2[0-3])(?::[0-5]\d){1,2})?)"
+# The ways in which senders type dates. The first is the usual one.
+DATE_FORMATS = {
+    "yyyy-M-d": f"{_YEAR}-{_MONTH}-{_DAY}",
+    "d/M/yyyy": f"{_DAY}/{_MONTH}/{_YEAR}",
+    "M/d/yyyy": f"{_MONTH}/{_DAY}/{_YEAR}",
+    "d.M.yyyy": rf"{_DAY}\.{_MONTH}\.{_YEAR}",
+    "yyyyMMdd": rf"(?=\d{{8}}){_YEAR}{_MONTH}{_DAY}",
+}
+
 
 def parse_date(text: ColumnOrName, pattern: str | None = None, strict: bool = False) -> Column:
     """Read a calendar date written yyyy-M-d, or in another Spark `pattern`.
@@ -29,6 +41,23 @@ def parse_date(text: ColumnOrName, pattern: str | None = None, strict: bool = Fa
     return date
 
 
+def parse_moment(text: ColumnOrName, date_format: ColumnOrName) -> Column:
+    """Read a date in one of `DATE_FORMATS`, or else in the usual one, as a zone-less timestamp.
+
+    A space or T and then HH:mm or HH:mm:ss may follow. Anything else, an impossible date included, is null.
+    """
+
+    def reordered(date_pattern: str) -> Column:
+        whole = rf"\A{date_pattern}{_TIME}\z"
+        return F.when(as_column(text).rlike(whole), F.regexp_replace(text, whole, "${year}-${month}-${day}${time}"))
+
+    (_, usual), *others = DATE_FORMATS.items()
+    standard = reordered(usual)
+    for name, date_pattern in others:
+        standard = F.when(as_column(date_format) == name, reordered(date_pattern)).otherwise(standard)
+    return standard.try_cast("timestamp_ntz")
+
+
 def with_dates(rows: DataFrame) -> DataFrame:
     """Type the date columns that a source table still holds as text."""
     as_text = [name for name, kind in rows.dtypes if name in DATE_COLUMNS and kind == "string"]
@@ -64,7 +93,12 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds since 1970 of a zone-less timestamp that is meant as UTC."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    return micros_between(F.expr(_EPOCH), moment)
+
+
+def from_epoch_micros(micros: int) -> Column:
+    """The zone-less timestamp that has these `epoch_micros`, as a constant that a scan can filter by."""
+    return F.expr(_EPOCH) + interval(micros)
 
 
 def interval(micros: int) -> Column:

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelyard.filesystem import is_finished, names_in
@@ -32,17 +33,23 @@ class BatchLog:
 
     def last_batch(self, before: float = math.inf) -> int | None:
         """The number of the last batch, or of the last before a number; None if there is none."""
-        return next(self._newest_first(before), None)
+        return next(self.newest_first(before), None)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those before a number."""
-        return self._read(self._newest_first(before))
+    def read(self, before: float = math.inf, since: int = 0) -> DataFrame:
+        """The rows of all batches, or of those from one number on and before another."""
+        return self._read(takewhile(lambda batch: batch >= since, self.newest_first(before)))
 
     def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the last such batch only, for tables in which each batch replaces the one before."""
-        return self._read(islice(self._newest_first(before), 1))
+        return self._read(islice(self.newest_first(before), 1))
 
-    def _newest_first(self, before: float) -> Iterator[int]:
+    @staticmethod
+    def batch_of_row() -> Column:
+        """The number of the batch that a row has just been read from."""
+        return F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/[^/]*$", 1).cast("long")
+
+    def newest_first(self, before: float) -> Iterator[int]:
+        """The numbers of the batches before one, each looked up only when it is asked for."""
         names = (name for name in names_in(self.spark, self.folder) if name.startswith(_PREFIX))
         numbers = sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
         return (number for number in numbers if number < before and self.has(number))

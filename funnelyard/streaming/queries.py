@@ -1,6 +1,7 @@
 """The streaming jobs run over a data folder's tables until they have caught up.
 
-Their tables and checkpoints go to `out_dir`, where a later run resumes, or else to scratch space.
+Their tables and checkpoints go to `out_dir`, where a later run takes in what has been added since,
+or else to scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,19 +60,19 @@ def stream_hourly_engagement(spark: SparkSession, data_dir: str, out_dir: str |
     """Sends, opens, clicks and conversions per channel and hour, counted as the messages arrive."""
     data = Dataset(spark, data_dir)
     job = HourlyEngagement(data.valid_campaigns, out_dir or scratch_folder(spark, "hourly"))
-    job.backfill(data.touches)
+    job.follow(lambda: data.touches)
     return job.read()
 
 
 def stream_click_to_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each streamed click with the conversion that followed within a day, if one did."""
     job = ClickOutcomes(spark, out_dir or scratch_folder(spark, "clicks"))
-    job.backfill(Dataset(spark, data_dir).touches)
+    job.follow(lambda: Dataset(spark, data_dir).touches)
     return job.read()
 
 
 def stream_engagement_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each customer's streamed opens, clicks and conversions, grouped into sessions of activity."""
     job = EngagementSessions(spark, out_dir or scratch_folder(spark, "sessions"))
-    job.backfill(Dataset(spark, data_dir).touches)
+    job.follow(lambda: Dataset(spark, data_dir).touches)
     return job.read()

@@ -1,58 +1,77 @@
-"""Backfilling a streaming job from stored history."""
+"""Feeding a streaming job from a stored log in order of arrival."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelyard.errors import FunnelyardError
-from funnelyard.filesystem import MARK_FINISHED, is_finished, make_folder, matching_paths, move_folder
+from funnelyard.filesystem import make_folder, matching_paths, move_folder
 from funnelyard.functions.labels import first_that_applies
+from funnelyard.operators.joins import spread_join
 from funnelyard.sizes import estimated_bytes, total_cores
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
+from funnelyard.sources.batch_log import BatchLog
 from funnelyard.streaming.runner import Schedule
 
-# All in bytes of stored input.
-SMALL_HISTORY = 32 * 2**20
+# Both in bytes of stored input.
 STATE_PARTITION_SIZE = 256 * 2**20
-DELIVERY_SIZE = 256 * 2**30
+DELIVERY_SIZE = 64 * 2**30
 
+_FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
-def backfill_schedule(history: DataFrame, share_in_state: float = 1.0) -> Schedule:
-    """Run until caught up, with state laid out to suit the history. Adaptive execution cannot resize it later."""
-    size = int(estimated_bytes(history) * share_in_state)
-    cores = total_cores(history.sparkSession)
-    return Schedule(state_partitions=max(cores, size // STATE_PARTITION_SIZE), small_state=size <= SMALL_HISTORY)
+
+def backfill_schedule(history: DataFrame) -> Schedule:
+    """Run until caught up, with state in enough parts for the history. Adaptive execution cannot resize it later."""
+    parts = max(total_cores(history.sparkSession), estimated_bytes(history) // STATE_PARTITION_SIZE)
+    return Schedule(state_partitions=parts)
 
 
 def replay_in_arrival_order(
-    log: DataFrame, start: Callable[[DataFrame, Schedule], StreamingQuery], folder: str
+    read_log: Callable[[], DataFrame],
+    start: Callable[[DataFrame, Schedule], StreamingQuery],
+    folder: str,
+    every: str | None = None,
 ) -> None:
-    """Feed a log to a job in `received_at` order. Run again after a stop, it goes on where it was.
+    """Feed a job whatever a table of files holds that no earlier run has fed it, in `received_at` order.
 
-    A stored table's files are in no particular order, so a job that relies on arrival order cannot read
-    them directly. One pass sorts the rows into deliveries in `<folder>/waiting`. Whenever the running
-    job has caught up, the next is moved to `<folder>/delivered`, so its state stays loaded throughout.
+    Files are in no particular order, so one pass sorts the new ones into deliveries in `<folder>/waiting`. Whenever
+    the running job has caught up, the next is moved to `<folder>/delivered`. With `every`, such as "1 minute",
+    the table is then looked at again and again.
     """
-    spark = log.sparkSession
-    waiting, delivered = f"{folder}/waiting", f"{folder}/delivered"
-    deliveries = max(ARRIVAL_BATCHES, estimated_bytes(log) // DELIVERY_SIZE)
-    if not is_finished(spark, waiting) and (periods := arrival_periods(log, deliveries)):
-        number = first_that_applies({f"{position:06d}": period for position, period in enumerate(periods)})
-        writer = log.withColumn("delivery", number).write.options(**MARK_FINISHED)
-        writer.parquet(waiting, mode="overwrite", partitionBy="delivery")
-
+    log = read_log()
+    spark, delivered = log.sparkSession, f"{folder}/delivered"
     make_folder(spark, delivered)
-    # The watermark trails by a batch, so the state holds two deliveries.
-    schedule = replace(backfill_schedule(log, share_in_state=2 / deliveries), every="0 seconds")
-    query = start(spark.readStream.schema(log.schema).parquet(f"{delivered}/*"), schedule)
+    query = start(spark.readStream.schema(log.schema).parquet(f"{delivered}/*"), Schedule("0 seconds"))
     try:
-        query.processAllAvailable()
-        for delivery in matching_paths(spark, f"{waiting}/delivery=*"):
-            move_folder(spark, delivery, f"{delivered}/{delivery.rpartition('=')[2]}")
+        while True:
+            _sort_new_files(log, folder)
             query.processAllAvailable()
-        if not query.isActive:
-            raise FunnelyardError(f"the backfill in {folder} was stopped; run it again to go on")
+            for delivery in matching_paths(spark, f"{folder}/waiting/*/delivery=*"):
+                move_folder(spark, delivery, f"{delivered}/{delivery.rpartition('=')[2]}")
+                query.processAllAvailable()
+            if not query.isActive:
+                raise FunnelyardError(f"the job in {folder} was stopped; run it again to go on")
+            if not every:
+                return
+            pause = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(every).cast("interval"))
+            query.awaitTermination(max(spark.range(1).select(pause).first()[0], 1))
+            log = read_log()
     finally:
         query.stop()
+
+
+def _sort_new_files(log: DataFrame, folder: str) -> None:
+    """Files are recorded as sorted only afterwards, so a stop in between repeats the pass. A rewritten file is new."""
+    files = log.select(*(f"_metadata.{name}" for name in _FILE_VERSION), "*")
+    done = BatchLog(log.sparkSession, f"{folder}/sorted", files.select(*_FILE_VERSION).schema)
+    last = done.last_batch()
+    run, new = (0, files) if last is None else (last + 1, spread_join(files, done.read(), _FILE_VERSION, "left_anti"))
+    versions = new.select(*_FILE_VERSION).distinct()
+    if size := versions.agg(F.sum("file_size")).first()[0]:
+        periods = arrival_periods(new, max(ARRIVAL_BATCHES, size // DELIVERY_SIZE))
+        name = first_that_applies({f"{run:09d}-{position:06d}": period for position, period in enumerate(periods)})
+        deliveries = new.select(*log.columns, name.alias("delivery"))
+        deliveries.write.parquet(f"{folder}/waiting/{run:09d}", mode="overwrite", partitionBy="delivery")
+        done.write(versions, run)

@@ -33,18 +33,16 @@ class Schedule:
 
     With `every`, such as "1 minute", it keeps running; otherwise it takes in what has arrived and stops.
     The first run fixes how state is kept: in `state_partitions` parts, by default the session's shuffle
-    partitions, and in RocksDB unless it is known to be `small_state` or the session names another store.
+    partitions, and in RocksDB unless the session names another store.
     """
 
     every: str | None = None
     state_partitions: int | None = None
-    small_state: bool = False
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a writer, resuming from its checkpoint if there is one."""
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if not self.small_state:
-            settings |= {name: spark.conf.get(name, value) for name, value in OFF_HEAP_STATE.items()}
+        settings |= {name: spark.conf.get(name, value) for name, value in OFF_HEAP_STATE.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -77,8 +75,6 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
     batches = [batch for batch in query.recentProgress if batch.batchId > after and batch.numInputRows]
     for batch in batches:
         logger.info("batch %d took %.1f seconds", batch.batchId, batch.batchDuration / 1000)
-        if overdue := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            logger.warning("batch %d did not count %d rows that came too far out of order", batch.batchId, overdue)
     return max((batch.batchId for batch in batches), default=after)
 
 
@@ -101,7 +97,6 @@ def sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFram
 
     `dropDuplicates` would shuffle every copy of a row to one task. As an aggregate, copies collapse where
     they are read. In a stream the current time is that of the batch, so a key is new if it has only one.
-    A watermarked column among the keys lets the state expire.
     """
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new.alias("is_new"), *also)

@@ -1,7 +1,7 @@
 """Jobs on the stream of timed funnel messages."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
 from operator import and_
@@ -16,18 +16,21 @@ from funnelyard.errors import FunnelyardError
 from funnelyard.functions.dates import DAY, HOUR, MINUTE, epoch_micros, hour_start, interval
 from funnelyard.functions.labels import is_true
 from funnelyard.operators.frames import add_up, union_all
+from funnelyard.operators.joins import spread_join
 from funnelyard.operators.timeline import Following, keys_to_split, scan_timeline
 from funnelyard.plans.attribution.delays import stage_times
 from funnelyard.schemas import CONTACT_KEY, RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
+from funnelyard.sources.files import write_parquet
 from funnelyard.sources.merge_table import MergeTable
+from funnelyard.streaming.ledger import TouchLedger
 from funnelyard.streaming.replay import replay_in_arrival_order
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, sightings
-from funnelyard.workspace import cached, concurrently
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule
+from funnelyard.workspace import computed, concurrently
 
 # A touch counts if its device's clock is within this of the collector's.
 CLOCK_TOLERANCE = DAY
-# How far the feed may stray from `received_at` order. Touches that lag more are overdue.
+# Results wait this long for a feed that strays from `received_at` order. A touch that lags more reopens them.
 ARRIVAL_DISORDER = HOUR
 CONVERSION_WINDOW = DAY
 SESSION_GAP = 30 * MINUTE
@@ -68,59 +71,44 @@ def _is_timely() -> Column:
 
 
 class TimelyTouchJob(ABC):
-    """A job on touches in `received_at` order that counts each once and only if its time is credible.
+    """A job that counts each touch once, and only if its time is credible. No order of arrival changes its result.
 
-    A redelivery repeats `received_at`, so a touch is remembered only until the feed has moved past it.
     Touches without a time, or too far from their arrival, go to `<folder>/set_aside`. Of the others, the
-    job sees those of its `stages`. A touch that comes after the feed has moved past it cannot be told from
-    a redelivery. It is not counted, but kept in `<folder>/overdue`.
+    job sees those of its `stages`. All that were seen are remembered in `<folder>/ledger`.
     """
 
     stages: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
+        self._ledger = TouchLedger(spark, f"{folder}/ledger")
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", schemas.TOUCHES)
-        self.overdue = BatchLog(spark, f"{folder}/overdue", schemas.TOUCHES)
 
-    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP, in_order: bool = False) -> StreamingQuery:
-        """Follow a stream of touches. Unless it is known to be `in_order`, it is read again to find overdue ones."""
+    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Follow a stream of touches. The nearer it is to `received_at` order, the less a batch has to look back."""
         needed = touches.where(F.col("stage").isin(*self.stages) | ~_is_timely())
-        # A watermark starts at 1970, and would take an arrival that is stamped no later than that for overdue.
-        clocked = needed.withColumn("arrival", F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(1))))
-        seen = sightings(clocked.withWatermark("arrival", f"{ARRIVAL_DISORDER} microseconds"), clocked.columns)
-
-        def handle(rows: DataFrame, batch: int) -> None:
-            if not in_order:
-                self._keep_overdue(rows, batch)
-            self._divide(rows.where("is_new").drop("is_new"), batch)
-
-        rows = (seen if in_order else union_all([seen, needed])).drop("arrival")
-        return schedule.for_each_batch(rows, computed_once(handle), f"{self._folder}/checkpoint")
+        return schedule.for_each_batch(needed, self._divide, f"{self._folder}/checkpoint")
 
-    def backfill(self, log: DataFrame) -> None:
-        """Run the job over a stored log of touches."""
-        replay_in_arrival_order(log, partial(self.start, in_order=True), f"{self._folder}/replay")
+    def follow(self, read_log: Callable[[], DataFrame], every: str | None = None) -> None:
+        """Run the job over what is new in a stored log, sorted by arrival, once or `every` so often."""
+        replay_in_arrival_order(read_log, self.start, f"{self._folder}/replay", every)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of the last batch."""
 
     @abstractmethod
-    def _count(self, touches: DataFrame, batch: int) -> None:
-        """Take in a batch of timely touches."""
-
-    def _keep_overdue(self, rows: DataFrame, batch: int) -> None:
-        """The watermark turns away exactly the touches that arrived before the oldest one that it let pass."""
-        oldest_passed = rows.where(F.col("is_new").isNotNull()).agg(epoch_micros(F.min("received_at"))).first()[0]
-        overdue = rows.where(~is_true(epoch_micros("received_at") >= oldest_passed)).drop("is_new")
-        if not overdue.isEmpty():
-            self.overdue.write(overdue, batch)
+    def _count(self, touches: DataFrame, batch: int, oldest: int, newest: int) -> None:
+        """Take in the new, timely touches of a batch that was received from `oldest` to `newest`."""
 
     def _divide(self, touches: DataFrame, batch: int) -> None:
+        oldest, newest = touches.agg(*(epoch_micros(end("received_at")) for end in (F.min, F.max))).first()
+        if newest is None:
+            return
+        new = self._ledger.admit(touches, batch, oldest, newest)
         steps = [
-            lambda: self.set_aside.write(touches.where(~_is_timely()), batch),
-            lambda: self._count(touches.where(_is_timely()), batch),
+            lambda: self.set_aside.write(new.where(~_is_timely()), batch),
+            lambda: self._count(new.where(_is_timely()), batch, oldest, newest),
         ]
         concurrently(touches.sparkSession, steps)
 
@@ -140,7 +128,7 @@ class HourlyEngagement(TimelyTouchJob):
     def read(self) -> DataFrame:
         return self._hours.read()
 
-    def _count(self, touches: DataFrame, batch: int) -> None:
+    def _count(self, touches: DataFrame, batch: int, oldest: int, newest: int) -> None:
         counts = touches.groupBy(hour_start("occurred_at").alias("hour_start"), "campaign_id").agg(
             *(F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES)
         )
@@ -148,30 +136,33 @@ class HourlyEngagement(TimelyTouchJob):
 
 
 class SettlingJob(TimelyTouchJob):
-    """A job whose results are written once, to `<folder>/settled`, when no touch can change them any more.
+    """A job whose results are written once, to `<folder>/settled`, when a feed in order can no longer change them.
 
     What is still open, about two days of the feed, is handed from batch to batch in `<folder>/pending`.
     Unlike the state of a stream join or session window, it is processed by batch operators that split
     a busy account over many tasks, and it can be read and closed without waiting for later touches.
+    A touch that comes later still reopens the settled results around it, which `<folder>/withdrawn` records.
     """
 
+    keys: ClassVar[Sequence[str]]
+
     _CLOSING_BATCH = 2**62
 
     def __init__(self, spark: SparkSession, folder: str, settled_schema: str, pending_schema: str):
         super().__init__(spark, folder)
         self.settled = BatchLog(spark, f"{folder}/settled", settled_schema)
+        self.withdrawn = BatchLog(spark, f"{folder}/withdrawn", settled_schema)
         self.pending = BatchLog(spark, f"{folder}/pending", pending_schema)
 
-    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP, in_order: bool = False) -> StreamingQuery:
+    def start(self, touches: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
         if self._is_closed():
             raise FunnelyardError(f"the feed of {self._folder} was closed")
-        return super().start(touches, schedule, in_order)
+        return super().start(touches, schedule)
 
-    def backfill(self, log: DataFrame) -> None:
-        """Run the job over a stored log of touches and close it, unless that was done before."""
-        if not self._is_closed():
-            super().backfill(log)
-            self.close()
+    def follow(self, read_log: Callable[[], DataFrame], every: str | None = None) -> None:
+        """Having caught up, also store the open results as they stand, in `<folder>/provisional`."""
+        super().follow(read_log, every)
+        write_parquet(self._results(self.pending.read_last(), F.lit(True)), f"{self._folder}/provisional")
 
     def close(self) -> None:
         """Declare the feed ended, and settle everything that is still open."""
@@ -180,12 +171,12 @@ class SettlingJob(TimelyTouchJob):
         self.settled.write(self._results(self.pending.read_last(), F.lit(True)), self._CLOSING_BATCH)
 
     def read(self) -> DataFrame:
-        """The settled results and, until the feed is closed, the open ones as they stand."""
+        """The settled results that stand and, until the feed is closed, the open ones."""
         if self._is_closed():
-            return self.settled.read()
+            return self._standing(self._CLOSING_BATCH + 1)
         last = [self.settled.last_batch(), self.pending.last_batch()]
         whole = 0 if None in last else min(last) + 1
-        return union_all([self.settled.read(whole), self._results(self.pending.read_last(whole), F.lit(True))])
+        return union_all([self._standing(whole), self._results(self.pending.read_last(whole), F.lit(True))])
 
     @abstractmethod
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
@@ -199,22 +190,47 @@ class SettlingJob(TimelyTouchJob):
     def _results(self, pending: DataFrame, is_due: Column) -> DataFrame:
         """The results of the pending rows that are due."""
 
+    @abstractmethod
+    def _is_affected(self) -> Column:
+        """Whether touches of its key from `first_late` to `last_late` could change a settled result."""
+
+    @abstractmethod
+    def _reopen(self, results: DataFrame, late: DataFrame, nearby: DataFrame) -> DataFrame:
+        """Withdrawn `results` as pending rows, with those `nearby` earlier touches that they or the `late` ones need."""
+
     def _is_closed(self) -> bool:
         return self.settled.has(self._CLOSING_BATCH)
 
-    def _count(self, touches: DataFrame, batch: int) -> None:
-        newest = touches.agg(epoch_micros(F.max("received_at"))).first()[0]
-        if newest is None:
-            return
-        # No touch that is still to come and to count can have occurred before this.
+    def _standing(self, before: int, since: int = 0) -> DataFrame:
+        """The results that were settled in a range of batches and not withdrawn in a later one of them."""
+        settled = self.settled.read(before, since)
+        if (self.withdrawn.last_batch(before) or 0) <= since:
+            return settled
+        result = F.struct(*settled.columns).alias("result")
+        withdrawn = self.withdrawn.read(before, since).select(result, BatchLog.batch_of_row().alias("withdrawn_in"))
+        settled = settled.select(result, BatchLog.batch_of_row().alias("settled_in"))
+        undone = (settled["result"] == withdrawn["result"]) & (F.col("settled_in") < F.col("withdrawn_in"))
+        return settled.join(withdrawn, undone, "left_anti").select("result.*")
+
+    def _count(self, touches: DataFrame, batch: int, oldest: int, newest: int) -> None:
+        pending = self.pending.read_last(before=batch)
+        overtaken_in = self._ledger.first_batch_reaching(oldest + ARRIVAL_DISORDER, before=batch)
+        if overtaken_in < batch:
+            period = F.min("occurred_at").alias("first_late"), F.max("occurred_at").alias("last_late")
+            late = touches.groupBy(*self.keys).agg(*period)
+            affected = spread_join(self._standing(batch, overtaken_in), late, self.keys, "left_semi", self._is_affected())
+            reach = 2 * CLOCK_TOLERANCE + CONVERSION_WINDOW
+            nearby = self._ledger.received_between(oldest - reach, newest + reach, before=batch)
+            pending = union_all([pending, self._reopen(self.withdrawn.write(affected, batch), late, nearby)])
+        # In a feed that is in order, no touch that is still to come and to count has occurred before this.
         complete_until = newest - ARRIVAL_DISORDER - CLOCK_TOLERANCE
         is_due = epoch_micros(self._open_until()) < complete_until
-        pending = self._absorb(touches, self.pending.read_last(before=batch))
+        pending = self._absorb(touches, pending)
         writes = [
             lambda: self.settled.write(self._results(pending, is_due), batch),
             lambda: self.pending.write(pending.where(~is_due), batch),
         ]
-        with cached(pending):
+        with computed(pending):
             concurrently(touches.sparkSession, writes)
 
 
@@ -222,12 +238,23 @@ class ClickOutcomes(SettlingJob):
     """Matches each click with the contact's first conversion within a day, or marks it abandoned."""
 
     stages = ("clicked", "converted")
+    keys = CONTACT_KEY
 
     def __init__(self, spark: SparkSession, folder: str):
         ids = "touch_id bigint, campaign_id string, customer_id string"
         outcome = f"{ids}, clicked_at timestamp_ntz, converted_at timestamp_ntz, abandoned boolean"
         super().__init__(spark, folder, outcome, f"{ids}, stage string, occurred_at timestamp_ntz")
 
+    def _is_affected(self) -> Column:
+        return F.col("clicked_at").between(F.col("first_late") - interval(CONVERSION_WINDOW), F.col("last_late"))
+
+    def _reopen(self, results: DataFrame, late: DataFrame, nearby: DataFrame) -> DataFrame:
+        window = interval(CONVERSION_WINDOW)
+        may_serve = F.col("occurred_at").between(F.col("first_late") - window, F.col("last_late") + window)
+        conversions = spread_join(nearby.where(F.col("stage") == "converted"), late, self.keys, "left_semi", may_serve)
+        clicks = results.withColumns({"stage": F.lit("clicked"), "occurred_at": F.col("clicked_at")})
+        return union_all([clicks, conversions]).select("touch_id", *CONTACT_KEY, "stage", "occurred_at")
+
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
         return union_all([touches.dropna(subset=CONTACT_KEY).select(*pending.columns), pending])
 
@@ -258,11 +285,23 @@ class EngagementSessions(SettlingJob):
     """Groups each customer's opens, clicks and conversions into sessions with no gap over half an hour."""
 
     stages = RESPONSES
+    keys = ["customer_id"]
 
     def __init__(self, spark: SparkSession, folder: str):
         span = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, touches bigint"
-        session = f"{span}, campaign_count bigint, converted boolean"
-        super().__init__(spark, folder, session, f"{span}, campaigns array<string>, converted boolean")
+        content = "converted boolean, campaigns array<string>"
+        super().__init__(spark, folder, f"{span}, campaign_count bigint, {content}", f"{span}, {content}")
+
+    def read(self) -> DataFrame:
+        """The sessions without their lists of campaigns, which are stored only so that one can be reopened."""
+        return super().read().drop("campaigns")
+
+    def _is_affected(self) -> Column:
+        starts_in_time = F.col("session_start") <= F.col("last_late") + interval(SESSION_GAP)
+        return starts_in_time & (self._open_until() >= F.col("first_late"))
+
+    def _reopen(self, results: DataFrame, late: DataFrame, nearby: DataFrame) -> DataFrame:
+        return results.drop("campaign_count")
 
     def _absorb(self, touches: DataFrame, pending: DataFrame) -> DataFrame:
         """Touches in one fixed half hour always share a session, so they are summed up before any sorting."""
@@ -298,5 +337,6 @@ class EngagementSessions(SettlingJob):
         return F.col("session_end") + interval(SESSION_GAP)
 
     def _results(self, pending: DataFrame, is_due: Column) -> DataFrame:
-        sessions = pending.where(is_due).withColumn("campaigns", F.size("campaigns").cast("long"))
-        return sessions.withColumnRenamed("campaigns", "campaign_count")
+        count = F.size("campaigns").cast("long").alias("campaign_count")
+        span = ("customer_id", "session_start", "session_end", "touches")
+        return pending.where(is_due).select(*span, count, "converted", "campaigns")

@@ -58,9 +58,8 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in this process over a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

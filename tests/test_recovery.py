@@ -1,6 +1,9 @@
 """Jobs that keep data on the executors between actions must give the same result when it is lost."""
 
+import threading
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from funnelyard.crosscheck import crosscheck_sql
@@ -13,12 +16,22 @@ from tests.support import NO_BROADCAST, assert_matches_sql
 def lost_tables(spark, monkeypatch):
     """Before every write, discard all cached blocks and shuffle output, as the loss of all executors would."""
     environment, write, lost = spark._jvm.org.apache.spark.SparkEnv.get(), DataFrameWriter.parquet, []
+    losing = threading.Lock()
 
-    def lose_and_write(writer, *arguments, **options):
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for table in list(spark._jsc.getPersistentRDDs()):
+    def evict(table):
+        try:
             environment.blockManager().master().removeRdd(table, True)
-            lost.append(table)
+        except Py4JJavaError as error:
+            # The job may be releasing the same table in the background.
+            if "does not exist" not in str(error):
+                raise
+
+    def lose_and_write(writer, *arguments, **options):
+        with losing:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for table in list(spark._jsc.getPersistentRDDs()):
+                evict(table)
+                lost.append(table)
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)

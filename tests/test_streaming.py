@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from funnelyard import schemas
-from funnelyard.cli import main
+from funnelyard.cli import STREAMS, main
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.errors import FunnelyardError
 from funnelyard.sources.dataset import Dataset
@@ -21,6 +21,11 @@ from funnelyard.workspace import configured
 from tests.support import NO_BROADCAST, assert_matches_sql, at, in_order, rows_of, stored_rows, write_table
 
 SCHEDULE = Schedule(state_partitions=2)
+TOUCH_QUERIES = {
+    "hours": queries.stream_hourly_engagement,
+    "clicks": queries.stream_click_to_conversion,
+    "sessions": queries.stream_engagement_sessions,
+}
 
 
 @pytest.fixture
@@ -103,7 +108,7 @@ def test_results_settle_as_time_passes_and_at_the_close(spark, feed, check, data
     check(job.read(), query)
     assert 0 < job.settled.read().count() <= job.read().count()
     job.close()
-    check(job.settled.read(), query)
+    check(job.settled.read().drop("campaigns"), query)
     with pytest.raises(FunnelyardError, match="closed"):
         job.start(data.stream("touch_log"))
 
@@ -129,17 +134,45 @@ def test_touches_from_the_ends_of_the_calendar_all_count(spark, dataset):
     assert rows_of(hours, "hour_start", "sent") == [(time, 1) for time in times]
 
 
-def test_the_stream_command_resumes_and_keeps_touches_that_come_far_out_of_order(spark, tmp_path, caplog):
-    days_and_times = ["09 10:00", "09 10:30", "01 10:00", "09 09:30", "09 09:30:01"]
+def test_the_stream_command_resumes_and_counts_touches_that_come_far_out_of_order(spark, tmp_path):
+    days_and_times = ["01 10:00", "01 11:00", "09 10:00", "01 10:30", "01 11:30:01"]
     log = [(n, "U1", "K1", "opened", *[at(f"2026-01-{time}")] * 2) for n, time in enumerate(days_and_times)]
-    for number, delivery in enumerate([log[:1], log[:2], log[2:3], log[3:]]):
+    for number, delivery in enumerate([log[:3], log[1:]]):
         write_table(tmp_path / "touch_log.parquet" / f"{number}.parquet", "touch_log", delivery)
-        folders = ["--data", str(tmp_path), "--out", f"{tmp_path}/out"]
-        assert main(["stream", "sessions", *folders, "--state-partitions", "1"]) == 0
+        assert main(["stream", "sessions", "--data", str(tmp_path), "--out", f"{tmp_path}/out"]) == 0
     job = EngagementSessions(spark, f"{tmp_path}/out/sessions")
-    assert rows_of(job.read(), "touches") == [(3,)]
-    assert rows_of(job.overdue.read()) == log[2:4]
-    assert "batch 2 did not count 1 rows" in caplog.text
+    assert rows_of(job.read(), "session_start", "touches") == [(log[0][-1], 3), (log[4][-1], 1), (log[2][-1], 1)]
+    assert rows_of(job.withdrawn.read(), "session_start") == [log[0][-1:], log[1][-1:]]
+
+
+@pytest.mark.parametrize("name", TOUCH_QUERIES)
+def test_shuffled_files_taken_one_per_batch_give_the_result_of_a_sorted_log(feed, check, data, name):
+    job = feed(lambda folder: STREAMS[name][0](data, folder), ["touch_log"], parts=4)
+    check(job.read(), TOUCH_QUERIES[name])
+
+
+@pytest.mark.parametrize("name, second_file", [("hours", "0"), ("clicks", "1"), ("sessions", "1")])
+def test_a_rerun_on_a_log_with_a_rewritten_or_added_file_equals_a_fresh_run(spark, check, data, tmp_path, name, second_file):
+    log = sorted(stored_rows(data.folder, "touch_log"), key=lambda touch: touch[-1])
+    half = len(log) // 2
+    for file, rows in [("0", log[:half]), (second_file, log if second_file == "0" else log[half:])]:
+        write_table(tmp_path / "touch_log.parquet" / f"{file}.parquet", "touch_log", rows)
+        write_table(tmp_path / "campaigns.parquet", "campaigns", stored_rows(data.folder, "campaigns"))
+        result = TOUCH_QUERIES[name](spark, str(tmp_path), f"{tmp_path}/out")
+    check(result, TOUCH_QUERIES[name])
+
+
+def test_a_job_that_keeps_running_looks_at_the_log_again(spark, tmp_path):
+    arrivals = [(n, "U1", "K1", "clicked", *[at("2026-01-01")] * 2) for n in range(2)]
+
+    def grown_log():
+        write_table(tmp_path / "touch_log.parquet" / f"{len(arrivals)}.parquet", "touch_log", [arrivals.pop()])
+        return Dataset(spark, str(tmp_path)).touches
+
+    job = ClickOutcomes(spark, f"{tmp_path}/out")
+    with pytest.raises(IndexError):
+        job.follow(grown_log, every="1 second")
+    assert rows_of(job.read(), "touch_id") == [(0,), (1,)]
 
 
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path):
