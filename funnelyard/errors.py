@@ -18,7 +18,3 @@ class KeyChecksFailed(FunnelyardError):
 
 class RepeatedKey(FunnelyardError):
     """A lookup table holds a key more than once, so joining it would multiply rows."""
-
-
-class SummaryTooLarge(FunnelyardError):
-    """A summary that is meant to be small has more rows than may be held in local memory."""

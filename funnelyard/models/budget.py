@@ -1,12 +1,10 @@
 """A split of the total budget over channels and segments that should raise the return on ad spend."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.numbers import clamp, safe_ratio, sum_money, zero_fill
-from funnelyard.sizes import fetch_summary
+from funnelyard.workspace import materialize
 
 # Revenue is taken to grow with spend, but less than in proportion.
 ELASTICITY_RANGE = (0.05, 0.95)
@@ -15,7 +13,8 @@ DEFAULT_ELASTICITY = 0.5
 POOLING_STRENGTH = 20.0
 # A line with fewer past campaigns than this keeps its budget.
 MIN_CAMPAIGNS = 3
-MAX_BUDGET_LINES = 100_000
+# The common margin is narrowed down in so many passes, each of which tries so many values.
+SEARCH_PASSES, SEARCH_POINTS = 5, 1024
 
 
 def reallocate_budget(performance: DataFrame, max_shift: float = 0.5) -> DataFrame:
@@ -29,16 +28,10 @@ def reallocate_budget(performance: DataFrame, max_shift: float = 0.5) -> DataFra
     """
     if not 0 <= max_shift <= 1:
         raise ValueError("max_shift must lie between 0 and 1")
-    lines = fetch_summary(_budget_lines(performance), MAX_BUDGET_LINES, "pairs of channel and segment")
-    count, budget, revenue, elasticity = (
-        lines[name].to_numpy() for name in ("campaign_count", "budget", "net_revenue", "elasticity")
-    )
-    shift = np.where(count >= MIN_CAMPAIGNS, max_shift, 0.0)
-    proposed = budget * _growth_at_equal_margins(budget, np.maximum(revenue, 0.01), elasticity, shift)
-
-    growth = F.col("proposed_budget") / F.col("budget")
+    lines = _budget_lines(performance)
+    growth = _growth(F.lit(_common_margin(lines, max_shift)), max_shift)
     return (
-        performance.sparkSession.createDataFrame(lines.append_column("proposed_budget", pa.array(proposed)))
+        lines.withColumn("proposed_budget", F.col("budget") * growth)
         .withColumn("expected_revenue", F.col("net_revenue") * F.pow(growth, "elasticity"))
         .withColumn("expected_roas", safe_ratio("expected_revenue", "proposed_budget"))
     )
@@ -57,24 +50,27 @@ def _budget_lines(performance: DataFrame) -> DataFrame:
             zero_fill(F.regr_sxx(log_revenue, log_budget)).alias("spread"),
         )
     )
-    all_lines = Window.partitionBy()
-    shared_slope = (F.sum("together").over(all_lines) + DEFAULT_ELASTICITY) / (F.sum("spread").over(all_lines) + 1)
+    lines = materialize(lines, "lines")
+    together, spread = lines.agg(zero_fill(F.sum("together")), zero_fill(F.sum("spread"))).first()
+    shared_slope = (together + DEFAULT_ELASTICITY) / (spread + 1)
     slope = (F.col("together") + POOLING_STRENGTH * shared_slope) / (F.col("spread") + POOLING_STRENGTH)
     figures = {"roas": safe_ratio("net_revenue", "budget"), "elasticity": clamp(slope, *ELASTICITY_RANGE)}
     return lines.withColumns(figures).drop("together", "spread")
 
 
-def _growth_at_equal_margins(
-    budget: np.ndarray, revenue: np.ndarray, elasticity: np.ndarray, shift: np.ndarray
-) -> np.ndarray:
-    """Each line's new budget as a multiple of its old, by bisection on the common log marginal return."""
-    present_margin = np.log(elasticity * revenue / budget)
+def _growth(margin: Column, max_shift: float) -> Column:
+    """The multiple of a line's budget at which its log marginal return is `margin`, as far as it may move."""
+    present_margin = F.log(F.col("elasticity") * F.greatest("net_revenue", F.lit(0.01)) / F.col("budget"))
+    wanted = F.exp(F.least((present_margin - margin) / (1 - F.col("elasticity")), F.lit(1.0)))
+    return F.when(F.col("campaign_count") >= MIN_CAMPAIGNS, clamp(wanted, 1 - max_shift, 1 + max_shift)).otherwise(1.0)
 
-    def growth(margin: float) -> np.ndarray:
-        return np.clip(np.exp(np.minimum((present_margin - margin) / (1 - elasticity), 1.0)), 1 - shift, 1 + shift)
 
-    low, high = -100.0, 100.0
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if budget @ growth(middle) > budget.sum() else (low, middle)
-    return growth(high)
+def _common_margin(lines: DataFrame, max_shift: float) -> float:
+    """The least log marginal return at which the lines together ask for no more than they have."""
+    low, step = -100.0, 200.0
+    trials = lines.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(SEARCH_POINTS))))
+    for _ in range(SEARCH_PASSES):
+        step /= SEARCH_POINTS
+        extra = F.sum(F.col("budget") * (_growth(low + step * F.col("point"), max_shift) - 1)).alias("extra")
+        low += step * trials.groupBy("point").agg(extra).where(F.col("extra") > 0).count()
+    return low + step

@@ -6,16 +6,14 @@ cut into bands by hash, and never gathered in one array.
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import is_true
-from funnelyard.operators.cooccurrence import BLOCK_WIDTH, cooccurrence
+from funnelyard.operators.cooccurrence import BLOCK_WIDTH, both_directions, cooccurrence
 from funnelyard.operators.frames import add_up, union_all
 from funnelyard.operators.joins import spread_join
-from funnelyard.operators.matrix import Product, matrix_product, sum_per_item
+from funnelyard.operators.matrix import Product
 from funnelyard.sizes import total_cores
 from funnelyard.workspace import materialize
 
@@ -57,23 +55,26 @@ def shared_owners(rows: DataFrame, owner: Column, item: Column) -> DataFrame:
     return add_up(union_all([cooccurrence(baskets, "items"), between_bands]), ["item_a", "item_b"])
 
 
-def basket_product(baskets: DataFrame, items: pa.Array) -> Product:
-    """A function that multiplies the weighted `cooccurrence` of stored baskets by a vector over all their `items`.
+def basket_product(baskets: DataFrame) -> Product:
+    """A function that multiplies the weighted `cooccurrence` of stored baskets by a vector over all their items.
 
     `baskets` needs `owner`, `items`, `degree` and the owner's positive `weight`. Ordinary owners are summed
     into the matrix once. Wide ones stay a table of links, through which each product passes by two joins.
     """
-    through_ordinary = matrix_product(cooccurrence(baskets.where(~_is_wide()), "items", "weight"), items)
-    links = baskets.where(_is_wide()).select("owner", "weight", F.explode("items").alias("item"))
-    if len(items) <= MAX_BASKET or links.isEmpty():
-        return through_ordinary
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        factors = baskets.sparkSession.createDataFrame(pa.table({"item": items, "factor": vector}))
-        gathered = F.sum(F.col("factor") * F.col("weight")).alias("gathered")
-        owners = spread_join(links, factors, ["item"]).groupBy("owner").agg(gathered)
-        handed_back = baskets.where(_is_wide()).join(owners, "owner").select(F.explode("items"), "gathered")
-        return through_ordinary(vector) + sum_per_item(handed_back, items)
+    matrix = materialize(both_directions(cooccurrence(baskets.where(~_is_wide()), "items", "weight")), "matrix")
+    wide = baskets.where(_is_wide())
+    has_wide_owners = not wide.isEmpty()
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        factors = vector.select("item", "factor")
+        entries = spread_join(matrix.withColumnRenamed("item_b", "item"), factors, ["item"], "inner")
+        terms = entries.select("item_a", F.col("shared") * F.col("factor"))
+        if has_wide_owners:
+            links = spread_join(wide.withColumn("item", F.explode("items")), factors, ["item"], "inner")
+            owners = links.groupBy("owner").agg(F.sum(F.col("factor") * F.col("weight")).alias("gathered"))
+            terms = terms.union(wide.join(owners, "owner").select(F.explode("items"), "gathered"))
+        # The vector's own columns ride through the sum, which saves joining them back.
+        return add_up(union_all([vector.withColumn("product", F.lit(0.0)), terms.toDF("item", "product")]), ["item"])
 
     return multiply
 

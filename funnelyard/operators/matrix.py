@@ -1,68 +1,68 @@
-"""Products of a symmetric item-by-item matrix with a vector of model coefficients."""
+"""Linear algebra on sparse matrices and vectors that are tables. Only a few sums per step leave the cluster."""
 
 from collections.abc import Callable
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelyard.errors import FunnelyardError
-from funnelyard.operators.cooccurrence import both_directions
-from funnelyard.sizes import fetch_if_small
+from funnelyard.functions.numbers import zero_fill
+from funnelyard.operators.frames import add_up, union_all
+from funnelyard.operators.joins import spread_join
 from funnelyard.workspace import materialize
 
-MAX_LOCAL_ENTRIES = 4_000_000
+# Takes one row per `item` with a number in `factor`, and adds the column `product`: the matrix times that vector.
+Product = Callable[[DataFrame], DataFrame]
 
-Product = Callable[[np.ndarray], np.ndarray]
+NEGLIGIBLE_CHANCE = 1e-15
 
 
-def matrix_product(pairs: DataFrame, items: pa.Array, max_local_entries: int = MAX_LOCAL_ENTRIES) -> Product:
-    """A function that multiplies the matrix of `cooccurrence` by a vector with one number per item.
+def solve_diagonal_minus(multiply: Product, system: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """For rows of `item`, `diagonal` and `target`, the `solution` of diagonal * x - multiply(x) = target.
 
-    The matrix follows the number of items, not of owners. Up to `max_local_entries` it is fetched
-    once. A larger one stays on the cluster, where each product is a join and a sum.
+    The system must be positive definite. This is the method of conjugate gradients, scaled by the diagonal, in the
+    form of Chronopoulos and Gear (1989), whose steps each need a single pass.
     """
-    entries = both_directions(pairs)
-    local = fetch_if_small(entries, max_local_entries)
-    if local is not None:
-        row, column = (_positions(local[side], items) for side in ("item_a", "item_b"))
-        value = local["shared"].to_numpy()
-        return lambda vector: np.bincount(row, value * vector[column], len(items))
-
-    stored = materialize(entries, "matrix")
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        factors = pairs.sparkSession.createDataFrame(pa.table({"item_b": items, "factor": vector}))
-        return sum_per_item(stored.join(factors, "item_b").select("item_a", F.col("shared") * F.col("factor")), items)
-
-    return multiply
-
-
-def sum_per_item(terms: DataFrame, items: pa.Array) -> np.ndarray:
-    """Add up rows of an item, which is one of `items`, and a number. The result has one sum for each of `items`."""
-    sums = terms.toDF("item", "term").groupBy("item").agg(F.sum("term").alias("sum")).toArrow()
-    return np.bincount(_positions(sums["item"], items), sums["sum"].to_numpy(), len(items))
-
-
-def _positions(labels: pa.ChunkedArray, items: pa.Array) -> np.ndarray:
-    return pc.index_in(labels, value_set=items).to_numpy()
-
-
-def solve_positive_definite(
-    multiply: Product, target: np.ndarray, diagonal: np.ndarray, tolerance: float = 1e-14
-) -> np.ndarray:
-    """Solve multiply(x) = target by conjugate gradients, scaled by an estimate of the `diagonal`."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    error = start_error = residual @ direction
-    for _ in range(10 * len(target) + 100):
-        if error <= tolerance**2 * start_error:
-            return solution
-        image = multiply(direction)
-        step = error / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous * direction
-    raise FunnelyardError("the linear system did not converge")
+    residual, factor = F.col("residual"), F.col("factor")
+    image = residual - F.col("product")
+    start = {"residual": F.col("target"), **dict.fromkeys(("solution", "direction", "effect"), F.lit(0.0))}
+    state, previous_error, curvature, start_error = system.withColumns(start), float("inf"), 0.0, None
+    for steps in count():
+        state = multiply(state.withColumn("factor", residual / F.col("diagonal")))
+        state, sums = _stored_with_sums(state, size=F.lit(1), error=residual * factor, bend=image * factor)
+        start_error = start_error or sums["error"]
+        if sums["error"] <= tolerance**2 * start_error:
+            return state.select(*system.columns, "solution")
+        if steps > 10 * sums["size"] + 100:
+            raise FunnelyardError("the linear system did not converge")
+        carry, previous_error = sums["error"] / previous_error, sums["error"]
+        curvature = sums["bend"] - carry**2 * curvature
+        length = sums["error"] / curvature
+        direction, effect = factor + carry * F.col("direction"), image + carry * F.col("effect")
+        moved = {"solution": F.col("solution") + length * direction, "residual": residual - length * effect}
+        state = state.withColumns({"direction": direction, "effect": effect, **moved}).drop("product")
+
+
+def expected_visits(moves: DataFrame) -> DataFrame:
+    """For a chain that always ends, how many `visits` a walk from `origin` pays to `target`, its start included.
+
+    `moves` has `origin`, `target` and `chance`, and a row, if only with chance 0, from every state to itself.
+    Each step doubles the length of the walks that are summed, until longer ones are negligible.
+    """
+    walks = moves.withColumn("visits", (F.col("origin") == F.col("target")).cast("double"))
+    while True:
+        walks, sums = _stored_with_sums(walks, unfinished=F.col("chance"))
+        if sums["unfinished"] < NEGLIGIBLE_CHANCE:
+            return walks.drop("chance")
+        first_half = walks.select("origin", F.col("target").alias("via"), F.col("chance").alias("lead"))
+        doubled = spread_join(first_half, walks.withColumnRenamed("origin", "via"), ["via"], "inner")
+        longer = doubled.withColumns({name: F.col("lead") * F.col(name) for name in ("chance", "visits")})
+        walks = add_up(union_all([longer.select(*walks.columns), walks.withColumn("chance", F.lit(0.0))]), ["origin", "target"])
+
+
+def _stored_with_sums(rows: DataFrame, **terms: Column) -> tuple[DataFrame, dict[str, float]]:
+    """Store rows, and add up some terms over them on the way."""
+    sums = Observation()
+    observed = rows.observe(sums, *(zero_fill(F.sum(term)).alias(name) for name, term in terms.items()))
+    return materialize(observed, "step"), sums.get

@@ -1,18 +1,17 @@
 """Customers' journeys: the channels they click through, up to a conversion."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.errors import SummaryTooLarge
 from funnelyard.functions.dates import hour_start
-from funnelyard.operators.frames import inline_table
+from funnelyard.functions.numbers import safe_ratio, sum_where, zero_fill
+from funnelyard.operators.frames import add_up
 from funnelyard.operators.joins import spread_join
+from funnelyard.operators.matrix import expected_visits
 from funnelyard.operators.timeline import Following, Previous, keys_to_split, scan_timeline
-from funnelyard.sizes import fetch_summary
+from funnelyard.workspace import materialize
 
 PATH_SEPARATOR = " > "
-MAX_CHANNELS = 2_000
 _IN_ORDER = ["occurred_at", "touch_id"]
 
 
@@ -68,36 +67,32 @@ def conversion_paths(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
 def markov_attribution(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Share conversions among channels by how far the chance of converting falls without each.
 
-    Spark counts the moves between channels. The chain that they define has one state per channel, and
-    is solved locally.
+    The share of that chance which runs through a channel is the chance of ever entering it times the chance of
+    winning from there. Both follow from the chain's expected visits, so one table of those serves all channels.
     """
     ends = ["previous", "channel"]
-    moves = _journey_steps(touches, campaigns).dropna("all", subset=ends).groupBy(*ends).count()
-    counted = fetch_summary(moves, (MAX_CHANNELS + 1) ** 2, "kinds of move").to_pylist()
-    channels = sorted({move["channel"] for move in counted} - {None})
-    if len(channels) > MAX_CHANNELS:
-        raise SummaryTooLarge(f"more than {MAX_CHANNELS} channels")
-
-    state = {channel: position for position, channel in enumerate([*channels, None])}
-    counts = np.zeros((len(state), len(state)), dtype=np.int64)
-    for move in counted:
-        counts[state[move["previous"]], state[move["channel"]]] = move["count"]
-    steps, won = counts[:, :-1].sum(axis=0), counts[:, -1].sum()
-
-    effects = credits = [None] * len(channels)
-    if won:
-        effects = _removal_effects(counts[-1, :-1], counts[:-1, :-1] / steps[:, None], counts[:-1, -1] / steps)
-        credits = won * effects / effects.sum()
-    schema = "channel string, step_count bigint, removal_effect double, attributed_conversions double"
-    return inline_table(touches.sparkSession, zip(channels, steps, effects, credits, strict=True), schema)
-
-
-def _removal_effects(starts: np.ndarray, onward: np.ndarray, winning: np.ndarray) -> np.ndarray:
-    """The share of the chance of winning that runs through each channel.
-
-    That is the chance of ever entering the channel times the chance of winning from it. Both follow
-    from the chain's expected visits, so one inverse serves all channels.
-    """
-    visits = np.linalg.inv(np.eye(len(starts)) - onward)
-    wins_from = visits @ winning
-    return (starts @ visits) / visits.diagonal() * wins_from / (starts @ wins_from)
+    moves = materialize(_journey_steps(touches, campaigns).dropna("all", subset=ends).groupBy(*ends).count(), "moves")
+    entered = F.sum("count").alias("step_count"), sum_where(F.col("previous").isNull(), "count").alias("starts")
+    wins = moves.where(F.col("channel").isNull()).select(F.col("previous").alias("channel"), F.col("count").alias("wins"))
+    channels = moves.dropna(subset="channel").groupBy("channel").agg(*entered).join(wins, "channel", "left")
+    channels = materialize(channels.withColumn("wins", zero_fill("wins")), "channels")
+    origins, targets = (channels.withColumnRenamed("channel", end) for end in ("origin", "target"))
+
+    onward = moves.dropna().toDF("origin", "target", "count").join(origins, "origin")
+    onward = onward.select("origin", "target", safe_ratio("count", "step_count").alias("chance"))
+    visits = expected_visits(add_up(onward.union(channels.select("channel", "channel", F.lit(0))), ["origin", "target"]))
+    entries = F.sum(F.col("starts") * F.col("visits")) / sum_where(F.col("origin") == F.col("target"), "visits")
+    winning = F.sum(F.col("visits") * safe_ratio("wins", "step_count"))
+    reaching = visits.join(origins, "origin").groupBy(F.col("target").alias("channel")).agg(entries.alias("entries"))
+    leaving = visits.join(targets, "target").groupBy(F.col("origin").alias("channel")).agg(winning.alias("winning"))
+    channels = materialize(channels.join(reaching, "channel").join(leaving, "channel"), "channels")
+
+    # From all starts together the chain expects just as many wins as were observed.
+    through = F.col("entries") * F.col("winning")
+    won, all_through = map(F.lit, channels.agg(F.sum("wins"), F.sum(through)).first())
+    return channels.select(
+        "channel",
+        "step_count",
+        safe_ratio(through, won).alias("removal_effect"),
+        safe_ratio(through * won, all_through).alias("attributed_conversions"),
+    )

@@ -2,24 +2,19 @@
 
 Both problems couple one unknown per customer with one per campaign. The customers' unknowns can be
 eliminated exactly, leaving a system over campaigns whose matrix is a weighted co-occurrence. So the
-events are shuffled once, and the iterations touch only one number per campaign.
+events are shuffled once, and the iterations run over a table with one row per campaign.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.functions.numbers import sum_where
+from funnelyard.functions.numbers import safe_ratio, sum_where
 from funnelyard.operators.baskets import basket_product, gather_baskets
 from funnelyard.operators.joins import spread_join
-from funnelyard.operators.matrix import solve_positive_definite
+from funnelyard.operators.matrix import solve_diagonal_minus
 from funnelyard.schemas import CONTACT_KEY
-from funnelyard.sizes import fetch_summary
 from funnelyard.workspace import materialize
 
-MAX_COEFFICIENTS = 10_000_000
-
 
 def lookalike_scores(events: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Score the customers who clicked but never converted by how closely their clicks tie them to converters.
@@ -35,18 +30,19 @@ def lookalike_scores(events: DataFrame, steps: int = 10, damping: float = 0.85)
         .select("owner", "items", "degree", (1 / F.col("degree")).alias("weight"), F.col("has_mark").alias("converter"))
     )
     clickers = materialize(clickers, "clickers")
-    links = clickers.withColumn("campaign_id", F.explode("items"))
-    totals = links.groupBy("campaign_id").agg(F.count("*"), sum_where(F.col("converter"), "weight"))
-    campaign_ids, (audience, from_converters) = _per_campaign(totals)
-
-    pass_on = basket_product(clickers, campaign_ids)
-    received = from_converters
+    links = clickers.withColumn("item", F.explode("items"))
+    totals = F.count("*").alias("audience"), sum_where(F.col("converter"), "weight").alias("from_converters")
+    audience, from_converters = F.col("audience"), F.col("from_converters")
+    # A campaign's factor is what it hands to each of its customers.
+    campaigns = materialize(links.groupBy("item").agg(*totals).withColumn("factor", from_converters / audience), "step")
+    pass_on = basket_product(clickers)
+    received = damping * F.col("product") + (1 - damping) * from_converters
     for _ in range(steps - 1):
-        received = damping * pass_on(received / audience) + (1 - damping) * from_converters
+        campaigns = materialize(pass_on(campaigns).withColumn("factor", received / audience).drop("product"), "step")
 
-    payouts = pa.table({"campaign_id": campaign_ids, "payout": damping * received / audience})
+    payouts = campaigns.select("item", (damping * F.col("factor")).alias("payout"))
     return (
-        spread_join(links.where(~F.col("converter")), events.sparkSession.createDataFrame(payouts), ["campaign_id"])
+        spread_join(links.where(~F.col("converter")), payouts, ["item"])
         .groupBy(F.col("owner").alias("customer_id"))
         .agg(F.count("*").alias("clicked_campaigns"), F.sum("payout").alias("score"))
     )
@@ -62,30 +58,23 @@ def audience_adjusted_conversion(events: DataFrame, penalty: float = 10.0) -> Da
     customers = gather_baskets(contacted, F.col("customer_id"), F.col("campaign_id"), mark=F.col("converted"))
     customers = materialize(customers.withColumn("weight", 1 / (F.col("degree") + penalty)), "contacted")
     totals = (
-        customers.withColumn("campaign_id", F.explode("items"))
-        .groupBy("campaign_id")
+        customers.withColumn("item", F.explode("items"))
+        .groupBy("item")
         .agg(
             F.count("*").alias("contacts"),
-            F.count_if(F.array_contains("marked", F.col("campaign_id"))).alias("conversions"),
-            F.sum(F.col("degree") * F.col("weight")),
-            F.sum(F.col("marks") * F.col("weight")),
+            F.count_if(F.array_contains("marked", F.col("item"))).alias("conversions"),
+            F.sum(F.col("degree") * F.col("weight")).alias("audience_contacts"),
+            F.sum(F.col("marks") * F.col("weight")).alias("audience_conversions"),
         )
     )
-    campaign_ids, (contacts, conversions, audience_contacts, audience_conversions) = _per_campaign(totals)
-
-    overall = conversions.sum() / max(contacts.sum(), 1)
-    excess = (conversions - overall * contacts) - (audience_conversions - overall * audience_contacts)
-    through_customers = basket_product(customers, campaign_ids)
-    own = contacts + penalty
-    effects = solve_positive_definite(lambda vector: own * vector - through_customers(vector), excess, own)
-
-    rates = pa.table({"campaign_id": campaign_ids, "adjusted_rate": overall + effects})
-    return totals.join(events.sparkSession.createDataFrame(rates), "campaign_id").select(
-        "campaign_id", "contacts", (F.col("conversions") / F.col("contacts")).alias("conversion_rate"), "adjusted_rate"
+    totals = materialize(totals, "totals")
+    overall = totals.agg(safe_ratio(F.sum("conversions"), F.sum("contacts"))).first()[0] or 0.0
+    contacts, conversions = F.col("contacts"), F.col("conversions")
+    excess = conversions - F.col("audience_conversions") - overall * (contacts - F.col("audience_contacts"))
+    system = totals.select("item", contacts, conversions, (contacts + penalty).alias("diagonal"), excess.alias("target"))
+    return solve_diagonal_minus(basket_product(customers), system).select(
+        F.col("item").alias("campaign_id"),
+        "contacts",
+        (conversions / contacts).alias("conversion_rate"),
+        (overall + F.col("solution")).alias("adjusted_rate"),
     )
-
-
-def _per_campaign(totals: DataFrame) -> tuple[pa.Array, list[np.ndarray]]:
-    """The campaign ids in order, and a vector for each further column."""
-    table = fetch_summary(totals, MAX_COEFFICIENTS, "campaigns").sort_by("campaign_id")
-    return table["campaign_id"].combine_chunks(), [column.to_numpy() for column in table.columns[1:]]

@@ -1,10 +1,7 @@
-"""The size checks that stand before a broadcast, a sort in one task or a fetch into local memory."""
+"""The size checks that stand before a broadcast or a sort in one task."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelyard.errors import SummaryTooLarge
-
 
 def total_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -28,17 +25,3 @@ def has_few_rows(rows: DataFrame) -> bool:
     Only its first column is weighed. That drops joins which merely add columns, whose size the planner overrates.
     """
     return fits_broadcast(rows.select(rows.columns[0]))
-
-
-def fetch_if_small(summary: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of a summary in local memory, or None if it has more than `max_rows`."""
-    table = summary.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
-def fetch_summary(summary: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """All rows of a summary whose size does not follow the data; more than `max_rows` is an error."""
-    table = fetch_if_small(summary, max_rows)
-    if table is None:
-        raise SummaryTooLarge(f"more than {max_rows} {what}")
-    return table

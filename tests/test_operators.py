@@ -5,7 +5,6 @@ from fractions import Fraction
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
@@ -17,7 +16,7 @@ from funnelyard.operators.components import component_leaders
 from funnelyard.operators.cooccurrence import BLOCK_WIDTH, cooccurrence
 from funnelyard.operators.joins import lookup_join, spread_join
 from funnelyard.operators.keys import latest_per_key, unambiguous_rows
-from funnelyard.operators.matrix import matrix_product
+from funnelyard.operators.matrix import expected_visits
 from funnelyard.operators.ranking import exact_quantiles, number_members, sequence_ids, top_per_group, with_rank
 from funnelyard.operators.sampling import sample_per_group, stratified_flag, weighted_assign
 from funnelyard.operators.skew import find_hot_keys
@@ -63,6 +62,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert max(sizes.values()) < 96_000 / 8
 
 
+def test_each_hot_key_is_cut_by_its_own_share(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 = 1 THEN 1 ELSE id END AS key")
+    with configured(spark, UNMERGED_PARTITIONS):
+        hot = find_hot_keys(rows, ["key"])
+    filled = dict(rows_of(spark.range(3).toDF("key").withColumn("partitions", hot.fill(["key"]))))
+    assert filled == {0: pytest.approx(17, abs=1), 1: pytest.approx(4, abs=1), 2: None}
+
+
 def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
     rows = spark.range(100).withColumn("x", F.lit(1))
     small, huge = (spark.range(size).selectExpr("id", "id AS y") for size in (100, 10**10))
@@ -126,7 +133,7 @@ def test_a_timeline_scan_equals_a_window_over_the_whole_key(spark, split):
     value = F.col("value")
     scans = {"a": Previous(value), "b": Following(value), "c": SumBefore(value)}
     scanned = scan_timeline(rows, ["key"], ["time", "id"], find_hot_keys(rows, ["key"]) if split else None, **scans)
-    assert ("_hour" in physical_plan(scanned)) == split
+    assert ("_stretch" in physical_plan(scanned)) == split
     whole = Window.partitionBy("key").orderBy("time", "id")
     earlier, later = whole.rowsBetween(Window.unboundedPreceding, -1), whole.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
@@ -138,6 +145,15 @@ def test_a_timeline_scan_equals_a_window_over_the_whole_key(spark, split):
     assert rows_of(scanned, "id", "a", "b", "c") == rows_of(expected)
 
 
+def test_a_timeline_scan_spreads_a_key_whose_rows_all_fall_in_one_instant(spark):
+    rows = spark.range(32_000).selectExpr("id", "0 AS key", "TIMESTAMP_NTZ '2026-01-01 10:00:00' AS time")
+    with configured(spark, UNMERGED_PARTITIONS):
+        scanned = scan_timeline(rows, ["key"], ["time", "id"], find_hot_keys(rows, ["key"]), before=SumBefore(F.lit(1)))
+        found = rows_of(scanned.select("id", "before", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(number, number) for number in range(32_000)]
+    assert max(Counter(task for *_, task in found).values()) < 32_000 / 4
+
+
 def test_cooccurrence_with_more_items_than_one_block_holds(table):
     chance = random.Random(0)
     items = [str(number) for number in range(3 * BLOCK_WIDTH)]
@@ -147,11 +163,18 @@ def test_cooccurrence_with_more_items_than_one_block_holds(table):
     assert {(a, b): shared for a, b, shared in zip(*found.to_pydict().values(), strict=True)} == expected
 
 
-@pytest.mark.parametrize("max_local_entries", [100, 2])
-def test_matrix_products_are_the_same_locally_and_on_the_cluster(table, max_local_entries):
-    owners = table([(["a", "b"], 0.5), (["b", "c"], 2.0), (["b"], 1.0)], "items array<string>, weight double")
-    multiply = matrix_product(cooccurrence(owners, "items", "weight"), pa.array(list("cbad")), max_local_entries)
-    assert multiply(np.array([1.0, 10.0, 100.0, 5.0])) == pytest.approx([22, 87, 55, 0])
+def test_a_matrix_product_keeps_items_that_nobody_owns(table):
+    owners = [("x", ["a", "b"], 2, 0.5), ("y", ["b", "c"], 2, 2.0), ("z", ["b"], 1, 1.0)]
+    multiply = basket_product(table(owners, "owner string, items array<string>, degree int, weight double"))
+    vector = table(zip("abcd", [100.0, 10.0, 1.0, 5.0]), "item string, factor double")
+    assert dict(rows_of(multiply(vector), "item", "product")) == pytest.approx({"a": 55, "b": 87, "c": 22, "d": 0})
+
+
+def test_expected_visits_of_a_chain_with_thousands_of_states(spark):
+    states = spark.range(6_000).selectExpr("id AS origin")
+    moves = states.selectExpr("origin", "inline(array(struct(origin, 0d), struct(origin ^ 1 AS origin, 0.5d)))")
+    visits = expected_visits(moves.toDF("origin", "target", "chance")).selectExpr("origin = target", "visits")
+    assert rows_of(visits) == [(False, pytest.approx(2 / 3))] * 6_000 + [(True, pytest.approx(4 / 3))] * 6_000
 
 
 def test_an_owner_of_very_many_items_is_split_and_still_counts_in_full(table):
@@ -166,7 +189,8 @@ def test_an_owner_of_very_many_items_is_split_and_still_counts_in_full(table):
     vector, expected = np.random.default_rng(0).random(len(items)), np.zeros(len(items))
     for places in owned.values():
         expected[places] += vector[places].mean()
-    np.testing.assert_allclose(basket_product(baskets, pa.array(items))(vector), expected)
+    found = dict(rows_of(basket_product(baskets)(table(zip(items, vector), "item string, factor double")), "item", "product"))
+    np.testing.assert_allclose([found[item] for item in items], expected)
 
 
 def test_components_follow_long_chains_and_large_stars(table):
