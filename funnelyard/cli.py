@@ -13,10 +13,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from funnelyard.errors import FunnelyardError
+from funnelyard.functions.dates import DATE_FORMATS
 from funnelyard.functions.draws import DEFAULT_SEED
 from funnelyard.jobs import exports
 from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
-from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation, prepare_folder
+from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation
 from funnelyard.jobs.refresh import RevenueRefresh
 from funnelyard.plans.audience.queries import build_send_list
 from funnelyard.plans.audience.selection import AUDIENCE_CAP
@@ -32,7 +33,13 @@ from funnelyard.sources.restore import restore_files
 from funnelyard.streaming.intake import EventValidation, FileDeliveries
 from funnelyard.streaming.runner import Schedule, await_all
 from funnelyard.streaming.totals import DailyRevenue, LivePerformance
-from funnelyard.streaming.touches import ClickOutcomes, ContactProgress, EngagementSessions, HourlyEngagement
+from funnelyard.streaming.touches import (
+    ClickOutcomes,
+    ContactProgress,
+    EngagementSessions,
+    HourlyEngagement,
+    TimelyTouchJob,
+)
 
 WRITERS = {"parquet": write_parquet, "csv": write_csv, "jsonl": write_jsonl}
 DAY_OPTION = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -59,12 +66,14 @@ STREAMS = {
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Load raw files, check their keys, store four tables and export the curated report."""
-    prepare_folder(spark, args.raw, args.out, args.database, args.quarantine)
+    landing = LandingFolder(spark, args.raw, by_name=args.by_name, date_format=args.date_format)
+    Preparation(spark, args.out, args.database, args.single_files).run(landing, args.quarantine)
 
 
 def prepare_tables(spark: SparkSession, args: Namespace) -> None:
     """Like prepare, but from Parquet tables."""
-    preparation, tables = Preparation(spark, args.out, args.database), Dataset(spark, args.data).preparation_inputs()
+    preparation = Preparation(spark, args.out, args.database, args.single_files)
+    tables = Dataset(spark, args.data).preparation_inputs()
     if args.quarantine:
         preparation.run_with_quarantine(tables)
     else:
@@ -139,7 +148,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in the source tables' folders."""
     data, (build, tables) = Dataset(spark, args.data), STREAMS[args.table]
     job = build(data, f"{args.out}/{args.table}")
-    await_all([job.start(*map(data.stream, tables), Schedule(args.every, args.state_partitions))])
+    if isinstance(job, TimelyTouchJob):
+        job.follow(lambda: data.touches, args.every)
+    else:
+        await_all([job.start(*map(data.stream, tables), Schedule(args.every, args.state_partitions))])
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -198,7 +210,11 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument("query", choices=models)
         return options
 
-    for options in (command(prepare, "raw", "out"), command(prepare_tables, "data", "out")):
+    from_files = command(prepare, "raw", "out")
+    from_files.add_argument("--by-name", action="store_true", help="match CSV columns by name and keep further ones")
+    from_files.add_argument("--date-format", choices=DATE_FORMATS, help="how dates are typed; a time may follow them")
+    for options in (from_files, command(prepare_tables, "data", "out")):
+        options.add_argument("--single-files", action="store_true", help="write the report as two plain files")
         options.add_argument("--quarantine", action="store_true", help="set aside rows that would fail the key checks")
 
     options = command(sql, "out")

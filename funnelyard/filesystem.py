@@ -44,6 +44,15 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise FunnelyardError(f"could not move {source} to {target}")
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Create or overwrite a file with the content of another, which may be on another file system."""
+    file_system, path = _locate(spark, target)
+    if file_system.isDirectory(path):
+        raise FunnelyardError(f"{target} is a folder, so it cannot be written as one file")
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), file_system, path, False, settings)
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Create or overwrite a small text file."""
     file_system, path = _locate(spark, location)
@@ -66,6 +75,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def matching_below(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The entries at any depth below a folder whose names match a glob pattern."""
+    file_system, entries = _locate(spark, f"{folder}/*")
+    if not file_system.globStatus(entries):
+        return []
+    return matching_paths(spark, f"{folder}/{name_pattern}") + matching_below(spark, f"{folder}/*", name_pattern)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, from one listing; none if it does not exist."""
     return [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*")]

@@ -63,6 +63,16 @@ def field_at(fields: ColumnOrName, position: int) -> Column:
     return F.nullif(F.get(fields, position), F.lit(""))
 
 
+def typed_field(text: ColumnOrName, kind: T.DataType) -> Column:
+    """Convert a field, or give null. A plain cast would also take `yes` for a flag and `NaN` for an amount."""
+    text = as_column(text)
+    if kind == T.BooleanType():
+        return F.when(F.lower(text).isin("true", "false"), text.try_cast(kind))
+    if kind == T.DoubleType():
+        return F.when(text.rlike(NUMBER_TEXT), text.try_cast(kind))
+    return text
+
+
 def is_json_object(line: ColumnOrName) -> Column:
     """True if a line is exactly one standard JSON object.
 

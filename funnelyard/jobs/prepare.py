@@ -1,11 +1,12 @@
 """The main job: from delivered files to checked tables, a SQL view and the curated campaign report.
 
-Under the output folder it keeps `tables/<name>` for the four sources, and the report twice, as
+Under the output folder it keeps the four sources in `tables`, and the report twice, as
 `curated/campaign_performance.csv` and `curated/campaign_performance.parquet`.
 """
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from funnelyard.plans.quality import quarantine
 from funnelyard.plans.quality.checks import GRAIN, require_valid_keys
 from funnelyard.schemas import DATE_COLUMNS
 from funnelyard.sources.catalog import Warehouse, create_view
-from funnelyard.sources.files import write_csv, write_csv_and_parquet, write_parquet
+from funnelyard.sources.files import write_csv, write_csv_and_parquet, write_parquet, write_single_files
 from funnelyard.sources.landing import Landing, LandingFolder
-from funnelyard.workspace import cached, concurrently, materialize
+from funnelyard.workspace import concurrently, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -34,11 +35,13 @@ class Preparation:
     """One output folder and catalog database, and the ways of filling them.
 
     `tables` are always the four sources under the names `customers`, `campaigns`, `campaign_events`
-    and `transactions`, with their dates typed or still as text.
+    and `transactions`, with their dates typed or still as text. With `single_files`, each copy of the report is one
+    plain file instead of a folder of parts.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, out_dir: str, database: str = DEFAULT_DATABASE, single_files: bool = False):
         self.spark = spark
+        self.single_files = single_files
         self.out_dir = out_dir
         self.warehouse = Warehouse(spark, f"{out_dir}/tables", database)
 
@@ -48,9 +51,7 @@ class Preparation:
         `with_quarantine` sets aside rows with bad keys. A malformed file stops the job either way.
         """
         if with_quarantine:
-            tables = landing.tables()
-            with cached(*tables.values()):
-                return self.run_with_quarantine(tables)
+            return self.run_with_quarantine(self._staged(landing))
         self.load(landing)
         return self.publish()
 
@@ -84,14 +85,8 @@ class Preparation:
         return self.publish()
 
     def load(self, landing: Landing) -> None:
-        """Replace the stored tables with the delivered files.
-
-        The files are parsed once and in full for the checks, so a malformed one stops the job before
-        anything is written.
-        """
-        tables = landing.tables()
-        with cached(*tables.values()):
-            self.store(tables)
+        """Replace the stored tables with the delivered files. A malformed one leaves all as it was."""
+        self.store(self._staged(landing))
 
     def store(self, tables: Tables) -> dict[str, int]:
         """Run the six key checks, then replace the stored tables. `KeyChecksFailed` leaves all as it was."""
@@ -103,8 +98,10 @@ class Preparation:
     def publish(self) -> DataFrame:
         """Replace the unrounded view over the stored tables, and export its curated form."""
         logger.info("exporting the curated report to %s/curated", self.out_dir)
-        performance = materialize(self.publish_view(), VIEW_NAME)
-        return write_csv_and_parquet({VIEW_NAME: curate(performance)}, f"{self.out_dir}/curated")[VIEW_NAME]
+        report, folder = curate(materialize(self.publish_view(), VIEW_NAME)), f"{self.out_dir}/curated"
+        if self.single_files:
+            return write_single_files(report, folder, VIEW_NAME)
+        return write_csv_and_parquet({VIEW_NAME: report}, folder)[VIEW_NAME]
 
     def publish_view(self) -> DataFrame:
         """Replace the `campaign_performance` view in the database."""
@@ -130,6 +127,12 @@ class Preparation:
 
         return union_labelled({name: describe(self.warehouse.table(name)) for name in GRAIN}, "table_name")
 
+    def _staged(self, landing: Landing) -> Tables:
+        """Parse the files once and in full into Parquet in the shared scratch folder, for the checks to read."""
+        tables = landing.tables()
+        staged = concurrently(self.spark, [partial(materialize, rows, name) for name, rows in tables.items()])
+        return dict(zip(tables, staged, strict=True))
+
 
 def prepare_folder(
     spark: SparkSession, raw_dir: str, out_dir: str, database: str = DEFAULT_DATABASE, with_quarantine: bool = False

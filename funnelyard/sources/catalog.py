@@ -5,9 +5,12 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from funnelyard.errors import FunnelyardError
 from funnelyard.filesystem import full_path
-from funnelyard.sources.status import replacing, require_complete
+from funnelyard.sources.files import write_parquet
+from funnelyard.sources.status import TwoSides
 from funnelyard.workspace import concurrently
 
 
@@ -29,7 +32,7 @@ def create_view(spark: SparkSession, name: str, query: str, temporary: bool = Tr
 
 
 class Warehouse:
-    """A catalog database whose tables are Parquet folders under `folder`."""
+    """A catalog database whose tables are Parquet folders on the current one of the `TwoSides` of `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, database: str):
         if not database.isidentifier():
@@ -38,6 +41,7 @@ class Warehouse:
         # The catalog would take a relative path to lie in its own default folder.
         self.folder = full_path(spark, folder)
         self.database = database
+        self._sides = TwoSides(spark, self.folder)
 
     def qualified(self, name: str) -> str:
         """The name by which SQL addresses a table or view."""
@@ -49,25 +53,36 @@ class Warehouse:
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Create or fully replace tables.
 
-        Each is overwritten at a fixed path, so a rerun clears whatever a stopped run left there, even
-        if the catalog never heard of it.
+        All are written in full before the catalog is pointed at any, so until then, and after a stop,
+        SQL goes on reading the old ones.
         """
-
-        def replace(name: str, rows: DataFrame) -> None:
-            rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.folder}/{name}")
-
-        self._create_database()
-        with replacing(self.spark, self.folder):
-            concurrently(self.spark, (partial(replace, name, rows) for name, rows in tables.items()))
+        with self._sides.replacing() as side:
+            writes = (partial(write_parquet, rows, f"{side}/{name}") for name, rows in tables.items())
+            stored = concurrently(self.spark, writes)
+        self._point_at(side, {name: rows.schema for name, rows in zip(tables, stored, strict=True)})
 
     def attach_tables(self, *names: str) -> None:
         """Register tables that an earlier session stored in full, for catalogs that do not outlive a session."""
-        require_complete(self.spark, self.folder)
-        self._create_database()
-        for name in names:
-            if not self.spark.catalog.tableExists(self.qualified(name)):
-                self.spark.catalog.createTable(self.qualified(name), f"{self.folder}/{name}", "parquet")
-
-    def _create_database(self) -> None:
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        run_sql(self.spark, f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        side = self._sides.current()
+        if side is None:
+            raise FunnelyardError(f"{self.folder} holds no complete set of tables; run the job that writes it to the end")
+        self._point_at(side, {name: self.spark.read.parquet(f"{side}/{name}").schema for name in names})
+
+    def _point_at(self, side: str, schemas: Mapping[str, StructType]) -> None:
+        catalog = self.spark.catalog
+        run_sql(self.spark, f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}")
+        for name, schema in schemas.items():
+            table, location = self.qualified(name), f"{side}/{name}"
+            if catalog.tableExists(table):
+                if catalog.getTable(table).tableType != "EXTERNAL":
+                    raise FunnelyardError(f"{table} exists and is not one of this job's tables")
+                if self.table(name).schema == schema:
+                    run_sql(self.spark, f"ALTER TABLE {table} SET LOCATION {_quoted(location)}")
+                    continue
+                # Only the catalog's entry goes. The files of an external table stay.
+                run_sql(self.spark, f"DROP TABLE {table}")
+            catalog.createTable(table, location, "parquet", schema)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelyard.filesystem import MARK_FINISHED
+from funnelyard.filesystem import MARK_FINISHED, copy_file, matching_paths
 from funnelyard.operators.frames import inline_table
 from funnelyard.sources.status import replacing
-from funnelyard.workspace import concurrently
+from funnelyard.workspace import concurrently, scratch_folder
 
 # Spark's default formats stop at milliseconds.
 _TIMESTAMPS = {
@@ -78,6 +78,18 @@ def write_csv_and_parquet(reports: Mapping[str, DataFrame], folder: str) -> dict
     return dict(zip(reports, stored[: len(reports)], strict=True))
 
 
+def write_single_files(report: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a small report as the two plain files `<name>.csv` and `<name>.parquet`, and return the latter."""
+    spark = report.sparkSession
+    parts = scratch_folder(spark, name)
+    write_csv_and_parquet({name: report.coalesce(1)}, parts)
+    with replacing(spark, folder):
+        for file in (f"{name}.csv", f"{name}.parquet"):
+            (only_part,) = matching_paths(spark, f"{parts}/{file}/part-*")
+            copy_file(spark, only_part, f"{folder}/{file}")
+    return spark.read.schema(report.schema).parquet(f"{folder}/{name}.parquet")
+
+
 def write_partitioned(rows: DataFrame, path: str, folder_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet with one folder per value of `folder_by`, and return the rows as stored.
 

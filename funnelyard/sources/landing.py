@@ -7,34 +7,28 @@ wrong number of fields or a value of the wrong type stops the job.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from funnelyard import schemas
 from funnelyard.errors import FunnelyardError
-from funnelyard.filesystem import full_uri, matching_paths
+from funnelyard.filesystem import full_uri, matching_below, matching_paths
 from funnelyard.functions import named
-from funnelyard.functions.dates import with_dates
+from funnelyard.functions.dates import parse_moment, with_dates
 from funnelyard.functions.labels import any_of
-from funnelyard.functions.records import (
-    NUMBER_TEXT,
-    csv_fields,
-    csv_records,
-    field_at,
-    file_text,
-    is_blank,
-    json_record,
-)
-from funnelyard.operators.frames import over_all_cores, stop_unless, with_costly_column
+from funnelyard.functions.records import csv_fields, csv_records, field_at, file_text, is_blank, json_record, typed_field
+from funnelyard.operators.frames import over_all_cores, stop_unless, union_all, with_costly_column
 from funnelyard.sources.workbooks import read_workbooks
 
 DATASETS = ("customers", "campaigns", "campaign_events", "transactions")
 
+_EXTENSIONS = "{csv,json,jsonl,xlsx}"
 _STRICT_CSV = {
     "header": True,
     "enforceSchema": False,
@@ -46,7 +40,12 @@ _STRICT_CSV = {
 
 
 class Landing(ABC):
-    """Where files are delivered. Every table it gives starts with the `file_path` of each row."""
+    """Where files are delivered. Every table it gives starts with the `file_path` of each row.
+
+    With a `date_format`, one of `DATE_FORMATS`, typed dates follow it, and a time after them is ignored.
+    """
+
+    date_format: str | None = None
 
     @abstractmethod
     def files(self, dataset: str) -> DataFrame:
@@ -64,10 +63,10 @@ class Landing(ABC):
         return self._typed_csv("customers", schemas.CUSTOMERS)
 
     def transactions(self) -> DataFrame:
-        return with_dates(self._typed_csv("transactions", schemas.TRANSACTIONS))
+        return self._typed_csv("transactions", schemas.TRANSACTIONS)
 
     def campaigns(self) -> DataFrame:
-        return read_workbooks(self.files("campaigns"), schemas.CAMPAIGNS)
+        return read_workbooks(self.files("campaigns"), schemas.CAMPAIGNS, date_format=self.date_format)
 
     def events(self) -> DataFrame:
         rows = with_costly_column(self.lines("campaign_events"), "record", json_record("line", schemas.EVENTS))
@@ -85,22 +84,16 @@ class Landing(ABC):
         }
 
     def _typed_csv(self, dataset: str, schema: StructType) -> DataFrame:
-        typed = {field.name: _from_text(F.col(field.name), field.dataType) for field in schema}
+        typed = {field.name: typed_field(field.name, field.dataType) for field in schema}
         converted = [field.name for field in schema if field.dataType != schemas.TEXT]
         unreadable = any_of(F.col(name).isNotNull() & typed[name].isNull() for name in converted)
         values = F.to_json(F.struct(*converted))
         message = F.format_string("value of the wrong type in %s: %.200s", "file_path", values)
         rows = stop_unless(self.csv_rows(dataset, schema.names), ~unreadable, message)
-        return rows.select("file_path", *named(typed))
-
-
-def _from_text(text: Column, kind: DataType) -> Column:
-    """Convert a field, or give null. A plain cast would also take `yes` for a flag and `NaN` for an amount."""
-    if kind == schemas.FLAG:
-        return F.when(F.lower(text).isin("true", "false"), text.try_cast(kind))
-    if kind == schemas.NUMBER:
-        return F.when(text.rlike(NUMBER_TEXT), text.try_cast(kind))
-    return text
+        if self.date_format:
+            dates = [name for name in schema.names if name in schemas.DATE_COLUMNS]
+            typed |= {name: parse_moment(name, F.lit(self.date_format)).cast("date") for name in dates}
+        return with_dates(rows.withColumns(typed))
 
 
 @dataclass(frozen=True)
@@ -108,46 +101,89 @@ class LandingFolder(Landing):
     """A folder that holds each dataset as one file, `customers.csv`, or as a subfolder, `customers/`.
 
     Text files are read by Spark's own readers and may be of any size. With `files_per_batch`, the
-    tables are streams that take in files as they arrive.
+    tables are streams that take in files as they arrive. With `by_name`, the columns of CSV files may come
+    in any order, and further ones are kept as text, null for the files that lack them.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    by_name: bool = False
+    date_format: str | None = None
 
-    def files(self, dataset: str) -> DataFrame:
+    def files(self, dataset: str, only: Column | None = None) -> DataFrame:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return self._read(dataset, "binaryFile", schema).select("file_path", F.col("content").alias("file_bytes"))
+        return self._read(dataset, "binaryFile", schema, only).select("file_path", F.col("content").alias("file_bytes"))
 
     def lines(self, dataset: str) -> DataFrame:
         return self._read(dataset, "text", "line string").where(~is_blank("line"))
 
     def csv_rows(self, dataset: str, header: Sequence[str]) -> DataFrame:
-        schema = StructType([StructField(name, schemas.TEXT) for name in header])
-        return self._read(dataset, "csv", schema, multiLine=self._may_quote_line_breaks(dataset), **_STRICT_CSV)
+        """A file is split over tasks unless it has a line that ends inside quotes. A stream cannot look ahead."""
+        if self.files_per_batch:
+            return _whole_file_rows(self.files(dataset), header)
+        layouts = self._layouts(dataset, header)
+        usual = ~F.col("_metadata.file_path").isin([path for paths in layouts.values() for path in paths])
+        parts = [self._split_file_rows(dataset, header, usual)]
+        for (names, quotes_line_breaks), paths in layouts.items():
+            chosen = F.col("_metadata.file_path").isin(paths)
+            if quotes_line_breaks:
+                parts.append(_whole_file_rows(self.files(dataset, chosen), names))
+            else:
+                parts.append(self._split_file_rows(dataset, names, chosen))
+        return union_all(parts)
 
     def campaigns(self) -> DataFrame:
         """In a folder, the plan may also be delivered as headed CSV instead of in workbooks."""
         if matching_paths(self.spark, f"{self.folder}/{{campaigns.csv,campaigns/*.csv}}"):
-            return with_dates(self._typed_csv("campaigns", schemas.CAMPAIGNS))
+            return self._typed_csv("campaigns", schemas.CAMPAIGNS)
         return super().campaigns()
 
-    def _may_quote_line_breaks(self, dataset: str) -> bool:
-        """Unless some line ends inside quotes, files can be split over tasks. A stream cannot look ahead."""
-        if self.files_per_batch:
-            return True
-        return not self.lines(dataset).where(F.regexp_count("line", F.lit('"')) % 2 == 1).isEmpty()
-
-    def _read(self, dataset: str, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
-        paths = f"{self.folder}/{{{dataset},{dataset}.{{csv,json,jsonl,xlsx}}}}"
+    def _layouts(self, dataset: str, header: Sequence[str]) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+        """The files that need a reader of their own, by their column names and whether they quote line breaks.
+
+        This fetches no more names than Spark's own listing of the folder already holds.
+        """
+        line, expected = F.col("line"), F.lit(list(header))
+        ends_in_quotes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+        lines = self._scan(dataset, "text", "line string").select(
+            F.col("_metadata.file_path").alias("path"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+            "line",
+        )
+        names = F.coalesce(csv_fields(F.min_by(line, "place")), expected) if self.by_name else expected
+        files = lines.where(~is_blank(line) if self.by_name else ends_in_quotes).groupBy("path")
+        files = files.agg(names.alias("names"), F.bool_or(ends_in_quotes).alias("breaks"))
+        layouts = defaultdict(list)
+        for path, names, breaks in sorted(files.where(F.col("breaks") | (F.col("names") != expected)).collect()):
+            different = {name.lower() for name in ("", "file_path", *names)}
+            if not set(header) <= set(names) or len(different) < len(names) + 2:
+                raise FunnelyardError(f"the header of {path} lacks a column, or has a repeated, empty or reserved name")
+            layouts[tuple(names), breaks].append(path)
+        return layouts
+
+    def _split_file_rows(self, dataset: str, names: Sequence[str], only: Column) -> DataFrame:
+        schema = StructType([StructField(name, schemas.TEXT) for name in names])
+        return self._read(dataset, "csv", schema, only, **_STRICT_CSV)
+
+    def _read(
+        self, dataset: str, file_format: str, schema: StructType | str, only: Column | None = None, **options: object
+    ) -> DataFrame:
+        """`only` is a condition on `_metadata`. Spark does not even open the files that fail it."""
+        if hidden := matching_below(self.spark, f"{self.folder}/{dataset}", f"_*.{_EXTENSIONS}"):
+            raise FunnelyardError(f"Spark skips files whose names start with an underscore; rename {hidden[0]}")
+        rows = self._scan(dataset, file_format, schema, **options)
+        return (rows if only is None else rows.where(only)).select(self._relative_path().alias("file_path"), "*")
+
+    def _scan(self, dataset: str, file_format: str, schema: StructType | str, **options: object) -> DataFrame:
+        paths = f"{self.folder}/{{{dataset},{dataset}.{_EXTENSIONS}}}"
         if self.files_per_batch:
             reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         elif paths := matching_paths(self.spark, paths):
             reader = self.spark.read
         else:
             raise FunnelyardError(f"{self.folder} has no file or folder for {dataset}")
-        rows = reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(paths)
-        return rows.select(self._relative_path().alias("file_path"), "*")
+        return reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(paths)
 
     def _relative_path(self) -> Column:
         """The path within the folder of the file that a row was read from."""
@@ -175,9 +211,12 @@ class FileArchive(Landing):
         return over_all_cores(rows.where(~is_blank("line")))
 
     def csv_rows(self, dataset: str, header: Sequence[str]) -> DataFrame:
-        fields = {name: field_at("fields", position) for position, name in enumerate(header)}
-        records = split_csv_files(self.files(dataset), header).where(F.col("record").isNotNull())
-        return records.select("file_path", *named(fields))
+        return _whole_file_rows(self.files(dataset), header)
+
+
+def _whole_file_rows(files: DataFrame, header: Sequence[str]) -> DataFrame:
+    fields = {name: field_at("fields", position) for position, name in enumerate(header)}
+    return split_csv_files(files, header).where(F.col("record").isNotNull()).select("file_path", *named(fields))
 
 
 def split_csv_files(files: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:

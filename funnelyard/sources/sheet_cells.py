@@ -5,7 +5,8 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -16,10 +17,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_SCHEMA = "file_path string, sheet_row int, cells array<struct<kind: string, value: string>>"
+LISTED_ROW_SCHEMA = "file_path string, header array<string>, cells array<struct<kind: string, value: string>>"
 ROWS_PER_BATCH = 10_000
 
 _CELL = pa.struct([("kind", pa.string()), ("value", pa.string())])
 _ROW = pa.schema([("file_path", pa.string()), ("sheet_row", pa.int32()), ("cells", pa.list_(_CELL))])
+_LISTED_ROW = pa.schema([("file_path", pa.string()), ("header", pa.list_(pa.string())), ("cells", pa.list_(_CELL))])
+# What a damaged archive, bad XML or a missing part raises. Running out of memory is not the file's fault.
+_BROKEN_FILE = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, AttributeError, EOFError, LookupError, OSError, RuntimeError,
+    TypeError, ValueError,
+)
 # The built-in number formats of ECMA-376 that show a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 
@@ -27,18 +35,38 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 def read_sheets(files: Iterator[pa.RecordBatch], columns: list[str], sheet: int) -> Iterator[pa.RecordBatch]:
     """Turn batches of `file_path` and `file_bytes` into sheet rows that hold the cells of `columns`."""
 
-    def rows() -> Iterator[dict]:
-        for batch in files:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-                try:
-                    for number, cells in _named_rows(content.as_py(), columns, sheet):
-                        yield {"file_path": path, "sheet_row": number, "cells": cells}
-                except Exception as error:
-                    raise ValueError(f"unreadable workbook {path}: {error!r}") from error
-
-    remaining = rows()
-    while chunk := list(islice(remaining, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _ROW)
+    def rows(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            yield from ({"sheet_row": number, "cells": cells} for number, cells in _named_rows(content, columns, sheet))
+        except Exception as error:
+            raise ValueError(f"unreadable workbook {path}: {error!r}") from error
+
+    return _in_batches(files, rows, _ROW)
+
+
+def list_sheets(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each first sheet's `header` alone and then with the `cells` of each row. Where a file breaks, a row has neither."""
+
+    def rows(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            filled = _filled_rows(zipfile.ZipFile(io.BytesIO(content)), 0)
+            number, first = next(filled, (0, {}))
+            header = [name for _, name in first.values() if number == 1]
+            yield {"header": header}
+            yield from ({"header": header, "cells": [cells.get(at) for at in first]} for _, cells in filled)
+        except _BROKEN_FILE:
+            yield {}
+
+    return _in_batches(files, rows, _LISTED_ROW)
+
+
+def _in_batches(
+    files: Iterator[pa.RecordBatch], rows_of: Callable[[str, bytes], Iterator[dict]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    contents = (pair for batch in files for pair in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True))
+    rows = ({"file_path": path, **row} for path, content in contents for row in rows_of(path, content.as_py()))
+    while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
 def _named_rows(content: bytes, columns: list[str], sheet: int) -> Iterator[tuple[int, list]]:

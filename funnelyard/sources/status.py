@@ -2,19 +2,21 @@
 
 Spark replaces one table at a time, so a job that stops in between leaves old and new ones side by side.
 A file named `_STATUS` in their folder reads `replacing` until a run has written them all, then `complete`.
+Outputs that must stay readable all the while are kept on `TwoSides` instead.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from funnelyard.errors import FunnelyardError
 from funnelyard.filesystem import read_note, write_note
 
 STATUS_FILE = "_STATUS"
 REPLACING = "replacing"
 COMPLETE = "complete"
+CURRENT_FILE = "_CURRENT"
 
 
 @contextmanager
@@ -25,7 +27,29 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
     write_note(spark, f"{folder}/{STATUS_FILE}", COMPLETE)
 
 
-def require_complete(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that no run has filled, or whose last run is under way or was stopped."""
-    if read_note(spark, f"{folder}/{STATUS_FILE}") != COMPLETE:
-        raise FunnelyardError(f"{folder} holds no complete set of outputs; run the job that writes it to the end")
+@dataclass(frozen=True)
+class TwoSides:
+    """A folder whose content is in one of the subfolders `a` and `b`, as the file `_CURRENT` says.
+
+    New content is written over the other side, so readers keep the old until the new is whole.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def current(self) -> str | None:
+        """The side to read; None before the first was written to the end."""
+        side = read_note(self.spark, f"{self.folder}/{CURRENT_FILE}")
+        return f"{self.folder}/{side}" if side in ("a", "b") else None
+
+    def spare(self) -> str:
+        """The side that readers are not sent to."""
+        first = f"{self.folder}/a"
+        return f"{self.folder}/b" if self.current() == first else first
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Give the spare side to write to, and make it current once the block has ended without an error."""
+        side = self.spare()
+        yield side
+        write_note(self.spark, f"{self.folder}/{CURRENT_FILE}", side[-1])

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from funnelyard.functions.dates import add_days, parse_date
+from funnelyard.functions.dates import add_days, parse_date, parse_moment
 from funnelyard.functions.labels import any_of
 from funnelyard.operators.frames import stop_unless
 from funnelyard.schemas import DATE_COLUMNS, NUMBER
@@ -18,27 +18,31 @@ SHIFT_1904 = 1_462
 LAST_DAY = 2_958_465
 
 
-def read_workbooks(files: DataFrame, schema: StructType, sheet: int = 0) -> DataFrame:
+def read_workbooks(files: DataFrame, schema: StructType, sheet: int = 0, date_format: str | None = None) -> DataFrame:
     """Read one sheet, by tab order, of every workbook in `files` (`file_path`, `file_bytes`).
 
     Row 1 names the columns of `schema` in any order. Every later row that holds a value becomes a row,
     with its `file_path` and `sheet_row`. An unreadable date is null. An unreadable workbook, a missing
-    column or text in a number column stops the job and names the file.
+    column or text in a number column stops the job and names the file. With a `date_format`, dates that
+    are typed as text follow it and may have a time.
     """
     unpack = partial(read_sheets, columns=schema.names, sheet=sheet)
     rows = files.select("file_path", "file_bytes").mapInArrow(unpack, ROW_SCHEMA)
     cells = [(field, F.col("cells")[position]) for position, field in enumerate(schema)]
     text_for_number = any_of(cell["kind"].eqNullSafe("text") for field, cell in cells if field.dataType == NUMBER)
     message = F.format_string("text in a number column of %s, row %d", "file_path", "sheet_row")
+    typed_as = F.lit(date_format) if date_format else None
     return stop_unless(rows, ~text_for_number, message).select(
-        "file_path", "sheet_row", *(_typed_cell(field, cell).alias(field.name) for field, cell in cells)
+        "file_path", "sheet_row", *(typed_cell(field, cell, typed_as).alias(field.name) for field, cell in cells)
     )
 
 
-def _typed_cell(field: StructField, cell: Column) -> Column:
+def typed_cell(field: StructField, cell: Column, date_format: Column | None) -> Column:
+    """A cell's value as its column's type; null if it has none such."""
     kind, value = cell["kind"], cell["value"]
     if field.name not in DATE_COLUMNS:
-        return value.cast(field.dataType)
+        return value.try_cast(field.dataType)
     day = value.try_cast("double") + F.when(kind == "days_1900", 0).when(kind == "days_1904", SHIFT_1904)
     from_days = F.when((day >= 0) & (day < LAST_DAY + 1), add_days(F.lit(DAY_ZERO).cast("date"), day))
-    return F.when(kind == "text", parse_date(value)).otherwise(from_days)
+    from_text = parse_date(value) if date_format is None else parse_moment(value, date_format).cast("date")
+    return F.when(kind == "text", from_text).otherwise(from_days)

@@ -4,12 +4,14 @@ import csv
 import io
 import json
 import re
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelyard import schemas
+from funnelyard.errors import FunnelyardError
 from funnelyard.sources import queries, steps
 from funnelyard.sources.inference import infer_schemas
 from funnelyard.sources.landing import FileArchive, LandingFolder
@@ -72,17 +74,31 @@ def test_customer_files_keep_their_text_whatever_the_quoting_and_line_endings(de
     ]
 
 
-def test_an_archived_file_may_mix_line_endings(archive):
-    landing = archive({"customers/a.csv": f'\n{CUSTOMERS}\r\nC1,"a\r\nb",True\n  \nC2,New,False\r\n'})
+def test_a_file_with_quoted_line_breaks_may_mix_line_endings(deliver):
+    landing = deliver({"customers/a.csv": f'\n{CUSTOMERS}\r\nC1,"a\r\nb",True\n  \nC2,New,False\r\n'})
     assert rows_of(landing.customers().drop("file_path")) == [("C1", "a\r\nb", True), ("C2", "New", False)]
 
 
-def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark, folder):
+def test_a_large_csv_file_is_split_over_tasks_whatever_lies_beside_it(spark, folder):
     records = "".join(f'C{number},"a,""b""",True' + ("\n", "\r\n")[number % 2] for number in range(2_000))
+    files = {"customers/large.csv": f"\ufeff{CUSTOMERS}\n{records}", "customers/a b.csv": f'{CUSTOMERS}\nD,"a\nb",'}
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        customers = folder({"customers.csv": f"\ufeff{CUSTOMERS}\n{records}"}).customers()
-        assert len(set(rows_of(customers.select(F.spark_partition_id())))) > 4
-        assert rows_of(customers.drop("file_path")) == sorted((f"C{n}", 'a,"b"', True) for n in range(2_000))
+        customers = folder(files).customers()
+        assert len(set(rows_of(customers.select(F.spark_partition_id())))) > 5
+        expected = sorted((f"C{n}", 'a,"b"', True) for n in range(2_000))
+        assert rows_of(customers.drop("file_path")) == [*expected, ("D", "a\nb", None)]
+
+
+def test_a_file_that_spark_would_skip_is_refused(folder):
+    assert folder({"customers/a.csv": CUSTOMERS, "customers/_SUCCESS": ""}).customers().count() == 0
+    with pytest.raises(FunnelyardError, match="day/_b.csv"):
+        folder({"customers/day/_b.csv": CUSTOMERS}).customers()
+
+
+@pytest.mark.parametrize("header", ["customer_id,loyalty_member", f"{CUSTOMERS},Customer_ID", f"{CUSTOMERS},"])
+def test_matching_by_name_needs_each_column_once(folder, header):
+    with pytest.raises(FunnelyardError, match="bad.csv"):
+        replace(folder({"customers/bad.csv": header}), by_name=True).customers()
 
 
 def test_a_dataset_may_be_a_single_file_or_lie_in_nested_folders(folder):

@@ -49,8 +49,8 @@ def test_raw_files_become_tables_a_view_and_a_sorted_report(spark, raw, tmp_path
     out = tmp_path / "the team's output"
     arguments = ["prepare", "--raw", os.path.relpath(raw), "--out", os.path.relpath(out), "--database", database]
     assert main(arguments) == 0
-    assert {table.name for table in (out / "tables").iterdir() if table.is_dir()} == set(DATASETS)
-    assert [(out / folder / "_STATUS").read_text() for folder in ("tables", "curated")] == ["complete"] * 2
+    assert {table.name for table in (out / "tables" / "a").iterdir() if table.is_dir()} == set(DATASETS)
+    assert [(out / note).read_text() for note in ("tables/_CURRENT", "curated/_STATUS")] == ["a", "complete"]
 
     report = []
     for part in sorted((out / "curated/campaign_performance.csv").glob("part-*")):
@@ -96,6 +96,27 @@ def test_raw_files_with_a_csv_plan_and_bad_keys_are_published_with_a_quarantine(
     assert rows_of(spark.read.parquet(f"{out}/quarantine"), "reason") == [("conflicting_key",)] * 2
 
 
+def test_options_take_moved_columns_and_other_dates_and_give_plain_files(spark, raw, tmp_path, database):
+    out = tmp_path / "out"
+    arguments = ["prepare", "--raw", str(raw), "--out", str(out), "--database", database, "--single-files"]
+    assert main(arguments) == 0
+    (raw / "transactions").mkdir()
+    header = ",".join(["till no.", *reversed(schemas.TRANSACTIONS.names)])
+    (raw / "transactions/moved.csv").write_text(f"{header}\n007,50,Completed,0,50,2/3/2026 10:15,K1,U1,T4")
+    (raw / "transactions/noted.csv").write_text(f'{header},note\n,0,,,,,,,T5,"a\nb"')
+    assert main([*arguments, "--by-name", "--date-format", "d/M/yyyy"]) == 0
+    stored = rows_of(spark.table(f"{database}.transactions"), "transaction_id", "transaction_date", "`till no.`", "note")
+    assert stored[2:] == [("T3", None, None, None), ("T4", day("2026-03-02"), "007", None), ("T5", None, None, "a\nb")]
+    with (out / "curated/campaign_performance.csv").open(newline="") as lines:
+        assert [row["net_revenue"] for row in csv.DictReader(lines)] == ["60.0", "20.0"]
+    assert (out / "curated/campaign_performance.parquet").is_file()
+
+
+def test_raw_files_are_staged_in_shared_storage_and_never_cached(spark, raw, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("a table was cached"))
+    assert prepare_folder(spark, str(raw), str(tmp_path / "out"), database).count() == 2
+
+
 def test_a_missing_dataset_is_named(spark, tmp_path, capsys):
     assert main(["prepare", "--raw", str(tmp_path), "--out", str(tmp_path / "out")]) == 1
     assert "no file or folder for customers" in capsys.readouterr().err
@@ -111,20 +132,27 @@ def test_a_malformed_value_outside_the_keys_stops_the_job_before_any_write(spark
 @pytest.mark.parametrize("same_catalog", [True, False])
 def test_a_reload_that_stopped_between_writes_is_simply_run_again(spark, raw, tmp_path, monkeypatch, same_catalog):
     stopped = Preparation(spark, str(tmp_path / "out"), unique_name("test"))
-    save = DataFrameWriter.saveAsTable
+    write = DataFrameWriter.parquet
 
-    def save_or_stop(writer, name, *arguments, **options):
-        if "campaign" in name:
+    def write_or_stop(writer, path, **options):
+        if "/tables/" in path and "campaign" in path:
             raise InterruptedError
-        save(writer, name, *arguments, **options)
+        write(writer, path, **options)
+
+    def load_and_stop():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+            stopped.load(LandingFolder(spark, str(raw)))
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "saveAsTable", save_or_stop)
-        stopped.load(LandingFolder(spark, str(raw)))
+    load_and_stop()
     with pytest.raises(FunnelyardError, match="no complete set"):
         stopped.reopen()
 
+    stopped.run(LandingFolder(spark, str(raw)))
     (raw / "customers.csv").write_text("customer_id,customer_segment,loyalty_member\nU1,New,True\n")
+    load_and_stop()
+    assert [stopped.warehouse.table(name).count() for name in ("customers", "campaign_performance")] == [2, 2]
+
     rerun = stopped if same_catalog else Preparation(spark, stopped.out_dir, unique_name("test"))
     rerun.load(LandingFolder(spark, str(raw)))
     rerun.reopen()
