@@ -1,26 +1,32 @@
 """Which campaigns to offer each customer next, learned from how their peers responded.
 
 Peers share a segment, a membership and the channel on which they last clicked. Campaigns are ranked once
-per peer group, so no customer is ever compared with another or scored against the whole plan.
+per peer group, so no customer is ever compared with another or scored against the whole plan. A campaign
+that no peer has received is judged by the customer's segment, or else by everybody.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelyard.models.propensity import described_contacts
+from funnelyard.operators.frames import add_up, union_all
 from funnelyard.operators.joins import spread_join
 from funnelyard.schemas import CUSTOMER_TRAITS
 from funnelyard.sources.files import write_parquet
+from funnelyard.workspace import materialize
 
 OFFERS = 3
 # A rate is drawn towards that of the next wider group as if it had this many further contacts.
 PRIOR_CONTACTS = 100
 
 _IN_ORDER = ["start_date", "campaign_id"]
+_PEERS = "struct<customer_segment: string, loyalty_member: boolean, last_channel: string>"
 
 
 def learn_peer_rankings(events: DataFrame, campaigns: DataFrame, customers: DataFrame, path: str) -> DataFrame:
-    """Store, for each group of `peers`, the `campaigns` it has received and their `scores`, best first.
+    """Store a `score` for each `circle` of customers and each campaign it has received. Everybody's has the whole plan.
 
     A score is a smoothed click rate. A contact counts for the group that its customer was in before that
     campaign, so a click is never evidence for itself.
@@ -37,20 +43,30 @@ def learn_peer_rankings(events: DataFrame, campaigns: DataFrame, customers: Data
         clicks, contacts = (F.sum(name).over(Window.partitionBy(*group)) for name in ("clicks", "contacts"))
         return (clicks + PRIOR_CONTACTS * prior) / (contacts + PRIOR_CONTACTS)
 
-    on_channel = rate_within(rate_within(F.lit(0), "peers"), "peers", "channel")
-    rankings = (
-        responses.withColumn("loss", -rate_within(on_channel, "peers", "channel", "campaign_id"))
-        .groupBy("peers")
-        .agg(F.sort_array(F.collect_list(F.struct("loss", "campaign_id", F.abs("loss").alias("score")))).alias("all"))
-        .select("peers", F.col("all.campaign_id").alias("campaigns"), F.col("all.score").alias("scores"))
-    )
-    return write_parquet(rankings, path)
+    in_circles = responses.withColumn("circle", F.explode(_circles(F.col("peers")))).drop("peers")
+    planned = campaigns.select("campaign_id", "channel", _circles(F.lit(None).cast(_PEERS))[2].alias("circle"))
+    counts = add_up(union_all([in_circles, planned]), ["circle", "campaign_id", "channel"]).fillna(0)
+    on_channel = rate_within(rate_within(F.lit(0), "circle"), "circle", "channel")
+    score = rate_within(on_channel, "circle", "channel", "campaign_id")
+    return write_parquet(counts.select("circle", "campaign_id", score.alias("score")), path)
 
 
 def recommend(
-    rankings: DataFrame, events: DataFrame, campaigns: DataFrame, customers: DataFrame, offers: int = OFFERS
+    rankings: DataFrame,
+    events: DataFrame,
+    campaigns: DataFrame,
+    customers: DataFrame,
+    offers: int = OFFERS,
+    as_of: date | str | None = None,
 ) -> DataFrame:
-    """Each customer's best `offers` among the campaigns that their peers have received and they have not."""
+    """Each customer's best `offers` among the campaigns that they have not received and that had not ended by `as_of`.
+
+    That is by default the day on which the latest campaign that was sent began.
+    """
+    if as_of is None:
+        sent = campaigns.join(events.select("campaign_id").distinct(), "campaign_id").where("start_date <= end_date")
+        as_of = sent.agg(F.max("start_date")).first()[0] or date.min
+    still_open = campaigns.where(F.col("end_date") >= F.lit(as_of).cast("date"))
     click = F.when(F.col("clicked") & F.col("channel").isNotNull(), F.struct(*_IN_ORDER))
     histories = (
         spread_join(events, campaigns.select("campaign_id", "channel", "start_date"), ["campaign_id"], "inner")
@@ -60,10 +76,22 @@ def recommend(
     placed = customers.join(histories, "customer_id", "left").select(
         "customer_id", _peers(), F.coalesce("received", F.array()).alias("received")
     )
+    placed = materialize(placed, "placed")
+    rankings = (
+        placed.select("peers")
+        .distinct()
+        .withColumn("circle", F.explode(_circles(F.col("peers"))))
+        .join(rankings.join(still_open, "campaign_id", "left_semi"), "circle")
+        .groupBy("peers", "campaign_id")
+        .agg(F.min_by("score", "circle.width").alias("score"))
+        .groupBy("peers")
+        .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "campaign_id", "score"))).alias("all"))
+        .select("peers", F.col("all.campaign_id").alias("campaigns"), F.col("all.score").alias("scores"))
+    )
     enough = F.slice("campaigns", 1, F.size("received") + offers)
     best = F.slice(F.array_except(enough, "received"), 1, offers)
     return (
-        spread_join(placed, rankings, ["peers"], "inner")
+        spread_join(placed, materialize(rankings, "rankings"), ["peers"], "inner")
         .select("*", F.posexplode(best).alias("position", "campaign_id"))
         .select(
             "customer_id",
@@ -76,3 +104,11 @@ def recommend(
 
 def _peers() -> Column:
     return F.struct(*CUSTOMER_TRAITS, "last_channel").alias("peers")
+
+
+def _circles(peers: Column) -> Column:
+    """A group of peers, its whole segment, and everybody."""
+    nobody = F.lit(None).cast(_PEERS)
+    segment = peers.withField("loyalty_member", F.lit(None)).withField("last_channel", F.lit(None)).cast(_PEERS)
+    traits = enumerate([peers, segment, nobody])
+    return F.array(*(F.struct(F.lit(width).alias("width"), shared.alias("shared")) for width, shared in traits))

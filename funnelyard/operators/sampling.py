@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelyard.functions import ColumnOrName
 from funnelyard.functions.draws import DEFAULT_SEED, random_bits, uniform
 from funnelyard.functions.labels import first_that_applies, is_true, map_lookup
 from funnelyard.operators.ranking import top_per_group
@@ -51,7 +52,7 @@ def weighted_assign(
 def stratified_flag(
     rows: DataFrame,
     stratum: str,
-    key: str,
+    key: ColumnOrName,
     rates: Mapping[str, float],
     seed: int = DEFAULT_SEED,
     strict: bool = False,

@@ -9,6 +9,7 @@ from funnelyard.operators.baskets import shared_owners
 from funnelyard.operators.components import component_leaders
 from funnelyard.operators.cooccurrence import with_own_totals
 from funnelyard.operators.joins import spread_join
+from funnelyard.schemas import CONTACT_KEY
 from funnelyard.workspace import materialize
 
 LINKING_JACCARD = Fraction(1, 10)
@@ -33,14 +34,16 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
 
 def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCARD) -> DataFrame:
-    """Group the campaigns that a chain of overlaps of at least `linking` connects, and size each group."""
+    """Group the campaigns that a chain of overlaps of at least `linking` connects, and size each group.
+
+    Campaigns with the very same audience are compared as one. So the countless ids that only a link scanner
+    has touched cost no pairs.
+    """
+    twins = _first_with_same_audience(events)
+    compared = spread_join(events, twins.where("campaign_id = node").select("campaign_id"), ["campaign_id"], "left_semi")
     is_linked = F.col("shared_customers") * linking.denominator >= F.col("either") * linking.numerator
-    links = materialize(_shared_customers(events).where(is_linked).select("campaign_a", "campaign_b"), "links")
-    groups = (
-        links.where(F.col("campaign_a") == F.col("campaign_b"))
-        .join(component_leaders(links), F.col("campaign_a") == F.col("node"), "left")
-        .select(F.col("campaign_a").alias("campaign_id"), F.coalesce("leader", "campaign_a").alias("group_id"))
-    )
+    leaders = component_leaders(_shared_customers(compared).where(is_linked).select("campaign_a", "campaign_b"))
+    groups = spread_join(twins, leaders, ["node"]).select("campaign_id", F.coalesce("leader", "node").alias("group_id"))
     groups = materialize(groups, "groups")
     reach = (
         spread_join(events, groups, ["campaign_id"], "inner")
@@ -49,3 +52,12 @@ def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCA
     )
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_campaigns")).join(reach, "group_id")
     return groups.join(sizes, "group_id").select("campaign_id", *sizes.columns)
+
+
+def _first_with_same_audience(events: DataFrame) -> DataFrame:
+    """Each `campaign_id` with the least id, `node`, whose audience has the same size and 128-bit fingerprint."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "customer_id")) for seed in (1, 2))
+    contacts = events.select(*CONTACT_KEY).dropna().distinct()
+    audiences = materialize(contacts.groupBy("campaign_id").agg(F.array(F.count("*"), *halves).alias("print")), "audiences")
+    firsts = audiences.groupBy("print").agg(F.min("campaign_id").alias("node"))
+    return materialize(spread_join(audiences, firsts, ["print"]).drop("print"), "twins")

@@ -3,7 +3,7 @@ WITH timed AS (
 )
 SELECT customer_id, stage AS reason, min(moment) AS since FROM timed WHERE stage = 'unsubscribed' GROUP BY ALL
 UNION ALL
-SELECT customer_id, stage, max(moment) FROM timed b
+SELECT customer_id, stage, min(moment) FROM timed b
 WHERE stage = 'bounced' AND NOT EXISTS (
     FROM timed t
     WHERE t.customer_id = b.customer_id

@@ -53,5 +53,6 @@ def feedback_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact with a repeatable mark for a feedback request, drawn at a rate per channel."""
     data = Dataset(spark, data_dir)
     channels = data.valid_campaigns.select("campaign_id", "channel")
-    contacted = spread_join(data.events.select(*CONTACT_KEY).dropna(), channels, ["campaign_id"], "inner")
-    return stratified_flag(contacted, "channel", "customer_id", FEEDBACK_RATES)
+    contacts = data.events.select(*CONTACT_KEY).dropna().distinct()
+    contacts = spread_join(contacts, channels, ["campaign_id"], like=data.events)
+    return stratified_flag(contacts, "channel", F.struct(*CONTACT_KEY), FEEDBACK_RATES)

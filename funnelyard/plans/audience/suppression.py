@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import first_that_applies, is_true
+from funnelyard.operators.joins import spread_join
 from funnelyard.schemas import RESPONSES
 
 UNSUBSCRIBED = "unsubscribed"
@@ -13,17 +14,21 @@ BOUNCED = "bounced"
 def suppression_list(touches: DataFrame) -> DataFrame:
     """One row per customer to leave out of every send, with the `reason` and `since` when it holds.
 
-    Unsubscribing is final. A bounce holds until the customer next opens, clicks or converts. A touch
-    without a time of its own counts from its arrival, so no request to stop is ever overlooked.
+    Unsubscribing is final. Bouncing holds from the first bounce since the customer last opened, clicked or
+    converted. A touch without a time of its own counts from its arrival, so no request to stop is ever overlooked.
     """
 
     def time_of(*stages: str) -> Column:
         return F.when(F.col("stage").isin(*stages), F.coalesce("occurred_at", "received_at"))
 
-    unsubscribed, bounced, responded = F.min(time_of(UNSUBSCRIBED)), F.max(time_of(BOUNCED)), F.max(time_of(*RESPONSES))
-    reasons = {UNSUBSCRIBED: unsubscribed.isNotNull(), BOUNCED: bounced.isNotNull() & ~is_true(responded > bounced)}
+    known = touches.dropna(subset="customer_id")
+    responses = known.where(F.col("stage").isin(*RESPONSES)).groupBy("customer_id")
+    last_responses = responses.agg(F.max(time_of(*RESPONSES)).alias("responded"))
+    unsubscribed = F.min(time_of(UNSUBSCRIBED))
+    bounced = F.min(F.when(~is_true(F.col("responded") > time_of(BOUNCED)), time_of(BOUNCED)))
+    reasons = {UNSUBSCRIBED: unsubscribed.isNotNull(), BOUNCED: bounced.isNotNull()}
     return (
-        touches.where(F.col("customer_id").isNotNull() & F.col("stage").isin(UNSUBSCRIBED, BOUNCED, *RESPONSES))
+        spread_join(known.where(F.col("stage").isin(UNSUBSCRIBED, BOUNCED)), last_responses, ["customer_id"])
         .groupBy("customer_id")
         .agg(first_that_applies(reasons).alias("reason"), F.coalesce(unsubscribed, bounced).alias("since"))
         .where(F.col("reason").isNotNull())

@@ -70,7 +70,10 @@ def segment_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def segment_migration(customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per month, how often customers `joined` a segment as new, `left` it by deletion, or `moved` to another."""
+    """Per month, how many customers `joined` a segment as new, `left` it by deletion, or `moved` to another.
+
+    `customers` counts each once, however many such `changes` they made in the month.
+    """
     was_known, is_known = is_true("before.known"), F.col("state.known")
     origin, destination = F.col("before.customer_segment"), F.col("state.customer_segment")
     movements = {
@@ -81,6 +84,7 @@ def segment_migration(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return (
         _changes_of_state(customers, updates, keys_to_split(updates, ["customer_id"]))
         .select(
+            "customer_id",
             month_start("changed_at").alias("change_month"),
             first_that_applies(movements).alias("movement"),
             origin.alias("from_segment"),
@@ -88,7 +92,7 @@ def segment_migration(customers: DataFrame, updates: DataFrame) -> DataFrame:
         )
         .dropna(subset=["change_month", "movement"])
         .groupBy("change_month", "movement", "from_segment", "to_segment")
-        .agg(F.count("*").alias("changes"))
+        .agg(F.count_distinct("customer_id").alias("customers"), F.count("*").alias("changes"))
     )
 
 

@@ -1,5 +1,7 @@
 """The customer analyses, run on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.plans.customers import history, loyalty, retention
@@ -36,10 +38,10 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_purchase_gaps(data.transactions, data.valid_customers)
 
 
-def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_purchase_curve(spark: SparkSession, data_dir: str, as_of: date | str | None = None) -> DataFrame:
     """The share of members and others who buy again by each day, allowing for those who have only just bought."""
     data = Dataset(spark, data_dir)
-    return retention.second_purchase_curve(data.transactions, data.valid_customers)
+    return retention.second_purchase_curve(data.transactions, data.valid_customers, as_of)
 
 
 def acquisition_value(spark: SparkSession, data_dir: str) -> DataFrame:

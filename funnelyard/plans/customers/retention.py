@@ -4,6 +4,7 @@ Purchases are reduced to one row per customer and day or month before any window
 account with most of the rows brings no more than the calendar holds.
 """
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -60,17 +61,22 @@ def repeat_purchase_gaps(transactions: DataFrame, customers: DataFrame) -> DataF
     return exact_quantiles(histogram, CUSTOMER_TRAITS, "gap", quantiles, also=totals, block_bits=())
 
 
-def second_purchase_curve(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def second_purchase_curve(transactions: DataFrame, customers: DataFrame, as_of: date | str | None = None) -> DataFrame:
     """By membership, the share of first-time buyers who have bought again after so many `days`.
 
     Gaps between purchases describe only those who came back. This Kaplan-Meier estimate also counts the
-    others, as `waiting` up to the day of the last recorded purchase. There is a row for each day with a return.
+    others, as `waiting` up to the day `as_of`, and ignores later purchases. That is by default the last day with
+    two different buyers, which one mistyped date cannot be. There is a row for each day with a return.
     """
     purchase_days = dated_purchases(transactions).select("customer_id", "transaction_date")
-    last_day = purchase_days.agg(F.max("transaction_date")).scalar()
+    if as_of is None:
+        days = purchase_days.groupBy("transaction_date").agg((F.min("customer_id") < F.max("customer_id")).alias("busy"))
+        as_of = days.agg(F.max(F.struct("busy", "transaction_date"))["transaction_date"]).first()[0]
+    last_day = F.lit(as_of).cast("date")
     history = Window.partitionBy("customer_id").orderBy("transaction_date")
     waits = (
-        purchase_days.distinct()
+        purchase_days.where(F.col("transaction_date") <= last_day)
+        .distinct()
         .withColumns({"second": F.lead("transaction_date").over(history), "number": F.row_number().over(history)})
         .where(F.col("number") == 1)
         .join(customers, "customer_id")

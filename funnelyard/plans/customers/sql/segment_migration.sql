@@ -11,7 +11,7 @@ steps AS (
 )
 SELECT date_trunc('month', changed_at)::DATE AS change_month,
     if(known = was_known, 'moved', if(known, 'joined', 'left')) AS movement,
-    from_segment, to_segment, count(*) AS changes
+    from_segment, to_segment, count(DISTINCT customer_id) AS customers, count(*) AS changes
 FROM steps
 WHERE changed_at IS NOT NULL AND (known <> was_known OR from_segment IS DISTINCT FROM to_segment)
 GROUP BY ALL

@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.functions.dates import add_days
 from funnelyard.functions.labels import format_id
-from funnelyard.operators.joins import lookup_join
+from funnelyard.operators.joins import lookup_join, spread_join
 from funnelyard.operators.ranking import sequence_ids
 from funnelyard.plans.ledger.pricing import loyalty_discount, net_amount, sign_refunds, with_membership
 from funnelyard.plans.ledger.settlement import ID_DIGITS, ID_PREFIX
 from funnelyard.sources.dataset import Dataset
 
 
-def checkouts_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkout with its campaign's end and its customer's membership, by checked many-to-one joins."""
+def checkouts_with_lookups(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every checkout with its campaign's end and its customer's membership; `strict` refuses any repeated id."""
     data = Dataset(spark, data_dir)
-    dated = lookup_join(data.checkouts, data.valid_campaigns, "campaign_id", ["end_date"])
-    return lookup_join(dated, data.valid_customers, "customer_id", ["loyalty_member"])
+    if strict:
+        dated = lookup_join(data.checkouts, data.campaigns, "campaign_id", ["end_date"])
+        return lookup_join(dated, data.customers, "customer_id", ["loyalty_member"])
+    dated = spread_join(data.checkouts, data.valid_campaigns.select("campaign_id", "end_date"), ["campaign_id"])
+    members = data.valid_customers.select("customer_id", "loyalty_member")
+    return spread_join(dated, members, ["customer_id"], like=data.checkouts)
 
 
 def checkout_booking_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which each checkout would be booked: its campaign's end plus its lag."""
     data = Dataset(spark, data_dir)
-    dated = lookup_join(data.checkouts, data.valid_campaigns, "campaign_id", ["end_date"])
+    dated = spread_join(data.checkouts, data.valid_campaigns.select("campaign_id", "end_date"), ["campaign_id"])
     return dated.select("checkout_id", add_days("end_date", "lag_days").alias("transaction_date"))
 
 

@@ -68,5 +68,5 @@ def baskets_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refunds_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the refunded transactions as a replaceable view that stores no rows."""
-    register_tables({"transactions": Dataset(spark, data_dir).transactions})
-    return create_view(spark, "refunds", "SELECT * FROM transactions WHERE status = 'Refunded'")
+    register_tables({"refundable_transactions": Dataset(spark, data_dir).transactions})
+    return create_view(spark, "refunds", "SELECT * FROM refundable_transactions WHERE status = 'Refunded'")

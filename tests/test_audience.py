@@ -7,7 +7,7 @@ import pytest
 from funnelyard.cli import main
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.operators import baskets
-from funnelyard.plans.audience import queries, selection, steps
+from funnelyard.plans.audience import overlap, queries, selection, steps
 from funnelyard.workspace import configured
 from tests.support import NO_BROADCAST, assert_matches_sql, at, rows_of, stored_rows
 
@@ -88,12 +88,19 @@ def test_cells_follow_their_weights_within_every_segment(spark, medium_dir):
     ],
 )
 def test_strata_are_sampled_at_their_rates(spark, medium_dir, query, stratum, rates):
-    marks = set(rows_of(query(spark, medium_dir), "customer_id", stratum, "sample_rate", "sampled"))
+    marks = rows_of(query(spark, medium_dir), "customer_id", stratum, "sample_rate", "sampled")
     for (label, rate), members in grouped(((label, rate), mark) for _, label, rate, mark in marks).items():
         assert rate == rates.get(label)
         assert is_plausible(sum(members), len(members), rate) if rate else set(members) == {False}
 
 
+def test_every_contact_is_drawn_for_feedback_once_and_on_its_own(spark, medium_dir):
+    marks = rows_of(steps.feedback_sample(spark, medium_dir), "customer_id", "campaign_id", "sampled")
+    contacts = {row[:2] for row in stored_rows(medium_dir, "campaign_events") if None not in row[:2]}
+    assert [row[:2] for row in marks] == sorted(contacts)
+    assert max(Counter(customer for customer, _, sampled in marks if sampled).values()) <= 5
+
+
 def test_a_holdout_and_a_spot_check_have_their_sizes(spark, medium_dir):
     arms = Counter(rows_of(steps.holdout_assignment(spark, medium_dir), "arm"))
     assert is_plausible(arms["hold_out",], arms.total(), steps.HOLDOUT_WEIGHTS["hold_out"])
@@ -114,6 +121,20 @@ def test_overlap_groups_follow_chains_and_link_at_exactly_a_tenth(spark, dataset
     assert_matches_sql(groups, crosscheck_sql(queries.campaign_overlap_groups), folder)
 
 
+def test_an_account_on_countless_campaign_ids_costs_no_pairs(spark, dataset, monkeypatch):
+    audiences = {f"scanned{n:05d}": ["scanner"] for n in range(40_000)}
+    audiences |= {"small": ["scanner", *"abcdefghi"], "large": ["scanner", *"ABCDEFGHIJ"]}
+    events = [(customer, key, *[None] * 4) for key, members in audiences.items() for customer in members]
+
+    def compare_few(rows, *columns):
+        assert rows.select("campaign_id").distinct().count() == 3
+        return baskets.shared_owners(rows, *columns)
+
+    monkeypatch.setattr(overlap, "shared_owners", compare_few)
+    groups = queries.campaign_overlap_groups(spark, dataset(campaign_events=events).folder).drop("campaign_id")
+    assert Counter(rows_of(groups)) == {("scanned00000", 40_001, 10): 40_001, ("large", 1, 11): 1}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_adjusted_rates_equal_a_direct_solution_for_all_effects(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -143,7 +164,7 @@ def test_results_are_the_same_when_busy_customers_are_split(spark, awkward_dir,
 def test_unsubscribing_is_final_and_a_bounce_holds_until_the_next_response(spark, dataset):
     histories = {
         "gone": ["unsubscribed", "clicked", "bounced", "unsubscribed"],
-        "bouncing": ["bounced", "opened", "bounced", "sent"],
+        "bouncing": ["bounced", "opened", "bounced", "sent", "bounced"],
         "back": ["bounced", "opened"],
         "odd label": ["Unsubscribed"],
         None: ["unsubscribed"],

@@ -4,7 +4,7 @@ import pytest
 
 from funnelyard.plans.customers import queries
 from funnelyard.plans.quality.queries import automated_accounts
-from tests.support import at, day, rows_of
+from tests.support import at, day, rows_of, stored_rows
 
 
 def sale(customer_id, campaign_id, date, net=10.0):
@@ -17,10 +17,17 @@ def test_a_buyer_who_has_only_just_bought_is_not_taken_for_lost(spark, dataset):
         customers=[(key, "New", True) for key in days],
         campaign_transactions=[sale(key, None, f"2026-1-{number}") for key in days for number in days[key]],
     )
-    curve = rows_of(queries.second_purchase_curve(spark, data.folder))
+    curve = rows_of(queries.second_purchase_curve(spark, data.folder, as_of=day("2026-01-11")))
     assert curve == [(True, 2, 4, 1, 1 / 4), (True, 10, 2, 1, 1 - 3 / 4 * 1 / 2)]
 
 
+def test_one_mistyped_year_does_not_move_the_second_purchase_curve(spark, dataset, small_dir):
+    tables = {name: stored_rows(small_dir, name) for name in ("customers", "campaign_transactions")}
+    tables["campaign_transactions"].append(sale(tables["customers"][0][0], None, "2062-1-1"))
+    curves = [rows_of(queries.second_purchase_curve(spark, folder)) for folder in (small_dir, dataset(**tables).folder)]
+    assert curves[0] == curves[1] != []
+
+
 def test_all_that_a_buyer_spends_counts_for_the_campaign_that_won_them(spark, dataset):
     sales = [sale("U1", "K1", "2026-1-1"), sale("U1", "K2", "2026-2-1", 80.0), sale("U2", "K1", "2026-1-9")]
     sales += [sale("U3", None, "2026-1-1"), sale("U3", "K2", "2026-1-1"), sale("U4", "K2", "tbd")]
@@ -35,12 +42,18 @@ def test_only_a_change_of_segment_or_existence_is_a_migration(spark, dataset):
     updates = [(n, "U1", *change, at(f"2026-0{n}-15"), at("2026-06-01")) for n, change in enumerate(changes, start=1)]
     data = dataset(customers=[("U1", "New", False)], customer_updates=updates * 2)
     assert rows_of(queries.segment_migration(spark, data.folder)) == [
-        (day("2026-02-01"), "moved", "New", "Active", 1),
-        (day("2026-03-01"), "left", "Active", None, 1),
-        (day("2026-05-01"), "joined", None, None, 1),
+        (day("2026-02-01"), "moved", "New", "Active", 1, 1),
+        (day("2026-03-01"), "left", "Active", None, 1, 1),
+        (day("2026-05-01"), "joined", None, None, 1, 1),
     ]
 
 
+def test_a_customer_who_flips_back_and_forth_migrates_once_each_way(spark, dataset):
+    flips = [(n, "U1", "upsert", ("New", "Active")[n % 2], None, *[at(f"2026-01-0{n}")] * 2) for n in range(1, 6)]
+    moves = queries.segment_migration(spark, dataset(customers=[("U1", "New", None)], customer_updates=flips).folder)
+    assert rows_of(moves, "to_segment", "customers", "changes") == [("Active", 1, 3), ("New", 1, 2)]
+
+
 def test_only_many_clicks_without_any_conversion_mark_an_account_as_automated(spark, dataset):
     steps = [("scanner", "clicked")] * 45 + [("browser", "clicked")] * 5
     steps += [("fan", "clicked"), ("fan", "converted")] * 50
