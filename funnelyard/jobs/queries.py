@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelyard.jobs import exports
+from funnelyard.jobs import erasure, exports, partners
 from funnelyard.jobs.merges import Contacts, CorrectedTransactions, CustomerMaster
 from funnelyard.jobs.prepare import DEFAULT_DATABASE, Preparation
 from funnelyard.jobs.refresh import RevenueRefresh
@@ -16,8 +16,9 @@ from funnelyard.sources.restore import restore_files
 from funnelyard.workspace import output_path, scratch_folder, unique_name
 
 
-def _preparation(spark: SparkSession, out_dir: str | None, database: str | None) -> Preparation:
-    return Preparation(spark, out_dir or scratch_folder(spark, "prepared"), database or unique_name(DEFAULT_DATABASE))
+def _preparation(spark: SparkSession, out_dir: str | None, database: str | None, **options: bool) -> Preparation:
+    folder = out_dir or scratch_folder(spark, "prepared")
+    return Preparation(spark, folder, database or unique_name(DEFAULT_DATABASE), **options)
 
 
 def prepare_campaign_performance(
@@ -58,6 +59,29 @@ def reload_source_tables(
     return preparation.control_totals()
 
 
+def prepare_partner_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Screen partners' files, quarantine broken deliveries whole, and publish the report from the rest."""
+    files = Dataset(spark, data_dir).table("partner_files")
+    return partners.prepare_deliveries(files, _preparation(spark, out_dir, database, single_files=True))
+
+
+def load_evolving_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load partners' transaction files of any column order and date format into one table, extra columns included."""
+    files = Dataset(spark, data_dir).table("partner_files")
+    return partners.load_transactions(files, out_dir or scratch_folder(spark, "partners"))
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry customer deletions through the six stored tables that hold their ids, and report what is left."""
+    data = Dataset(spark, data_dir)
+    tables = erasure.ErasableTables(spark, out_dir or scratch_folder(spark, "erasable"))
+    tables.open({name: data.table(name) for name in erasure.TABLES})
+    tables.erase(data.customer_updates)
+    return tables.totals()
+
+
 def export_source_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four sources as lossless CSV and JSON Lines, and report totals of the files as read back."""
     sources = Dataset(spark, data_dir).source_tables()

@@ -18,6 +18,8 @@ from funnelyard.models.forecast import RevenueForecast, audience_groups
 from funnelyard.models.propensity import ConversionModel, described_contacts
 from funnelyard.models.purchases import OrderValueModel, RefundModel
 from funnelyard.models.repeat import RepeatPurchaseModel, buyers_as_of
+from funnelyard.models.uplift import UpliftModel, described_members
+from funnelyard.plans.attribution.uplift import trial_members
 from funnelyard.plans.measures import is_refund
 from funnelyard.plans.performance.campaigns import campaign_performance, join_revenue
 from funnelyard.schemas import COMPLETED, CONTACT_KEY, REFUNDED
@@ -26,7 +28,7 @@ from funnelyard.workspace import materialize, output_path, scratch_folder
 
 CUTOFF = date(2026, 2, 1)
 
-Model = TypeVar("Model", bound=SavedModel)
+Model = TypeVar("Model", bound=SavedModel | UpliftModel)
 
 
 def _before_and_from(rows: DataFrame, column: str, cutoff: date, model_dir: str | None) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +65,7 @@ def order_value_model(
     """The basket size to expect of each later purchase, learned from earlier ones."""
     data = Dataset(spark, data_dir)
     priced = data.valid_transactions.where(F.col("gross_amount") > 0)
-    described = with_context(priced, data.valid_campaigns, data.valid_customers)
+    described = with_context(priced, data.valid_campaigns, data.valid_customers, like=data.transactions)
     past, later = _before_and_from(described, "transaction_date", cutoff, model_dir)
     model = _model(spark, OrderValueModel, out_dir, model_dir, past)
     return model.score(later).select("transaction_id", "gross_amount", "predicted_gross")
@@ -74,8 +76,8 @@ def refund_risk_model(
 ) -> DataFrame:
     """How likely each later purchase is to be refunded, learned from earlier ones."""
     data = Dataset(spark, data_dir)
-    closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED))
-    described = with_context(closed.withColumn("refunded", is_refund()), data.valid_campaigns, data.valid_customers)
+    closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED)).withColumn("refunded", is_refund())
+    described = with_context(closed, data.valid_campaigns, data.valid_customers, like=data.transactions)
     past, later = _before_and_from(described, "transaction_date", cutoff, model_dir)
     model = _model(spark, RefundModel, out_dir, model_dir, past)
     return model.score(later).select("transaction_id", "refunded", "probability")
@@ -103,6 +105,18 @@ def campaign_revenue_forecast(
     return compared.select("campaign_id", "customers_sent", "net_revenue", "predicted_revenue")
 
 
+def uplift_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF, model_dir: str | None = None
+) -> DataFrame:
+    """By how much a later campaign's message raises each customer's chance of buying, learned from control groups."""
+    data = Dataset(spark, data_dir)
+    members = trial_members(data.valid_campaigns, data.events, data.holdouts, data.transactions)
+    described = described_members(members, data.valid_campaigns, data.valid_customers)
+    begun, later = _before_and_from(described, "start_date", cutoff, model_dir)
+    model = _model(spark, UpliftModel, out_dir, model_dir, begun.where(F.col("last_day") < cutoff))
+    return model.score(later).select(*CONTACT_KEY, "treated", "bought", "predicted_uplift")
+
+
 def customer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every contacted customer in one of four segments learned from response and revenue."""
     data = Dataset(spark, data_dir)
@@ -110,12 +124,14 @@ def customer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None =
     return clusters.cluster_customers(behaviour, output_path(spark, out_dir, "clusters"))
 
 
-def campaign_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three campaigns to offer each customer next, going by the clicks of similar customers."""
+def campaign_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date | str | None = None
+) -> DataFrame:
+    """The three open campaigns to offer each customer next, going by the clicks of similar customers."""
     data = Dataset(spark, data_dir)
     sources = data.events, data.valid_campaigns, data.valid_customers
     rankings = recommendations.learn_peer_rankings(*sources, output_path(spark, out_dir, "peer_rankings"))
-    return recommendations.recommend(rankings, *sources)
+    return recommendations.recommend(rankings, *sources, as_of=as_of)
 
 
 def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:

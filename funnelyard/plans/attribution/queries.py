@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelyard.plans.attribution import credit, delays, journeys
+from funnelyard.plans.attribution import credit, delays, journeys, uplift
 from funnelyard.sources.dataset import Dataset
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction credited to the customer's latest click, beside the campaign recorded on it."""
     data = Dataset(spark, data_dir)
-    return credit.last_touch(data.valid_transactions, data.touches)
+    return credit.last_touch(data.valid_transactions, data.touches, like=data.transactions)
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +38,10 @@ def late_touch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_stage_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers take from one funnel stage to the next in each campaign."""
     return delays.funnel_stage_delays(Dataset(spark, data_dir).touches)
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much buying and revenue each campaign adds over its held-out customers, and the return on that."""
+    data = Dataset(spark, data_dir)
+    members = uplift.trial_members(data.valid_campaigns, data.events, data.holdouts, data.transactions)
+    return uplift.campaign_uplift(data.valid_campaigns, members)

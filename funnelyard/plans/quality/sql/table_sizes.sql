@@ -8,3 +8,5 @@ UNION ALL SELECT 'customer_updates', count(*) FROM customer_updates
 UNION ALL SELECT 'transaction_corrections', count(*) FROM transaction_corrections
 UNION ALL SELECT 'feed_lines', count(*) FROM feed_lines
 UNION ALL SELECT 'raw_files', count(*) FROM raw_files
+UNION ALL SELECT 'campaign_holdouts', count(*) FROM campaign_holdouts
+UNION ALL SELECT 'partner_files', count(*) FROM partner_files

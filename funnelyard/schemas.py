@@ -98,6 +98,12 @@ FEED_LINES = _table(line_id=SERIAL, feed=TEXT, raw_line=TEXT, received_at=INSTAN
 
 RAW_FILES = _table(file_path=TEXT, dataset=TEXT, delivered_at=INSTANT, file_bytes=T.BinaryType())
 
+HOLDOUTS = _table(customer_id=TEXT, campaign_id=TEXT)
+
+PARTNER_FILES = _table(
+    file_path=TEXT, dataset=TEXT, delivery_id=SERIAL, date_format=TEXT, delivered_at=INSTANT, file_bytes=T.BinaryType()
+)
+
 TABLES = {
     "customers": CUSTOMERS,
     "campaigns": CAMPAIGNS,
@@ -109,4 +115,6 @@ TABLES = {
     "transaction_corrections": CORRECTIONS,
     "feed_lines": FEED_LINES,
     "raw_files": RAW_FILES,
+    "campaign_holdouts": HOLDOUTS,
+    "partner_files": PARTNER_FILES,
 }

@@ -65,6 +65,10 @@ class Dataset:
     def transactions(self) -> DataFrame:
         return with_dates(self.table("campaign_transactions"))
 
+    @property
+    def holdouts(self) -> DataFrame:
+        return self.table("campaign_holdouts")
+
     @property
     def checkouts(self) -> DataFrame:
         return self.table("checkouts")

@@ -82,4 +82,5 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "touch_log": with_copies([touch(number) for number in range(700)]),
         "customer_updates": with_copies([update(number) for number in range(120)]),
         "transaction_corrections": with_copies([correction(number) for number in range(120)]),
+        "campaign_holdouts": with_copies([(customer(), campaign()) for _ in range(90)]),
     }

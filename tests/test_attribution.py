@@ -3,9 +3,13 @@ from itertools import pairwise
 
 import pytest
 
+from funnelyard.crosscheck import crosscheck_sql
+from funnelyard.models.queries import order_value_model, refund_risk_model
+from funnelyard.operators import joins
 from funnelyard.plans.attribution import queries
 from funnelyard.sources.dataset import Dataset
-from tests.support import at, rows_of, stored_rows
+from funnelyard.workspace import configured
+from tests.support import NO_BROADCAST, assert_matches_sql, at, physical_plan, rows_of, stored_rows
 
 START, WON, LOST = range(3)
 
@@ -67,6 +71,38 @@ def test_without_a_won_journey_no_channel_has_an_effect(spark, dataset):
     assert rows_of(queries.markov_channel_attribution(spark, data.folder)) == [("SMS", 1, None, None)]
 
 
+def test_thousands_of_channels_share_the_conversions(spark, dataset):
+    steps = [(f"K{n}", stage, "2026-01-01") for n in range(2_500) for stage in ("clicked", "converted")]
+    data = dataset(campaigns=[plan(f"K{n}", f"channel {n}") for n in range(2_500)], touch_log=touches(*steps))
+    found = rows_of(queries.markov_channel_attribution(spark, data.folder).drop("channel"))
+    assert found == [pytest.approx((1, 1 / 2_500, 1))] * 2_500
+
+
+@pytest.mark.parametrize("query", [queries.last_touch_attribution, order_value_model, refund_risk_model])
+def test_the_search_for_hot_keys_runs_no_upstream_shuffle_again(spark, awkward_dir, monkeypatch, query):
+    searched = []
+    monkeypatch.setattr(joins, "find_hot_keys", lambda rows, keys: searched.append(physical_plan(rows.select(*keys))))
+    with configured(spark, NO_BROADCAST):
+        query(spark, awkward_dir)
+    assert searched and not any("Exchange" in plan for plan in searched)
+
+
+def test_uplift_compares_all_purchases_of_the_period_with_those_of_the_controls(spark, dataset):
+    sales = [("A", "3-1", 30.0), ("A", "3-17", 10.0), ("B", "3-18", 99.0), ("B", "2-28", 99.0), ("C", "3-5", None)]
+    data = dataset(
+        campaigns=[(key, None, None, "2026-3-1", end, 20.0, *[None] * 3) for key, end in [("K", "2026-3-10"), ("L", None)]],
+        campaign_events=[(key, "K", *[None] * 4) for key in "AABC"],
+        campaign_holdouts=[(key, "K") for key in ["C", "D", "E", "F", "F", None]],
+        campaign_transactions=[(None, key, None, f"2026-{date}", None, None, None, net) for key, date, net in sales],
+    )
+    assert rows_of(queries.campaign_uplift(spark, data.folder)) == [("K", 2, 4, 1, 1, 0.25, 20, 20, 2)]
+
+
+def test_uplift_on_the_sample_equals_its_sql(spark, medium_dir):
+    query = queries.campaign_uplift
+    assert_matches_sql(query(spark, medium_dir).toArrow(), crosscheck_sql(query), medium_dir)
+
+
 def test_the_four_rules_on_one_purchase(spark, dataset):
     log = touches(
         ("too old", "clicked", "2025-12-31 23:59"),

@@ -192,20 +192,40 @@ def test_few_different_customers_each_get_a_cluster(spark, table, tmp_path, diff
     assert rows_of(spark.read.parquet(str(tmp_path)), "customers") == [*[(1,)] * (different - 1), (debtors + 1,)]
 
 
-def test_offers_are_new_to_the_customer_and_best_first(spark, medium):
+def test_every_customer_gets_open_offers_that_are_new_to_them_and_best_first(spark, medium):
     received = set(rows_of(medium.events, "customer_id", "campaign_id"))
+    periods = rows_of(medium.valid_campaigns.dropna(subset="end_date"), "campaign_id", "start_date", "end_date")
+    sent = {campaign for _, campaign in received}
+    today = max(start for campaign, start, end in periods if campaign in sent and start and start <= end)
+    still_open = {campaign for campaign, _, end in periods if end >= today}
     offers = defaultdict(list)
     for customer, rank, campaign, score in rows_of(queries.campaign_recommendations(spark, medium.folder)):
         offers[customer].append(score)
-        assert (customer, campaign) not in received and rank == len(offers[customer]) <= 3
+        assert (customer, campaign) not in received and campaign in still_open and rank == len(offers[customer])
     assert all(scores == sorted(scores, reverse=True) for scores in offers.values())
-    assert len(offers) >= 0.99 * medium.valid_customers.count()
+    assert {customer: len(scores) for customer, scores in offers.items()} == {
+        customer: min(3, sum((customer, campaign) not in received for campaign in still_open))
+        for (customer,) in rows_of(medium.valid_customers, "customer_id")
+    }
+
+
+def test_customers_with_more_predicted_uplift_show_more_of_it(spark, large, tmp_path):
+    def observed(rows):
+        return rows.bought[rows.treated].mean() - rows.bought[~rows.treated].mean()
+
+    trained = queries.uplift_model(spark, large.folder, str(tmp_path))
+    scored = trained.orderBy(F.desc("predicted_uplift"), "campaign_id", "customer_id").toPandas()
+    half = len(scored) // 2
+    assert observed(scored[:half]) - observed(scored[half:]) >= 0.03
+    assert scored.predicted_uplift.mean() == pytest.approx(observed(scored), abs=0.02)
+    assert queries.uplift_model(spark, large.folder, model_dir=str(tmp_path)).exceptAll(trained).isEmpty()
 
 
 def test_withheld_contacts_that_were_offered_click_more_often(large, tmp_path):
     is_withheld = F.pmod(F.xxhash64("customer_id", "campaign_id"), F.lit(4)) == 0
     sources = large.events.where(~is_withheld), large.valid_campaigns, large.valid_customers
-    offers = recommendations.recommend(recommendations.learn_peer_rankings(*sources, str(tmp_path)), *sources)
+    rankings = recommendations.learn_peer_rankings(*sources, str(tmp_path))
+    offers = recommendations.recommend(rankings, *sources, as_of="2000-01-01")
     withheld = large.events.where(is_withheld).join(offers, ["customer_id", "campaign_id"], "left")
     rates = dict(rows_of(withheld.groupBy(F.col("score").isNotNull()).agg(F.avg(F.col("clicked").cast("int")))))
     assert rates[True] > 1.25 * rates[False]
