@@ -9,7 +9,7 @@ joined to its blocks in shuffled order. No source is ever sorted or summed by on
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.draws import DEFAULT_SEED, random_bits
@@ -17,6 +17,7 @@ from funnelyard.llm.expressions import let, whole_text
 from funnelyard.llm.frames import stored, with_text
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.ranking import running_total
+from funnelyard.operators.timeline import SumBefore, keys_to_split, scan_timeline
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_GAP = WORD + r"[\x20\x09-\x0D]*"
@@ -91,29 +92,31 @@ def _sized(docs: DataFrame, carried: Column) -> DataFrame:
 
 def _targets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source with its `target`, rounded to a `quota`, its `blocks`, and the `blocks_before` them."""
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    sources = (
-        rows.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source", F.col("origin.source"))
-        .withColumn("source_rank", F.row_number().over(by_name) - 1)
-        .withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
-    )
+    sources = rows.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(0).alias("corpus"))
+    sources = stored(sources.withColumn("source", F.col("origin.source")), "sources")
+    too_many = keys_to_split(sources, ["corpus"])
+
+    def with_sums_before(table: DataFrame, order: list[str], **values: Column) -> DataFrame:
+        sums = {name: SumBefore(value) for name, value in values.items()}
+        return scan_timeline(table, ["corpus"], order, too_many, **sums)
+
+    sources = sources.withColumn("unnamed", F.col("source").isNull())
+    sources = with_sums_before(sources, ["unnamed", "source"], source_rank=F.lit(1))
+    sources = stored(sources.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0))), "sources")
+    weight, supply = F.col("weight"), F.col("source_size") * recipe.max_epochs
+    words, weights = map(F.lit, sources.agg(recipe.share * F.sum("source_size"), F.sum(weight)).first())
+
     # Sources run dry in this order. Supposing that all before one have done so never overstates the words
     # per unit of weight, and is right for one of them, so the greatest of those levels holds.
-    supply = F.col("source_size") * recipe.max_epochs
-    drying = Window.orderBy(F.try_divide(supply, "weight").asc_nulls_last(), "source_rank")
-    everything = drying.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = recipe.share * F.sum("source_size").over(everything) - (F.sum(supply).over(drying) - supply)
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(drying) + F.col("weight")
+    drying = sources.where(weight > 0).withColumn("lasts", supply / weight)
+    drying = with_sums_before(drying, ["lasts", "source_rank"], dry_words=supply, dry_weight=weight)
+    level = drying.agg(F.max(F.try_divide(words - F.col("dry_words"), weights - F.col("dry_weight")))).first()[0]
     targets = (
-        sources.withColumn("level", F.when(F.col("weight") > 0, words_left / weight_left).otherwise(0))
-        .withColumn("target", F.least(supply, F.col("weight") * F.max("level").over(everything)))
+        sources.withColumn("target", F.least(supply, weight * (level or 0.0)))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("blocks", F.ceil(F.col("quota") / recipe.block_words))
-        .withColumn("blocks_before", F.sum("blocks").over(by_name) - F.col("blocks"))
     )
-    return stored(targets, "targets")
+    return stored(with_sums_before(targets, ["source_rank"], blocks_before=F.col("blocks")), "targets")
 
 
 def _schedule(targets: DataFrame, seed: int) -> DataFrame:

@@ -48,6 +48,12 @@ def test_odd_rows_meet_their_targets_in_any_layout(spark, table, clashing):
         assert rows_of(mix_usage(table(rows[::-1], SCHEMA).repartition(3), queries.standard_recipe())) == usage
 
 
+def test_more_sources_than_one_task_should_sort(spark, table):
+    rows = [(number, "word " * (1 + number % 9) ** 2, f"site{number}") for number in range(3_000)]
+    with configured(spark, NO_BROADCAST):
+        assert_meets_targets(rows_of(mix_usage(table(rows, SCHEMA), queries.standard_recipe())), rows)
+
+
 def test_blocks_are_full_hold_the_right_words_and_keep_the_mix_all_along(table, clashing):
     rows = [(number, prose(number, 1 + number % 90), "abcd"[number % 4]) for number in range(400)]
     recipe = Recipe(map_lookup("source", {"a": 6, "b": 3, "c": 1}), block_words=16)

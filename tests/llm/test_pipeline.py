@@ -26,7 +26,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, table, fold
     texts = {number: prose(number, 80) + " idiot moron idiot" * (number >= 100) for number in range(140)}
     texts |= {200: f"{prose(200, 80)} 1d10t m o r o n idiooot", 201: texts[1], 202: f"{texts[2]} more"}
     texts |= {203: f"{prose(203, 80)} {LEAK}", 204: "Write to kim@mail.example.com", None: None, 206: prose(206, 30_000)}
-    rows = [(key, text, None, key and f"s{key % 3}", text and len(text)) for key, text in texts.items()]
+    rows = [(key, text, None, f"s{key % 3}" if key else None, text and len(text)) for key, text in texts.items()]
     docs = clashing(table(rows + rows[:1], SCHEMA))
     data_dir, columns, dropped = folder(docs), docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
