@@ -79,7 +79,7 @@ def scan_timeline(
 ) -> DataFrame:
     """Add a column for each of `scans`, over the rows that share their non-null `keys`.
 
-    `order` names a timestamp, where null comes first, and then whatever breaks its ties.
+    `order` names the columns to sort by, usually a time and whatever breaks its ties. Null comes first.
 
     The result is that of a window over each whole key. But the rows of `hot` keys are dealt into stretches of
     about equal size, however they bunch in time, and a task sorts only one. Each stretch is also reduced to a
