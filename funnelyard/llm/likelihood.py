@@ -24,7 +24,7 @@ from funnelyard.llm.batches import in_chunks, offsets_of, split_words
 from funnelyard.llm.expressions import whole_text
 from funnelyard.llm.frames import stored
 from funnelyard.llm.lattice import Lattices, Vocabulary
-from funnelyard.operators.frames import add_up, over_all_cores
+from funnelyard.operators.frames import add_up
 from funnelyard.operators.joins import spread_join
 
 Batches = Iterator[pa.RecordBatch]
@@ -56,7 +56,7 @@ def score_likelihood(
     other column is read. Without training rows every `base_score` is 0.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text().alias("text"))
-    counts = over_all_cores(texts).mapInArrow(_count_words, "word string, count long")
+    counts = texts.mapInArrow(_count_words, "word string, count long")
     counts = stored(add_up(counts, ["word"]), "counts")
     ends = texts.where(~F.col("held_out")).count()
     words, known = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
@@ -64,9 +64,9 @@ def score_likelihood(
     def base_score(count: Column) -> Column:
         return F.log10((count + ADDED_COUNT) / (words + ends + ADDED_COUNT * (known + (ends > 0) + 1)))
 
-    model = _fitted(vocabulary, over_all_cores(counts.where(F.col("count") > 0)), fitting_passes)
+    model = _fitted(vocabulary, counts.where(F.col("count") > 0), fitting_passes)
     end_chance = (ends + 1) / (words + ends + 2)
-    lexicon = over_all_cores(counts).mapInArrow(partial(_score_words, model=model), "word string, count long, ln double")
+    lexicon = counts.mapInArrow(partial(_score_words, model=model), "word string, count long, ln double")
     lexicon = lexicon.select(
         "word",
         "count",
@@ -100,7 +100,7 @@ def _summed_over_words(texts: DataFrame, lexicon: DataFrame, max_broadcast_bytes
     """For each row of `texts`, `n_words` and the sums of the lexicon's measures over its words."""
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_words(lexicon, max_broadcast_bytes))
     sums = ", ".join(f"{name} double" for name in MEASURES)
-    partly = over_all_cores(texts).mapInArrow(
+    partly = texts.mapInArrow(
         partial(_sum_frequent, frequent=frequent),
         f"{texts.drop('text').schema.toDDL()}, n_words long, {sums}, rare array<string>",
     )
