@@ -51,7 +51,7 @@ class ErasableTables:
         return self._spark.read.schema(schemas.TABLES[name]).parquet(self._sides[name].current())
 
     def erase(self, updates: DataFrame) -> None:
-        """Erase the `deleted_customers`. Only a table that holds one is rewritten, so a rerun finishes a stopped run."""
+        """Erase the `deleted_customers` from the tables that still hold any, so a rerun finishes a stopped run."""
         erased = materialize(deleted_customers(updates).withColumn("erased", F.lit(True)), "erased")
         concurrently(self._spark, [partial(self._erase_from, name, erased) for name in TABLES])
 

@@ -20,7 +20,8 @@ def load_transactions(files: DataFrame, folder: str) -> DataFrame:
     is_sound = F.col("verdict") == OK
     with replacing(files.sparkSession, folder):
         write_csv(screened.verdicts.where(~is_sound).select("file_path", "verdict"), f"{folder}/skipped_files")
-        return write_parquet(screened.records("transactions", screened.verdicts.where(is_sound)), f"{folder}/transactions")
+        records = screened.records("transactions", screened.verdicts.where(is_sound))
+        return write_parquet(records, f"{folder}/transactions")
 
 
 def prepare_deliveries(files: DataFrame, preparation: Preparation) -> DataFrame:

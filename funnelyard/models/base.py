@@ -78,7 +78,9 @@ def predict_probability(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
     return fitted.transform(rows).withColumn("probability", clamp(probability, margin, 1 - margin))
 
 
-def with_context(rows: DataFrame, campaigns: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_context(
+    rows: DataFrame, campaigns: DataFrame, customers: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add the campaign's channel and the customer's traits, null where unknown. `like` is as in `spread_join`."""
     like = like or rows
     described = spread_join(rows, campaigns.select("campaign_id", "channel"), ["campaign_id"], like=like)

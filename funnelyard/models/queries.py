@@ -76,7 +76,8 @@ def refund_risk_model(
 ) -> DataFrame:
     """How likely each later purchase is to be refunded, learned from earlier ones."""
     data = Dataset(spark, data_dir)
-    closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED)).withColumn("refunded", is_refund())
+    closed = data.valid_transactions.where(F.col("status").isin(COMPLETED, REFUNDED))
+    closed = closed.withColumn("refunded", is_refund())
     described = with_context(closed, data.valid_campaigns, data.valid_customers, like=data.transactions)
     past, later = _before_and_from(described, "transaction_date", cutoff, model_dir)
     model = _model(spark, RefundModel, out_dir, model_dir, past)

@@ -65,7 +65,7 @@ def recommend(
     """
     if as_of is None:
         sent = campaigns.join(events.select("campaign_id").distinct(), "campaign_id").where("start_date <= end_date")
-        as_of = sent.agg(F.max("start_date")).first()[0] or date.min
+        as_of = sent.agg(F.max("start_date").cast("string")).first()[0] or str(date.min)
     still_open = campaigns.where(F.col("end_date") >= F.lit(as_of).cast("date"))
     click = F.when(F.col("clicked") & F.col("channel").isNotNull(), F.struct(*_IN_ORDER))
     histories = (

@@ -17,7 +17,8 @@ def described_members(members: DataFrame, campaigns: DataFrame, customers: DataF
     members = materialize(members, "members")
     trials = members.groupBy("campaign_id").agg((F.min("treated") < F.max("treated")).alias("both")).where("both")
     plan = campaigns.join(trials, "campaign_id").select("campaign_id", "channel", "target_segment", "conversion_target")
-    return spread_join(members, materialize(plan, "trials"), ["campaign_id"], "inner").join(customers, "customer_id", "left")
+    planned = spread_join(members, materialize(plan, "trials"), ["campaign_id"], "inner")
+    return planned.join(customers, "customer_id", "left")
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,10 @@ class UpliftModel:
         """Learn from `described_members`."""
         examples = with_targeting_features(past)
         groups = {"treated": examples.where("treated"), "control": examples.where("NOT treated")}
-        return cls(*(fit_classifier(rows, TARGETING_FEATURES, "bought", f"{folder}/{name}") for name, rows in groups.items()))
+        fitted = (
+            fit_classifier(rows, TARGETING_FEATURES, "bought", f"{folder}/{name}") for name, rows in groups.items()
+        )
+        return cls(*fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -42,6 +46,7 @@ class UpliftModel:
     def score(self, planned: DataFrame) -> DataFrame:
         """Add `predicted_uplift` to rows with a plan and a customer's traits. Their group and outcome are not read."""
         examples = with_targeting_features(planned)
-        examples = predict_probability(self.treated, examples).select(*examples.columns, F.col("probability").alias("if_sent"))
+        if_sent = F.col("probability").alias("if_sent")
+        examples = predict_probability(self.treated, examples).select(*examples.columns, if_sent)
         uplift = (F.col("if_sent") - F.col("probability")).alias("predicted_uplift")
         return predict_probability(self.control, examples).select(*planned.columns, uplift)

@@ -58,7 +58,8 @@ def expected_visits(moves: DataFrame) -> DataFrame:
         first_half = walks.select("origin", F.col("target").alias("via"), F.col("chance").alias("lead"))
         doubled = spread_join(first_half, walks.withColumnRenamed("origin", "via"), ["via"], "inner")
         longer = doubled.withColumns({name: F.col("lead") * F.col(name) for name in ("chance", "visits")})
-        walks = add_up(union_all([longer.select(*walks.columns), walks.withColumn("chance", F.lit(0.0))]), ["origin", "target"])
+        shorter = walks.withColumn("chance", F.lit(0.0))
+        walks = add_up(union_all([shorter, longer.select(*walks.columns)]), ["origin", "target"])
 
 
 def _stored_with_sums(rows: DataFrame, **terms: Column) -> tuple[DataFrame, dict[str, float]]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.functions.numbers import from_cents, sum_cents
+from funnelyard.operators.frames import union_all
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.keys import latest_per_key
 from funnelyard.schemas import CONTACT_KEY
@@ -75,7 +76,7 @@ def multi_touch(
     daily = (
         _clicks(touches)
         .distinct()
-        .groupBy(F.col("customer_id").alias("clicker"), "day", "campaign_id")
+        .groupBy("customer_id", "day", "campaign_id")
         .agg(F.count("*").alias("clicks"), F.min(position).alias("first"), F.max(position).alias("last"))
     )
     served = _with_blocks_served(daily, F.date_add("day", lookback_days), lookback_days)
@@ -83,13 +84,16 @@ def multi_touch(
         transactions.where(F.col("net_amount").isNotNull())
         .groupBy("customer_id", "transaction_date")
         .agg(sum_cents("net_amount").alias("cents"))
-        .withColumn("own_block", _block(F.col("transaction_date"), lookback_days))
+        .withColumn("block", _block(F.col("transaction_date"), lookback_days))
     )
-    meets = [F.col("customer_id") == F.col("clicker"), F.col("own_block") == F.col("block"), _is_served()]
-    purchase = Window.partitionBy("customer_id", "own_block", "transaction_date")
+    scanned = _clicks(touches).withColumn("block", _block(F.col("day"), lookback_days))
+    matched = spread_join(served, purchases, ["customer_id", "block"], "inner", _is_served(), like=scanned)
+    purchase = Window.partitionBy("customer_id", "transaction_date")
 
     def share(weight: Column) -> Column:
-        return F.coalesce(weight / F.sum(weight).over(purchase), F.lit(1.0))
+        """Each purchase also has a row without a click, which gets everything if it is the only one."""
+        total = F.sum(weight).over(purchase)
+        return F.coalesce(weight / total, total.isNull().cast("double"))
 
     decay = F.pow(0.5, F.datediff("transaction_date", "day") / half_life_days)
     shares = {
@@ -99,8 +103,9 @@ def multi_touch(
         "time_decay_revenue": share(F.col("clicks") * decay),
     }
     return (
-        purchases.join(served, meets, "left")
+        union_all([matched, purchases])
         .select("campaign_id", "cents", *named(shares))
+        .where(F.col("linear_revenue") > 0)
         .groupBy("campaign_id")
         .agg(*(from_cents(F.sum(F.col("cents") * F.col(rule))).alias(rule) for rule in shares))
     )

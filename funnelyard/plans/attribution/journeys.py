@@ -73,14 +73,15 @@ def markov_attribution(touches: DataFrame, campaigns: DataFrame) -> DataFrame:
     ends = ["previous", "channel"]
     moves = materialize(_journey_steps(touches, campaigns).dropna("all", subset=ends).groupBy(*ends).count(), "moves")
     entered = F.sum("count").alias("step_count"), sum_where(F.col("previous").isNull(), "count").alias("starts")
-    wins = moves.where(F.col("channel").isNull()).select(F.col("previous").alias("channel"), F.col("count").alias("wins"))
+    wins = moves.where(F.col("channel").isNull()).select("previous", "count").toDF("channel", "wins")
     channels = moves.dropna(subset="channel").groupBy("channel").agg(*entered).join(wins, "channel", "left")
     channels = materialize(channels.withColumn("wins", zero_fill("wins")), "channels")
     origins, targets = (channels.withColumnRenamed("channel", end) for end in ("origin", "target"))
 
     onward = moves.dropna().toDF("origin", "target", "count").join(origins, "origin")
     onward = onward.select("origin", "target", safe_ratio("count", "step_count").alias("chance"))
-    visits = expected_visits(add_up(onward.union(channels.select("channel", "channel", F.lit(0))), ["origin", "target"]))
+    staying = channels.select("channel", "channel", F.lit(0))
+    visits = expected_visits(add_up(onward.union(staying), ["origin", "target"]))
     entries = F.sum(F.col("starts") * F.col("visits")) / sum_where(F.col("origin") == F.col("target"), "visits")
     winning = F.sum(F.col("visits") * safe_ratio("wins", "step_count"))
     reaching = visits.join(origins, "origin").groupBy(F.col("target").alias("channel")).agg(entries.alias("entries"))

@@ -23,7 +23,8 @@ def trial_members(campaigns: DataFrame, events: DataFrame, holdouts: DataFrame,
     A held-out customer is a control even if contacted. Every purchase in the campaign's period counts, whatever it
     was credited to. A buyer's purchases are summed by day first, so even a guest account has no more than the calendar.
     """
-    listed = events.select(*CONTACT_KEY, F.lit(True).alias("treated")).union(holdouts.select(*CONTACT_KEY, F.lit(False)))
+    contacted = events.select(*CONTACT_KEY, F.lit(True).alias("treated"))
+    listed = contacted.union(holdouts.select(*CONTACT_KEY, F.lit(False)))
     members = listed.dropna().groupBy(*CONTACT_KEY).agg(F.bool_and("treated").alias("treated"))
     periods = with_last_day(campaigns).select("campaign_id", "start_date", "last_day")
     diaries = (
@@ -52,7 +53,9 @@ def campaign_uplift(campaigns: DataFrame, members: DataFrame) -> DataFrame:
         means = [safe_ratio(sum_where(group, value), F.count_if(group)) for group in (treated, control)]
         return means[0] - means[1]
 
-    variances = (safe_ratio(F.var_samp(F.when(group, F.col("cents"))), F.count_if(group)) for group in (treated, control))
+    def variance_of_mean(group: Column) -> Column:
+        return safe_ratio(F.var_samp(F.when(group, F.col("cents"))), F.count_if(group))
+
     measured = members.groupBy("campaign_id").agg(
         F.count_if(treated).alias("treated_customers"),
         F.count_if(control).alias("control_customers"),
@@ -60,7 +63,7 @@ def campaign_uplift(campaigns: DataFrame, members: DataFrame) -> DataFrame:
         F.count_if(control & F.col("bought")).alias("control_buyers"),
         difference(F.col("bought").cast("int")).alias("buyer_uplift"),
         from_cents(difference(F.col("cents"))).alias("spend_uplift"),
-        from_cents(F.sqrt(sum(variances))).alias("spend_standard_error"),
+        from_cents(F.sqrt(variance_of_mean(treated) + variance_of_mean(control))).alias("spend_standard_error"),
     )
     added_per_budget = safe_ratio(F.col("spend_uplift") * F.col("treated_customers"), "budget")
     return (

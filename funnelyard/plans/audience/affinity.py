@@ -71,7 +71,7 @@ def audience_adjusted_conversion(events: DataFrame, penalty: float = 10.0) -> Da
     overall = totals.agg(safe_ratio(F.sum("conversions"), F.sum("contacts"))).first()[0] or 0.0
     contacts, conversions = F.col("contacts"), F.col("conversions")
     excess = conversions - F.col("audience_conversions") - overall * (contacts - F.col("audience_contacts"))
-    system = totals.select("item", contacts, conversions, (contacts + penalty).alias("diagonal"), excess.alias("target"))
+    system = totals.withColumns({"diagonal": contacts + penalty, "target": excess})
     return solve_diagonal_minus(basket_product(customers), system).select(
         F.col("item").alias("campaign_id"),
         "contacts",

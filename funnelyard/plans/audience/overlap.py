@@ -40,7 +40,8 @@ def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCA
     has touched cost no pairs.
     """
     twins = _first_with_same_audience(events)
-    compared = spread_join(events, twins.where("campaign_id = node").select("campaign_id"), ["campaign_id"], "left_semi")
+    firsts = twins.where(F.col("campaign_id") == F.col("node")).select("campaign_id")
+    compared = spread_join(events, firsts, ["campaign_id"], "left_semi")
     is_linked = F.col("shared_customers") * linking.denominator >= F.col("either") * linking.numerator
     leaders = component_leaders(_shared_customers(compared).where(is_linked).select("campaign_a", "campaign_b"))
     groups = spread_join(twins, leaders, ["node"]).select("campaign_id", F.coalesce("leader", "node").alias("group_id"))
@@ -58,6 +59,7 @@ def _first_with_same_audience(events: DataFrame) -> DataFrame:
     """Each `campaign_id` with the least id, `node`, whose audience has the same size and 128-bit fingerprint."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "customer_id")) for seed in (1, 2))
     contacts = events.select(*CONTACT_KEY).dropna().distinct()
-    audiences = materialize(contacts.groupBy("campaign_id").agg(F.array(F.count("*"), *halves).alias("print")), "audiences")
+    fingerprint = F.array(F.count("*"), *halves).alias("print")
+    audiences = materialize(contacts.groupBy("campaign_id").agg(fingerprint), "audiences")
     firsts = audiences.groupBy("print").agg(F.min("campaign_id").alias("node"))
     return materialize(spread_join(audiences, firsts, ["print"]).drop("print"), "twins")

@@ -70,8 +70,9 @@ def second_purchase_curve(transactions: DataFrame, customers: DataFrame, as_of:
     """
     purchase_days = dated_purchases(transactions).select("customer_id", "transaction_date")
     if as_of is None:
-        days = purchase_days.groupBy("transaction_date").agg((F.min("customer_id") < F.max("customer_id")).alias("busy"))
-        as_of = days.agg(F.max(F.struct("busy", "transaction_date"))["transaction_date"]).first()[0]
+        has_two_buyers = F.min("customer_id") < F.max("customer_id")
+        days = purchase_days.groupBy("transaction_date").agg(has_two_buyers.alias("busy"))
+        as_of = days.agg(F.max(F.struct("busy", "transaction_date"))["transaction_date"].cast("string")).first()[0]
     last_day = F.lit(as_of).cast("date")
     history = Window.partitionBy("customer_id").orderBy("transaction_date")
     waits = (

@@ -65,7 +65,7 @@ class Warehouse:
         """Register tables that an earlier session stored in full, for catalogs that do not outlive a session."""
         side = self._sides.current()
         if side is None:
-            raise FunnelyardError(f"{self.folder} holds no complete set of tables; run the job that writes it to the end")
+            raise FunnelyardError(f"{self.folder} holds no complete set of tables; run its job to the end")
         self._point_at(side, {name: self.spark.read.parquet(f"{side}/{name}").schema for name in names})
 
     def _point_at(self, side: str, schemas: Mapping[str, StructType]) -> None:

@@ -22,7 +22,15 @@ from funnelyard.filesystem import full_uri, matching_below, matching_paths
 from funnelyard.functions import named
 from funnelyard.functions.dates import parse_moment, with_dates
 from funnelyard.functions.labels import any_of
-from funnelyard.functions.records import csv_fields, csv_records, field_at, file_text, is_blank, json_record, typed_field
+from funnelyard.functions.records import (
+    csv_fields,
+    csv_records,
+    field_at,
+    file_text,
+    is_blank,
+    json_record,
+    typed_field,
+)
 from funnelyard.operators.frames import over_all_cores, stop_unless, union_all, with_costly_column
 from funnelyard.sources.workbooks import read_workbooks
 

@@ -101,7 +101,8 @@ def _read_csv(files: DataFrame, schema: StructType) -> DataFrame:
 
 def _read_events(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split(file_text("file_bytes"), "[\r\n]"), lambda line: ~is_blank(line))
-    rows = files.select("file_path", _is_text().alias("is_text"), F.explode_outer(F.when(_is_text(), lines)).alias("line"))
+    line = F.explode_outer(F.when(_is_text(), lines)).alias("line")
+    rows = with_costly_column(files, "is_text", _is_text()).select("file_path", "is_text", line)
     rows = with_costly_column(rows, "record", json_record("line", schemas.EVENTS))
     is_record = F.col("line").isNotNull()
     malformed = is_record & ~is_true(~F.arrays_overlap("record.mistyped", F.lit(list(schemas.STAGES))))
@@ -115,7 +116,8 @@ def _read_plans(files: DataFrame) -> DataFrame:
     rows = rows.join(files.select("file_path", "date_format"), "file_path")
     rows = rows.withColumns({name: _under(name, "cells") for name in schemas.CAMPAIGNS.names})
     values = {field.name: typed_cell(field, F.col(field.name), F.col("date_format")) for field in schemas.CAMPAIGNS}
-    mistyped = any_of(F.col(field.name)["kind"] == "text" for field in schemas.CAMPAIGNS if field.dataType == schemas.NUMBER)
+    numbers = (field.name for field in schemas.CAMPAIGNS if field.dataType == schemas.NUMBER)
+    mistyped = any_of(F.col(name)["kind"] == "text" for name in numbers)
     faults = [F.col("header").isNull(), _has_bad_header(schemas.CAMPAIGNS), mistyped]
     return _screened(rows, faults, F.col("cells").isNotNull(), values, _labelled(F.col("cells.value")))
 

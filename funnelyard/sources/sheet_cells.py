@@ -25,8 +25,16 @@ _ROW = pa.schema([("file_path", pa.string()), ("sheet_row", pa.int32()), ("cells
 _LISTED_ROW = pa.schema([("file_path", pa.string()), ("header", pa.list_(pa.string())), ("cells", pa.list_(_CELL))])
 # What a damaged archive, bad XML or a missing part raises. Running out of memory is not the file's fault.
 _BROKEN_FILE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, AttributeError, EOFError, LookupError, OSError, RuntimeError,
-    TypeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    AttributeError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    TypeError,
+    ValueError,
 )
 # The built-in number formats of ECMA-376 that show a date.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
@@ -45,7 +53,7 @@ def read_sheets(files: Iterator[pa.RecordBatch], columns: list[str], sheet: int)
 
 
 def list_sheets(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each first sheet's `header` alone and then with the `cells` of each row. Where a file breaks, a row has neither."""
+    """Each first sheet's `header`, alone and then with each row's `cells`. Where a file breaks, a row has neither."""
 
     def rows(path: str, content: bytes) -> Iterator[dict]:
         try:
@@ -63,7 +71,7 @@ def list_sheets(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _in_batches(
     files: Iterator[pa.RecordBatch], rows_of: Callable[[str, bytes], Iterator[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    contents = (pair for batch in files for pair in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True))
+    contents = (pair for batch in files for pair in zip(batch["file_path"].to_pylist(), batch["file_bytes"]))
     rows = ({"file_path": path, **row} for path, content in contents for row in rows_of(path, content.as_py()))
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)

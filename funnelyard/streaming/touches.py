@@ -196,7 +196,7 @@ class SettlingJob(TimelyTouchJob):
 
     @abstractmethod
     def _reopen(self, results: DataFrame, late: DataFrame, nearby: DataFrame) -> DataFrame:
-        """Withdrawn `results` as pending rows, with those `nearby` earlier touches that they or the `late` ones need."""
+        """Withdrawn `results` as pending rows, with the `nearby` earlier touches that they or `late` ones need."""
 
     def _is_closed(self) -> bool:
         return self.settled.has(self._CLOSING_BATCH)
@@ -218,7 +218,8 @@ class SettlingJob(TimelyTouchJob):
         if overtaken_in < batch:
             period = F.min("occurred_at").alias("first_late"), F.max("occurred_at").alias("last_late")
             late = touches.groupBy(*self.keys).agg(*period)
-            affected = spread_join(self._standing(batch, overtaken_in), late, self.keys, "left_semi", self._is_affected())
+            standing = self._standing(batch, since=overtaken_in)
+            affected = spread_join(standing, late, self.keys, "left_semi", self._is_affected())
             reach = 2 * CLOCK_TOLERANCE + CONVERSION_WINDOW
             nearby = self._ledger.received_between(oldest - reach, newest + reach, before=batch)
             pending = union_all([pending, self._reopen(self.withdrawn.write(affected, batch), late, nearby)])

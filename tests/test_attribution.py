@@ -90,7 +90,7 @@ def test_the_search_for_hot_keys_runs_no_upstream_shuffle_again(spark, awkward_d
 def test_uplift_compares_all_purchases_of_the_period_with_those_of_the_controls(spark, dataset):
     sales = [("A", "3-1", 30.0), ("A", "3-17", 10.0), ("B", "3-18", 99.0), ("B", "2-28", 99.0), ("C", "3-5", None)]
     data = dataset(
-        campaigns=[(key, None, None, "2026-3-1", end, 20.0, *[None] * 3) for key, end in [("K", "2026-3-10"), ("L", None)]],
+        campaigns=[("K", None, None, "2026-3-1", "2026-3-10", 20.0, *[None] * 3), plan("undated", None)],
         campaign_events=[(key, "K", *[None] * 4) for key in "AABC"],
         campaign_holdouts=[(key, "K") for key in ["C", "D", "E", "F", "F", None]],
         campaign_transactions=[(None, key, None, f"2026-{date}", None, None, None, net) for key, date, net in sales],

@@ -63,7 +63,8 @@ def test_cohorts_go_by_calendar_months(report):
 
 def test_equal_values_get_equal_scores(report):
     sales = [sale(f"T{n}", f"U{n}", None, f"2026-1-{n}", net) for n, net in enumerate([-1.0, 7.0, 7.0, 9.0], 1)]
-    scores = report("customer_value_scores", "recency_score", "frequency_score", "money_score", campaign_transactions=sales)
+    columns = "recency_score", "frequency_score", "money_score"
+    scores = report("customer_value_scores", *columns, campaign_transactions=sales)
     assert scores == [(1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, 4)]
 
 
@@ -144,7 +145,7 @@ def test_a_tie_for_the_tenth_place_goes_by_code_point(report):
 
 
 def test_a_refund_ends_retargeting_but_a_purchase_elsewhere_does_not(report):
-    events = [event("A", "K", "clicked"), event("B", "K", "opened"), event("C", "K", "opened"), event("C", "K", "converted")]
+    events = [event(key, "K", stage) for key, stage in zip("ABCC", ["clicked", "opened", "opened", "converted"])]
     tables = {
         "customers": [(key, None, None) for key in "ABCD"],
         "campaigns": [plan("K")],
@@ -183,17 +184,20 @@ def test_contacts_of_one_day_are_numbered_by_id_and_null_matches_no_segment(repo
         "campaigns": [plan("K9", "2026-1-1", target_segment="New"), plan("K10", "2026-01-01")],
         "campaign_events": [event("A", "K9", "converted"), *(event(key, "K9") for key in "ABC"), event("A", "K10")],
     }
-    assert report("response_by_contact_number", "contact_number", "contacts", "converted", **tables) == [(1, 3, 0), (2, 1, 1)]
+    numbered = report("response_by_contact_number", "contact_number", "contacts", "converted", **tables)
+    assert numbered == [(1, 3, 0), (2, 1, 1)]
     assert report("audience_coverage", **tables) == [("K10", None, 0, 0, 0, 0, None), ("K9", "New", 2, 2, 1, 1, 0.5)]
     assert report("audience_targeting_audit", **tables) == [("K10", 0, 0, 1, None, None), ("K9", 2, 1, 1, 0.5, 0)]
 
 
 def test_the_last_update_of_an_instant_holds_from_the_end_of_its_day(report):
-    changes = [("upsert", "New", "01"), ("delete", None, "02 23:59"), ("upsert", "Active", "02 23:59"), ("delete", None, "04")]
+    changes = [("upsert", "New", "01"), ("delete", None, "02 23:59"), ("upsert", "Active", "02 23:59")]
+    changes.append(("delete", None, "04"))
     tables = {
         "customers": [("U", "New", None)],
         "customer_updates": [
-            (n, "U", kind, segment, None, *[at(f"2026-01-{time}")] * 2) for n, (kind, segment, time) in enumerate(changes)
+            (number, "U", kind, segment, None, *[at(f"2026-01-{time}")] * 2)
+            for number, (kind, segment, time) in enumerate(changes)
         ],
         "campaign_transactions": [sale(None, "U", None, f"2026-1-{n}", float(n)) for n in range(1, 5)],
     }

@@ -18,11 +18,14 @@ def expected_totals(data_dir):
         ids = [row[schemas.TABLES[name].names.index("customer_id")] for row in rows]
         affected = sum(key in erased for key in ids)
         revenue = sum(round((row[-1] or 0) * 100) for row in rows) / 100 if name == "campaign_transactions" else None
-        yield name, len(ids) - affected * (name in erasure.PERSONAL_TABLES), affected, len(set(ids) - {None, *erased}), revenue
+        left = len(ids) - affected * (name in erasure.PERSONAL_TABLES)
+        yield name, left, affected, len(set(ids) - {None, *erased}), revenue
 
 
 @pytest.mark.parametrize("stop_at", ["touch_log/b", "touch_log/a"], ids=["before the switch", "after the switch"])
-def test_a_stopped_erasure_is_run_again_and_leaves_no_id_in_any_file(spark, awkward_dir, tmp_path, monkeypatch, stop_at):
+def test_a_stopped_erasure_is_run_again_and_leaves_no_id_in_any_file(
+    spark, awkward_dir, tmp_path, monkeypatch, stop_at
+):
     write = erasure.write_parquet
 
     def write_or_stop(rows, path):
@@ -33,6 +36,7 @@ def test_a_stopped_erasure_is_run_again_and_leaves_no_id_in_any_file(spark, awkw
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(erasure, "write_parquet", write_or_stop)
         queries.erase_deleted_customers(spark, awkward_dir, str(tmp_path))
-    assert rows_of(queries.erase_deleted_customers(spark, awkward_dir, str(tmp_path))) == list(expected_totals(awkward_dir))
+    totals = queries.erase_deleted_customers(spark, awkward_dir, str(tmp_path))
+    assert rows_of(totals) == list(expected_totals(awkward_dir))
     left = {key for part in tmp_path.rglob("part-*") for key in pq.read_table(part)["customer_id"].to_pylist()}
     assert erased_ids(awkward_dir) and left.isdisjoint(erased_ids(awkward_dir))

@@ -189,7 +189,8 @@ def test_an_owner_of_very_many_items_is_split_and_still_counts_in_full(table):
     vector, expected = np.random.default_rng(0).random(len(items)), np.zeros(len(items))
     for places in owned.values():
         expected[places] += vector[places].mean()
-    found = dict(rows_of(basket_product(baskets)(table(zip(items, vector), "item string, factor double")), "item", "product"))
+    factors = table(zip(items, vector), "item string, factor double")
+    found = dict(rows_of(basket_product(baskets)(factors), "item", "product"))
     np.testing.assert_allclose([found[item] for item in items], expected)
 
 

@@ -23,7 +23,8 @@ PLAN = schemas.CAMPAIGNS.names
 
 
 def file(path, dataset, content, delivery=1, date_format=None):
-    return path, dataset, delivery, date_format, at("2026-01-01"), content.encode() if isinstance(content, str) else content
+    content = content.encode() if isinstance(content, str) else content
+    return path, dataset, delivery, date_format, at("2026-01-01"), content
 
 
 def delivery(number, customers):
@@ -59,9 +60,10 @@ def test_each_file_gets_the_first_verdict_that_applies(table):
         ("notes", b"\xff", "unknown_dataset", None),
         ("customers", b"id\n\xff", "unreadable", None),
         *(("customers", text, "bad_header", None) for text in ("", CUSTOMERS.replace(",", ";"), f'{CUSTOMERS},a,a\n"')),
-        *(("customers", f"{CUSTOMERS}{rest}", "bad_record", None) for rest in (',a"b', "\nU,", "\n,,,", '\n,"a,', "\n,,yes")),
+        *(("customers", CUSTOMERS + rest, "bad_record", None) for rest in (',a"b', "\nU,", "\n,,,", '\n,"a,')),
+        ("customers", f"{CUSTOMERS}\n,,yes", "bad_record", None),
         ("customers", CUSTOMERS, "ok", 0),
-        ("customers", f'﻿note,{CUSTOMERS}\r\n\n"a\r\nb",U1,,TRUE\n,,,\r\n,,,', "ok", 3),
+        ("customers", f'\ufeffnote,{CUSTOMERS}\r\n\n"a\r\nb",U1,,TRUE\n,,,\r\n,,,', "ok", 3),
         ("transactions", f"{TRANSACTIONS}\n,,,someday,,,,", "ok", 1),
         ("transactions", f"{TRANSACTIONS}\n,,,,NaN,,,", "bad_record", None),
         ("campaign_events", "", "ok", 0),
@@ -71,7 +73,7 @@ def test_each_file_gets_the_first_verdict_that_applies(table):
         ("campaigns", workbook([PLAN]), "ok", 0),
         ("campaigns", workbook([["note", *PLAN], ["a"], [], [None, "K"]]), "ok", 2),
         ("campaigns", workbook([PLAN])[:300], "unreadable", None),
-        *(("campaigns", workbook(rows), "bad_header", None) for rows in ([], [[], PLAN], [PLAN[1:]], [[*PLAN, "budget"]])),
+        *(("campaigns", workbook(rows), "bad_header", None) for rows in ([], [[], PLAN], [PLAN[1:]], [PLAN * 2])),
         ("campaigns", workbook([PLAN, ["K", *[None] * 4, "400"]]), "bad_record", None),
     ]
     files = table([file(f"{number:02d}", *case[:2]) for number, case in enumerate(cases)], schemas.PARTNER_FILES)
@@ -88,7 +90,8 @@ def test_broken_deliveries_are_set_aside_whole_and_the_rest_is_published(spark,
     assert rows_of(spark.read.parquet(f"{out}/rejected_files"), *schemas.PARTNER_FILES.names) == in_order(broken)
     assert rows_of(spark.table(f"{database}.customers")) == [("1/customers", "U1", "New", True, ["code"], ["007"])]
     assert rows_of(spark.table(f"{database}.campaign_events"), "extra_values") == [(["7"],)] * 2
-    assert rows_of(spark.table(f"{database}.campaigns"), "start_date", "extra_values") == [(day("2026-03-02"), ["Kim"])] * 2
+    plans = rows_of(spark.table(f"{database}.campaigns"), "start_date", "extra_values")
+    assert plans == [(day("2026-03-02"), ["Kim"])] * 2
     report = (out / "curated/campaign_performance.csv").read_text()
     assert [row["roas"] for row in csv.DictReader(io.StringIO(report))] == ["5.0", "2.5"]
     assert pq.ParquetFile(out / "curated/campaign_performance.parquet").read()["roas"].to_pylist() == [5, 2.5]
@@ -112,5 +115,6 @@ def test_sample_transactions_equal_those_of_the_csv_module(spark, medium_dir, tm
                 extras = sorted(row.keys() - set(schemas.TRANSACTIONS.names))
                 net = float(row["net_amount"]) if row["net_amount"] else None
                 expected.append((path, row["transaction_id"] or None, net, extras, [row[name] for name in extras]))
-    assert rows_of(loaded, "file_path", "transaction_id", "net_amount", "extra_names", "extra_values") == in_order(expected)
+    columns = "file_path", "transaction_id", "net_amount", "extra_names", "extra_values"
+    assert rows_of(loaded, *columns) == in_order(expected)
     assert loaded.where(F.col("transaction_date").isNotNull()).count() == pytest.approx(len(expected), rel=0.15)

@@ -105,7 +105,8 @@ def test_options_take_moved_columns_and_other_dates_and_give_plain_files(spark,
     (raw / "transactions/moved.csv").write_text(f"{header}\n007,50,Completed,0,50,2/3/2026 10:15,K1,U1,T4")
     (raw / "transactions/noted.csv").write_text(f'{header},note\n,0,,,,,,,T5,"a\nb"')
     assert main([*arguments, "--by-name", "--date-format", "d/M/yyyy"]) == 0
-    stored = rows_of(spark.table(f"{database}.transactions"), "transaction_id", "transaction_date", "`till no.`", "note")
+    columns = "transaction_id", "transaction_date", "`till no.`", "note"
+    stored = rows_of(spark.table(f"{database}.transactions"), *columns)
     assert stored[2:] == [("T3", None, None, None), ("T4", day("2026-03-02"), "007", None), ("T5", None, None, "a\nb")]
     with (out / "curated/campaign_performance.csv").open(newline="") as lines:
         assert [row["net_revenue"] for row in csv.DictReader(lines)] == ["60.0", "20.0"]

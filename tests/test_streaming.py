@@ -152,7 +152,7 @@ def test_shuffled_files_taken_one_per_batch_give_the_result_of_a_sorted_log(feed
 
 
 @pytest.mark.parametrize("name, second_file", [("hours", "0"), ("clicks", "1"), ("sessions", "1")])
-def test_a_rerun_on_a_log_with_a_rewritten_or_added_file_equals_a_fresh_run(spark, check, data, tmp_path, name, second_file):
+def test_a_rerun_on_a_grown_log_equals_a_fresh_run(spark, check, data, tmp_path, name, second_file):
     log = sorted(stored_rows(data.folder, "touch_log"), key=lambda touch: touch[-1])
     half = len(log) // 2
     for file, rows in [("0", log[:half]), (second_file, log if second_file == "0" else log[half:])]:
