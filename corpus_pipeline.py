@@ -3,11 +3,14 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelyard.llm import decontamination, minhash, mixing, pii, toxicity
 from funnelyard.llm.frames import stored
 from funnelyard.llm.queries import read_table, standard_recipe, training_labels
+from funnelyard.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,3 +53,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and mix its sources for training.")
+    parser.add_argument("--data", required=True, help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
