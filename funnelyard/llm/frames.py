@@ -11,6 +11,8 @@ from funnelyard.workspace import configured, materialize
 
 STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Texts make wide rows, and both the JVM and Python hold a batch or two of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Once a step is in shared storage nothing reads its shuffle files again, so they need not wait for the collector.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
