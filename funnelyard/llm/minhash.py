@@ -24,7 +24,6 @@ from funnelyard.llm.expressions import whole_text
 from funnelyard.llm.frames import content_key, stored
 from funnelyard.llm.shingles import ROUNDING, in_blocks, weighted_vectors
 from funnelyard.operators.components import component_leaders
-from funnelyard.operators.frames import over_all_cores
 from funnelyard.operators.joins import spread_join
 
 Batches = Iterator[pa.RecordBatch]
@@ -113,7 +112,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked_groups(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` with the `leader` of its group, which has no row itself."""
     sign = partial(_buckets, bands=similarity.bands, samples_per_band=similarity.samples_per_band)
-    entries = over_all_cores(vectors).mapInArrow(sign, "node long, shared double, total double, bucket long")
+    entries = vectors.mapInArrow(sign, "node long, shared double, total double, bucket long")
     entries = stored(entries, "buckets")
     # The text with the least of its own is the likeliest original, and so the closest to all the others.
     pivot = F.max_by("node", F.struct(F.col("shared") / F.col("total"), "node")).alias("pivot")
