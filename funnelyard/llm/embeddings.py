@@ -72,7 +72,8 @@ def quantised(embeddings: pa.ListArray) -> pa.StructArray:
     scale = np.maximum.reduceat(np.abs(unit), starts) / 127
     codes = np.rint(unit / np.repeat(scale, sizes))
     error = np.sqrt(np.add.reduceat((unit - codes * np.repeat(scale, sizes)) ** 2, starts))
-    return pa.StructArray.from_arrays([packed(codes.astype(np.int8), offsets), scale, error], ["codes", "scale", "error"])
+    fields = {"codes": packed(codes.astype(np.int8), offsets), "scale": scale, "error": error}
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _point_key() -> Column:

@@ -41,7 +41,8 @@ def vocabulary_of(weights: dict[bytes, float]) -> Vocabulary:
         for byte in piece:
             node = leads_to.setdefault(node * 512 + byte, len(leads_to) + 1)
         ends[node] = number
-    steps, nodes, pieces = np.array([(step, node, ends.get(node, -1)) for step, node in sorted(leads_to.items())]).T.copy()
+    trie = [(step, node, ends.get(node, -1)) for step, node in sorted(leads_to.items())]
+    steps, nodes, pieces = map(np.array, zip(*trie))
     shares = np.array(list(weights.values()))
     return Vocabulary(steps, nodes, pieces, np.log(shares / shares.sum()))
 
@@ -49,7 +50,7 @@ def vocabulary_of(weights: dict[bytes, float]) -> Vocabulary:
 def read_vocabulary(path: str) -> Vocabulary:
     """The pieces and scores of a SentencePiece file.
 
-    A unigram file's scores are log probabilities. A BPE file's only rank the pieces, and Zipf's law turns them into some.
+    A unigram file's scores are log probabilities. A BPE file's only rank the pieces, which then follow Zipf's law.
     """
     model = SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)

@@ -152,4 +152,5 @@ def _sum_frequent(batches: Batches, frequent: Broadcast) -> Batches:
             columns[name] = np.bincount(words.text, values, len(chunk)).astype(np.float64)
         rare = place == len(table)
         cuts = offsets_of(np.bincount(words.text[rare], minlength=len(chunk))).astype(np.int32)
-        yield pa.record_batch(columns | {"rare": pa.ListArray.from_arrays(cuts, words.vocabulary.take(words.entry[rare]))})
+        columns["rare"] = pa.ListArray.from_arrays(cuts, words.vocabulary.take(words.entry[rare]))
+        yield pa.record_batch(columns)

@@ -148,12 +148,13 @@ def _unsettled_pairs(entries: DataFrame, spokes: DataFrame, groups: DataFrame, t
         members.join(outsiders, ["bucket", "slice"])
         .where((one["group"] != other["group"]) & (~F.col("outside") | (one["node"] < other["node"])))
         .where(_greatest_similarity(one, other) >= threshold)
-        .select(F.least(one["node"], other["node"]).alias("node"), F.greatest(one["node"], other["node"]).alias("other"))
+        .select(F.least(one["node"], other["node"]), F.greatest(one["node"], other["node"]))
+        .toDF("node", "other")
     )
 
 
 def _greatest_similarity(one: Column, other: Column) -> Column:
-    """Two texts overlap by no more than either shares at all, and their distances to the pivot obey the triangle law."""
+    """Two texts overlap by no more than either shares at all, and distances to the pivot obey the triangle law."""
     overlap = F.least(one["shared"], other["shared"])
     by_weight = overlap / (one["total"] + other["total"] - overlap)
     return F.least(by_weight, 1 - F.abs(one["similarity"] - other["similarity"]))

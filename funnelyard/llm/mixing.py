@@ -47,7 +47,7 @@ def mix_usage(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For every row: `doc_id`, its `size` in words, its source's `source_size` and `target`, and the words `taken`.
 
     A source's taken words equal its rounded target. A null text has no words, and a null source is a source of its
-    own. Repeated rows are documents of their own, and ids may be null. Other columns and the order of rows do not matter.
+    own. Repeated rows are documents of their own, and ids may be null. Other columns and row order do not matter.
     """
     rows = _sized(docs, F.struct("doc_id"))
     targets = _targets(rows, recipe)
@@ -66,7 +66,8 @@ def mixed_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     added = ("slot", "place", "epoch", "first_word", "taken")
     rows = _sized(docs.drop(*added), F.struct("*"))
-    pieces = _pieces(rows, _targets(rows, recipe), recipe).groupBy("row").agg(F.collect_list(F.struct(*added)).alias("cuts"))
+    pieces = _pieces(rows, _targets(rows, recipe), recipe)
+    pieces = pieces.groupBy("row").agg(F.collect_list(F.struct(*added)).alias("cuts"))
 
     def cut(words: Column, piece: Column) -> Column:
         text = F.array_join(F.slice(words, piece["first_word"] + 1, piece["taken"]), "")
@@ -129,7 +130,8 @@ def _schedule(targets: DataFrame, seed: int) -> DataFrame:
     first, last = F.col("blocks_before"), F.col("blocks_before") + F.col("blocks") - 1
     cells = F.sequence(F.shiftright(first, bits // 2), F.shiftright(last, bits // 2))
     shares = targets.where(F.col("blocks") > 0).withColumn("cell", F.explode(cells))
-    drawn = slots.join(shares, (F.shiftright("point", bits // 2) == F.col("cell")) & F.col("point").between(first, last))
+    in_share = (F.shiftright("point", bits // 2) == F.col("cell")) & F.col("point").between(first, last)
+    drawn = slots.join(shares, in_share)
     drawn = drawn.select("slot", "source_rank", "blocks")
     ranked = running_total(drawn, F.lit(1), F.col("slot"), ["source_rank"], [bits // 2])
     shuffled = F.col("running_total").cast("decimal(18, 0)") * BLOCK_STRIDE + random_bits(seed, "blocks", "source_rank")

@@ -26,6 +26,7 @@ from funnelyard.operators.ranking import top_per_group
 
 SPANS = "array<struct<kind: string, start: int, end: int, certain: boolean>>"
 CONTEXT_CHARS = 40
+FEATURE_CHARS = 16
 MAX_EXAMPLES = 20_000
 EXAMPLES_PER_BALLOT = 200
 MAX_FEATURES = 512
@@ -69,7 +70,7 @@ def redact_personal_data(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> D
     """
 
     def redacted(spans: Column) -> Column:
-        # With starts and ends each in order, a span that overlaps an earlier one has a gap of negative length before it.
+        # With starts and ends each in order, the gap before a span that overlaps an earlier one is negative.
         gaps = gaps_between(F.zip_with(spans["start"], F.sort_array(spans["end"]), span), F.length("text"))
         tags = F.zip_with(gaps, spans, lambda gap, one: F.when(gap["start"] <= gap["end"], one["tag"]))
         return F.array_join(F.zip_with(text_slices(F.col("text"), gaps), tags, lambda a, b: F.concat_ws("", a, b)), "")
@@ -148,7 +149,8 @@ def _features(votes: Mapping[str, Column]) -> Column:
         "mark_before": F.regexp_extract("before", r"(\p{Punct}) ?\z", 1),
         "word_after": F.lower(F.regexp_extract("after", r"\p{L}+", 0)),
     }
-    own = (F.concat_ws(":", "kind", F.lit(name), F.left(value.cast("string"), F.lit(16))) for name, value in traits.items())
+    values = {name: F.left(value.cast("string"), F.lit(FEATURE_CHARS)) for name, value in traits.items()}
+    own = (F.concat_ws(":", "kind", F.lit(name), value) for name, value in values.items())
     cast = (F.when(F.col(name) != 0, F.concat_ws(":", F.lit(name), name)) for name in votes)
     return F.array_compact(F.array(*own, *cast))
 

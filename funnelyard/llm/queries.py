@@ -64,7 +64,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's certain personal data, counted by kind, and all its spans, those of the classifier included."""
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda one: one["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -133,5 +134,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of copies and near copies, at a weighted Jaccard similarity of 0.8 over five-word shingles."""
+    """Each document's group of near copies, at a weighted Jaccard similarity of 0.8 over five-word shingles."""
     return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

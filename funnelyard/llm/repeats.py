@@ -105,7 +105,8 @@ def _scan_anchors(batches: Batches, min_bytes: int, anchor_bytes: int) -> Batche
         data, offsets = unpacked(batch["content"])
         borders = np.union1d(offsets, offsets - min_bytes + 1)
         for origin in range(0, len(data) - min_bytes + 1, SCAN_BYTES):
-            anchor, position = _least_hashes(data[origin : origin + SCAN_BYTES + min_bytes - 1], anchor_bytes, min_bytes)
+            stretch = data[origin : origin + SCAN_BYTES + min_bytes - 1]
+            anchor, position = _least_hashes(stretch, anchor_bytes, min_bytes)
             low, high = np.searchsorted(borders, [origin, origin + len(anchor)])
             first = np.union1d(run_starts(anchor), borders[low:high] - origin)
             parts = -(-np.diff(first, append=len(anchor)) // longest_run)

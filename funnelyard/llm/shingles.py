@@ -57,7 +57,8 @@ def in_blocks(texts: DataFrame) -> DataFrame:
             yield chunk.append_column("block", pa.array(np.full(len(chunk), block)))
 
     blocks = texts.mapInArrow(number, texts.withColumn("block", F.lit(None).cast("long")).schema)
-    return stored(blocks.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}), "texts")
+    numbered = blocks.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
+    return stored(numbered, "texts")
 
 
 def weighted_vectors(texts: DataFrame, words: int, min_shared: float) -> DataFrame:
@@ -70,7 +71,8 @@ def weighted_vectors(texts: DataFrame, words: int, min_shared: float) -> DataFra
     send = partial(_count_blocks, words=words, hash_ranges=math.ceil((size or 1) / TEXT_BYTES_PER_RANGE))
     counts = texts.select("block", "text").mapInArrow(send, "range long, block long, hashes binary, counts binary")
     answers = counts.groupBy("range").applyInArrow(_add_up_range, "block long, hashes binary, counts binary")
-    blocks = texts.select("block", "node", "text").groupBy("block").cogroup(stored(answers, "shingles").groupBy("block"))
+    answers = stored(answers, "shingles")
+    blocks = texts.select("block", "node", "text").groupBy("block").cogroup(answers.groupBy("block"))
     return blocks.applyInArrow(lambda block, heard: _weigh_block(block, heard, words, count, min_shared), VECTORS)
 
 

@@ -15,11 +15,13 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 def digests_of(rows):
     conversations = defaultdict(list)
-    for key, _, _, role, text in in_order((key, turn is None, turn, role, text or "") for key, turn, role, text in rows):
+    ordered = in_order((key, turn is None, turn, role, text or "") for key, turn, role, text in rows)
+    for key, _, _, role, text in ordered:
         conversations[key].append((role or "", text))
     for key, messages in conversations.items():
         loss = "".join(text for role, text in messages if role == "assistant")
-        yield key, len(messages), digest("".join(f"{role}\n{text}\n" for role, text in messages)), len(loss), digest(loss)
+        lines = "".join(f"{role}\n{text}\n" for role, text in messages)
+        yield key, len(messages), digest(lines), len(loss), digest(loss)
 
 
 def test_neighbours_of_one_role_share_a_turn_and_only_their_texts_have_loss(table):
@@ -34,7 +36,7 @@ def test_any_text_and_role_read_back_exactly(table, clashing):
     bits = [chat.TURN, chat.TEXT, chat.NEXT, chat.END, chat.NO_ROLE, "<", "|", "\\", "$1", "\n", "\ufeff", "😀", "a"]
     roles = ["user", "assistant", "assistant", "", None, chat.NO_ROLE, "<"]
     texts = [None, *("".join(chance.choices(bits, k=size % 7)) for size in range(300))]
-    rows = [(chance.choice([None, *range(40)]), chance.choice([None, 1, 2, 3]), chance.choice(roles), text) for text in texts]
+    rows = [(*map(chance.choice, ([None, *range(40)], [None, 1, 2, 3], roles)), text) for text in texts]
     rows += [*rows[:30], (50, 0, "assistant", prose(0, 50_000)), *((51, n, roles[n % 3], "é") for n in range(5_000))]
     assert rows_of(chat_digests(clashing(table(rows, SCHEMA))).drop("formatted_chars")) == list(digests_of(rows))
 

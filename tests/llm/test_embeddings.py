@@ -25,7 +25,8 @@ def compare_all_pairs(rows):
 def test_the_error_bound_holds_for_every_pair():
     vectors = np.random.default_rng(0).standard_cauchy((300, 24))
     rounded = quantised(pa.array(vectors.tolist()))
-    restored = unpacked(rounded.field("codes"), np.int8)[0].reshape(300, 24) * rounded.field("scale").to_numpy()[:, None]
+    codes = unpacked(rounded.field("codes"), np.int8)[0].reshape(300, 24)
+    restored = codes * rounded.field("scale").to_numpy()[:, None]
     units, error = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rounded.field("error").to_numpy()
     assert (np.abs(units @ units.T - restored @ restored.T) <= error[:, None] + error + np.outer(error, error)).all()
     assert error.max() < 0.02
@@ -37,14 +38,15 @@ def test_links_near_the_threshold_equal_a_comparison_of_all_pairs(spark, table,
     clouds = chance.normal(size=(6, 1, 16)) + 0.2 * chance.normal(size=(6, 120, 16))
     arc = [[np.cos(angle), np.sin(angle), *[0] * 14] for angle in np.arange(0, 3, 0.09)]
     vectors = np.vstack([*clouds, arc, clouds[0, :30]]).astype(np.float32).tolist()
-    rows = [(int(key), vector, at % 2) for at, (key, vector) in enumerate(zip(chance.permutation(len(vectors)), vectors))]
+    rows = [(int(key), vectors[at], at % 2) for at, key in enumerate(chance.permutation(len(vectors)))]
     with configured(spark, settings):
         assert rows_of(link_embeddings(table(rows, SCHEMA), tile_rows=tile_rows)) == compare_all_pairs(rows)
 
 
 def test_odd_rows(table, clashing):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    rows = [(key, vector, 1) for key, vector in enumerate(unusable, 10)] + [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]
+    rows = [(key, vector, 1) for key, vector in enumerate(unusable, 10)]
+    rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None)]
     rows += [(32, [1.0, 0.0, 0.0], 1), (33, [1.0, 0.0], 2)]
     linked = [(None, [1.0, 0.0], 1), (2, [1e300, 0.0], 1), (2, [1e300, -0.0], 1), (3, [1e-320, 0.0], 1)]
     found = link_embeddings(clashing(table(linked + rows, SCHEMA.replace("float", "double"))))

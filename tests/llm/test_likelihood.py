@@ -71,7 +71,8 @@ def test_odd_rows_score_the_same_whichever_words_are_broadcast(table, clashing,
     found = rows_of(score_likelihood(docs, VOCABULARY, in_fold(10), 0, max_broadcast_bytes))
     expected = list(count_words(rows))
     end = (sum(not row[1] for row in expected) + 1) / (expected[0][4] + 2)
-    scores = (sum(math.log10(chance_of(word) * (1 - end) if word else end) for word in tokens(text)) for _, text in rows)
+    chances = ([chance_of(word) * (1 - end) if word else end for word in tokens(text)] for _, text in rows)
+    scores = (np.log10(own).sum() for own in chances)
     assert found == [(*row, pytest.approx(score)) for row, score in zip(expected, scores)]
 
 
@@ -92,7 +93,8 @@ def test_without_training_rows(documents, texts):
 
 
 def test_the_sample_has_the_word_counts_and_prose_is_likelier_than_junk(spark, medium_dir):
-    found, rows = rows_of(queries.document_likelihood(spark, medium_dir)), sample(medium_dir, "documents", "doc_id", "text")
+    found = rows_of(queries.document_likelihood(spark, medium_dir))
+    rows = sample(medium_dir, "documents", "doc_id", "text")
     assert [row[:-1] for row in found] == in_order(count_words(rows))
     per_token = {key: score / n_tokens for key, _, n_tokens, *_, score in found}
     labels = sample(medium_dir, "labels", "doc_id", "quality")

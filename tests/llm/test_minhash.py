@@ -50,7 +50,7 @@ def test_two_vectors_agree_on_a_sample_as_often_as_their_weighted_jaccard_simila
     assert agreement == pytest.approx(np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.025)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=6, samples_per_band=1)], ids=["usual", "crowded"])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=6, samples_per_band=1)], ids=["usual", "coarse"])
 def test_groups_equal_a_comparison_of_all_pairs(spark, documents, monkeypatch, similarity):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_RANGE", 50_000)
@@ -59,7 +59,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, documents, monkeypatch, s
         chain.append(edited(chain[-1], 2, step))
     cloud = [edited(words(2, 200), 1 + number % 5, number) for number in range(10, 60)]
     cloud += [edited(copy, 1, number) for number, copy in enumerate(cloud[:20], 100)]
-    texts = [*map(" ".join, chain + cloud), None, "", "?", "!", "Two words", "two, WORDS", "two", "ha " * 90, "ha " * 99]
+    texts = [*map(" ".join, chain + cloud), None, "", "?", "!"]
+    texts += ["Two words", "two, WORDS", "two", "ha " * 90, "ha " * 99]
     texts += ["ha " * 20, prose(3, 30_000), f"{prose(3, 30_000)} end", f"{prose(3, 15_000)} {prose(4, 15_000)}"]
     with configured(spark, NO_BROADCAST):
         found = rows_of(near_duplicate_groups(documents(texts), similarity))

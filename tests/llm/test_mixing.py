@@ -2,7 +2,6 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import map_lookup
 from funnelyard.llm import queries
@@ -61,7 +60,8 @@ def test_blocks_are_full_hold_the_right_words_and_keep_the_mix_all_along(table,
     filled, sources = Counter(), {}
     for piece in pieces:
         assert piece.text.split() == rows[piece.doc_id][1].split()[piece.first_word :][: piece.taken]
-        assert (piece.place, piece.source, piece.size) == (filled[piece.slot], sources.setdefault(piece.slot, piece.source), "mine")
+        assert (piece.place, piece.size) == (filled[piece.slot], "mine")
+        assert piece.source == sources.setdefault(piece.slot, piece.source)
         filled[piece.slot] += piece.taken
     assert sum(words != 16 for words in filled.values()) <= 3
     for name, share in {"a": 0.6, "b": 0.3, "c": 0.1, "d": 0}.items():

@@ -28,13 +28,14 @@ PLAIN_RULES = {
 
 
 def certain_spans(text):
-    found = ((kind, match, holds) for kind, (rule, holds) in PLAIN_RULES.items() for match in re.finditer(rule, text or ""))
+    rules = PLAIN_RULES.items()
+    found = ((kind, match, holds) for kind, (rule, holds) in rules for match in re.finditer(rule, text or ""))
     return [(kind, *match.span()) for kind, match, holds in found if holds(match[0])]
 
 
 def test_certain_spans_equal_the_plain_rules(documents, clashing):
     chance = np.random.default_rng(0)
-    bits = ["a", "@", ".", "b.c", "+", "1", "25", "0255.", "1.2.", " ", "-", "(", "😀", "\n", "4111 1111 1111 1111", "+4930123"]
+    bits = ["a", "@", ".", "b.c", "+", "1", "25", "0255.", "1.2.", *" -(😀\n", "4111 1111 1111 1111", "+4930123"]
     texts = [None, "", "a@b.c", "a@b.c", "a@b.c_d@e.f@g.h", "999.1.2.3.4 1.2.3.4.5.6.7.8", "1 4111111111111111"]
     texts += ["".join(chance.choice(bits, 40)) for _ in range(300)] + [f"{prose(0, 30_000)} " + "é 10.0.0.1 " * 3_000]
     ids = [None, None, 1, 1, 1, *range(5, len(texts))]

@@ -15,7 +15,8 @@ LEAK = prose(900, 30)
 def folder(table, tmp_path):
     def build(docs):
         docs.write.parquet(f"{tmp_path}/documents.parquet")
-        table([(n, int(n >= 100)) for n in range(140)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+        labels = table([(number, int(number >= 100)) for number in range(140)], "doc_id long, toxic int")
+        labels.write.parquet(f"{tmp_path}/labels.parquet")
         table([(1, LEAK)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
@@ -25,7 +26,8 @@ def folder(table, tmp_path):
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, table, folder, clashing):
     texts = {number: prose(number, 80) + " idiot moron idiot" * (number >= 100) for number in range(140)}
     texts |= {200: f"{prose(200, 80)} 1d10t m o r o n idiooot", 201: texts[1], 202: f"{texts[2]} more"}
-    texts |= {203: f"{prose(203, 80)} {LEAK}", 204: "Write to kim@mail.example.com", None: None, 206: prose(206, 30_000)}
+    texts |= {203: f"{prose(203, 80)} {LEAK}", 204: "Write to kim@mail.example.com"}
+    texts |= {None: None, 206: prose(206, 30_000)}
     rows = [(key, text, None, f"s{key % 3}" if key else None, text and len(text)) for key, text in texts.items()]
     docs = clashing(table(rows + rows[:1], SCHEMA))
     data_dir, columns, dropped = folder(docs), docs.dtypes, {}

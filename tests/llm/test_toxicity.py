@@ -28,7 +28,8 @@ DISGUISES = {
 @pytest.fixture(scope="module")
 def model(spark):
     insults = [f"{INSULTS[number % 4]} " * 3 * (number % 3 == 0) for number in range(600)]
-    rows = [(n, f"{prose(n, 40)} {insult}room 101 {prose(-n, n % 90)}", int(bool(insult))) for n, insult in enumerate(insults)]
+    texts = [f"{prose(n, 40)} {insult}room 101 {prose(-n, n % 90)}" for n, insult in enumerate(insults)]
+    rows = [(number, text, int(bool(insults[number]))) for number, text in enumerate(texts)]
     docs = inline_table(spark, rows, "doc_id long, text string, toxic int")
     return train_toxicity(docs, docs.select("doc_id", "toxic"), max_examples=500)
 

@@ -15,7 +15,8 @@ from tests.support import NO_BROADCAST, in_order, rows_of
 def apply_rules(url):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    for_host = (rule for rule in queries.URL_RULES if host == rule.host or host.endswith(f".{rule.host}"))
+    fitting = [rule for rule in for_host if path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, best and best.host + best.path, best and best.verdict
 
@@ -52,7 +53,8 @@ def test_templates_generalise_merge_and_judge_unlabelled_pages(spark, table):
 
 
 def test_only_visible_text_makes_a_page_look_unwanted(table):
-    pages = {None: None, "": False, "<p>Best CASINO</p>": True, "a$$$ b###": True, "<script>casino</script>Essex&#33;": False}
+    pages = {None: None, "": False, "<script>casino</script>Essex&#33;": False}
+    pages |= {"<p>Best CASINO</p>": True, "a$$$ b###": True}
     assert dict(rows_of(table(zip(pages), "html string").select("html", looks_unwanted(F.col("html"))))) == pages
 
 
