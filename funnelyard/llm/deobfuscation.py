@@ -28,7 +28,6 @@ from funnelyard.llm.batches import (
     words_only,
 )
 from funnelyard.llm.expressions import whole_text
-from funnelyard.operators.frames import over_all_cores
 
 # The letters that each character of leetspeak is used for.
 LOOKALIKES = {
@@ -61,7 +60,7 @@ def character_costs(docs: DataFrame) -> np.ndarray:
 
     The table has 2**20 entries whatever the corpus. Orders are interpolated by the method of Witten and Bell.
     """
-    texts = over_all_cores(docs.select(whole_text().alias("text")))
+    texts = docs.select(whole_text().alias("text"))
     grams = texts.mapInArrow(_count_grams, "gram long, count double").groupBy("gram").agg(F.sum("count")).toArrow()
     counts = np.zeros(2 ** (SYMBOL_BITS * ORDER))
     counts[grams[0].to_numpy()] = grams[1].to_numpy()

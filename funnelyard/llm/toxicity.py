@@ -21,7 +21,6 @@ from funnelyard.llm.deobfuscation import CHUNK_BYTES, character_costs, restore
 from funnelyard.llm.expressions import whole_text
 from funnelyard.llm.frames import stored
 from funnelyard.llm.logistic import fit_logistic, sigmoid
-from funnelyard.operators.frames import over_all_cores
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -89,7 +88,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the least score that the model gives, and equal texts get equal scores.
     """
-    return over_all_cores(docs).withColumn("score", _score(docs, model))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
