@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from funnelyard.llm.expressions import ascii_lower, covered, gaps_between, let, merged_spans, no_spans, span, whole_text
 from funnelyard.llm.frames import content_key, stored, with_findings, with_text
-from funnelyard.operators.frames import over_all_cores
 
 # Before and after lower-casing, these tell the characters of words from those between them.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -92,7 +91,7 @@ def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> Data
     def lead(words: Column, at: Column) -> Column:
         return F.xxhash64(*(F.get(words, at + step) for step in range(min([LEAD_WORDS, *widths])))).alias("lead")
 
-    texts = over_all_cores(docs.select("text")).select(content_key(whole_text()).alias("key"), _words().alias("words"))
+    texts = docs.select(content_key(whole_text()).alias("key"), _words().alias("words"))
     positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
     hashed = windows.select(F.xxhash64("phrase").alias("hash"), F.col("phrase").alias("window"), "items")
     if (size or 0) <= max_broadcast_bytes:
