@@ -5,11 +5,14 @@ case. A window is `window_words` consecutive words of a benchmark item, or all o
 windows are broadcast, every position of every document is looked up, and each hit is verified word by word.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.llm.expressions import ascii_lower, covered, gaps_between, let, merged_spans, no_spans, span, whole_text
 from funnelyard.llm.frames import content_key, stored, with_findings, with_text
+from funnelyard.operators.frames import union_all
 
 # Before and after lower-casing, these tell the characters of words from those between them.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -32,7 +35,7 @@ def mark_contamination(
     """Add `n_words`, `hits` (spans of word positions inside a window), `items`, `n_hit` and `contaminated`.
 
     `benchmark` has `item_id` and `text`, and `items` lists the ids, sorted as text, of those that have a window in
-    the document. Windows that outgrow `max_broadcast_bytes` are joined by shuffle instead, with the same result.
+    the document. Windows that outgrow `max_broadcast_bytes` are searched for in several passes, a share at a time.
 
     Every row is returned, repeated ones too. A null text has no words, on either side. An item without an id
     marks words but is not listed. Columns named like the new ones are replaced.
@@ -86,27 +89,32 @@ def _hits(docs: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> Data
     """The `hits` and `items` of the texts that have any, by content `key`."""
     item_bytes = F.octet_length(F.array_join("items", "")) + 16 * F.size("items")
     entry_bytes = F.octet_length("phrase") + item_bytes + BYTES_PER_ENTRY
-    size, widths = windows.agg(F.sum(entry_bytes), F.collect_set("width")).first()
+    size, shortest = windows.agg(F.sum(entry_bytes), F.min("width")).first()
+    passes, lead_words = math.ceil((size or 1) / max_broadcast_bytes), min(shortest or 1, LEAD_WORDS)
+    shares = (windows.where(F.pmod(F.hash("phrase"), passes) == number) for number in range(passes))
+    found = union_all(stored(_occurrences(docs, share, lead_words), "occurrences") for share in shares)
+    hits = merged_spans(F.collect_set(span(F.col("at"), F.col("at") + F.col("width"))))
+    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
+    return stored(found.groupBy("key").agg(hits.alias("hits"), items.alias("items")), "hits")
+
+
+def _occurrences(docs: DataFrame, windows: DataFrame, lead_words: int) -> DataFrame:
+    """Every position `at` which one of the windows stands in a text, found without any shuffle of the texts."""
 
     def lead(words: Column, at: Column) -> Column:
-        return F.xxhash64(*(F.get(words, at + step) for step in range(min([LEAD_WORDS, *widths])))).alias("lead")
+        return F.xxhash64(*(F.get(words, at + step) for step in range(lead_words))).alias("lead")
 
-    texts = docs.select(content_key(whole_text()).alias("key"), _words().alias("words"))
-    positions = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    # A window's first words tell which widths are worth hashing at a position. At most positions none is.
+    leads = windows.select(lead(F.split("phrase", " "), F.lit(0)), "width").distinct()
     hashed = windows.select(F.xxhash64("phrase").alias("hash"), F.col("phrase").alias("window"), "items")
-    if (size or 0) <= max_broadcast_bytes:
-        # A window's first words tell which widths are worth hashing at a position. At most positions none is.
-        leads = windows.select(lead(F.split("phrase", " "), F.lit(0)), "width").distinct()
-        positions = positions.withColumn("lead", lead(F.col("words"), F.col("at"))).join(F.broadcast(leads), "lead")
-        hashed = F.broadcast(hashed)
-    else:
-        positions = positions.withColumn("width", F.explode(F.lit(widths)))
-    verified = (
-        positions.where(F.col("at") + F.col("width") <= F.size("words"))
+    return (
+        docs.select(content_key(whole_text()).alias("key"), _words().alias("words"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
+        .withColumn("lead", lead(F.col("words"), F.col("at")))
+        .join(F.broadcast(leads), "lead")
+        .where(F.col("at") + F.col("width") <= F.size("words"))
         .select("key", "at", "width", _phrase().alias("phrase"))
-        .join(hashed, F.xxhash64("phrase") == F.col("hash"))
+        .join(F.broadcast(hashed), F.xxhash64("phrase") == F.col("hash"))
         .where(F.col("phrase") == F.col("window"))
+        .select("key", "at", "width", "items")
     )
-    hits = merged_spans(F.collect_set(span(F.col("at"), F.col("at") + F.col("width"))))
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items"))))
-    return stored(verified.groupBy("key").agg(hits.alias("hits"), items.alias("items")), "hits")

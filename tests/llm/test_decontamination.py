@@ -32,7 +32,7 @@ def search_every_position(text):
     return len(own), len(hit), sorted(map(str, items - {None})), bool(hit) and 20 * len(hit) >= len(own)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 700], ids=["one pass", "several passes"])
 def test_hits_equal_a_search_of_every_position(documents, benchmark, clashing, max_broadcast_bytes):
     window = " ".join(ITEM[3:16])
     texts = [None, "", " .", window, window, " ".join(ITEM[:12]), ",\n_".join(ITEM).title(), "CAFÉ—noir", "café—NOIR."]
