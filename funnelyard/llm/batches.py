@@ -51,6 +51,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def subdivided(offsets: np.ndarray, limit: int) -> np.ndarray:
+    """Where the parts start when each item between these offsets is cut every `limit` from its own start."""
+    parts = -(-np.diff(offsets) // limit)
+    return np.repeat(offsets[:-1], parts) + ranges(0, parts) * limit
+
+
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The contents of a non-null text or binary column as one array, and the offsets of its rows in that."""
     column = column.cast(pa.large_binary())

@@ -24,6 +24,7 @@ from funnelyard.llm.batches import (
     ranges,
     run_starts,
     split_words,
+    subdivided,
     unpacked,
     words_only,
 )
@@ -136,8 +137,7 @@ def _decode(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray) -> np.ndar
     """What each byte of the tokens says. A very long token is decoded in stretches, each from a fresh context."""
     repeats = data == np.roll(data, 1)
     observed = data + np.int16(256) * (repeats.astype(np.int16) + (repeats & np.roll(repeats, 1)))
-    parts = -(-np.diff(offsets) // STRETCH_BYTES)
-    starts = np.repeat(offsets[:-1], parts) + ranges(0, parts) * STRETCH_BYTES
+    starts = subdivided(offsets, STRETCH_BYTES)
     has_choice = np.logical_or.reduceat((np.diff(CHANNEL[0]) > 1)[observed], starts)
     starts, sizes = starts[has_choice], np.diff(starts, append=len(data))[has_choice]
     reading = WORDS_ONLY[data]

@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.draws import DEFAULT_SEED, uniform
-from funnelyard.llm.batches import in_chunks, offsets_of, packed, prefix_hashes, ranges, scrambled, split_words, unpacked
+from funnelyard.llm.batches import (
+    in_chunks,
+    offsets_of,
+    packed,
+    prefix_hashes,
+    ranges,
+    scrambled,
+    split_words,
+    unpacked,
+)
 from funnelyard.llm.deobfuscation import CHUNK_BYTES, character_costs, restore
 from funnelyard.llm.expressions import whole_text
 from funnelyard.llm.frames import stored
@@ -34,7 +43,7 @@ MAX_STEMS, MAX_CELLS = 2048, 2_000_000
 
 
 class ToxicityModel(NamedTuple):
-    """The character model's `costs`, and the classifier: the sorted hashes of its `stems`, their `weights`, a `bias`."""
+    """The character model's `costs`, and a classifier: the sorted hashes of `stems`, their `weights`, a `bias`."""
 
     costs: np.ndarray
     stems: np.ndarray
@@ -158,9 +167,8 @@ def _describe(batches: Batches, stems: np.ndarray) -> Batches:
     for chunk in in_chunks(batches, "text", STEM_CHUNK_BYTES):
         text, stem, value = _features(chunk["text"], stems)
         cuts = offsets_of(np.bincount(text, minlength=len(chunk)))
-        yield pa.record_batch(
-            {"order": chunk["order"], "toxic": chunk["toxic"], "stems": packed(stem, cuts), "values": packed(value, cuts)}
-        )
+        features = {"stems": packed(stem, cuts), "values": packed(value, cuts)}
+        yield pa.record_batch({"order": chunk["order"], "toxic": chunk["toxic"], **features})
 
 
 def _telling_stems(examples: DataFrame) -> np.ndarray:
@@ -171,7 +179,8 @@ def _telling_stems(examples: DataFrame) -> np.ndarray:
     def fit(ones: Column, zeros: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (ones + zeros))).otherwise(0) for part in (ones, zeros))
 
-    evidence = 2 * (fit(toxic, other) + fit(all_toxic - toxic, all_other - other) - fit(F.lit(all_toxic), F.lit(all_other)))
+    apart = fit(toxic, other) + fit(all_toxic - toxic, all_other - other)
+    evidence = 2 * (apart - fit(F.lit(all_toxic), F.lit(all_other)))
     best = (
         examples.mapInArrow(_count_stems, "stem long, toxic long, other long")
         .groupBy("stem")
