@@ -4,9 +4,9 @@ Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010).
 a probability equal to their weighted Jaccard similarity. Texts that agree on a whole band of samples share a bucket,
 and are linked if their exact similarity reaches the threshold. A group is whatever links connect.
 
-A bucket's pairs are not listed. Each member is first compared with the bucket's pivot, which settles a group of any
-size in linear time. Those left outside the pivot's group are then compared with every member that two exact bounds
-do not rule out, so no link in a bucket is lost.
+A bucket's pairs are never listed. Each member is first compared with the bucket's pivot, which settles a group of any
+size in linear time. Those left outside the pivot's group then meet its other members tile by tile, and a task returns
+only links that join two groups. So no link in a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelyard.llm.batches import scrambled, unpacked
+from funnelyard.llm.batches import offsets_of, ranges, scrambled, unpacked
 from funnelyard.llm.expressions import whole_text
 from funnelyard.llm.frames import content_key, stored
 from funnelyard.llm.shingles import ROUNDING, in_blocks, weighted_vectors
@@ -29,7 +29,7 @@ from funnelyard.operators.joins import spread_join
 Batches = Iterator[pa.RecordBatch]
 
 SHINGLES_AT_ONCE = 128
-BUCKET_SLICE = 256
+TILE_SHINGLES = 2**18
 
 
 @dataclass(frozen=True)
@@ -117,56 +117,73 @@ def _linked_groups(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     # The text with the least of its own is the likeliest original, and so the closest to all the others.
     pivot = F.max_by("node", F.struct(F.col("shared") / F.col("total"), "node")).alias("pivot")
     pivots = entries.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where(F.col("size") > 1)
-    entries = stored(spread_join(entries, pivots, ["bucket"], "inner"), "buckets")
-
-    spokes = entries.where(F.col("node") != F.col("pivot")).select("node", F.col("pivot").alias("other"))
-    spokes = _similarities(spokes, vectors)
-    is_link = F.col("similarity") >= similarity.threshold - ROUNDING
-    groups = component_leaders(spokes.where(is_link).select("node", "other"))
-    unsettled = _unsettled_pairs(entries, spokes, groups, similarity.threshold - ROUNDING)
-    further = _similarities(unsettled, vectors).where(is_link).select("node", "other")
+    spokes = spread_join(entries, pivots, ["bucket"], "inner").where(F.col("node") != F.col("pivot"))
+    spokes = _with_similarity(stored(spokes.select("node", "pivot").distinct(), "spokes"), vectors)
+
+    threshold = similarity.threshold - ROUNDING
+    groups = component_leaders(spokes.where(F.col("similarity") >= threshold).select("node", "pivot"))
+    tiles = _unsettled_tiles(spokes, groups, vectors, threshold).groupBy("pivot", "row", "column")
+    further = stored(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "one long, other long"), "links")
     return groups if further.isEmpty() else component_leaders(groups.union(further))
 
 
-def _unsettled_pairs(entries: DataFrame, spokes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket that could still join two groups."""
-    spokes = spokes.withColumnRenamed("other", "pivot")
-    spokes = spread_join(spokes.join(groups, "node", "left"), groups.toDF("pivot", "centre"), ["pivot"], like=spokes)
-    group = F.coalesce("leader", "node")
-    entries = entries.join(spokes, ["node", "pivot"]).select(
-        "bucket",
-        F.ceil(F.col("size") / BUCKET_SLICE).alias("slices"),
-        (group != F.coalesce("centre", "pivot")).alias("outside"),
-        F.struct("node", "shared", "total", "similarity", group.alias("group")).alias("member"),
-    )
-    entries = stored(entries, "buckets")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    outsiders = entries.where("outside").select("bucket", F.col("member").alias("outsider"), every_slice)
-    members = entries.withColumn("slice", F.pmod(F.xxhash64("member.node"), F.col("slices")))
-    one, other = F.col("outsider"), F.col("member")
-    return (
-        members.join(outsiders, ["bucket", "slice"])
-        .where((one["group"] != other["group"]) & (~F.col("outside") | (one["node"] < other["node"])))
-        .where(_greatest_similarity(one, other) >= threshold)
-        .select(F.least(one["node"], other["node"]), F.greatest(one["node"], other["node"]))
-        .toDF("node", "other")
+def _with_similarity(spokes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the exact weighted Jaccard `similarity` of each `node` and `pivot`, and the node's `size` in shingles."""
+    vectors = vectors.select("node", F.struct("shingles", "weights", "total"))
+    loaded = spokes.join(vectors.toDF("node", "left"), "node")
+    loaded = spread_join(loaded, vectors.toDF("pivot", "right"), ["pivot"], "inner", like=spokes)
+    return stored(loaded.mapInArrow(_compare, "node long, pivot long, size long, similarity double"), "similarities")
+
+
+def _unsettled_tiles(spokes: DataFrame, groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Deal the vectors around each pivot over a grid, in which every outsider `seeks` in one tile of every member."""
+    placed = spread_join(spokes.join(groups, "node", "left"), groups.toDF("pivot", "centre"), ["pivot"], like=spokes)
+    placed = placed.withColumn("group", F.coalesce("leader", "node"))
+    members = stored(placed.withColumn("outside", F.col("group") != F.coalesce("centre", "pivot")), "members")
+
+    def of_outsiders(name: str) -> Column:
+        return F.when(F.col("outside"), F.col(name))
+
+    # By the triangle law, a member that is more similar to the pivot than this is too far from every outsider.
+    reach = F.max(of_outsiders("similarity")) + 1 - threshold
+    in_reach = F.min(F.when(~F.col("outside"), F.col("similarity"))) <= reach
+    grids = members.groupBy("pivot").agg(
+        (in_reach | (F.min(of_outsiders("group")) < F.max(of_outsiders("group")))).alias("unsettled"),
+        reach.alias("reach"),
+        F.ceil(F.sum(of_outsiders("size")) / TILE_SHINGLES).alias("rows"),
+        F.ceil(F.sum("size") / TILE_SHINGLES).alias("columns"),
     )
 
-
-def _greatest_similarity(one: Column, other: Column) -> Column:
-    """Two texts overlap by no more than either shares at all, and distances to the pivot obey the triangle law."""
-    overlap = F.least(one["shared"], other["shared"])
-    by_weight = overlap / (one["total"] + other["total"] - overlap)
-    return F.least(by_weight, 1 - F.abs(one["similarity"] - other["similarity"]))
-
-
-def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact weighted Jaccard `similarity` of each different pair of `node` and `other`."""
-    pairs = stored(pairs.distinct(), "pairs")
-    vectors = vectors.select("node", F.struct("shingles", "weights", "total"))
-    loaded = spread_join(pairs, vectors.toDF("node", "left"), ["node"], "inner")
-    loaded = spread_join(loaded, vectors.toDF("other", "right"), ["other"], "inner", like=pairs)
-    return stored(loaded.mapInArrow(_compare, "node long, other long, similarity double"), "similarities")
+    def seat(row: Column, column: Column, seeks: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
+
+    own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
+    sought = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: seat(row, own_column, False))
+    seeking = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: seat(own_row, column, True))
+    seats = F.when(F.col("outside"), F.concat(sought, seeking)).otherwise(sought)
+    near = spread_join(members, grids.where("unsettled"), ["pivot"], "inner", F.col("similarity") <= F.col("reach"))
+    return near.join(vectors, "node").select("pivot", "group", "similarity", *vectors.columns, F.inline(seats))
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare each text that seeks with those sought that are not yet in its group, and return the groups that join."""
+    (shingles, offsets), weights = unpacked(tile["shingles"], np.uint64), unpacked(tile["weights"], np.float64)[0]
+    different, entry = np.unique(shingles, return_inverse=True)
+    names = ("seeks", "group", "similarity", "shared", "total")
+    seeks, group, to_pivot, shared, total = (tile[name].to_numpy() for name in names)
+    sizes, own, links = np.diff(offsets), np.zeros(len(different)), []
+    for one in np.flatnonzero(seeks):
+        needed = threshold / (1 + threshold) * (total[one] + total)
+        possible = (np.minimum(shared[one], shared) >= needed) & (np.abs(to_pivot[one] - to_pivot) <= 1 - threshold)
+        others = np.flatnonzero(possible & ~seeks & (group != group[one]))
+        mine, theirs = slice(offsets[one], offsets[one + 1]), ranges(offsets[others], sizes[others])
+        own[entry[mine]] = weights[mine]
+        overlap = np.add.reduceat(np.minimum(own[entry[theirs]], weights[theirs]), offsets_of(sizes[others])[:-1])
+        own[entry[mine]] = 0
+        for joined in np.unique(group[others[overlap >= needed[others]]]):
+            links.append({"one": group[one], "other": joined})
+            group = np.where(group == max(group[one], joined), min(group[one], joined), group)
+    return pa.Table.from_pylist(links, pa.schema({"one": pa.int64(), "other": pa.int64()}))
 
 
 def _buckets(batches: Batches, bands: int, samples_per_band: int) -> Batches:
@@ -191,7 +208,8 @@ def _buckets(batches: Batches, bands: int, samples_per_band: int) -> Batches:
 def _compare(batches: Batches) -> Batches:
     for batch in batches:
         values = [_weighted_jaccard(left.as_py(), right.as_py()) for left, right in zip(batch["left"], batch["right"])]
-        yield batch.select(["node", "other"]).append_column("similarity", pa.array(values, pa.float64()))
+        sizes = np.diff(unpacked(batch["left"].field("shingles"), np.uint64)[1])
+        yield pa.record_batch({"node": batch["node"], "pivot": batch["pivot"], "size": sizes, "similarity": values})
 
 
 def _weighted_jaccard(left: dict, right: dict) -> float:

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from funnelyard.llm import queries, shingles
+from funnelyard.llm import minhash, queries, shingles
 from funnelyard.llm.minhash import Similarity, consistent_samples, drop_near_duplicates, near_duplicate_groups
 from funnelyard.workspace import configured
 from tests.llm.texts import prose, sample, words
@@ -54,6 +54,7 @@ def test_two_vectors_agree_on_a_sample_as_often_as_their_weighted_jaccard_simila
 def test_groups_equal_a_comparison_of_all_pairs(spark, documents, monkeypatch, similarity):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_RANGE", 50_000)
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 1_500)
     chain = [words(1, 200)]
     for step in range(8):
         chain.append(edited(chain[-1], 2, step))
