@@ -73,8 +73,7 @@ def publish_dashboard(
     The facts are read once, into a snapshot at campaign grain. All five come from that snapshot, so they
     agree even if the sources change meanwhile.
     """
-    chosen = dashboard.slice_campaigns(campaigns, channels, segments)
-    totals = materialize(dashboard.dashboard_totals(chosen, events, transactions), "dashboard")
+    totals = materialize(dashboard.sliced_totals(campaigns, events, transactions, channels, segments), "dashboard")
     datasets = {
         "kpi_summary": dashboard.kpi_summary(totals),
         "revenue_ranking": dashboard.revenue_ranking(totals),

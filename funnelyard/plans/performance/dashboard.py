@@ -29,6 +29,24 @@ def slice_campaigns(
     return campaigns
 
 
+def sliced_totals(
+    campaigns: DataFrame,
+    events: DataFrame,
+    transactions: DataFrame,
+    channels: Sequence[str] | None,
+    segments: Sequence[str] | None,
+) -> DataFrame:
+    """The `dashboard_totals` of the campaigns that pass the filters.
+
+    Counting distinct transactions shuffles each of them, so those of other campaigns are dropped first.
+    Events need no such step: they shrink to a row per campaign where they are read.
+    """
+    chosen = slice_campaigns(campaigns, channels, segments)
+    if chosen is not campaigns:
+        transactions = spread_join(transactions, chosen.select("campaign_id"), ["campaign_id"], "left_semi")
+    return dashboard_totals(chosen, events, transactions)
+
+
 def dashboard_totals(campaigns: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each campaign with the measures that add up across campaigns; all datasets can be made from it.
 

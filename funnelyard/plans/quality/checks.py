@@ -33,21 +33,24 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     and what transactions refer to are deliberately not checked. All checks share one shuffle, which
     counts for every key the rows that have it and the events that refer to it.
     """
-    events = tables["campaign_events"]
 
-    def keys_of(table: DataFrame, subject: str, role: str) -> DataFrame:
-        ids = [F.col(name).alias(f"id_{position}") for position, name in enumerate(GRAIN[subject])]
-        return table.select(F.lit(_TABLE_NUMBERS[subject]).alias("subject"), *ids, F.lit(1).alias(role))
+    def use(subject: str, owns: bool) -> Column:
+        first, second = [*map(F.col, GRAIN[subject]), F.lit(None).cast("string")][:2]
+        roles = {"owners": F.lit(int(owns)), "referrers": F.lit(int(not owns))}
+        return F.struct(*named({"subject": F.lit(_TABLE_NUMBERS[subject]), "id_0": first, "id_1": second, **roles}))
+
+    def keys_of(name: str) -> DataFrame:
+        """A table's own key and those it refers to, from a single scan."""
+        references = [use(other, False) for other in ("customers", "campaigns") if name == "campaign_events"]
+        return tables[name].select(F.inline(F.array(use(name, True), *references)))
 
     def repeats(subject: str) -> Column:
-        return sum_where(F.col("subject") == _TABLE_NUMBERS[subject], F.col("owners") - 1)
+        return sum_where(F.col("subject") == _TABLE_NUMBERS[subject], F.greatest(F.col("owners") - 1, F.lit(0)))
 
     def unknown(subject: str) -> Column:
-        is_unknown = F.col("owners").isNull() | F.col("id_0").isNull()
+        is_unknown = (F.col("owners") == 0) | F.col("id_0").isNull()
         return sum_where((F.col("subject") == _TABLE_NUMBERS[subject]) & is_unknown, "referrers")
 
-    uses = [keys_of(tables[name], name, "owners") for name in GRAIN]
-    uses += [keys_of(events, name, "referrers") for name in ("customers", "campaigns")]
     checks = {
         "customer_id_unique": repeats("customers"),
         "campaign_id_unique": repeats("campaigns"),
@@ -56,7 +59,7 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         "event_customer_known": unknown("customers"),
         "event_campaign_known": unknown("campaigns"),
     }
-    totals = add_up(union_all(uses), ["subject", "id_0", "id_1"]).agg(*named(checks))
+    totals = add_up(union_all(map(keys_of, GRAIN)), ["subject", "id_0", "id_1"]).agg(*named(checks))
     return totals.unpivot([], None, "check_name", "violations").withColumn("passed", F.col("violations") == 0)
 
 
