@@ -62,24 +62,30 @@ class ErasableTables:
             revenue = sum_money("net_amount") if name == "campaign_transactions" else F.lit(None).cast("double")
             return self.read(name).agg(
                 F.count("*").alias("row_count"),
-                F.lit(self._affected_so_far(name)).cast("long").alias("affected_rows"),
+                F.lit(self._affected_on(self._sides[name].current())).cast("long").alias("affected_rows"),
                 F.count_distinct("customer_id").alias("distinct_customers"),
                 revenue.alias("net_revenue"),
             )
 
         return union_labelled({name: describe(name) for name in TABLES}, "table_name")
 
-    def _affected_so_far(self, name: str) -> int:
-        return int(read_note(self._spark, f"{self._sides[name].current()}/{_AFFECTED_NOTE}") or 0)
+    def _affected_on(self, side: str) -> int:
+        return int(read_note(self._spark, f"{side}/{_AFFECTED_NOTE}") or 0)
+
+    def _write(self, rows: DataFrame, side: str, affected: int) -> None:
+        write_parquet(rows, side)
+        write_note(self._spark, f"{side}/{_AFFECTED_NOTE}", str(affected))
 
     def _erase_from(self, name: str, erased: DataFrame) -> None:
-        rows = self.read(name)
+        rows, sides = self.read(name), self._sides[name]
         marked, stays = spread_join(rows, erased, ["customer_id"]), F.col("erased").isNull()
-        if affected := marked.where("erased").count():
+        found = marked.where("erased").count()
+        affected = self._affected_on(sides.current()) + found
+        if found:
             remaining = marked.where(stays) if name in PERSONAL_TABLES else marked
             cleaned = remaining.withColumn("customer_id", F.when(stays, F.col("customer_id"))).drop("erased")
-            with self._sides[name].replacing() as side:
-                write_parquet(cleaned, side)
-                write_note(self._spark, f"{side}/{_AFFECTED_NOTE}", str(self._affected_so_far(name) + affected))
-        # The superseded side is overwritten with no rows, also when a stopped run got no further than the switch.
-        write_parquet(rows.limit(0), self._sides[name].spare())
+            with sides.replacing() as side:
+                self._write(cleaned, side, affected)
+        # The superseded side must not keep the ids either, even if a stopped run got no further than the switch.
+        if self._affected_on(sides.spare()) != affected:
+            self._write(self.read(name), sides.spare(), affected)
