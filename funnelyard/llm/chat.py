@@ -16,28 +16,34 @@ from pyspark.sql import functions as F
 from funnelyard.llm.expressions import let, running_sums, span, text_slices, whole_text
 
 TURN, TEXT, NEXT, END, NO_ROLE = "<|turn|>", "<|text|>", "<|next|>", "<|end|>\n", "<|nobody|>"
+TURNS_PER_PART = 1024
 
 
 def format_conversations(
-    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+    messages: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """One row per `conv_id` with the `formatted` text and its `loss_spans`, the code points that `loss_roles` said.
+    """Per `conv_id` and `part`, the `formatted` text and its `loss_spans`, the code points that `loss_roles` said.
 
     `messages` has `conv_id`, `turn`, `role` and `text`, and no other column is read. They are ordered by turn with
     null last, and ties by role and text. A null text is empty, a null role is kept as such, a null `conv_id` is one
     conversation, and repeated rows are all kept.
 
-    A row holds a whole conversation, as `part` 0. Where one may be too long for that, `turns_per_part` cuts it by
-    turn number into parts for separate tasks; messages without a number then form the null part.
+    An ordinary conversation is one part. A longer one is cut by turn number every `turns_per_part`, so that no task
+    holds it whole, and each part is a valid text of its own. Messages without a number form the null part.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     message = F.struct(F.col("turn").isNull().alias("last"), "turn", "role", whole_text().alias("text"))
-    grouped = messages.select("conv_id", part.alias("part"), message.alias("message")).groupBy("conv_id", "part")
+    placed = messages.select("conv_id", part_number(turns_per_part), message.alias("message"))
+    grouped = placed.groupBy("conv_id", "part")
     merged = grouped.agg(let(F.sort_array(F.collect_list("message")), _merged_turns).alias("turns"))
     rendered = let(F.flatten(F.transform("turns", lambda turn: _framed(turn, loss_roles))), _rendered)
     return merged.select("conv_id", "part", F.inline(F.array(rendered)))
 
 
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The `part` of its conversation that a message belongs to."""
+    return F.floor(F.col("turn") / turns_per_part).alias("part")
+
+
 def read_messages(formatted: Column) -> Column:
     """The `role` and `text` of each message of a formatted conversation, exactly as they were."""
 

@@ -1,11 +1,11 @@
-"""Each corpus operator on the whole tables of a data folder, with one row of results or digests per input row."""
+"""The corpus operators on the whole tables of a data folder, with one row of results or digests per input row."""
 
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelyard.llm import chat, decontamination, embeddings, likelihood, minhash, mixing, pii, repeats, toxicity, urls
+from funnelyard.llm import decontamination, embeddings, likelihood, minhash, mixing, pii, repeats, toxicity, urls
 from funnelyard.llm.expressions import covered, in_fold, whole_text
 from funnelyard.llm.lattice import read_vocabulary
 
@@ -95,26 +95,6 @@ def document_likelihood(spark: SparkSession, data_dir: str, vocabulary_path: str
     return likelihood.score_likelihood(read_table(spark, data_dir, "documents"), vocabulary, in_fold(LIKELIHOOD_FOLDS))
 
 
-def chat_digests(messages: DataFrame) -> DataFrame:
-    """Format conversations, and sum up what can be read back from each formatted text and its loss mask."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(messages).select(
-        "conv_id",
-        "formatted",
-        chat.read_messages(formatted).alias("messages"),
-        chat.text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    lines = F.transform("messages", lambda one: F.concat_ws("", one["role"], F.lit("\n"), one["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("messages").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw the labels of the held-out ones."""
     docs = read_table(spark, data_dir, "documents")

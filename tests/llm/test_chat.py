@@ -6,7 +6,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from funnelyard.llm import chat
-from funnelyard.llm.queries import chat_digests, read_table
+from funnelyard.llm.chat_audit import chat_digests
+from funnelyard.llm.queries import read_table
 from tests.llm.texts import digest, prose, sample
 from tests.support import in_order, physical_plan, rows_of
 
@@ -44,7 +45,7 @@ def test_any_text_and_role_read_back_exactly(table, clashing):
     assert formatted.select(chat.read_messages(F.col("formatted"))["role"]).first()[0] == roles
 
 
-def test_a_long_conversation_can_be_cut_into_parts(table):
+def test_a_long_conversation_is_cut_into_parts(table):
     rows = [(1, turn, "assistant", str(turn)) for turn in [*range(7), None]]
     parts = chat.format_conversations(table(rows, SCHEMA), turns_per_part=3)
     said = parts.select("part", chat.text_under_loss(F.col("formatted"), F.col("loss_spans")))
