@@ -3,6 +3,7 @@
 import pytest
 
 from funnelyard import schemas
+from funnelyard.errors import RepeatedKey
 from funnelyard.registry import all_queries
 from tests.support import at, day, rows_of
 
@@ -87,6 +88,18 @@ def test_a_null_channel_is_not_all_channels_and_a_buyer_counts_once(report):
     ]
 
 
+def test_a_filtered_dashboard_holds_only_the_sales_of_its_campaigns(spark, dataset):
+    sales = [sale("T1", "U", "K", net=4.0), sale("T2", "U", "L", net=12.0)]
+    data = dataset(campaigns=[plan("K", channel="SMS"), plan("L")], campaign_transactions=sales)
+    totals = all_queries()["publish_dashboard_datasets"](spark, data.folder, channels=["SMS"])
+    assert dict(rows_of(totals, "dataset", "net_revenue"))["kpi_summary"] == 4
+
+
+def test_a_strict_lookup_refuses_even_a_mere_copy(spark, dataset):
+    with pytest.raises(RepeatedKey, match="customer_id"):
+        all_queries()["checkouts_with_lookups"](spark, dataset(customers=[("U", None, None)] * 2).folder, strict=True)
+
+
 def test_campaigns_overlap_on_a_shared_day_but_not_on_neighbouring_ones(report):
     periods = {"A": (1, 5), "B": (6, 9), "C": (9, 12), "D": (12, 12), "swapped": (12, 1)}
     plans = [plan(key, f"2026-1-{first}", f"2026-1-{last}") for key, (first, last) in periods.items()]

@@ -80,6 +80,11 @@ def test_daily_revenue(spark, feed, check):
     check(job.read(), queries.stream_daily_revenue)
 
 
+def test_state_is_kept_off_the_heap_however_small_the_first_run(spark, awkward_dir, tmp_path):
+    queries.stream_daily_revenue(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
 def test_event_validation_stores_every_row_once(feed, check, data):
     job = feed(lambda folder: EventValidation(data.customers, data.campaigns, folder), ["campaign_events"])
     check(job.totals(), queries.stream_validate_events)
