@@ -22,11 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.llm.batches import chunk_bounds, offsets_of, packed, ranges, run_starts, scrambled, unpacked
+from funnelyard.llm.batches import chunk_bounds, offsets_of, packed, ranges, run_starts, scrambled, subdivided, unpacked
 from funnelyard.llm.expressions import byte_slices, gaps_between, merged_spans, no_spans, span, whole_text
 from funnelyard.llm.frames import content_key, stored, with_findings
 from funnelyard.llm.run_index import build_index, long_matches
-from funnelyard.operators.frames import over_all_cores
 from funnelyard.operators.joins import spread_join
 
 Batches = Iterator[pa.RecordBatch]
@@ -82,7 +81,7 @@ def _repeats(strings: DataFrame, min_bytes: int, anchor_sizes: Sequence[int], cr
 def _pieces(strings: DataFrame, min_bytes: int, anchor_bytes: int, crowd: int) -> DataFrame:
     """The stretches whose anchors recur, each with its `home`, which is null if the anchor is crowded."""
     scan = partial(_scan_anchors, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-    anchors = over_all_cores(strings).mapInArrow(scan, "key binary, anchor long, first int, windows int, twice boolean")
+    anchors = strings.mapInArrow(scan, "key binary, anchor long, first int, windows int, twice boolean")
     anchors = stored(anchors, "anchors")
     place = F.shiftleft(F.xxhash64("key"), 31 - HOME_BITS) + F.shiftright("first", HOME_BITS)
     homes = (
@@ -99,18 +98,21 @@ def _pieces(strings: DataFrame, min_bytes: int, anchor_bytes: int, crowd: int) -
 
 
 def _scan_anchors(batches: Batches, min_bytes: int, anchor_bytes: int) -> Batches:
-    """One row per run of windows with the same anchor. `twice` says that the anchor recurs within the run."""
+    """One row per run of windows with the same anchor. `twice` says that the anchor recurs within the run.
+
+    Scans break only at fixed places of a string, so that all its copies give the very same runs.
+    """
     longest_run = min_bytes - anchor_bytes + 1
     for batch in batches:
         data, offsets = unpacked(batch["content"])
-        borders = np.union1d(offsets, offsets - min_bytes + 1)
-        for origin in range(0, len(data) - min_bytes + 1, SCAN_BYTES):
-            stretch = data[origin : origin + SCAN_BYTES + min_bytes - 1]
-            anchor, position = _least_hashes(stretch, anchor_bytes, min_bytes)
+        starts = np.append(offsets[:-1], len(data) - min_bytes + 1)
+        breaks = np.append(subdivided(starts, SCAN_BYTES), starts[-1])
+        borders = np.union1d(breaks, offsets - min_bytes + 1)
+        for origin, limit in breaks[list(chunk_bounds(np.diff(breaks), SCAN_BYTES))]:
+            anchor, position = _least_hashes(data[origin : limit + min_bytes - 1], anchor_bytes, min_bytes)
             low, high = np.searchsorted(borders, [origin, origin + len(anchor)])
-            first = np.union1d(run_starts(anchor), borders[low:high] - origin)
-            parts = -(-np.diff(first, append=len(anchor)) // longest_run)
-            first = np.repeat(first, parts) + ranges(0, parts) * longest_run
+            changes = np.union1d(run_starts(anchor), borders[low:high] - origin)
+            first = subdivided(np.append(changes, len(anchor)), longest_run)
             windows = np.diff(first, append=len(anchor))
             row = np.searchsorted(offsets, origin + first, "right") - 1
             inside = origin + first + min_bytes <= offsets[row + 1]
@@ -148,7 +150,7 @@ def _doubling_steps(width: int) -> Iterator[int]:
 
 def _cut_pieces(batches: Batches, min_bytes: int) -> Batches:
     """Cut out the runs of windows, joining neighbours that have the same home."""
-    for batch in batches:
+    for batch in map(_without_third_copies, batches):
         data, offsets = unpacked(batch["content"])
         row, runs = pc.list_parent_indices(batch["runs"]).to_numpy(), batch["runs"].flatten()
         home, first = runs.field("home"), runs.field("first").to_numpy().astype(np.int64)
@@ -164,6 +166,11 @@ def _cut_pieces(batches: Batches, min_bytes: int) -> Batches:
             )
 
 
+def _without_third_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    string = batch["key"].dictionary_encode().indices.to_numpy()
+    return batch.take(np.argsort(string, kind="stable")[ranges(0, np.bincount(string)) < 2])
+
+
 def _match_shards(batches: Batches, min_bytes: int) -> Batches:
     for shard in _whole_homes(batches):
         piece, start, end = long_matches(build_index(*unpacked(shard["content"])), min_bytes)

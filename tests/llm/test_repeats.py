@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from funnelyard.llm import queries
+from funnelyard.llm import queries, repeats
 from funnelyard.llm.batches import unpacked
 from funnelyard.llm.repeats import remove_repeats
 from funnelyard.llm.run_index import build_index, matching_statistics
@@ -66,6 +66,19 @@ def test_removal_equals_counting_every_window(spark, documents, clashing, width,
     assert found == in_order((key, *rest, "mine") for key, rest in zip(ids, count_every_window(texts, width)))
 
 
+def test_thousands_of_copies_are_cut_into_fewer_pieces_than_there_are_rows(documents, monkeypatch):
+    store, sizes = repeats.stored, Counter()
+
+    def store_and_count(rows, label):
+        rows = store(rows, label)
+        sizes[label] += rows.count()
+        return rows
+
+    monkeypatch.setattr(repeats, "stored", store_and_count)
+    assert rows_of(remove_repeats(documents([prose(0, 150)] * 5_000)), "kept") == [(b"",)] * 5_000
+    assert 0 < sizes["pieces"] < 1_000
+
+
 @pytest.mark.parametrize("texts", [[], [prose(0, 100)]])
 def test_a_corpus_without_repeats_stays_whole(documents, texts):
     assert rows_of(remove_repeats(documents(texts)), "repeats", "kept") == [([], text.encode()) for text in texts]
