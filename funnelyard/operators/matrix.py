@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.errors import FunnelyardError
@@ -63,7 +63,9 @@ def expected_visits(moves: DataFrame) -> DataFrame:
 
 
 def _stored_with_sums(rows: DataFrame, **terms: Column) -> tuple[DataFrame, dict[str, float]]:
-    """Store rows, and add up some terms over them on the way."""
-    sums = Observation()
-    observed = rows.observe(sums, *(zero_fill(F.sum(term)).alias(name) for name, term in terms.items()))
-    return materialize(observed, "step"), sums.get
+    """Store rows, and add up some terms over them.
+
+    An `Observation` would save a job, but a session that has made one can no longer ship ML models to tasks.
+    """
+    rows = materialize(rows, "step")
+    return rows, rows.agg(*(zero_fill(F.sum(term)).alias(name) for name, term in terms.items())).first().asDict()
