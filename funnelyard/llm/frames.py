@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.llm.expressions import whole_text
+from funnelyard.operators.frames import union_all
 from funnelyard.operators.joins import spread_join
+from funnelyard.sizes import fits_broadcast
 from funnelyard.workspace import configured, materialize
 
 STORING = {
@@ -16,6 +18,8 @@ STORING = {
     # Once a step is in shared storage nothing reads its shuffle files again, so they need not wait for the collector.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# The bit set of keys has at most so many words of 64 bits, however many keys there are.
+FILTER_WORDS = 2**20
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -29,6 +33,23 @@ def content_key(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def join_by_key(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join stored `findings` to wide rows on `key`, shuffling only the rows that may have one.
+
+    Findings too large to broadcast are stood in for by a bit set of their keys. With more than some
+    hundred million of them it is full, and all rows are shuffled.
+    """
+    if fits_broadcast(findings):
+        return spread_join(rows, findings, ["key"])
+    word, bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_WORDS)), F.pmod(F.hash("key"), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = findings.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.join(F.broadcast(bits), word == F.col("word"), "left")
+    may_match = F.getbit("bits", bit).eqNullSafe(1)
+    likely, others = (probed.where(side).select(*rows.columns) for side in (may_match, ~may_match))
+    return union_all([spread_join(likely, findings, ["key"]), others])
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, otherwise: Mapping[str, Column]) -> DataFrame:
     """Add the columns of `findings`, which has one row per content `key`, to every row whose text has that key.
 
@@ -37,7 +58,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, otherwise: Mapping[str,
     """
     packed = docs.drop(*otherwise).select(F.struct("*").alias("row"), content_key(whole_text()).alias("key"))
     found = (F.coalesce(name, default).alias(name) for name, default in otherwise.items())
-    return spread_join(packed, findings, ["key"]).select("row.*", *found)
+    return join_by_key(packed, findings).select("row.*", *found)
 
 
 def with_text(rows: DataFrame, doc: str, text: Column) -> DataFrame:

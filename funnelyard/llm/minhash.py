@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.llm.batches import offsets_of, ranges, scrambled, unpacked
 from funnelyard.llm.expressions import whole_text
-from funnelyard.llm.frames import content_key, stored
+from funnelyard.llm.frames import content_key, join_by_key, stored
 from funnelyard.llm.shingles import ROUNDING, in_blocks, weighted_vectors
 from funnelyard.operators.components import component_leaders
 from funnelyard.operators.joins import spread_join
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     packed = docs.select(F.struct("*").alias("row"), content_key(whole_text()).alias("key"))
     keepers = _keepers(docs, similarity)
     is_keeper = (F.col("key") == F.col("keeper.key")) & F.col("row.doc_id").eqNullSafe(F.col("keeper.doc_id"))
-    remaining = spread_join(packed, keepers, ["key"]).where(F.col("keeper").isNull() | is_keeper)
+    remaining = join_by_key(packed, keepers).where(F.col("keeper").isNull() | is_keeper)
     if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
         remaining = remaining.withColumn("place", place).where(F.col("place") == 1)

@@ -2,8 +2,10 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from funnelyard.llm import frames
 from funnelyard.llm.expressions import SPANS, merged_spans, running_sums, text_slices
-from tests.support import rows_of
+from funnelyard.workspace import configured
+from tests.support import NO_BROADCAST, rows_of
 
 
 def spans(*pairs):
@@ -24,3 +26,11 @@ def test_running_sums_cross_their_groups(table):
 def test_slices_count_code_points_and_keep_byte_order_marks(table):
     rows = table([("\ufeffa😀\ufffeé", spans((0, 2), (2, 3), (3, 5), (5, 5)))], f"text string, spans {SPANS}")
     assert rows_of(rows.select(text_slices(F.col("text"), F.col("spans")))) == [(["\ufeffa", "😀", "\ufffeé", ""],)]
+
+
+def test_the_bit_set_of_keys_loses_no_finding_and_no_row(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 4)
+    rows = spark.range(900).selectExpr("id % 600 AS key")
+    findings = spark.range(0, 600, 5).selectExpr("id AS key", "-id AS found")
+    with configured(spark, NO_BROADCAST):
+        assert rows_of(frames.join_by_key(rows, findings)) == rows_of(rows.join(findings, "key", "left"))
