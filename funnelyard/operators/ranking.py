@@ -14,7 +14,7 @@ from funnelyard.sizes import has_few_rows
 # A 64-bit value is cut into 16, 24 and 24 bits, so no window ever holds more than 2**24 rows.
 BLOCK_BITS = (16, 24)
 TOP_K_SLICES = 256
-NUMBERING_SHELVES = 4096
+SHELF_BITS = 12
 RANK_STEPS = 2**24
 
 
@@ -29,7 +29,9 @@ def running_total(
     """
     # As a struct, the group can be joined on even where one of its columns is null.
     group = F.struct(F.lit(0).alias("_all"), *by)
-    rows = rows.withColumns({"_group": group, "_at": order.cast("long"), "_weight": weight})
+    # If the planner thought a null possible, it would filter each level differently and count the blocks twice.
+    at = F.coalesce(order.cast("long"), F.lit(0))
+    rows = rows.withColumns({"_group": group, "_at": at, "_weight": weight})
     return _accumulate(rows, block_bits).drop("_group", "_at", "_weight")
 
 
@@ -89,7 +91,7 @@ def number_members(rows: DataFrame, name: str, by: str, key: str) -> DataFrame:
     A group is dealt onto shelves by hash. Each shelf is numbered by one task and shifted by the sizes
     of the shelves before it.
     """
-    shelved = rows.withColumn("_shelf", F.pmod(F.xxhash64(key), F.lit(NUMBERING_SHELVES)))
+    shelved = _shelved(rows, key)
     before = F.sum("count").over(Window.partitionBy(by).orderBy("_shelf")) - F.col("count")
     offsets = shelved.groupBy(by, "_shelf").count().select(by, "_shelf", before.alias("_offset"))
     return (
@@ -99,6 +101,16 @@ def number_members(rows: DataFrame, name: str, by: str, key: str) -> DataFrame:
     )
 
 
+def count_members(rows: DataFrame, name: str, by: str, key: str) -> DataFrame:
+    """Each group's size in `name`, summed from the shelf counts that a plan with `number_members` has already."""
+    return _shelved(rows, key).groupBy(by, "_shelf").count().groupBy(by).agg(F.sum("count").alias(name))
+
+
+def _shelved(rows: DataFrame, key: str) -> DataFrame:
+    # Unlike a remainder, a mask cannot be null. So no branch gets a filter of its own, and all share one scan.
+    return rows.withColumn("_shelf", F.xxhash64(key).bitwiseAND(2**SHELF_BITS - 1))
+
+
 def top_per_group(
     rows: DataFrame, name: str, by: Sequence[str], order: Sequence[ColumnOrName], k: int
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import capped_size, safe_ratio
 from funnelyard.operators.frames import union_all, union_labelled
 from funnelyard.operators.joins import spread_join
-from funnelyard.operators.ranking import number_members
+from funnelyard.operators.ranking import count_members, number_members
 from funnelyard.operators.sampling import draw_positions
 from funnelyard.plans.measures import contacts
 from funnelyard.schemas import CONTACT_KEY, CUSTOMER_TRAITS
@@ -49,7 +49,7 @@ def build_send_list(
     positions = draw_positions(F.col("eligible"), cap, seed, drawer=F.col("campaign_id"))
     draws = (
         _targets(campaigns)
-        .join(segment_sizes(customers), "customer_segment")
+        .join(count_members(customers, "eligible", by="customer_segment", key="customer_id"), "customer_segment")
         .select("campaign_id", "customer_segment", F.posexplode(positions).alias("draw", "position"))
     )
     if fits_broadcast(_targets(campaigns), times=cap):

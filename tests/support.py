@@ -86,6 +86,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_run(frame: DataFrame) -> int:
+    """Run a frame, and count the file scans that were left once equal exchanges had been shared."""
+    frame.collect()
+    return physical_plan(frame).partition("== Initial Plan ==")[0].count("FileScan")
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time at which it was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

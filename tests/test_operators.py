@@ -22,7 +22,7 @@ from funnelyard.operators.sampling import sample_per_group, stratified_flag, wei
 from funnelyard.operators.skew import find_hot_keys
 from funnelyard.operators.timeline import Following, Previous, SumBefore, scan_timeline
 from funnelyard.workspace import configured
-from tests.support import NO_BROADCAST, physical_plan, rows_of
+from tests.support import NO_BROADCAST, physical_plan, rows_of, scans_run
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
@@ -83,6 +83,11 @@ def test_ids_are_gapless_over_any_spread_of_keys(table):
     assert rows_of(numbered) == [(key, f"T{number:02d}") for number, key in enumerate(keys, start=1)]
 
 
+def test_numbering_counts_the_blocks_once(spark, small_dir):
+    checkouts = spark.read.parquet(f"{small_dir}/checkouts.parquet")
+    assert scans_run(sequence_ids(checkouts, "id", "checkout_id", "T", 2)) == 2
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["few rows", "many rows"])
 def test_ranks_count_the_greater_values(spark, table, settings):
     values = [0.0, -0.0, 5e-324, 1.0, 1.0, 1.0 + 2**-52, 1.5, -1.0, -1.0 - 2**-52, 1e308, -1e308, *range(-40, 40, 7)]
