@@ -5,47 +5,44 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelyard.operators.baskets import shared_owners
+from funnelyard.functions.numbers import zero_fill
+from funnelyard.operators.baskets import MAX_BASKET, shared_owners
 from funnelyard.operators.components import component_leaders
-from funnelyard.operators.cooccurrence import with_own_totals
+from funnelyard.operators.cooccurrence import both_directions, with_own_totals
+from funnelyard.operators.frames import union_all
 from funnelyard.operators.joins import spread_join
 from funnelyard.schemas import CONTACT_KEY
 from funnelyard.workspace import materialize
 
 LINKING_JACCARD = Fraction(1, 10)
+# An account with more events is handled as a link scanner. This steers the work and never changes a group.
+SCANNER_EVENTS = MAX_BASKET
 
 
-def _shared_customers(events: DataFrame) -> DataFrame:
-    """Every pair of campaigns with a customer in common, each campaign's pair with itself included."""
-    return with_own_totals(shared_owners(events, F.col("customer_id"), F.col("campaign_id"))).select(
+def audience_overlap(events: DataFrame) -> DataFrame:
+    """The exact number of customers that each pair of campaigns shares, and its share of their union."""
+    pairs = with_own_totals(_shared_customers(events)).where(F.col("item_a") < F.col("item_b"))
+    return pairs.select(
         F.col("item_a").alias("campaign_a"),
         F.col("item_b").alias("campaign_b"),
         F.col("total_a").cast("long").alias("audience_a"),
         F.col("total_b").cast("long").alias("audience_b"),
         F.col("shared").cast("long").alias("shared_customers"),
-        (F.col("total_a") + F.col("total_b") - F.col("shared")).cast("long").alias("either"),
+        (F.col("shared") / (F.col("total_a") + F.col("total_b") - F.col("shared"))).alias("jaccard"),
     )
 
 
-def audience_overlap(events: DataFrame) -> DataFrame:
-    """The exact number of customers that each pair of campaigns shares, and its share of their union."""
-    pairs = _shared_customers(events).where(F.col("campaign_a") < F.col("campaign_b"))
-    return pairs.withColumn("jaccard", F.col("shared_customers") / F.col("either")).drop("either")
-
-
 def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCARD) -> DataFrame:
     """Group the campaigns that a chain of overlaps of at least `linking` connects, and size each group.
 
-    Campaigns with the very same audience are compared as one. So the countless ids that only a link scanner
-    has touched cost no pairs.
+    The groups are exact, yet the countless campaigns that share only a link scanner cost no pairs. Of those with the
+    same scanners the smallest stands in for all, since whatever scanners alone link to any, they link to that one.
     """
-    twins = _first_with_same_audience(events)
-    firsts = twins.where(F.col("campaign_id") == F.col("node")).select("campaign_id")
-    compared = spread_join(events, firsts, ["campaign_id"], "left_semi")
-    is_linked = F.col("shared_customers") * linking.denominator >= F.col("either") * linking.numerator
-    leaders = component_leaders(_shared_customers(compared).where(is_linked).select("campaign_a", "campaign_b"))
-    groups = spread_join(twins, leaders, ["node"]).select("campaign_id", F.coalesce("leader", "node").alias("group_id"))
-    groups = materialize(groups, "groups")
+    contacts = _marked_contacts(events)
+    audiences = _audiences(contacts)
+    leaders = component_leaders(_links(contacts, audiences, linking)).toDF("campaign_id", "leader")
+    groups = audiences.join(leaders, "campaign_id", "left")
+    groups = materialize(groups.select("campaign_id", F.coalesce("leader", "campaign_id").alias("group_id")), "groups")
     reach = (
         spread_join(events, groups, ["campaign_id"], "inner")
         .groupBy("group_id")
@@ -55,11 +52,49 @@ def campaign_overlap_groups(events: DataFrame, linking: Fraction = LINKING_JACCA
     return groups.join(sizes, "group_id").select("campaign_id", *sizes.columns)
 
 
-def _first_with_same_audience(events: DataFrame) -> DataFrame:
-    """Each `campaign_id` with the least id, `node`, whose audience has the same size and 128-bit fingerprint."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "customer_id")) for seed in (1, 2))
-    contacts = events.select(*CONTACT_KEY).dropna().distinct()
-    fingerprint = F.array(F.count("*"), *halves).alias("print")
-    audiences = materialize(contacts.groupBy("campaign_id").agg(fingerprint), "audiences")
-    firsts = audiences.groupBy("print").agg(F.min("campaign_id").alias("node"))
-    return materialize(spread_join(audiences, firsts, ["print"]).drop("print"), "twins")
+def _shared_customers(events: DataFrame) -> DataFrame:
+    """Every pair of campaigns with a customer in common, each campaign's pair with itself included."""
+    return shared_owners(events, F.col("customer_id"), F.col("campaign_id"))
+
+
+def _marked_contacts(events: DataFrame) -> DataFrame:
+    """The ids of the events that have both, and whether the account is a `scanner`."""
+    contacts = events.select(*CONTACT_KEY).dropna()
+    accounts = contacts.groupBy("customer_id").agg((F.count("*") > SCANNER_EVENTS).alias("scanner"))
+    scanners = materialize(accounts.where("scanner"), "scanners")
+    return spread_join(contacts, scanners, ["customer_id"]).fillna(False, "scanner")
+
+
+def _audiences(contacts: DataFrame) -> DataFrame:
+    """Each `campaign_id` with its `size` and `stand_in`. Sets of scanners are told apart by a 128-bit fingerprint."""
+    hashes = (F.when(F.col("scanner"), F.xxhash64(F.lit(seed), "customer_id")).otherwise(0) for seed in (1, 2))
+    fingerprint = F.array(*map(F.bit_xor, hashes)).alias("print")
+    sized = contacts.distinct().groupBy("campaign_id").agg(F.count("*").alias("size"), fingerprint)
+    sized = materialize(sized, "audiences")
+    smallest = sized.groupBy("print").agg(F.min_by("campaign_id", F.struct("size", "campaign_id")).alias("stand_in"))
+    return materialize(spread_join(sized, smallest, ["print"]).drop("print"), "audiences")
+
+
+def _links(contacts: DataFrame, audiences: DataFrame, linking: Fraction) -> DataFrame:
+    """Pairs of campaigns that connect the same groups as all sufficient overlaps would."""
+    stand_ins = audiences.where(F.col("campaign_id") == F.col("stand_in")).select("campaign_id")
+    scanned = spread_join(contacts.where("scanner"), stand_ins, ["campaign_id"], "left_semi")
+    scanned = materialize(both_directions(_shared_customers(scanned)), "pairs")
+    people = materialize(_shared_customers(contacts.where(~F.col("scanner"))), "pairs")
+    by_scanners, by_people = _with_audiences(scanned, audiences), _with_audiences(people, audiences)
+    sides = ["stand_in_a", "stand_in_b"]
+    by_both = spread_join(by_people, scanned.toDF(*sides, "scanners"), sides)
+    by_both = by_both.withColumn("shared", F.col("shared") + zero_fill("scanners"))
+
+    # With so many customers shared, a campaign is linked to `item_b` if its size times `share` is within `room`.
+    share = linking.numerator
+    room = F.col("shared").cast("long") * (share + linking.denominator) - share * F.col("size_b")
+    direct = union_all([by_scanners, by_both]).where(share * F.col("size_a") <= room)
+    rooms = by_scanners.groupBy(F.col("item_a").alias("stand_in")).agg(F.max(room).alias("room"))
+    following = spread_join(audiences, rooms, ["stand_in"], "inner", share * F.col("size") <= F.col("room"))
+    return direct.select("item_a", "item_b").union(following.select("campaign_id", "stand_in"))
+
+
+def _with_audiences(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
+    first, second = (audiences.toDF(f"item_{side}", f"size_{side}", f"stand_in_{side}") for side in "ab")
+    return spread_join(spread_join(pairs, first, ["item_a"]), second, ["item_b"], like=pairs)

@@ -1,4 +1,5 @@
 import json
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,8 +9,9 @@ from funnelyard.cli import main
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.operators import baskets
 from funnelyard.plans.audience import overlap, queries, selection, steps
+from funnelyard.sources.dataset import Dataset
 from funnelyard.workspace import configured
-from tests.support import NO_BROADCAST, assert_matches_sql, at, rows_of, stored_rows
+from tests.support import NO_BROADCAST, assert_matches_sql, at, rows_of, scans_run, stored_rows
 
 
 def grouped(pairs):
@@ -65,6 +67,11 @@ def test_a_send_list_follows_the_seed_and_not_the_cluster(spark, draw):
     assert draw(900, 3, seed=43) != send_list
 
 
+def test_a_send_list_reads_the_customers_and_the_plan_once_each(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    assert scans_run(selection.build_send_list(data.valid_customers, data.valid_campaigns)) == 2
+
+
 def test_the_send_list_command_takes_a_cap_and_overwrites_its_output(spark, small_dir, tmp_path):
     for cap in ("3", "2"):
         assert main(["send-list", "--data", small_dir, "--out", str(tmp_path), "--cap", cap, "--seed", "1"]) == 0
@@ -121,18 +128,54 @@ def test_overlap_groups_follow_chains_and_link_at_exactly_a_tenth(spark, dataset
     assert_matches_sql(groups, crosscheck_sql(queries.campaign_overlap_groups), folder)
 
 
-def test_an_account_on_countless_campaign_ids_costs_no_pairs(spark, dataset, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of campaigns in each listing of pairs."""
+    counts = []
+
+    def count_and_compare(rows, *columns):
+        counts.append(rows.select("campaign_id").distinct().count())
+        assert counts[-1] < 100
+        return baskets.shared_owners(rows, *columns)
+
+    monkeypatch.setattr(overlap, "shared_owners", count_and_compare)
+    return counts
+
+
+def test_an_account_on_countless_campaign_ids_costs_no_pairs(spark, dataset, compared):
     audiences = {f"scanned{n:05d}": ["scanner"] for n in range(40_000)}
     audiences |= {"small": ["scanner", *"abcdefghi"], "large": ["scanner", *"ABCDEFGHIJ"]}
     events = [(customer, key, *[None] * 4) for key, members in audiences.items() for customer in members]
+    groups = queries.campaign_overlap_groups(spark, dataset(campaign_events=events).folder).drop("campaign_id")
+    assert Counter(rows_of(groups)) == {("scanned00000", 40_001, 10): 40_001, ("large", 1, 11): 1}
+    assert sum(compared) == 3
 
-    def compare_few(rows, *columns):
-        assert rows.select("campaign_id").distinct().count() == 3
+
+def test_a_scanner_costs_no_pairs_among_audiences_that_all_differ(spark, dataset, monkeypatch):
+    def list_few_pairs(rows, *columns):
+        assert rows.where("customer_id = 'scanner'").count() <= 1
         return baskets.shared_owners(rows, *columns)
 
-    monkeypatch.setattr(overlap, "shared_owners", compare_few)
-    groups = queries.campaign_overlap_groups(spark, dataset(campaign_events=events).folder).drop("campaign_id")
-    assert Counter(rows_of(groups)) == {("scanned00000", 40_001, 10): 40_001, ("large", 1, 11): 1}
+    audiences = {f"c{n:05d}": ["scanner", *(f"{n}-{own}" for own in range((1, 8, 9)[n % 3]))] for n in range(3_000)}
+    events = [(customer, key, *[None] * 4) for key, members in audiences.items() for customer in members]
+    monkeypatch.setattr(overlap, "shared_owners", list_few_pairs)
+    groups = queries.campaign_overlap_groups(spark, dataset(campaign_events=events).folder)
+    expected = [(key, "c00000" if len(members) < 10 else key) for key, members in audiences.items()]
+    assert rows_of(groups, "campaign_id", "group_id") == expected
+
+
+@pytest.mark.parametrize("scanner_events, settings", [(0, {}), (2, {}), (8, NO_BROADCAST)])
+def test_overlap_groups_do_not_depend_on_who_counts_as_a_scanner(spark, dataset, monkeypatch, scanner_events, settings):
+    chance, events = random.Random(0), []
+    for key in range(80):
+        members = chance.sample(range(4), chance.randint(0, 3)) + chance.sample(range(4, 700), chance.randint(3, 22))
+        events += [(str(member), f"c{key}", *[None] * 4) for member in members]
+    folder = dataset(campaign_events=events + events[:50]).folder
+    monkeypatch.setattr(overlap, "SCANNER_EVENTS", scanner_events)
+    with configured(spark, settings):
+        groups = queries.campaign_overlap_groups(spark, folder).toArrow()
+    assert 10 < len(set(groups["group_id"].to_pylist())) < 70
+    assert_matches_sql(groups, crosscheck_sql(queries.campaign_overlap_groups), folder)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
