@@ -1,6 +1,7 @@
 """From raw documents to a training mix: drop toxic texts, copies and benchmark leaks, redact personal data, mix.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder.
+Each stage takes a session, the documents that the stage before kept, and the data folder. An empty table gives an
+empty one, texts of any length are read whole, and further columns are carried along whatever their names.
 """
 
 import argparse
@@ -14,27 +15,43 @@ from funnelyard.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels finds toxic."""
+    """Drop the documents that a model trained on the folder's labels finds toxic.
+
+    Only the text decides, so repeated rows share one fate. A null text is empty and gets the least score.
+    """
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Null and empty texts form one group, and a null id comes last. Of rows that tie on the id, one stays.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words or more in passages of the folder's benchmark."""
+    """Drop the documents that have a twentieth of their words or more in passages of the folder's benchmark.
+
+    Exactly a twentieth is enough. Null and empty texts stay, ids play no part, and repeated rows share one fate.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with tags in place of its personal data."""
+    """Keep every document, with tags in place of its personal data.
+
+    Null and empty texts stay as they are, repeated rows are redacted alike, and overlapping spans get one tag.
+    """
     return pii.redact_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the blocks of the standard mix, to be read in order of `slot` and `place`."""
+    """Cut the documents into the blocks of the standard mix, to be read in order of `slot` and `place`.
+
+    A null source is a source of its own, repeated rows are documents of their own, and a text without words gives no
+    piece. Columns named `slot`, `place`, `epoch`, `first_word` or `taken` are replaced.
+    """
     return mixing.mixed_blocks(docs, standard_recipe())
 
 
