@@ -3,10 +3,11 @@
 A corpus has about as many different shingles as words, so a row per shingle would cost several times the corpus.
 Texts are kept in blocks instead. Each block sends its counts, packed by range of hashes, to the tasks that add them
 up, and hears back only about the shingles that two texts share. A frequent shingle travels once per block.
+A second exchange, among the texts that share most of their shingles, takes near copies out of those counts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,12 +33,17 @@ from funnelyard.llm.batches import (
 from funnelyard.llm.frames import stored
 
 Batches = Iterator[pa.RecordBatch]
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_BYTES = 2**21
 TEXT_BYTES_PER_RANGE = 2**22
+COUNTS = "block long, hashes binary, counts binary"
+OVERLAPS = "block long, node long, shingles binary, counts binary, holders binary, own long, copies long"
 VECTORS = "node long, shingles binary, weights binary, shared double, total double"
 # Sums of the same weights in another order differ by far less than this share.
 ROUNDING = 1e-9
+# Fractions of a text are counted in such steps, so that they add up exactly in any order.
+STEPS_PER_TEXT = 2**26
 
 
 class Shingles(NamedTuple):
@@ -64,16 +70,23 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 def weighted_vectors(texts: DataFrame, words: int, min_shared: float) -> DataFrame:
     """The vectors of texts `in_blocks` that have at least the share `min_shared` of their weight in common with others.
 
-    A shingle weighs its count times 1 + ln((1 + texts) / (1 + texts that hold it)). `shingles` and `weights` list,
-    by rising hash, those that another text holds too. `shared` is their weight, and `total` that of all.
+    A shingle weighs its count times 1 + ln((1 + texts) / (1 + frequency)). Its frequency is the number of texts that
+    hold it, and at least 1. A text counts there as only 1/k if over half of its different shingles are each in k texts
+    or more. So a group of near copies counts about once, and its size does not make its edits outweigh what it shares.
+
+    `shingles` and `weights` list, by rising hash, those that another text holds too. `shared` is their weight, and
+    `total` that of all.
     """
     count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
-    send = partial(_count_blocks, words=words, hash_ranges=math.ceil((size or 1) / TEXT_BYTES_PER_RANGE))
-    counts = texts.select("block", "text").mapInArrow(send, "range long, block long, hashes binary, counts binary")
-    answers = counts.groupBy("range").applyInArrow(_add_up_range, "block long, hashes binary, counts binary")
-    answers = stored(answers, "shingles")
-    blocks = texts.select("block", "node", "text").groupBy("block").cogroup(answers.groupBy("block"))
-    return blocks.applyInArrow(lambda block, heard: _weigh_block(block, heard, words, count, min_shared), VECTORS)
+    holders = _added_up(texts.select("block", "text"), partial(_count_holders, words=words), size, np.uint32, above=1)
+    blocks = texts.select("block", "node", "text").groupBy("block").cogroup(holders.groupBy("block"))
+    overlaps = blocks.applyInArrow(lambda block, heard: _find_overlaps(block, heard, words, min_shared), OVERLAPS)
+    overlaps = stored(overlaps, "overlaps")
+
+    size = overlaps.agg(F.sum(F.octet_length("shingles"))).first()[0]
+    surplus = _added_up(overlaps.select("block", "shingles", "copies"), _count_surplus, size, np.float64, above=0)
+    blocks = overlaps.groupBy("block").cogroup(surplus.groupBy("block"))
+    return blocks.applyInArrow(lambda block, heard: _weigh_block(block, heard, count, min_shared), VECTORS)
 
 
 def shingles_of(texts: pa.Array, words: int) -> Shingles:
@@ -93,46 +106,98 @@ def shingles_of(texts: pa.Array, words: int) -> Shingles:
     return Shingles(hashes, cells >> 32, cells & (2**32 - 1), count)
 
 
-def _count_blocks(batches: Batches, words: int, hash_ranges: int) -> Batches:
+def _added_up(rows: DataFrame, tally: Tally, size: int | None, dtype: type, above: int) -> DataFrame:
+    """For each block, those of the hashes in its `tally` whose counts, over all blocks, add up to more than `above`."""
+    send = partial(_count_blocks, tally=tally, dtype=dtype, hash_ranges=math.ceil((size or 1) / TEXT_BYTES_PER_RANGE))
+    counts = rows.mapInArrow(send, f"range long, {COUNTS}").groupBy("range")
+    return stored(counts.applyInArrow(lambda sent: _add_up_range(sent, dtype, above), COUNTS), "shingles")
+
+
+def _count_blocks(batches: Batches, tally: Tally, dtype: type, hash_ranges: int) -> Batches:
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for low, high in pairwise([*run_starts(blocks), len(blocks)]):
-            found = shingles_of(batch["text"][low:high], words)
-            target = ((found.hashes >> 32) * hash_ranges >> 32).view(np.int64)
+            hashes, counts = tally(batch[low:high])
+            target = ((hashes >> 32) * hash_ranges >> 32).view(np.int64)
             cuts = np.append(run_starts(target), len(target))
             columns = {
                 "range": target[cuts[:-1]],
                 "block": np.full(len(cuts) - 1, blocks[low]),
-                "hashes": packed(found.hashes, cuts),
-                "counts": packed(np.bincount(found.entry).astype(np.uint32), cuts),
+                "hashes": packed(hashes, cuts),
+                "counts": packed(counts.astype(dtype), cuts),
             }
             yield pa.record_batch(columns)
 
 
-def _add_up_range(sent: pa.Table) -> pa.Table:
+def _count_holders(texts: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
+    found = shingles_of(texts["text"], words)
+    return found.hashes, np.bincount(found.entry)
+
+
+def _count_surplus(overlaps: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each shingle is overcounted if every near copy counts in full."""
+    shingles, offsets = unpacked(overlaps["shingles"], np.uint64)
+    hashes, entry = np.unique(shingles, return_inverse=True)
+    surplus = 1 - STEPS_PER_TEXT // overlaps["copies"].to_numpy() / STEPS_PER_TEXT
+    return hashes, np.bincount(entry, np.repeat(surplus, np.diff(offsets)))
+
+
+def _add_up_range(sent: pa.Table, dtype: type, above: int) -> pa.Table:
     hashes, offsets = unpacked(sent["hashes"], np.uint64)
     entry = np.unique(hashes, return_inverse=True)[1]
-    holders = np.bincount(entry, unpacked(sent["counts"], np.uint32)[0])[entry]
-    shared = np.flatnonzero(holders > 1)
-    cuts = np.searchsorted(shared, offsets)
-    columns = {"block": sent["block"], "hashes": packed(hashes[shared], cuts), "counts": packed(holders[shared], cuts)}
+    sums = np.bincount(entry, unpacked(sent["counts"], dtype)[0])[entry]
+    told = np.flatnonzero(sums > above)
+    cuts = np.searchsorted(told, offsets)
+    columns = {"block": sent["block"], "hashes": packed(hashes[told], cuts), "counts": packed(sums[told], cuts)}
     return pa.table(columns).filter(np.diff(cuts) > 0)
 
 
-def _weigh_block(block: pa.Table, heard: pa.Table, words: int, corpus_texts: int, min_shared: float) -> pa.Table:
+def _counts_heard(hashes: np.ndarray, heard: pa.Table, otherwise: float) -> np.ndarray:
+    counts = np.full(len(hashes), otherwise, np.float64)
+    counts[np.searchsorted(hashes, unpacked(heard["hashes"], np.uint64)[0])] = unpacked(heard["counts"], np.float64)[0]
+    return counts
+
+
+def _find_overlaps(block: pa.Table, heard: pa.Table, words: int, min_shared: float) -> pa.Table:
+    """The shared shingles of each text that may link or counts as one of several `copies`, and how many are its `own`.
+
+    No shingle weighs more than one of a text's own, so the share by count is a bound for the share by weight.
+    """
     found = shingles_of(block["text"], words)
-    holders = np.ones(len(found.hashes))
-    answered = np.searchsorted(found.hashes, unpacked(heard["hashes"], np.uint64)[0])
-    holders[answered] = unpacked(heard["counts"], np.float64)[0]
-    weights = found.count * (1 + np.log((1 + corpus_texts) / (1 + holders)))[found.entry]
-    common = np.flatnonzero((holders > 1)[found.entry])
-    total = np.bincount(found.text, weights, len(block)).astype(np.float64)
-    shared = np.bincount(found.text[common], weights[common], len(block)).astype(np.float64)
+    holders = _counts_heard(found.hashes, heard, 1).astype(np.int64)[found.entry]
+    sizes, copies = np.bincount(found.text, minlength=len(block)), np.ones(len(block), np.int64)
+    middles = (offsets_of(sizes)[:-1] + (sizes - 1) // 2)[sizes > 0]
+    copies[sizes > 0] = np.sort(found.text << 40 | holders)[middles] & (2**40 - 1)
+    common = np.flatnonzero(holders > 1)
+    total = np.bincount(found.text, found.count, len(block)).astype(np.int64)
+    shared = np.bincount(found.text[common], found.count[common], len(block)).astype(np.int64)
     cuts = offsets_of(np.bincount(found.text[common], minlength=len(block)))
     columns = {
+        "block": block["block"],
         "node": block["node"],
         "shingles": packed(found.hashes[found.entry[common]], cuts),
-        "weights": packed(weights[common], cuts),
+        "counts": packed(found.count[common].astype(np.uint32), cuts),
+        "holders": packed(holders[common], cuts),
+        "own": total - shared,
+        "copies": copies,
+    }
+    return pa.table(columns).filter((copies > 1) | (shared > total * (min_shared - ROUNDING)))
+
+
+def _weigh_block(block: pa.Table, heard: pa.Table, corpus_texts: int, min_shared: float) -> pa.Table:
+    def rarity(frequency: np.ndarray | int) -> np.ndarray:
+        return 1 + np.log((1 + corpus_texts) / (1 + np.maximum(frequency, 1)))
+
+    shingles, offsets = unpacked(block["shingles"], np.uint64)
+    hashes, entry = np.unique(shingles, return_inverse=True)
+    frequencies = unpacked(block["holders"], np.int64)[0] - _counts_heard(hashes, heard, 0)[entry]
+    weights = unpacked(block["counts"], np.uint32)[0] * rarity(frequencies)
+    shared = np.bincount(np.repeat(np.arange(len(block)), np.diff(offsets)), weights, len(block)).astype(np.float64)
+    total = shared + block["own"].to_numpy() * rarity(1)
+    columns = {
+        "node": block["node"],
+        "shingles": packed(shingles, offsets),
+        "weights": packed(weights, offsets),
         "shared": shared,
         "total": total,
     }

@@ -2,7 +2,9 @@ import math
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -24,9 +26,13 @@ def compare_all_pairs(texts, threshold=0.8):
     texts = [text or "" for text in texts]
     counts = {text: shingles_of(text) for text in texts}
     holders = Counter(shingle for own in counts.values() for shingle in own)
+    frequencies = Counter()
+    for own in filter(None, counts.values()):
+        frequencies.update(dict.fromkeys(own, Fraction(1, median_low(holders[shingle] for shingle in own))))
+    rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + max(held, 1))) for shingle, held in frequencies.items()}
 
     def weight(own):
-        return sum(count * (1 + math.log((1 + len(counts)) / (1 + holders[shingle]))) for shingle, count in own.items())
+        return sum(count * rarity[shingle] for shingle, count in own.items())
 
     group = {text: texts.index(text) for text in counts}
     for (one, left), (other, right) in combinations(counts.items(), 2):
@@ -69,6 +75,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, documents, monkeypatch, s
     assert [group for _, group, _ in found[:9]] == [0] * 9
 
 
+@pytest.mark.parametrize("copies", [3, 300])
+def test_near_copies_are_found_however_large_their_group(documents, monkeypatch, copies):
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 20_000)
+    original = words(1, 200)
+    group = [original, *(edited(original, 4, number) for number in range(copies))]
+    texts = [*map(" ".join, group), *(prose(number, 200) for number in range(10, 30))]
+    found = rows_of(near_duplicate_groups(documents(texts)), "doc_id", "group_id")
+    assert found == [(number, number * (number > copies)) for number in range(len(texts))]
+
+
+def test_a_footer_that_different_texts_share_weighs_less_than_their_own_words(documents):
+    footer = prose(1, 40)
+    texts = [prose(10, 120), *(f"{prose(number, 120)} {footer}" for number in range(10, 70))]
+    found = rows_of(near_duplicate_groups(documents(texts)), "doc_id", "group_id")
+    assert found == [(number, number * (number > 1)) for number in range(len(texts))]
+
+
 def test_exactly_one_row_of_each_group_stays(documents, clashing):
     near = f"{prose(1, 200)} more"
     rows = [(5, prose(1, 200)), (3, near), (3, near), (None, near), (None, "lone"), (None, "lone"), (3, None), (9, "")]
