@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions import named
 from funnelyard.functions.numbers import zero_fill
+from funnelyard.operators.grouping import aggregate_in_parts, tasks_for
 from funnelyard.operators.keys import check_many_to_one
 from funnelyard.operators.skew import find_hot_keys
 from funnelyard.sizes import fits_broadcast
@@ -23,6 +24,7 @@ def spread_join(
     how: str = "left",
     also: Column | None = None,
     like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Equi-join `rows`, in which a key may be very frequent, to a `lookup` with few rows per key.
 
@@ -31,7 +33,8 @@ def spread_join(
     often as its key's share needs. Adaptive execution splits no join whose other side is an aggregate.
 
     `how` is inner, left, left_semi or left_anti, and `also` is a further join condition. Hot keys are
-    looked for in `rows`, or in `like`, a frame with the same keys that is cheaper to read.
+    looked for in `rows`, or in `like`, a frame with the same keys that is cheaper to read. Without
+    `may_broadcast`, the lookup is shuffled however small it seems.
     """
     partners = {key: f"_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(partners)
@@ -39,7 +42,7 @@ def spread_join(
     if also is not None:
         conditions.append(also)
 
-    if fits_broadcast(lookup):
+    if may_broadcast and fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif hot := find_hot_keys(rows if like is None else like, keys):
         salt = zero_fill(F.spark_partition_id() % (SLICES_PER_PARTITION * hot.fill(keys)))
@@ -47,6 +50,8 @@ def spread_join(
         rows = rows.withColumn("_salt", salt)
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), last_slice)))
         conditions.append(F.col("_salt") == F.col("_slice"))
+    if not may_broadcast:
+        lookup = lookup.hint("merge")
     return rows.join(lookup, conditions, how).drop("_salt", "_slice", *partners.values())
 
 
@@ -65,9 +70,14 @@ def lookup_join(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequen
 
 
 def flag_unknown(child: DataFrame, parent: DataFrame, key: str, flag: str, like: DataFrame | None = None) -> DataFrame:
-    """Add `flag`: the row's key is null or absent from `parent`, which may repeat keys."""
-    known = parent.select(key).distinct().withColumn(flag, F.lit(False))
-    return spread_join(child, known, [key], like=like).withColumn(flag, F.col(flag).isNull())
+    """Add `flag`: the row's key is null or absent from `parent`, which may repeat keys.
+
+    Millions of ids can be stored within the broadcast threshold, so they are also counted before a broadcast.
+    """
+    known = aggregate_in_parts(parent.select(key), [key]).withColumn(flag, F.lit(False))
+    underrated = fits_broadcast(known) and tasks_for(parent.count()) > 1
+    flagged = spread_join(child, known, [key], like=like, may_broadcast=not underrated)
+    return flagged.withColumn(flag, F.col(flag).isNull())
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -29,6 +29,13 @@ class HotKeys:
         return F.when(self.include(keys), F.map_from_arrays(hashes.cast("array<long>"), counts)[F.xxhash64(*keys)])
 
 
+def sample_keys(rows: DataFrame, keys: Sequence[str], top: int) -> tuple[int, dict[int, int]]:
+    """The size of a sample of the rows, and the counts of its `top` most frequent keys, by their hashes."""
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(top + 1))
+    return counts.pop(None, 0), counts
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys, null included, that would each overfill a shuffle partition; None if there are none.
 
@@ -36,9 +43,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     how the work is laid out and never its result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(partitions + 1))
-    per_partition = counts.pop(None, 0) / partitions
+    sampled, counts = sample_keys(rows, keys, partitions)
+    per_partition = sampled / partitions
     hot = {key: count for key, count in counts.items() if count > per_partition}
     if not hot:
         return None

@@ -16,7 +16,7 @@ from funnelyard.plans.quality.checks import flag_orphans
 from funnelyard.schemas import CONTACT_KEY
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.landing import Landing
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, sightings
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, dealt_out, sightings
 from funnelyard.workspace import cached, computed, concurrently
 
 ACCEPTED = "accepted"
@@ -85,7 +85,8 @@ class EventValidation:
 
     def start(self, events: DataFrame, schedule: Schedule = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Follow a stream of events. Each batch comes with a notice for those of its contacts that repeat."""
-        notices = sightings(events, CONTACT_KEY, F.count("*").alias("rows")).where(F.col("rows") > 1).drop("rows")
+        seen = sightings(dealt_out(events, CONTACT_KEY), CONTACT_KEY, F.count("*").alias("rows"))
+        notices = seen.where(F.col("rows") > 1).drop("rows")
         both = union_all([events, notices])
         return schedule.for_each_batch(both, computed_once(self._store), f"{self._folder}/checkpoint")
 

@@ -9,22 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from funnelyard.errors import FunnelyardError
 from funnelyard.filesystem import make_folder, matching_paths, move_folder
 from funnelyard.functions.labels import first_that_applies
+from funnelyard.operators.grouping import tasks_for
 from funnelyard.operators.joins import spread_join
-from funnelyard.sizes import estimated_bytes, total_cores
+from funnelyard.sizes import total_cores
 from funnelyard.sources.arrivals import ARRIVAL_BATCHES, arrival_periods
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.streaming.runner import Schedule
 
-# Both in bytes of stored input.
-STATE_PARTITION_SIZE = 256 * 2**20
+# In bytes of stored input.
 DELIVERY_SIZE = 64 * 2**30
 
 _FILE_VERSION = ["file_path", "file_size", "file_modification_time"]
 
 
 def backfill_schedule(history: DataFrame) -> Schedule:
-    """Run until caught up, with state in enough parts for the history. Adaptive execution cannot resize it later."""
-    parts = max(total_cores(history.sparkSession), estimated_bytes(history) // STATE_PARTITION_SIZE)
+    """Run until caught up, with state in enough parts for the history. Adaptive execution cannot resize it later.
+
+    Rows are counted, since a row that takes a few bytes in Parquet takes a hundred or more as state.
+    """
+    parts = max(total_cores(history.sparkSession), tasks_for(history.count()))
     return Schedule(state_partitions=parts)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from funnelyard.sizes import total_cores
 from funnelyard.workspace import cached, configured
 
 logger = logging.getLogger(__name__)
@@ -20,6 +21,8 @@ OFF_HEAP_STATE = {
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# An open part keeps its latest changes in memory. A backfill has many, so each is written out and closed by its task.
+BACKFILL_STATE = {f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "false", f"{_STORE}.unloadOnCommit": "true"}
 
 # A query copies the session's settings as it starts, so starts take turns.
 _STARTING = threading.Lock()
@@ -42,7 +45,9 @@ class Schedule:
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a writer, resuming from its checkpoint if there is one."""
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        settings |= {name: spark.conf.get(name, value) for name, value in OFF_HEAP_STATE.items()}
+        is_backfill = not self.every and (self.state_partitions or 0) > total_cores(spark)
+        state = OFF_HEAP_STATE | BACKFILL_STATE if is_backfill else OFF_HEAP_STATE
+        settings |= {name: spark.conf.get(name, value) for name, value in state.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -92,6 +97,14 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     return handle_computed
 
 
+def dealt_out(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal each scan task's keys over as many tasks as the state has parts, so that no aggregate holds them all.
+
+    Only the copies that one scan task reads stay together, so a frequent key does not gather in one task.
+    """
+    return stream.repartition(*keys, F.spark_partition_id())
+
+
 def sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """One row for each key in each batch, with `is_new` if no earlier batch had it, and running `also` aggregates.
 
@@ -104,4 +117,4 @@ def sightings(stream: DataFrame, keys: Sequence[str], *also: Column) -> DataFram
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each different row once, in the batch that first brings it."""
-    return sightings(stream, stream.columns).where("is_new").drop("is_new")
+    return sightings(dealt_out(stream, stream.columns), stream.columns).where("is_new").drop("is_new")

@@ -19,7 +19,7 @@ from funnelyard.plans.measures import FUNNEL_COUNTS, is_refund, with_ratios
 from funnelyard.schemas import RESPONSES, STAGES
 from funnelyard.sources.batch_log import BatchLog
 from funnelyard.sources.merge_table import MergeTable
-from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, first_arrivals, sightings
+from funnelyard.streaming.runner import UNTIL_CAUGHT_UP, Schedule, computed_once, dealt_out, first_arrivals, sightings
 
 
 class LivePerformance:
@@ -46,11 +46,12 @@ class LivePerformance:
             F.struct(F.lit(name).alias("counted_as"), F.col(key).alias("id"))
             for name, key in self._DISTINCT_IDS.items()
         ]
+        counted = transactions.select("campaign_id", F.inline(F.array(*ids))).where(F.col("id").isNotNull())
         facts = union_all(
             [
                 events.select("campaign_id", F.lit(True).alias("sent"), *RESPONSES),
                 transactions.select("campaign_id", "net_amount"),
-                transactions.select("campaign_id", F.inline(F.array(*ids))).where(F.col("id").isNotNull()),
+                dealt_out(counted, counted.columns),
             ]
         )
         running = {f"customers_{stage}": F.count_if(stage) for stage in STAGES}
