@@ -7,6 +7,7 @@ from funnelyard.functions.draws import DEFAULT_SEED
 from funnelyard.functions.labels import first_that_applies
 from funnelyard.functions.numbers import capped_size, safe_ratio
 from funnelyard.operators.frames import union_all, union_labelled
+from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.ranking import count_members, number_members
 from funnelyard.operators.sampling import draw_positions
@@ -64,7 +65,7 @@ def audience_coverage(
     customers: DataFrame, campaigns: DataFrame, events: DataFrame, cap: int = AUDIENCE_CAP
 ) -> DataFrame:
     """The size of each campaign's eligible and capped audience, and how much of it was contacted."""
-    contacted = events.select(*CONTACT_KEY).distinct()
+    contacted = aggregate_in_parts(events.select(*CONTACT_KEY), CONTACT_KEY)
     segments = customers.select("customer_id", "customer_segment")
     reached = (
         spread_join(contacted, segments, ["customer_id"], "inner", like=events)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import map_lookup
 from funnelyard.functions.numbers import capped_size
+from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.operators.joins import spread_join
 from funnelyard.operators.sampling import sample_per_group, stratified_flag, weighted_assign
 from funnelyard.plans.audience.selection import AUDIENCE_CAP, SEGMENT_SAMPLE_RATES, segment_sizes
@@ -40,7 +41,7 @@ def segment_sample_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 120 of the customers that each campaign contacted."""
-    contacted = Dataset(spark, data_dir).events.select(*CONTACT_KEY).dropna().distinct()
+    contacted = aggregate_in_parts(Dataset(spark, data_dir).events.select(*CONTACT_KEY).dropna(), CONTACT_KEY)
     return sample_per_group(contacted, ["campaign_id"], "customer_id", AUDIENCE_CAP)
 
 
@@ -53,6 +54,6 @@ def feedback_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact with a repeatable mark for a feedback request, drawn at a rate per channel."""
     data = Dataset(spark, data_dir)
     channels = data.valid_campaigns.select("campaign_id", "channel")
-    contacts = data.events.select(*CONTACT_KEY).dropna().distinct()
+    contacts = aggregate_in_parts(data.events.select(*CONTACT_KEY).dropna(), CONTACT_KEY)
     contacts = spread_join(contacts, channels, ["campaign_id"], like=data.events)
     return stratified_flag(contacts, "channel", F.struct(*CONTACT_KEY), FEEDBACK_RATES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.operators import grouping, joins
+from funnelyard.operators.sampling import sample_per_group
 from funnelyard.registry import all_queries
 from funnelyard.sizes import total_cores
 from funnelyard.sources.dataset import Dataset
@@ -95,3 +96,10 @@ def test_a_later_run_remembers_the_contacts_of_a_backfill(spark, crowded_dir, tm
         write_table(tmp_path / "campaign_events.parquet" / f"{run}.parquet", "campaign_events", events)
         job.start(arriving.stream("campaign_events"), schedule).awaitTermination()
     assert rows_of(job.totals()) == [("K0", 60, 30, 0, 0)]
+
+
+def test_a_spot_check_draws_the_same_contacts_in_parts(spark, crowded_dir):
+    drawn, tasks = with_most_tasks(spark, lambda: rows_of(all_queries()["contact_spot_check"](spark, crowded_dir)))
+    contacted = Dataset(spark, crowded_dir).events.select("campaign_id", "customer_id").dropna().distinct()
+    assert drawn == rows_of(sample_per_group(contacted, ["campaign_id"], "customer_id", 120))
+    assert tasks >= ENOUGH_TASKS
