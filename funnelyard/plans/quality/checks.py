@@ -13,6 +13,7 @@ from funnelyard.functions import named
 from funnelyard.functions.numbers import sum_where, zero_fill
 from funnelyard.operators import keys
 from funnelyard.operators.frames import add_up, union_all, union_labelled
+from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.operators.joins import flag_unknown
 from funnelyard.schemas import CONTACT_KEY, RESPONSES
 
@@ -93,7 +94,7 @@ def duplicate_contacts(events: DataFrame) -> DataFrame:
         "distinct_rows": sum(F.bit_count(zero_fill(bits)) for bits in bit_sets).cast("long"),
         "converted_rows": F.count_if("converted"),
     }
-    return events.groupBy(*CONTACT_KEY).agg(*named(counts)).where(F.col("row_count") > 1)
+    return aggregate_in_parts(events, CONTACT_KEY, *named(counts)).where(F.col("row_count") > 1)
 
 
 def flag_orphans(

@@ -103,3 +103,14 @@ def test_a_spot_check_draws_the_same_contacts_in_parts(spark, crowded_dir):
     contacted = Dataset(spark, crowded_dir).events.select("campaign_id", "customer_id").dropna().distinct()
     assert drawn == rows_of(sample_per_group(contacted, ["campaign_id"], "customer_id", 120))
     assert tasks >= ENOUGH_TASKS
+
+
+def assert_runs_in_parts(spark, name, data_dir):
+    query = all_queries()[name]
+    result, tasks = with_most_tasks(spark, lambda: query(spark, data_dir).toArrow())
+    assert_matches_sql(result, crosscheck_sql(query), data_dir)
+    assert tasks >= ENOUGH_TASKS
+
+
+def test_repeated_contacts_are_counted_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "duplicate_contacts", crowded_dir)
