@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import is_true
 from funnelyard.functions.numbers import mean_money, safe_ratio, sum_money
+from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.schemas import CONTACT_KEY, REFUNDED, RESPONSES, STAGES
 
 FUNNEL_COUNTS = [f"customers_{stage}" for stage in STAGES]
@@ -56,7 +57,7 @@ def is_refund() -> Column:
 def contacts(events: DataFrame, stages: Sequence[str] = RESPONSES) -> DataFrame:
     """One row per campaign and customer, both non-null, that has reached a stage if any of its rows has."""
     reached = [F.bool_or(is_true(stage)).alias(stage) for stage in stages]
-    return events.dropna(subset=CONTACT_KEY).groupBy(*CONTACT_KEY).agg(*reached)
+    return aggregate_in_parts(events.dropna(subset=CONTACT_KEY), CONTACT_KEY, *reached)
 
 
 def dated_purchases(transactions: DataFrame) -> DataFrame:

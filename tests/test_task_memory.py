@@ -114,3 +114,7 @@ def assert_runs_in_parts(spark, name, data_dir):
 
 def test_repeated_contacts_are_counted_in_parts(spark, crowded_dir):
     assert_runs_in_parts(spark, "duplicate_contacts", crowded_dir)
+
+
+def test_conversions_are_reconciled_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "reconcile_conversions", crowded_dir)
