@@ -1,4 +1,4 @@
-"""Uniqueness of keys. Everything here is an aggregate, so repeats collapse before they are shuffled."""
+"""Uniqueness of keys. Everything here is an aggregate, so a frequent key collapses before it is shuffled."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelyard.errors import RepeatedKey
 from funnelyard.functions.labels import any_of
 from funnelyard.operators.frames import union_all
+from funnelyard.operators.grouping import aggregate_in_parts
 
 
 def collapse_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +70,7 @@ def missing_keys(children: Mapping[str, DataFrame], parent: DataFrame, key: str)
     """For each named `child`, its different keys that `parent` lacks: a set difference in which null equals null."""
     uses = [child.select(key, F.lit(True).alias(name)) for name, child in children.items()]
     seen = union_all([parent.select(key, F.lit(True).alias("_parent")), *uses])
-    lacking = seen.groupBy(key).agg(*(F.bool_or(name).alias(name) for name in ("_parent", *children)))
+    lacking = aggregate_in_parts(seen, [key], *(F.bool_or(name).alias(name) for name in ("_parent", *children)))
     by_child = lacking.where(F.col("_parent").isNull()).unpivot(key, list(children), "child", "uses_it")
     return by_child.where("uses_it").select("child", key)
 

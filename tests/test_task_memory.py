@@ -118,3 +118,7 @@ def test_repeated_contacts_are_counted_in_parts(spark, crowded_dir):
 
 def test_conversions_are_reconciled_in_parts(spark, crowded_dir):
     assert_runs_in_parts(spark, "reconcile_conversions", crowded_dir)
+
+
+def test_missing_keys_are_found_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "missing_keys", crowded_dir)
