@@ -12,7 +12,7 @@ from funnelyard.errors import KeyChecksFailed
 from funnelyard.functions import named
 from funnelyard.functions.numbers import sum_where, zero_fill
 from funnelyard.operators import keys
-from funnelyard.operators.frames import add_up, union_all, union_labelled
+from funnelyard.operators.frames import union_all, union_labelled
 from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.operators.joins import flag_unknown
 from funnelyard.schemas import CONTACT_KEY, RESPONSES
@@ -31,7 +31,7 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of the four tables of `GRAIN`: its `violations` and whether it `passed`.
 
     A null id is a key like any other for uniqueness, but never a known one. Dates, amounts, stage order
-    and what transactions refer to are deliberately not checked. All checks share one shuffle, which
+    and what transactions refer to are deliberately not checked. All checks share one aggregate, which
     counts for every key the rows that have it and the events that refer to it.
     """
 
@@ -60,7 +60,8 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         "event_customer_known": unknown("customers"),
         "event_campaign_known": unknown("campaigns"),
     }
-    totals = add_up(union_all(map(keys_of, GRAIN)), ["subject", "id_0", "id_1"]).agg(*named(checks))
+    uses = [F.sum(role).alias(role) for role in ("owners", "referrers")]
+    totals = aggregate_in_parts(union_all(map(keys_of, GRAIN)), ["subject", "id_0", "id_1"], *uses).agg(*named(checks))
     return totals.unpivot([], None, "check_name", "violations").withColumn("passed", F.col("violations") == 0)
 
 

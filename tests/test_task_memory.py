@@ -122,3 +122,7 @@ def test_conversions_are_reconciled_in_parts(spark, crowded_dir):
 
 def test_missing_keys_are_found_in_parts(spark, crowded_dir):
     assert_runs_in_parts(spark, "missing_keys", crowded_dir)
+
+
+def test_the_key_checks_run_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "key_check_report", crowded_dir)
