@@ -14,6 +14,7 @@ from funnelyard import schemas
 from funnelyard.functions import named
 from funnelyard.functions.dates import with_dates
 from funnelyard.functions.labels import first_that_applies
+from funnelyard.operators.grouping import aggregate_in_parts
 from funnelyard.operators.keys import latest_per_key
 from funnelyard.plans.measures import contacts
 from funnelyard.plans.quality.quarantine import kept_rows, triage_keys
@@ -122,7 +123,8 @@ class Contacts(MaintainedTable):
         return touches.select(*CONTACT_KEY, *named({stage: F.col("stage") == stage for stage in STAGES}))
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CONTACT_KEY).agg(*(F.max(name).alias(name) for name in (*STAGES, "opening_stages")))
+        highest = [F.max(name).alias(name) for name in (*STAGES, "opening_stages")]
+        return aggregate_in_parts(rows, CONTACT_KEY, *highest)
 
 
 def _is_live() -> Column:

@@ -126,3 +126,11 @@ def test_missing_keys_are_found_in_parts(spark, crowded_dir):
 
 def test_the_key_checks_run_in_parts(spark, crowded_dir):
     assert_runs_in_parts(spark, "key_check_report", crowded_dir)
+
+
+def test_contacts_are_stored_and_folded_in_parts(spark, crowded_dir):
+    query = all_queries()["merge_touches_into_contacts"]
+    merged, storing = with_most_tasks(spark, lambda: query(spark, crowded_dir))
+    result, folding = with_most_tasks(spark, merged.toArrow)
+    assert_matches_sql(result, crosscheck_sql(query), crowded_dir)
+    assert min(storing, folding) >= ENOUGH_TASKS
