@@ -134,3 +134,7 @@ def test_contacts_are_stored_and_folded_in_parts(spark, crowded_dir):
     result, folding = with_most_tasks(spark, merged.toArrow)
     assert_matches_sql(result, crosscheck_sql(query), crowded_dir)
     assert min(storing, folding) >= ENOUGH_TASKS
+
+
+def test_the_gate_checks_keys_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "prepare_validation_gate", crowded_dir)
