@@ -24,12 +24,26 @@ def tasks_for(rows: float) -> int:
     return math.ceil(rows / ROWS_PER_TASK)
 
 
+def _parts_for(rows: DataFrame, needed: int) -> int:
+    """The `needed` number of parts, or fewer if that leaves the fullest task with fewer rows to hold.
+
+    Up to `spark.shuffle.sort.bypassMergeThreshold` parts, a task passes the rows that it reads straight on to disk.
+    With more, it buffers them all. That pays only if no task reads more than one of the fewer parts would hold.
+    """
+    unbuffered = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if needed <= unbuffered:
+        return needed
+    most, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return unbuffered if most * unbuffered > total else needed
+
+
 def aggregate_in_parts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The rows of `groupBy(*keys).agg(*aggregates)`; without aggregates, the different keys.
 
     A large input is dealt by key into parts of about `ROWS_PER_TASK` before it is aggregated. Frequent keys would
     overfill their part, so they alone collapse where they are read. The size and those keys are found at once, in
-    a sample, which only ever steers how the work is laid out and never its result.
+    a sample, which only ever steers how the work is laid out and never its result. Parts are larger where the tasks
+    that deal them out would otherwise hold still more.
     """
 
     def aggregate(some: DataFrame, *by: str) -> DataFrame:
@@ -45,7 +59,7 @@ def aggregate_in_parts(rows: DataFrame, keys: Sequence[str], *aggregates: Column
         return aggregate(rows, *keys)
 
     # The parts have a column of their own, so that a later join on the keys does not inherit their number.
-    parts = max(needed, total_cores(rows.sparkSession))
+    parts = max(_parts_for(rows, needed), total_cores(rows.sparkSession))
     is_frequent = F.xxhash64(*keys).isin(list(frequent))
     dealt = rows.where(~is_frequent).withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
     rare = aggregate(dealt.repartitionById(parts, "_part"), "_part", *keys).drop("_part")

@@ -20,6 +20,8 @@ CONTACTS = 40_000
 ROWS_PER_TASK = 2_000
 # A sample tells the size only roughly.
 ENOUGH_TASKS = 0.7 * CONTACTS / ROWS_PER_TASK
+# By default, a task that shuffles into more parts than these buffers all its rows.
+UNBUFFERED_PARTS = 200
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,23 @@ def test_contacts_are_stored_and_folded_in_parts(spark, crowded_dir):
 
 def test_the_gate_checks_keys_in_parts(spark, crowded_dir):
     assert_runs_in_parts(spark, "prepare_validation_gate", crowded_dir)
+
+
+def test_the_gate_does_not_buffer_a_large_file_to_deal_it_out(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 250)
+    query = all_queries()["prepare_validation_gate"]
+    result, tasks = with_most_tasks(spark, lambda: query(spark, crowded_dir).toArrow())
+    assert_matches_sql(result, crosscheck_sql(query), crowded_dir)
+    for_frequent_keys = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert UNBUFFERED_PARTS <= tasks <= UNBUFFERED_PARTS + for_frequent_keys
+
+
+@pytest.mark.parametrize(("in_one_task", "buffered"), [(30_000, False), (100, True)])
+def test_rows_are_buffered_only_if_every_task_reads_few(spark, monkeypatch, in_one_task, buffered):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 200)
+    rows = spark.range(0, in_one_task, 1, 1).union(spark.range(in_one_task, 60_000, 1, 250))
+    counted = grouping.aggregate_in_parts(rows, ["id"], F.count("*").alias("rows"))
+    found = rows_of(counted.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(key, 1) for key in range(60_000)]
+    parts = len({task for *_, task in found})
+    assert parts > UNBUFFERED_PARTS if buffered else parts == UNBUFFERED_PARTS
