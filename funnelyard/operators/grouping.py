Triage sources in bounded parts in prepare_with_quarantine

Symptom: prepare_with_quarantine spills to disk once a scan task reads millions of events.
Evidence: Each scan task kept all its contacts in a hash table with 13 summaries each, 168 MB at 6 million events, and the contacts were then shuffled again to meet the customers.
Fix: Deal each large source into parts sized by rows, events by customer, so one sort serves both the collapse and the join. Frequent keys still collapse where they are read.
Effect: at 1 GB of input CPU 1845 -> 1531 s, shuffle 5.24 -> 3.22 GB, spill 1.26 -> 0.00 GB, read 3.82 -> 4.38 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 885 -> 168 MB; at 6 GB of input CPU 7802 -> 6705 s, shuffle 32.34 -> 20.03 GB, spill 7.72 -> 0.00 GB, read 24.15 -> 28.56 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 1190 -> 805 MB; with hot keys, at 1 GB of input CPU 1640 -> 1505 s, shuffle 5.24 -> 3.22 GB, spill 1.26 -> 0.00 GB, read 3.82 -> 4.38 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 885 -> 168 MB.

@@ -37,6 +37,22 @@ def _parts_for(rows: DataFrame, needed: int) -> int:
     return unbuffered if most * unbuffered > total else needed
 
 
+def plan_parts(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """Into how many parts to deal the rows by key, and the hashes of the keys that are too frequent to be dealt.
+
+    Rows that fit in one task need no dealing: they have one part and no frequent keys.
+    """
+    if rows.isStreaming or fits_broadcast(rows):
+        return 1, []
+    sampled, counts = sample_keys(rows, keys, FREQUENT_KEYS)
+    per_task = ROWS_PER_TASK * KEY_SAMPLE_FRACTION
+    frequent = {key: count for key, count in counts.items() if count > per_task * FREQUENT_SHARE}
+    needed = tasks_for((sampled - sum(frequent.values())) / KEY_SAMPLE_FRACTION)
+    if needed <= 1:
+        return 1, []
+    return max(_parts_for(rows, needed), total_cores(rows.sparkSession)), list(frequent)
+
+
 def aggregate_in_parts(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The rows of `groupBy(*keys).agg(*aggregates)`; without aggregates, the different keys.
 
@@ -49,18 +65,12 @@ def aggregate_in_parts(rows: DataFrame, keys: Sequence[str], *aggregates: Column
     def aggregate(some: DataFrame, *by: str) -> DataFrame:
         return some.groupBy(*by).agg(*aggregates) if aggregates else some.select(*by).distinct()
 
-    if rows.isStreaming or fits_broadcast(rows):
-        return aggregate(rows, *keys)
-    sampled, counts = sample_keys(rows, keys, FREQUENT_KEYS)
-    per_task = ROWS_PER_TASK * KEY_SAMPLE_FRACTION
-    frequent = {key: count for key, count in counts.items() if count > per_task * FREQUENT_SHARE}
-    needed = tasks_for((sampled - sum(frequent.values())) / KEY_SAMPLE_FRACTION)
-    if needed <= 1:
+    parts, frequent = plan_parts(rows, keys)
+    if parts == 1:
         return aggregate(rows, *keys)
 
     # The parts have a column of their own, so that a later join on the keys does not inherit their number.
-    parts = max(_parts_for(rows, needed), total_cores(rows.sparkSession))
-    is_frequent = F.xxhash64(*keys).isin(list(frequent))
+    is_frequent = F.xxhash64(*keys).isin(frequent)
     dealt = rows.where(~is_frequent).withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
     rare = aggregate(dealt.repartitionById(parts, "_part"), "_part", *keys).drop("_part")
     return rare.union(aggregate(rows.where(is_frequent), *keys)) if frequent else rare

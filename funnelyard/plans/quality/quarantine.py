@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelyard.functions.labels import any_of, first_that_applies
 from funnelyard.functions.numbers import zero_fill
 from funnelyard.operators.frames import union_all, union_labelled
+from funnelyard.operators.grouping import plan_parts
 from funnelyard.operators.joins import spread_join, with_true_size
 from funnelyard.operators.keys import collapse_keys, count_copies
 from funnelyard.plans.quality.checks import GRAIN, flag_orphans
@@ -30,7 +31,11 @@ def triage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     triaged = dict(zip(standalone, concurrently(events.sparkSession, steps), strict=True))
 
     customers, campaigns = kept_rows(triaged["customers"]), kept_rows(triaged["campaigns"])
-    flagged = flag_orphans(collapse_keys(events, CONTACT_KEY), customers, campaigns, like=events)
+    # With the customer first, the contacts come out dealt and sorted as the join to the customers needs them.
+    flagged = union_all(
+        flag_orphans(collapsed, customers.where(share), campaigns, like=events.dropna(subset=CONTACT_KEY).where(share))
+        for collapsed, share in _collapse_in_parts(events, ["customer_id", "campaign_id"])
+    )
     orphaned = first_that_applies({reason: F.col(reason) for reason in _ORPHAN_REASONS})
     contacts = flagged.withColumn("reason", orphaned).drop(*_ORPHAN_REASONS)
     return triaged | {"campaign_events": _with_disputed_rows(contacts, events, CONTACT_KEY)}
@@ -38,7 +43,30 @@ def triage(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def triage_keys(table: DataFrame, key: list[str]) -> DataFrame:
     """One table's different rows with their `copies`, and a `reason` where the key is null or in conflict."""
-    return _with_disputed_rows(collapse_keys(table, key).withColumn("reason", F.lit(None).cast("string")), table, key)
+    collapsed = union_all(rows for rows, _ in _collapse_in_parts(table, key))
+    return _with_disputed_rows(collapsed.withColumn("reason", F.lit(None).cast("string")), table, key)
+
+
+def _collapse_in_parts(table: DataFrame, key: list[str]) -> list[tuple[DataFrame, Column]]:
+    """The rows of `collapse_keys` in one or two shares, each with its condition on the key's first column.
+
+    A large table is dealt by that column into parts of bounded size. Its frequent values would overfill their
+    part, so they make a share of their own, which collapses where it is read.
+    """
+    keyed, dealt_by = table.dropna(subset=key), key[0]
+    parts, frequent = plan_parts(keyed, [dealt_by])
+    if parts == 1:
+        return [(collapse_keys(table, key), F.lit(True))]
+
+    is_frequent = F.xxhash64(dealt_by).isin(frequent)
+    dealt = keyed.where(~is_frequent).repartition(parts, dealt_by)
+    # As one value, the other columns take one sort of the part instead of hash tables with three summaries of each.
+    others = F.struct(*(name for name in table.columns if name not in key)).alias("others")
+    rare = collapse_keys(dealt.select(*key, others), key).select("*", "others.*")
+    shares = [(rare.select(*table.columns, "copies", "conflict"), ~is_frequent)]
+    if frequent:
+        shares.append((collapse_keys(table.where(is_frequent), key), is_frequent))
+    return shares
 
 
 def _with_disputed_rows(collapsed: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:

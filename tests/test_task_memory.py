@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from funnelyard.crosscheck import crosscheck_sql
 from funnelyard.operators import grouping, joins
 from funnelyard.operators.sampling import sample_per_group
+from funnelyard.plans.quality import quarantine
 from funnelyard.registry import all_queries
 from funnelyard.sizes import total_cores
 from funnelyard.sources.dataset import Dataset
 from funnelyard.streaming.intake import EventValidation
 from funnelyard.streaming.runner import Schedule
-from funnelyard.workspace import configured, unique_name
+from funnelyard.workspace import configured, materialize, unique_name
 from tests.support import NO_BROADCAST, assert_matches_sql, at, physical_plan, rows_of, write_dataset, write_table
 
 CONTACTS = 40_000
@@ -160,3 +161,45 @@ def test_rows_are_buffered_only_if_every_task_reads_few(spark, monkeypatch, in_o
     assert [row[:2] for row in found] == [(key, 1) for key in range(60_000)]
     parts = len({task for *_, task in found})
     assert parts > UNBUFFERED_PARTS if buffered else parts == UNBUFFERED_PARTS
+
+
+@pytest.mark.parametrize("name", ["customers", "campaign_events"])
+def test_the_quarantine_collapses_and_joins_keys_in_parts(spark, crowded_dir, monkeypatch, name):
+    tables, keys_per_task = Dataset(spark, crowded_dir).preparation_inputs(), Counter()
+
+    def watched(rows, label):
+        if rows.columns == [*tables[name].columns, "copies", "conflict", "reason"]:
+            keys_per_task.update(rows_of(rows.withColumn("task", F.spark_partition_id()), "task"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(quarantine, "materialize", watched)
+    # Only the campaigns are broadcast, and the frequent contact would overfill a shuffle partition.
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.shuffle.partitions": "12"}):
+        quarantine.triage(tables)
+    assert keys_per_task.total() >= CONTACTS - 10
+    assert max(keys_per_task.values()) < 1.5 * ROWS_PER_TASK
+
+
+def test_the_quarantine_publishes_the_same_report_in_parts(spark, crowded_dir):
+    assert_runs_in_parts(spark, "prepare_with_quarantine", crowded_dir)
+
+
+def test_odd_rows_are_triaged_alike_in_parts_and_whole(dataset, monkeypatch):
+    plain, blank = range(3 * ROWS_PER_TASK), (None,) * 4
+    customers = [("C1", None, False), ("C2", "New", False), (None, "New", True), *[("", None, None)] * 2]
+    events = [("C3", "K0", True, None, False, False), ("C4", None, *blank), (None, "K0", *blank), ("C5", "K9", *blank)]
+    events += [("", "K0", *blank), ("stranger", "K0", *blank)] * 2 + [("C6", "K0", *blank)] * 3_000
+    amounts = [("T1", None), ("T2", 5.0), ("T3", 5.01), (None, 5.0), ("zero", 0.0), ("zero", -0.0)]
+    amounts += [(f"T{n}", 5.0) for n in plain]
+    tables = dataset(
+        customers=[(f"C{n}", "New", False) for n in plain] + customers,
+        campaigns=[("K0", "Sale", "Email", "2025-01-01", "2025-01-31", 9.0, "New", 0.1, 2.0)],
+        campaign_events=[(f"C{n}", "K0", True, False, False, False) for n in plain] + events,
+        campaign_transactions=[(name, "C0", "K0", None, 5.0, 0.0, "Completed", net) for name, net in amounts],
+    ).preparation_inputs()
+
+    in_parts = {name: rows_of(rows) for name, rows in quarantine.triage(tables).items()}
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", CONTACTS)
+    assert in_parts == {name: rows_of(rows) for name, rows in quarantine.triage(tables).items()}
+    reasons = Counter(reason for *_, reason in in_parts["campaign_events"] if reason)
+    assert reasons == {"conflicting_key": 4, "null_key": 2, "unknown_customer": 2, "unknown_campaign": 1}
